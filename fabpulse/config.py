@@ -26,14 +26,14 @@ DEFAULT_LIMITS = Limits()
 
 @dataclass(frozen=True)
 class Settings:
-    """Everything an operator can set. Only ``output_root`` has no default.
+    """Everything an operator can set. Outputs go below ``output_root``, a folder or bucket.
 
     Events come from ``source_topic`` and alerts go to ``alert_topic`` on the Kafka cluster at
     ``bootstrap_servers``, unless ``source_folder`` or ``alert_folder`` names a folder to use in
     the topic's place.
     """
 
-    output_root: str
+    output_root: str | None = None
     bootstrap_servers: str = "kafka:9092"
     source_topic: str = "sensor_events"
     alert_topic: str = "sensor_alerts"
@@ -51,8 +51,6 @@ class Settings:
     limits: Limits = DEFAULT_LIMITS
 
     def __post_init__(self) -> None:
-        if not self.output_root:
-            raise ValueError("output_root (S3_BUCKET_ROOT) must name a folder or bucket")
         if self.starting_offsets not in (EARLIEST, LATEST):
             raise ValueError(
                 f"starting_offsets must be {EARLIEST!r} or {LATEST!r}, "
@@ -66,11 +64,13 @@ class Settings:
     @classmethod
     def from_env(cls, environ: Mapping[str, str] = os.environ, **overrides: Any) -> Settings:
         """Read the settings from environment variables; keyword arguments take precedence."""
-        found = {"output_root": "", "limits": Limits(**_read(environ, _LIMIT_VARIABLES))}
-        return cls(**(found | _read(environ, _SETTING_VARIABLES) | overrides))
+        limits = {"limits": Limits(**_read(environ, _LIMIT_VARIABLES))}
+        return cls(**(_read(environ, _SETTING_VARIABLES) | limits | overrides))
 
     def output(self, name: str) -> str:
         """The folder of one of the application's outputs."""
+        if not self.output_root:
+            raise ValueError("output_root (S3_BUCKET_ROOT) must name a folder or bucket")
         return f"{self.output_root.rstrip('/')}/{name}"
 
     @property

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# From here on a double has no fraction left to tell on which side of a half it lies.
-_NO_FRACTION = 2.0**52
+# From this scaled size on, doubles lie too far apart for rounding to change them.
+_NO_FRACTION = 2.0**53
 
 
 def is_finite(value: Column | str) -> Column:
@@ -28,11 +28,13 @@ def round_nearest(value: Column, digits: int) -> Column:
     """Round the binary value of a double to the nearest, exact ties to even, as senders do.
 
     Spark's ``round`` and ``bround`` look at the shortest decimal text instead, and turn 2.675
-    (really 2.67499...) into 2.68. Scaling decides nearly every value; the rest goes through
-    ``format_number``, which is slow but sees all binary digits.
+    (really 2.67499...) into 2.68. Here a scaled value that lands on a half is nudged to the side
+    of the multiplication's own rounding error, which Dekker's split of the value gives exactly.
     """
-    scaled = value * 10.0**digits
-    nearest = F.rint(scaled)
-    decided = (F.abs(scaled - nearest) != 0.5) & (F.abs(scaled) < _NO_FRACTION)
-    exact = F.replace(F.format_number(value, digits), F.lit(",")).cast("double")
-    return F.when(~is_finite(value), value).when(decided, nearest / 10.0**digits).otherwise(exact)
+    scale = 10.0**digits
+    scaled, widened = value * scale, value * (2.0**27 + 1)
+    high = widened - (widened - value)
+    error = (high * scale - scaled) + (value - high) * scale
+    nudge = F.when((F.abs(scaled % 1) == 0.5) & (error != 0), F.signum(error) / 2)
+    nearest = F.signum(value) * F.abs(F.rint(F.coalesce(scaled + nudge, scaled)))
+    return F.when(F.abs(scaled) < _NO_FRACTION, nearest / scale).otherwise(value)

@@ -1,18 +1,18 @@
 """Reading and writing the JSON payload of a message.
 
-There are two readings. ``read_payload`` applies the fixed schema and serves the hot path.
-``read_fields`` keeps every top-level field with its JSON type, for validation and drift reports.
+There are two readings. ``read_payload`` applies the fixed schema and is fast, but lenient in a few
+corners. ``read_fields`` is strict and keeps every top-level field with its JSON type; it serves
+validation and drift reports, and gives a second opinion where ``is_doubtful`` asks for one.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType
+from pyspark.sql.types import ArrayType, MapType
 
-from fabpulse.functions.numbers import is_finite
 from fabpulse.functions.times import DEVICE_TIME_FORMATS, PUBLISHED_TIME_FORMAT, parse_time
-from fabpulse.schemas import PAYLOAD, STRING, TIME_FIELDS, schema
+from fabpulse.schemas import MEASURES, PAYLOAD, STRING, TIME_FIELDS, schema
 
 _READ_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "faulty"}
 _WRITE_OPTIONS = {
@@ -21,36 +21,33 @@ _WRITE_OPTIONS = {
     "ignoreNullFields": "true",
 }
 
-# The only strings that count as a measure.
-_QUOTED_NUMBERS = ("NaN", "Infinity", "-Infinity")
-
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
 _STRING_MARK = "s"
 
+# A token that is a measure: a number, a bare NaN or infinity (which Spark hands back in quotes),
+# or one of the three strings that name those.
+_MEASURE_TOKEN = rf'^(?:[-\d"]|{_STRING_MARK}(?:NaN|Infinity|-Infinity)\z)'
+
 
 def to_payload(*fields: Column | str) -> Column:
     """Compact JSON of the fields in the given order, without nulls, times in UTC milliseconds."""
     return F.to_json(F.struct(*fields), _WRITE_OPTIONS)
 
 
-def _read_values(text: Column, kind: DataType) -> Column:
-    """Parse ``text`` as the inside of a list.
-
-    On its own ``from_json`` stops at the first closing brace and ignores what follows. Inside a
-    list, anything after the object is an error or a second value.
-    """
-    listed = F.concat(F.lit('{"values":['), text, F.lit("]}"))
-    return F.from_json(listed, schema(values=ArrayType(kind), faulty=STRING), _READ_OPTIONS)
-
+def read_payload(text: Column) -> Column:
+    """The fields of ``schemas.PAYLOAD``. A field of the wrong type nulls only itself."""
+    return F.from_json(text, schema(PAYLOAD, faulty=STRING), _READ_OPTIONS)
 
-def only_object(reading: Column) -> Column:
-    """The object in a reading, or null unless the text was exactly one complete object."""
-    return F.when(F.size(reading["values"]) == 1, F.get(reading["values"], 0))
 
+def is_doubtful(payload: Column, raw: Column) -> Column:
+    """``read_payload`` may have accepted too much of the bytes ``raw``.
 
-def read_payload(text: Column) -> Column:
-    """A reading of ``text`` by the fixed schema. A field of the wrong type nulls only itself."""
-    return _read_values(text, PAYLOAD)
+    It ignores whatever follows the object, takes strings like "+INF" for a number, and keeps an
+    earlier value when a field is repeated with the wrong type.
+    """
+    goes_on = F.substr(raw, F.lit(1), F.length(raw) - 1).cast("string").contains("}")
+    sizes = F.array(*(F.abs(payload[name]) for name in MEASURES))
+    return goes_on | F.array_contains(sizes, float("inf")) | payload["faulty"].isNotNull()
 
 
 def event_time(payload: Column, formats: tuple[str, ...] = DEVICE_TIME_FORMATS) -> Column:
@@ -58,26 +55,21 @@ def event_time(payload: Column, formats: tuple[str, ...] = DEVICE_TIME_FORMATS)
     return F.coalesce(*(parse_time(payload[name], formats) for name in TIME_FIELDS))
 
 
-def measure(reading: Column, text: Column, name: str) -> Column:
-    """A measure of a ``read_payload`` reading.
-
-    Spark also takes strings like "+INF" for a number, and keeps an earlier value when the field
-    is repeated with the wrong type. The rare messages where that may have happened are read again.
-    """
-    value = only_object(reading)[name]
-    certain = value.isNull() | (is_finite(value) & reading["faulty"].isNull())
-    fields = F.get(read_fields(text)["values"], 0)
-    return F.when(certain, value).when(is_measure(field(fields, name)), value)
-
-
 def read_fields(text: Column) -> Column:
-    """A reading of all top-level fields as *tokens*, from which their JSON type can be told.
+    """The objects in ``text``, each a map of *tokens*, from which a field's JSON type can be told.
 
     Spark returns the string "17" and the number 17 as the same text, so every string gets a mark
-    in front before parsing.
+    in front before parsing. The text is read as the start of a list that ends with an unmarked
+    entry, so anything after the first object is an error or pushes that entry from second place.
     """
     marked = F.regexp_replace(text, _STRING_LITERAL, f'"{_STRING_MARK}$1')
-    return _read_values(marked, MapType(STRING, STRING))
+    listed = F.concat(F.lit("["), marked, F.lit(',{"end":0}]'))
+    return F.from_json(listed, ArrayType(MapType(STRING, STRING)), _READ_OPTIONS)
+
+
+def only_object(objects: Column) -> Column:
+    """The fields from ``read_fields``, or null unless the text was exactly one complete object."""
+    return F.when(F.get(objects, 1)["end"].isNotNull(), F.get(objects, 0))
 
 
 def field(fields: Column, name: str) -> Column:
@@ -116,5 +108,4 @@ def json_type(token: Column) -> Column:
 
 def is_measure(token: Column) -> Column:
     """The token is a number, or one of the quoted names of NaN and the infinities."""
-    quoted = [_STRING_MARK + text for text in _QUOTED_NUMBERS]
-    return (json_type(token) == "number") | token.isin(quoted)
+    return token.rlike(_MEASURE_TOKEN)

@@ -2,10 +2,13 @@
 
 Spark orders NaN above every number, and the rules rely on it: a NaN temperature is impossible,
 a NaN vibration raises an alert. No rule is ever null, so each can be negated and counted.
+Rules are built once per set of limits, because streams ask for them again in every batch.
 """
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +22,7 @@ def _holds(condition: Column) -> Column:
     return condition.eqNullSafe(True)
 
 
+@cache
 def is_clean(limits: Limits = DEFAULT_LIMITS) -> Column:
     """The event has a time, and its measures are absent or plausible. It may lack a device."""
     temperature, vibration = F.col("temperature_c"), F.col("vibration_g")
@@ -30,27 +34,32 @@ def is_clean(limits: Limits = DEFAULT_LIMITS) -> Column:
     )
 
 
+@cache
 def is_hot(limits: Limits = DEFAULT_LIMITS) -> Column:
     """The temperature is strictly above the alert limit."""
     return _holds(F.col("temperature_c") > limits.hot_c)
 
 
+@cache
 def is_vibrating(limits: Limits = DEFAULT_LIMITS) -> Column:
     """The vibration is strictly above the alert limit."""
     return _holds(F.col("vibration_g") > limits.vibration_g)
 
 
+@cache
 def is_alert(limits: Limits = DEFAULT_LIMITS) -> Column:
     """Hot or vibrating. The status that the device itself reports has no say."""
     return is_hot(limits) | is_vibrating(limits)
 
 
+@cache
 def has_invalid_temperature(limits: Limits = DEFAULT_LIMITS) -> Column:
     """The temperature is strictly outside the range. On a bound it is neither this nor clean."""
     temperature = F.col("temperature_c")
     return _holds(~temperature.between(limits.min_temperature_c, limits.max_temperature_c))
 
 
+@cache
 def has_missing_key() -> Column:
     """The event lacks its time or its device. An empty device id is not missing."""
     return F.col("event_ts").isNull() | F.col("device_id").isNull()
@@ -61,6 +70,7 @@ def quarantine_rules(limits: Limits = DEFAULT_LIMITS) -> dict[str, Column]:
     return {INVALID_TEMP: has_invalid_temperature(limits), MISSING_KEY: has_missing_key()}
 
 
+@cache
 def is_quarantined(limits: Limits = DEFAULT_LIMITS) -> Column:
     """The event meets at least one quarantine rule."""
     return has_invalid_temperature(limits) | has_missing_key()

@@ -25,6 +25,8 @@ _TRIES = 40
 _MAX_STEPS = 50
 # The steps end when no centre moves by more than this many standard deviations.
 _SETTLED = 1e-3
+# A squared distance that is only rounding.
+_SAME_POINT = 1e-24
 
 
 def device_profiles(events: DataFrame, clusters: int = 4, min_readings: int = 10) -> DataFrame:
@@ -82,12 +84,10 @@ def _refine(points: DataFrame, centres: np.ndarray, clusters: int) -> np.ndarray
             break
         means = np.array([row.mean for row in sorted(found)])
         distance, *farthest = max(row.farthest for row in found)
-        if len(means) < clusters and distance > 0:
+        if len(means) < clusters and distance > _SAME_POINT:
             means = np.vstack([means, farthest])
         elif means.shape == centres.shape and np.abs(means - centres).max() <= _SETTLED:
             break
-        if np.array_equal(means, centres):
-            break
         centres = means
     return centres
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,18 +25,32 @@ def parse_messages(messages: DataFrame, *keep: Column | str) -> DataFrame:
 
     ``keep`` may name any column of the message, and ``payload`` for the fields as they were sent.
     """
-    text, reading, sent = F.col("msg_value").cast("string"), F.col("_reading"), F.col("payload")
-    fields = {name: sent[name] for name in EVENT.names}
-    fields["event_ts"] = payload.event_time(sent)
-    fields |= {name: payload.measure(reading, text, name) for name in MEASURES}
-    event = F.struct(*(column.alias(name) for name, column in fields.items()))
+    readings, verdict, event = _parsing_steps()
+    read = messages.select("*", *readings).select("*", *verdict)
     # Spark pushes a filter through a projection by copying its expressions, and would parse the
     # JSON again for every field tested. It does not push through a generator.
-    return (
-        messages.withColumn("_reading", payload.read_payload(text))
-        .withColumn("payload", payload.only_object(reading))
-        .select(*keep, F.inline(F.array(event)))
-    )
+    return read.select(*keep, F.inline(F.array(event)))
+
+
+@cache
+def _parsing_steps() -> tuple[list[Column], list[Column], Column]:
+    """Three successive projections. Built once, as every column operator calls into the JVM."""
+    text = F.col("msg_value").cast("string")
+    lenient = payload.read_payload(text)
+    doubtful = payload.is_doubtful(lenient, F.col("msg_value"))
+    strict = F.when(doubtful, F.coalesce(payload.read_fields(text), F.array()))
+    readings = [lenient.alias("_lenient"), strict.alias("_strict")]
+
+    trusted, tokens = F.col("_strict").isNull(), payload.only_object(F.col("_strict"))
+    complete = F.when(trusted | tokens.isNotNull(), F.col("_lenient"))
+    verdict = [complete.alias("payload"), tokens.alias("_tokens")]
+
+    fields = {name: F.col(f"payload.{name}") for name in EVENT.names}
+    fields["event_ts"] = payload.event_time(F.col("payload"))
+    for name in MEASURES:
+        confirmed = payload.is_measure(payload.field(F.col("_tokens"), name))
+        fields[name] = F.when(trusted | confirmed, fields[name])
+    return readings, verdict, F.struct(*(column.alias(name) for name, column in fields.items()))
 
 
 def clean(events: DataFrame, *required: str, limits: Limits = DEFAULT_LIMITS) -> DataFrame:

@@ -27,15 +27,19 @@ def temperature_correlations(
     events: DataFrame, window: timedelta = KPI_WINDOW, min_windows: int = 10
 ) -> DataFrame:
     """Pearson's coefficient of two devices' window means, over the windows they share on a line."""
-    means = events.groupBy("site", "line", slot("event_ts", window).alias("window"), "device_id").agg(
-        F.avg("temperature_c").alias("mean")
+    means = (
+        events.withColumn("window", slot("event_ts", window))
+        .groupBy(*_MEETING, "device_id")
+        .agg(F.avg("temperature_c").alias("mean"))
     )
     a, b = F.col("a.mean"), F.col("b.mean")
     both_vary = F.least(F.max(a) - F.min(a), F.max(b) - F.min(b)) >= 0.001
+    # F.corr would fail the job on a constant series in ANSI mode, even inside a when().
+    pearson = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
     return (
         _meetings(_regulars(means, ["site", "line", "device_id"], min_windows))
         .groupBy("site", "line", "device_a", "device_b")
-        .agg(F.count("*").alias("n_windows"), F.when(both_vary, F.corr(a, b)).alias("correlation"))
+        .agg(F.count("*").alias("n_windows"), F.when(both_vary, pearson).alias("correlation"))
         .where(F.col("n_windows") >= min_windows)
     )
 

@@ -90,6 +90,7 @@ class PartitionedTable:
         The new content is staged in full before a partition is touched. If the job dies while
         swapping it in, the next rewrite completes the swap from the staged rows.
         """
+        self._check_writable()
         self.finish_interrupted()
         if self._is_applied(change_id):
             return
@@ -122,12 +123,15 @@ class PartitionedTable:
         """One file for a small partition, as many writers as it takes for a large one."""
         return rows.hint("rebalance", *self.partition_by)
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
+    def _check_writable(self) -> None:
         if self._files.exists(f"{self.path}/_spark_metadata"):
             raise ValueError(
                 f"{self.path} belongs to a streaming file sink, whose log would not show the "
                 "change; compact it into another folder and change that one"
             )
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        self._check_writable()
         writer = rows.select(*self.columns.names).write.option("partitionOverwriteMode", "dynamic")
         with session_settings(rows.sparkSession, _KEEP_WRITERS):
             writer.parquet(self.path, mode=mode, partitionBy=self.partition_by)

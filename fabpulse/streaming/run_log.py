@@ -55,7 +55,8 @@ LINEAGE = schema(
 )
 
 _ARRIVALS = "arrivals"
-_ERROR_CHARACTERS = 2000
+# Spark ends the text of a query's error with this heading and the whole plan.
+_PLAN_HEADING = "=== Streaming Query ==="
 
 
 def _now() -> str:
@@ -127,7 +128,7 @@ class RunLog:
         for branch, query in self._queries.items():
             error = query.exception()
             status = "failed" if error else "stopped" if query in stopped else "completed"
-            reason = str(error)[-_ERROR_CHARACTERS:] if error else None
+            reason = str(error).partition(_PLAN_HEADING)[0].strip() if error else None
             rows += self._lineage_rows(branch, status=status, ended_at=_now(), error=reason)
         self._append("lineage", rows)
         self._queries.clear()

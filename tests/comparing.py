@@ -64,12 +64,14 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Itera
 
 
 def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
-    """A result has the columns, types and rows of a DuckDB statement."""
+    """A result has the columns, types and rows of a DuckDB statement, which must find some."""
     with connect(data_dir) as connection:
         relation = connection.sql(statement)
         types = [_DUCKDB_TYPES.get(str(kind), str(kind).lower()) for kind in relation.types]
         assert frame.dtypes == list(zip(relation.columns, types))
-        assert_rows(frame, relation.fetchall())
+        expected = relation.fetchall()
+    assert expected, "the data does not exercise this statement"
+    assert_rows(frame, expected)
 
 
 def _plain(value: object) -> object:
