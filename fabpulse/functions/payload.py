@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType
 
-from fabpulse.functions.times import DEVICE_TIME_FORMATS, PUBLISHED_TIME_FORMAT, parse_time
+from fabpulse.functions.times import DEVICE_TIME, PUBLISHED_TIME_FORMAT, parse_time
 from fabpulse.schemas import MEASURES, PAYLOAD, STRING, TIME_FIELDS, schema
 
 _READ_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "faulty"}
@@ -50,9 +50,9 @@ def is_doubtful(payload: Column, raw: Column) -> Column:
     return goes_on | F.array_contains(sizes, float("inf")) | payload["faulty"].isNotNull()
 
 
-def event_time(payload: Column, formats: tuple[str, ...] = DEVICE_TIME_FORMATS) -> Column:
+def event_time(payload: Column, notation: str = DEVICE_TIME) -> Column:
     """The first of the payload's time fields that is readable."""
-    return F.coalesce(*(parse_time(payload[name], formats) for name in TIME_FIELDS))
+    return F.coalesce(*(parse_time(payload[name], notation) for name in TIME_FIELDS))
 
 
 def read_fields(text: Column) -> Column:

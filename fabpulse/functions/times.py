@@ -19,20 +19,21 @@ DAY = timedelta(days=1)
 # The length of a window in the curated KPI table.
 KPI_WINDOW = timedelta(seconds=30)
 
+_DATE_AND_TIME = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d"
 # What devices may send: up to three fraction digits, then Z, +HH or +HHmm.
-DEVICE_TIME_FORMATS = ("yyyy-MM-dd'T'HH:mm:ss[.SSS]X",)
+DEVICE_TIME = _DATE_AND_TIME + r"(?:\.\d{1,3})?(?:Z|[+-]\d\d(?:\d\d)?)"
 # What recovery also accepts: up to six fraction digits, and +HH:mm.
-WIDE_TIME_FORMATS = ("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]X", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")
+WIDE_TIME = _DATE_AND_TIME + r"(?:\.\d{1,6})?(?:Z|[+-]\d\d(?::?\d\d)?)"
 # What is published: UTC with exactly three fraction digits.
 PUBLISHED_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
 
-def parse_time(text: Column, formats: tuple[str, ...] = DEVICE_TIME_FORMATS) -> Column:
-    """The instant that ``text`` names in one of ``formats``, or null. Never raises."""
-    # Spark's patterns would also let a lower-case t or z and signed years through.
-    well_spelt = (F.substring(text, 11, 1) == "T") & ~text.endswith("z")
-    attempts = [F.try_to_timestamp(text, F.lit(pattern)) for pattern in formats]
-    return F.when(well_spelt, F.coalesce(*attempts))
+def parse_time(text: Column, notation: str = DEVICE_TIME) -> Column:
+    """The instant that ``text`` names, or null unless it is a real time in that ``notation``.
+
+    A cast is cheaper than a format, which throws and catches an exception for every misfit.
+    """
+    return F.when(text.rlike(rf"^{notation}\z"), text.try_cast("timestamp_ltz"))
 
 
 def micros(duration: timedelta) -> int:

@@ -14,15 +14,14 @@ from fabpulse.storage.workspace import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Each ``node`` of a two-column table of links with its ``root``, the smallest it can reach."""
+    """Each ``node`` of a stored two-column table of links, with the smallest it can reach."""
     a, b = links.columns
     edges = links.where(F.col(a) != F.col(b)).select(
         F.greatest(a, b).alias("node"), F.least(a, b).alias("root")
     )
-    while True:
+    while not _is_star_forest(edges):
         edges = materialize(_small_star(_large_star(edges)))
-        if _is_star_forest(edges):
-            return edges.union(edges.select("root", "root").toDF("node", "root").distinct())
+    return edges.union(edges.select("root", "root").toDF("node", "root").distinct())
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -1,99 +1,120 @@
 """Devices that behave alike on a line: correlated temperatures, and alerts raised together.
 
-Both questions are about pairs of devices. Pairs are never formed from a line's readings or from
-its list of devices: readings are reduced to one row per device and window, devices that are
-present too rarely to qualify are left out, and only those that share a window meet.
+Devices *meet* when they report from one line in one window. Joining them on that would shuffle a
+row for every pair and window. Instead, each line's devices are cut into *tiles* of bounded size,
+and a task compares two tiles that meet as two small matrices. Only results leave the task: the
+correlations that were asked for, or one row per device about its links.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fabpulse.functions.times import KPI_WINDOW, slot
+from fabpulse.operators import tile_math
 from fabpulse.operators.components import connected_components
 from fabpulse.operators.lookup import Lookup
+from fabpulse.schemas import DOUBLE, LONG, STRING, schema
 from fabpulse.storage.workspace import materialize
 
-# A crowded window is cut into tiles of about this many devices. A task compares two tiles.
-DEVICES_PER_TILE = 256
+# Executors need not have this package installed.
+cloudpickle.register_pickle_by_value(tile_math)
 
-_MEETING = ["site", "line", "window"]
+# A tile has about this many devices at most, and fewer if its matrix would have more cells.
+DEVICES_PER_TILE = 512
+CELLS_PER_TILE = 2**23
+
+_LINE = ["site", "line"]
+_MEETING = [*_LINE, "window"]
+_TILES = ["tile_a", "tile_b"]
 
 
 def temperature_correlations(
     events: DataFrame, window: timedelta = KPI_WINDOW, min_windows: int = 10
 ) -> DataFrame:
     """Pearson's coefficient of two devices' window means, over the windows they share on a line."""
+
+    def correlate(key: tuple[pa.Scalar, ...], meetings: pa.Table) -> pa.Table:
+        pairs = tile_math.correlations(meetings, min_windows)
+        for name, value in zip(_LINE, key):
+            pairs = pairs.append_column(name, pa.repeat(value, len(pairs)))
+        return pairs
+
     means = (
         events.withColumn("window", slot("event_ts", window))
         .groupBy(*_MEETING, "device_id")
-        .agg(F.avg("temperature_c").alias("mean"))
+        .agg(F.avg("temperature_c").alias("value"))
     )
-    a, b = F.col("a.mean"), F.col("b.mean")
-    both_vary = F.least(F.max(a) - F.min(a), F.max(b) - F.min(b)) >= 0.001
-    # F.corr would fail the job on a constant series in ANSI mode, even inside a when().
-    pearson = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
+    found = schema(a=STRING, b=STRING, n_windows=LONG, correlation=DOUBLE, site=STRING, line=STRING)
+    pair = (F.least("a", "b").alias("device_a"), F.greatest("a", "b").alias("device_b"))
     return (
-        _meetings(_regulars(means, ["site", "line", "device_id"], min_windows))
-        .groupBy("site", "line", "device_a", "device_b")
-        .agg(F.count("*").alias("n_windows"), F.when(both_vary, pearson).alias("correlation"))
-        .where(F.col("n_windows") >= min_windows)
+        _tile_meetings(means, [*_LINE, "device_id"], min_windows)
+        .groupBy(*_LINE, *_TILES)
+        .applyInArrow(correlate, found)
+        .select(*_LINE, *pair, "n_windows", "correlation")
     )
 
 
-def alert_links(
+def alert_groups(
     alerts: DataFrame, window: timedelta = KPI_WINDOW, min_windows: int = 3
 ) -> DataFrame:
-    """The pairs of devices that alerted on the same line in ``min_windows`` different windows."""
-    present = alerts.select("site", "line", slot("event_ts", window).alias("window"), "device_id")
-    return (
-        _meetings(_regulars(present.distinct(), ["device_id"], min_windows))
-        .groupBy("device_a", "device_b")
-        .agg(F.count_distinct("window").alias("n_windows"))
-        .where(F.col("n_windows") >= min_windows)
-        .drop("n_windows")
-    )
+    """The groups that chains of links form, each named after its smallest device.
 
+    Two devices are linked if they alerted on the same line in ``min_windows`` different windows.
+    """
 
-def linked_groups(links: DataFrame) -> DataFrame:
-    """Each linked device with its group, which is named after its smallest device."""
-    links = materialize(links)
-    members = connected_components(links).toDF("device_id", "group_id")
+    def summarise(meetings: pa.Table) -> pa.Table:
+        return tile_math.link_summary(meetings, min_windows)
+
+    present = alerts.select(*_LINE, slot("event_ts", window).alias("window"), "device_id")
+    links = materialize(
+        _tile_meetings(present.distinct().withColumn("value", F.lit(1)), ["device_id"], min_windows)
+        .drop(*_LINE)
+        .groupBy(*_TILES)
+        .applyInArrow(summarise, schema(device_id=STRING, root=STRING, n_links=LONG))
+    )
+    members = connected_components(links.drop("n_links")).toDF("device_id", "group_id")
     sizes = Lookup.of(members.groupBy("group_id").agg(F.count("*").alias("group_size")))
-    ends = links.select(F.explode(F.array("device_a", "device_b")).alias("device_id"))
-    degrees = ends.groupBy("device_id").agg(F.count("*").alias("n_links"))
     return (
         sizes.join(members, ["group_id"])
-        .join(degrees, "device_id")
+        .join(links.groupBy("device_id").agg(F.sum("n_links").alias("n_links")), "device_id")
         .select("device_id", "group_id", "group_size", "n_links")
     )
 
 
-def _regulars(present: DataFrame, keys: list[str], min_rows: int) -> DataFrame:
-    """The rows of those devices that have enough windows to share as many with another."""
+def _tile_meetings(present: DataFrame, member: list[str], min_windows: int) -> DataFrame:
+    """A row for each meeting and two tiles in it, with their devices as ``a`` and ``b``."""
     present = materialize(present)
-    counts = present.groupBy(*keys).count()
-    return Lookup.of(counts.where(F.col("count") >= min_rows).drop("count")).join(present, keys)
-
-
-def _meetings(present: DataFrame) -> DataFrame:
-    """A row for two devices in one window, ``device_a`` first, with their rows as ``a`` and ``b``."""
-    own_columns = [name for name in present.columns if name not in _MEETING]
-    crowd = F.count("*").over(Window.partitionBy(*_MEETING))
-    tiled = present.withColumn("crowd", crowd).where(F.col("crowd") > 1)
-    n_tiles = F.ceil(F.col("crowd") / DEVICES_PER_TILE)
-
-    def side(own: str, other: str) -> DataFrame:
-        return tiled.select(
-            *_MEETING,
-            F.struct(*own_columns).alias(own),
-            F.col("device_id").alias(f"device_{own}"),
-            F.pmod(F.xxhash64("device_id"), n_tiles).alias(f"tile_{own}"),
-            F.explode(F.sequence(F.lit(0), n_tiles - 1)).alias(f"tile_{other}"),
-        )
-
-    met = side("a", "b").join(side("b", "a"), [*_MEETING, "tile_a", "tile_b"])
-    return met.where(F.col("device_a") < F.col("device_b"))
+    packed = (
+        Lookup.of(_tiles(present, member, min_windows))
+        .join(present, member)
+        .groupBy(*_MEETING, "tile")
+        .agg(F.collect_list(F.struct("device_id", "value")))
+    )
+    return (
+        packed.toDF(*_MEETING, "tile_a", "a")
+        .join(packed.toDF(*_MEETING, "tile_b", "b"), _MEETING)
+        .withColumn("same_tile", F.col("tile_a") == F.col("tile_b"))
+        .where((F.col("tile_a") < F.col("tile_b")) | (F.col("same_tile") & (F.size("a") > 1)))
+    )
+
+
+def _tiles(present: DataFrame, member: list[str], min_windows: int) -> DataFrame:
+    """A ``tile`` of its usual line for each member that has enough windows to share as many."""
+    home = F.xxhash64(*_LINE)
+    n_devices, n_windows = F.count_distinct("device_id"), F.count_distinct("window")
+    n_tiles = F.greatest(n_devices / DEVICES_PER_TILE, n_devices * n_windows / CELLS_PER_TILE)
+    lines = present.groupBy(home.alias("home")).agg(F.ceil(n_tiles).alias("n_tiles"))
+    tile = F.xxhash64("home", F.pmod(F.xxhash64("device_id"), F.col("n_tiles")))
+    return (
+        present.groupBy(*member)
+        .agg(F.count("*").alias("n_windows"), F.mode(home, deterministic=True).alias("home"))
+        .where(F.col("n_windows") >= min_windows)
+        .join(lines, "home")
+        .select(*member, tile.alias("tile"))
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
@@ -9,10 +10,13 @@ from pyspark.sql import functions as F
 
 from fabpulse.functions.numbers import floor_div
 from fabpulse.operators.lookup import Lookup
-from fabpulse.schemas import MESSAGE_ID
+from fabpulse.operators.ordered import with_running_totals
 
-# The order in which a backlog is read is cut into this many stretches, counted separately.
-_STRETCHES = 2**14
+# A partition's share of a capped batch is queued in this many stretches, unless they get too long.
+_STRETCHES_PER_BATCH = 64
+_LONGEST_STRETCH = 2**16
+_PROGRESS_BLOCKS = 2**12
+_STRETCH = ["partition_id", "stretch"]
 
 
 def committed_positions(commits: DataFrame) -> DataFrame:
@@ -54,40 +58,33 @@ def with_capped_batches(messages: DataFrame, cap: int) -> DataFrame:
 
     All partitions advance together, in proportion to their backlog and in offset order. Reading
     them one after the other would move the watermark past the events of those that wait.
+    Messages are queued by *stretches* of offsets, and only a stretch that a batch ends in is sorted.
     """
-    extents = Lookup.of(partition_extents(messages).drop("n_messages", "oldest"))
-    first, last = F.col("first_offset").cast("double"), F.col("last_offset").cast("double")
-    progress = (F.col("msg_offset") - first) / (last - first + 1)
-    placed = extents.join(messages, ["partition_id"]).withColumn(
-        "stretch", F.floor(progress * _STRETCHES)
+    sizes = Lookup.of(messages.groupBy("partition_id").agg(F.count("*").alias("backlog")))
+    n_batches = math.ceil((sizes.rows.agg(F.sum("backlog")).first()[0] or 1) / cap)
+    length = F.ceil(F.col("backlog") / (n_batches * _STRETCHES_PER_BATCH))
+    offset = F.col("msg_offset")
+    placed = sizes.join(messages, ["partition_id"]).withColumn(
+        "stretch", offset - F.pmod(offset, F.least(length, F.lit(_LONGEST_STRETCH)))
     )
-    place = F.struct("stretch", *MESSAGE_ID)
-    starts = [
-        F.struct(*(F.lit(value).cast("long").alias(name) for name, value in row.asDict().items()))
-        for row in _batch_starts(placed.select("stretch", *MESSAGE_ID), cap).collect()
-    ]
-    passed = F.size(F.filter(F.array(*starts), lambda start: start <= place)) if starts else F.lit(0)
-    return placed.select(*messages.columns, passed.alias("batch"))
-
-
-def _batch_starts(places: DataFrame, cap: int) -> DataFrame:
-    """The place of the first message of every batch after the first: one row per batch.
-
-    Messages are counted per stretch, and only the stretches in which a batch ends are sorted.
-    """
-    through = F.sum("count").over(Window.orderBy("stretch"))
-    before = F.col("through") - F.col("count")
-    cut = (
-        places.groupBy("stretch")
-        .count()
-        .withColumn("through", through)
-        .where(floor_div(F.col("through") - 1, cap) > floor_div(before - 1, cap))
-    )
-    rank = before + F.row_number().over(Window.partitionBy("stretch").orderBy(*MESSAGE_ID)) - 1
-    # There are at most _STRETCHES + 1 rows to broadcast.
-    return (
-        places.join(F.broadcast(cut), "stretch")
-        .withColumn("rank", rank)
-        .where((F.col("rank") > 0) & (F.col("rank") % cap == 0))
-        .select(*places.columns)
+    queued = placed.join(materialize(_queue(placed.groupBy(*_STRETCH).count())), _STRETCH)
+
+    ahead = F.col("ahead")
+    is_cut = floor_div(ahead, cap) < floor_div(ahead + F.col("count") - 1, cap)
+    in_stretch = F.row_number().over(Window.partitionBy(*_STRETCH).orderBy(offset)) - 1
+    whole = queued.where(~is_cut).withColumn("batch", floor_div(ahead, cap))
+    cut = queued.where(is_cut).withColumn("batch", floor_div(ahead + in_stretch, cap))
+    return whole.unionByName(cut).select(*messages.columns, "batch")
+
+
+def _queue(stretches: DataFrame) -> DataFrame:
+    """Add how many messages are ``ahead`` of each stretch, by its progress through its partition."""
+    ahead = F.col("running_count") - F.col("count")
+    block = floor_div(F.col("stretch"), _LONGEST_STRETCH * _STRETCHES_PER_BATCH)
+    place = F.struct((ahead / F.col("total_count")).alias("progress"), *_STRETCH)
+    placed = with_running_totals(stretches, ["partition_id"], "stretch", block, ["count"]).select(
+        *stretches.columns, place.alias("place")
     )
+    block = F.floor(F.col("place.progress") * _PROGRESS_BLOCKS)
+    queued = with_running_totals(placed, [], "place", block, ["count"])
+    return queued.select(*stretches.columns, ahead.alias("ahead"))

@@ -10,7 +10,7 @@ from fabpulse.functions import rules
 from fabpulse.functions.numbers import finite
 from fabpulse.functions.payload import event_time
 from fabpulse.functions.text import utf8_text
-from fabpulse.functions.times import HOUR, WIDE_TIME_FORMATS, period_start, utc_day
+from fabpulse.functions.times import HOUR, WIDE_TIME, period_start, utc_day
 from fabpulse.operators.events import having, parse_messages
 from fabpulse.schemas import DOUBLE, EVENT, MEASURES, MESSAGE_ID, STRING, TIMESTAMP
 
@@ -54,7 +54,7 @@ def recover_missing_keys(messages: DataFrame) -> DataFrame:
     )
     recovered = F.col("device_id").isNotNull() & F.coalesce(*MEASURES).isNotNull()
     return (
-        broken.withColumn("reparsed", event_time(F.col("payload"), WIDE_TIME_FORMATS))
+        broken.withColumn("reparsed", event_time(F.col("payload"), WIDE_TIME))
         .withColumn("time_source", time_source)
         .withColumn("event_ts", F.coalesce("event_ts", "reparsed", "broker_ts"))
         .withColumn("device_id", F.coalesce("device_id", utf8_text("msg_key")))

@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from fabpulse.functions.times import micros, shifted, slot
 from fabpulse.operators.ordered import READING_BLOCK, with_lookback
 
+# A block of alerts is this many cooldowns long. Parsed times are whole milliseconds, which bounds
+# the instants in it however many alerts a device raises.
+COOLDOWNS_PER_BLOCK = 12
+
 
 def condense_alert_counts(alerts: DataFrame) -> DataFrame:
     """``n_alerts`` added up per device and instant."""
@@ -25,46 +29,77 @@ def condense_alert_counts(alerts: DataFrame) -> DataFrame:
 def notifications(alert_counts: DataFrame, cooldown: timedelta) -> DataFrame:
     """One notification per device and ``cooldown``, with the alerts it stands for.
 
-    Each notification depends on the one before, so a device has to be walked in order. Instants
-    are therefore packed into one row per slot of the cooldown's length, in parallel, and the walk
-    takes one step per slot however many alerts it holds. Parsed times are whole milliseconds,
-    which bounds the size of a slot.
+    Each notification depends on the one before, yet no task walks all alerts of a device. Blocks
+    of time work out in parallel how each possible first notification would end. Only those
+    outcomes are chained per device, which tells every block where it really begins.
     """
-    instant = F.struct(F.unix_micros("event_ts").alias("time"), "n_alerts")
-    slots = (
-        alert_counts.groupBy("device_id", slot("event_ts", cooldown).alias("slot"))
-        .agg(F.sort_array(F.collect_list(instant)).alias("instants"))
-        .select("device_id", "slot", "instants.time", "instants.n_alerts")
+    wait = micros(cooldown)
+    keys = ["device_id", "block"]
+    in_block = Window.partitionBy(*keys).orderBy("time")
+    cooling = in_block.rangeBetween(Window.unboundedPreceding, wait - 1)
+    blocks = (
+        alert_counts.withColumn("block", slot("event_ts", COOLDOWNS_PER_BLOCK * cooldown))
+        .withColumn("time", F.unix_micros("event_ts"))
+        .withColumn("next", F.count("*").over(cooling).cast("int"))
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(F.struct("time", "next", "n_alerts"))).alias("alerts"))
+    )
+    beginnings = (
+        blocks.select(*keys, *_possible_outcomes(F.col("alerts")))
+        .repartition("device_id")
+        .sortWithinPartitions(*keys)
+        .mapInPandas(_chain_blocks(wait), "device_id string, block long, notified long")
     )
+
+    def notify(notices: Column, alert: Column) -> Column:
+        is_due = alert.time >= F.element_at(notices, -1) + wait
+        return F.when(is_due, F.array_append(notices, alert.time)).otherwise(notices)
+
+    own_notice = F.array_max(F.filter("notices", lambda notice: notice <= F.col("time")))
     return (
-        slots.repartition("device_id")
-        .sortWithinPartitions("device_id", "slot")
-        .mapInPandas(_slot_walk(micros(cooldown)), "device_id string, time long, n_alerts long")
-        .select("device_id", F.timestamp_micros("time").alias("notified_at"), "n_alerts")
+        blocks.join(beginnings, keys)
+        .withColumn("notices", F.aggregate("alerts", F.array("notified"), notify))
+        .select("device_id", "notices", F.inline("alerts"))
+        .groupBy("device_id", F.timestamp_micros(own_notice).alias("notified_at"))
+        .agg(F.sum("n_alerts").alias("n_alerts"))
     )
 
 
-def _slot_walk(cooldown: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """A closure, so that executors need not have this package installed."""
-    columns = ["device_id", "time", "n_alerts"]
-
-    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        device, notified, total = None, 0, 0
-        for batch in batches:
-            finished = []
-            for owner, times, counts in zip(*(batch[name] for name in columns)):
-                held_back = times.searchsorted(notified + cooldown) if owner == device else 0
-                total += counts[:held_back].sum()
-                if held_back < len(times):
-                    if device is not None:
-                        finished.append((device, notified, total))
-                    device, notified, total = owner, times[held_back], counts[held_back:].sum()
-            if finished:
-                yield pd.DataFrame(finished, columns=columns)
-        if device is not None:
-            yield pd.DataFrame([(device, notified, total)], columns=columns)
-
-    return walk
+def _possible_outcomes(alerts: Column) -> list[Column]:
+    """The alerts that may notify first in a block, and for each the one that then notifies last.
+
+    An alert's ``next`` is the index of the first alert after its cooldown.
+    """
+
+    def step(index: Column, _: Column) -> Column:
+        return F.when(alerts[index].next < F.size(alerts), alerts[index].next).otherwise(index)
+
+    def last_notice(first: Column) -> Column:
+        return alerts[F.aggregate(F.array_repeat(F.lit(0), COOLDOWNS_PER_BLOCK), first, step)].time
+
+    candidates = F.sequence(F.lit(0), F.least(alerts[0].next, F.size(alerts) - 1))
+    return [
+        F.transform(candidates, lambda first: alerts[first].time).alias("firsts"),
+        F.transform(candidates, last_notice).alias("lasts"),
+    ]
+
+
+def _chain_blocks(wait: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Gives each block the last notification before it. A closure travels without this package."""
+
+    def chain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        device = notified = None
+        for blocks in batches:
+            before = []
+            for owner, firsts, lasts in zip(blocks.device_id, blocks.firsts, blocks.lasts):
+                if owner != device:
+                    device, notified = owner, firsts[0] - wait
+                before.append(notified)
+                if (first := firsts.searchsorted(notified + wait)) < len(firsts):
+                    notified = lasts[first]
+            yield blocks[["device_id", "block"]].assign(notified=before)
+
+    return chain
 
 
 def condense_peaks(peaks: DataFrame) -> DataFrame:

@@ -192,7 +192,7 @@ FROM reach GROUP BY device_id
 
 def alert_kpi_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to each published alert its device's last finished KPI window."""
-    published = parse_messages(tables.alert_topic(spark, data_dir).read(), *MESSAGE_ID)
+    published = tables.published_alerts(spark, data_dir, *MESSAGE_ID)
     return alerts.with_kpi_context(
         published.select(*MESSAGE_ID, "device_id", "event_ts"), tables.curated_kpis(spark, data_dir)
     )
@@ -213,7 +213,7 @@ QUALIFY row_number() OVER (
 
 def alert_kpi_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find vibration peaks that either the alert topic or the KPI table has lost."""
-    published = parse_messages(tables.alert_topic(spark, data_dir).read())
+    published = tables.published_alerts(spark, data_dir)
     return alerts.lost_vibration_peaks(published, tables.curated_kpis(spark, data_dir))
 
 

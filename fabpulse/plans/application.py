@@ -62,7 +62,7 @@ def telemetry_app_restart(
 
     Windows that were open at the stop hold the events of both runs.
     """
-    messages = with_batches_split_at(tables.event_topic(spark, data_dir).read(), restart_at)
+    messages = with_batches_split_at(tables.messages(spark, data_dir), restart_at)
     replay = Replay(spark, new_folder(spark, "replay")).enqueue(messages)
     settings = _settings(spark, replay.topic)
     for _ in replay.deliveries():
@@ -89,7 +89,7 @@ def round_trip_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = new_folder(spark, "round_trip")
     events, alerts = FolderTopic(spark, f"{folder}/events"), FolderTopic(spark, f"{folder}/alerts")
-    events.publish(reading_records(tables.readings(spark, data_dir)))
+    events.publish(reading_records(tables.readings_for_encoding(spark, data_dir)))
     writers = events.size() // _BYTES_PER_WRITER + 1
     curated = CuratedKpis(spark, f"{folder}/curated", writers_per_hour=writers)
     run(

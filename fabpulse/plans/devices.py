@@ -16,7 +16,7 @@ from fabpulse.streaming.patterns import DeviceSilences
 
 def device_latest_state_stream(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Keep a table of each device's newest clean reading, which late arrivals never overwrite."""
-    messages = with_even_batches(tables.event_topic(spark, data_dir).read(), batches)
+    messages = with_even_batches(tables.messages(spark, data_dir), batches)
     return consume_batches(messages, DeviceStateTable).read()
 
 

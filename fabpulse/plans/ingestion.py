@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fabpulse.config import LATEST
-from fabpulse.operators.events import message_lines, message_text, parse_messages, reading_records
+from fabpulse.operators.events import message_lines, message_text, reading_records
 from fabpulse.plans import sql
 from fabpulse.schemas import MESSAGE_ID
 from fabpulse.sources import tables
@@ -27,7 +27,7 @@ READER_ATTACHED_AT = datetime(2026, 3, 16, tzinfo=UTC)
 
 def parse_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every message of the event topic into a typed event; what is unreadable is null."""
-    return parse_messages(tables.event_topic(spark, data_dir).read(), *MESSAGE_ID)
+    return tables.topic_events(spark, data_dir, *MESSAGE_ID)
 
 
 PARSE_EVENTS_SQL = f"""
@@ -54,7 +54,7 @@ DEDUP_EVENT_STREAM_SQL = f"WITH {sql.TOPIC_EVENTS} SELECT DISTINCT {sql.EVENT_CO
 def publish_readings(spark: SparkSession, data_dir: str, key_by: str = "device_id") -> DataFrame:
     """Publish the reading history in the devices' own format, and return the messages as text."""
     topic = FolderTopic(spark, new_folder(spark, "published"))
-    topic.publish(reading_records(tables.readings(spark, data_dir), key_by))
+    topic.publish(reading_records(tables.readings_for_encoding(spark, data_dir), key_by))
     return message_text(topic.read())
 
 

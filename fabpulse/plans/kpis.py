@@ -59,7 +59,7 @@ def late_event_kpi_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Spark judges lateness by the watermark of the batch before, so an event has one batch of grace.
     """
-    messages = with_period_batches(tables.event_topic(spark, data_dir).read(), HOUR)
+    messages = with_period_batches(tables.messages(spark, data_dir), HOUR)
     table = consume_batches(messages, CuratedKpis, window="1 minute", watermark="2 minutes")
     return table.read().drop("date", "hour")
 
@@ -79,7 +79,7 @@ WHERE window_end <= (SELECT max(event_ts) FROM clean) - INTERVAL '2 minutes'
 
 def kpi_upsert_stream(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Keep a table of one-minute KPIs current batch by batch, so that late events correct it."""
-    messages = with_even_batches(tables.event_topic(spark, data_dir).read(), batches)
+    messages = with_even_batches(tables.messages(spark, data_dir), batches)
     return consume_batches(messages, MinuteKpiTable).read()
 
 

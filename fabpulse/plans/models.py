@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from fabpulse.operators import anomalies, clustering, forecasts
-from fabpulse.operators.events import clean, parse_messages
+from fabpulse.operators.events import clean
 from fabpulse.plans import sql
 from fabpulse.schemas import MEASURES, MESSAGE_ID
 from fabpulse.sources import tables
@@ -19,7 +19,7 @@ TRAINING_CUTOFF = datetime(2026, 3, 7, tzinfo=UTC)
 def joint_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag topic events whose temperature and vibration together do not fit their device."""
     models = anomalies.joint_models(clean(tables.readings(spark, data_dir), "device_id"))
-    events = parse_messages(tables.event_topic(spark, data_dir).read(), *MESSAGE_ID)
+    events = tables.topic_events(spark, data_dir, *MESSAGE_ID)
     current = clean(events, "device_id").select(*MESSAGE_ID, "device_id", "event_ts", *MEASURES)
     return anomalies.joint_anomalies(current, models)
 

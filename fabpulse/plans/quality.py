@@ -45,7 +45,7 @@ UNION ALL SELECT 'missing_key', {sql.EVENT_COLUMNS} FROM events WHERE {sql.MISSI
 def dq_batch_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crash the quality job before its last commit, restart it, and audit every hourly batch."""
     folder = new_folder(spark, "dq_drill")
-    messages = with_period_batches(tables.event_topic(spark, data_dir).read(), HOUR)
+    messages = with_period_batches(tables.messages(spark, data_dir), HOUR)
     replay = Replay(spark, f"{folder}/replay").enqueue(messages)
     gate = crash_and_recover(spark, replay, f"{folder}/output", f"{folder}/checkpoint")
     stored = ("invalid_temp_stored", "missing_key_stored")
@@ -62,7 +62,7 @@ FROM events GROUP BY {sql.bucket("1 hour", "broker_ts")}
 
 def event_fate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every message by hour, exposing those that are neither clean nor quarantined."""
-    return quality.hourly_fates(tables.event_topic(spark, data_dir).read())
+    return quality.hourly_fates(tables.messages(spark, data_dir))
 
 
 EVENT_FATE_AUDIT_SQL = f"""
@@ -78,7 +78,7 @@ FROM events GROUP BY ALL
 
 def missing_key_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore missing devices and times, and write recovered events apart from the remainder."""
-    events = quality.recover_missing_keys(tables.event_topic(spark, data_dir).read())
+    events = quality.recover_missing_keys(tables.messages(spark, data_dir))
     folder = new_folder(spark, "recovery")
     events.write.partitionBy("recovered").parquet(folder)
     return read_folder(spark, folder, events.schema).select(
@@ -105,7 +105,7 @@ FROM broken
 
 def payload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every breach of the payload schema, keeping the raw messages in a reject folder."""
-    found = payload_checks.violations(tables.event_topic(spark, data_dir).read())
+    found = payload_checks.violations(tables.messages(spark, data_dir))
     return materialize(found, new_folder(spark, "rejects")).select(*MESSAGE_ID, "field", "problem")
 
 
@@ -141,7 +141,7 @@ SELECT * FROM (
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover which fields and types senders use and since when, to notice new firmware."""
-    return payload_checks.field_usage(tables.event_topic(spark, data_dir).read())
+    return payload_checks.field_usage(tables.messages(spark, data_dir))
 
 
 PAYLOAD_SCHEMA_DRIFT_SQL = f"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fabpulse.operators import anomalies, distributions, series
-from fabpulse.operators.events import clean, parse_messages
+from fabpulse.operators.events import clean
 from fabpulse.plans import sql
 from fabpulse.sources import tables
 from fabpulse.streaming.live_windows import BaselineDeviations
@@ -143,7 +143,7 @@ FROM kept_5 GROUP BY ALL
 
 def temperature_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each device's temperatures in the topic with its history, to find wear."""
-    current = parse_messages(tables.event_topic(spark, data_dir).read())
+    current = tables.topic_events(spark, data_dir)
     history = tables.readings(spark, data_dir)
     return distributions.temperature_drift(_measured(history), _measured(current))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fabpulse.operators import topic_health
-from fabpulse.operators.events import clean, parse_messages
+from fabpulse.operators.events import clean
 from fabpulse.plans import sql
 from fabpulse.sources import tables
 
@@ -15,7 +15,7 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_messages(_messages(spark, data_dir), "broker_ts")
+    return tables.topic_events(spark, data_dir, "broker_ts")
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from fabpulse.config import EARLIEST, LATEST
 from fabpulse.operators.lookup import Lookup
 from fabpulse.operators.positions import end_positions, unread
 from fabpulse.schemas import MESSAGE, MESSAGE_ID, POSITION
+from fabpulse.sources.splits import leaves_cores_idle
 from fabpulse.storage.files import Files
 
 _FIXED = "_FIXED"
@@ -44,6 +45,10 @@ class FolderTopic:
         """All messages."""
         return self._spark.read.schema(MESSAGE).parquet(self.uri, recursiveFileLookup=True)
 
+    def read_for_parsing(self) -> DataFrame:
+        """All messages, in enough tasks for work on every payload."""
+        return self._spread(self.read())
+
     def stream(self, checkpoint: str, start: str | DataFrame = EARLIEST) -> DataFrame:
         """The messages as a stream. All files that wait when a batch begins are in that batch."""
         path = self.uri
@@ -52,7 +57,11 @@ class FolderTopic:
             folder, slash, name = path.rpartition("/")
             path = f"{folder}{slash}{{{name}}}"
         messages = self._spark.readStream.schema(MESSAGE).parquet(path, recursiveFileLookup=True)
-        return self.skip_to_start(messages, checkpoint, start)
+        return self._spread(self.skip_to_start(messages, checkpoint, start))
+
+    def _spread(self, messages: DataFrame) -> DataFrame:
+        is_narrow = leaves_cores_idle(self.read(), self.uri)
+        return messages.repartition(*MESSAGE_ID) if is_narrow else messages
 
     def skip_to_start(
         self, messages: DataFrame, checkpoint: str, start: str | DataFrame
@@ -66,7 +75,7 @@ class FolderTopic:
         return unread(messages, Lookup(stored, self._files.size(positions)))
 
     def _starting_point(self, root: str, start: str | DataFrame) -> str:
-        """The folder in which the first start was recorded, recording this one if it is the first."""
+        """The folder that records the first start. If there is none, this start is recorded."""
         for attempt in self._files.folders(root):
             if self._files.exists(f"{root}/{attempt}/{_FIXED}"):
                 return f"{root}/{attempt}"
@@ -94,8 +103,9 @@ class FolderTopic:
                     "msg_offset": row_in_task + self._end_offset(),
                 }
             )
-        folder = f"{self.uri}/delivery-{delivery or uuid.uuid4().hex}"
-        _as_messages(records).write.mode("overwrite").parquet(folder)
+        folder = f"delivery-{delivery or uuid.uuid4().hex}"
+        self._files.set_aside(self.uri, folder)
+        _as_messages(records).write.parquet(f"{self.uri}/{folder}")
 
     def sink(self, records: DataFrame) -> DataStreamWriter:
         """An exactly-once writer for records that carry their source's partition and offset."""

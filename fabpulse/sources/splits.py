@@ -1,0 +1,21 @@
+"""Keeping all cores busy when little stored data stands for much work."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from fabpulse.storage.files import Files
+
+# Below this many stored bytes, one task is done before a shuffle could begin.
+MIN_SPREAD_BYTES = 2**19
+
+
+def leaves_cores_idle(scan: DataFrame, path: str) -> bool:
+    """Whether the scan of ``path`` should be shuffled before its rows are parsed or encoded.
+
+    Spark cuts no split below 4 MB, which holds over a hundred thousand compressed messages, and
+    JSON costs far more per row than a shuffle. A scan with enough splits is never shuffled.
+    """
+    spark = scan.sparkSession
+    has_few_splits = 2 * scan.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    return has_few_splits and Files(spark).size(path) >= MIN_SPREAD_BYTES

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from fabpulse.operators.events import parse_messages
 from fabpulse.schemas import COMMITTED_POSITION, EVENT, KPI, LONG, STRING, TIMESTAMP, schema
 from fabpulse.sources.folder_topic import FolderTopic
+from fabpulse.sources.splits import leaves_cores_idle
 
 STORED_KPI = schema(KPI, kpi_date=STRING, kpi_hour=STRING)
 QUARANTINED_EVENT = schema(EVENT, reason=STRING, written_at=TIMESTAMP)
@@ -33,11 +35,26 @@ def event_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
     return FolderTopic(spark, _path(data_dir, "sensor_events"))
 
 
+def messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event topic's messages, for jobs that work on every payload."""
+    return event_topic(spark, data_dir).read_for_parsing()
+
+
+def topic_events(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
+    """The event topic parsed, with the message columns in ``keep``."""
+    return parse_messages(messages(spark, data_dir), *keep)
+
+
 def alert_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
     """The retained messages of the alert topic."""
     return FolderTopic(spark, _path(data_dir, "sensor_alerts"))
 
 
+def published_alerts(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
+    """The alert topic parsed, with the message columns in ``keep``."""
+    return parse_messages(alert_topic(spark, data_dir).read_for_parsing(), *keep)
+
+
 def consumer_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positions in the event topic that its readers have committed, batch by batch."""
     return _read(spark, data_dir, "consumer_offsets", COMMITTED_POSITION)
@@ -48,6 +65,14 @@ def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "sensor_readings", EVENT)
 
 
+def readings_for_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event history, in enough tasks for turning every reading into JSON."""
+    rows = readings(spark, data_dir)
+    if leaves_cores_idle(rows, _path(data_dir, "sensor_readings")):
+        return rows.repartition(spark.sparkContext.defaultParallelism)
+    return rows
+
+
 def curated_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored KPIs, with their folder names as ``date`` and ``hour``."""
     stored = _read(spark, data_dir, "curated_kpis", STORED_KPI)

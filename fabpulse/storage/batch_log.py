@@ -30,6 +30,11 @@ class BatchId:
     def __str__(self) -> str:
         return f"{self.run}-{self.number}"
 
+    @property
+    def folder(self) -> str:
+        """Where the batch's rows lie in a ``BatchLog``."""
+        return f"run={self.run}/batch={self.number}"
+
     def previous(self) -> BatchId | None:
         """The batch before this one in the same run."""
         return BatchId(self.run, self.number - 1) if self.number else None
@@ -51,14 +56,16 @@ class BatchLog:
         self._files = Files(spark)
         self._format = file_format
 
-    def _folder(self, batch: BatchId) -> str:
-        return f"{self.path}/run={batch.run}/batch={batch.number}"
-
     def write(self, rows: DataFrame, batch: BatchId) -> None:
         """Store what a batch produced."""
-        folder = self._folder(batch)
-        rows.select(*self.columns.names).write.save(folder, self._format, mode="overwrite")
-        self._files.write_new(f"{folder}/{_COMPLETE}")
+        self._write(rows, batch)
+
+    def _write(self, rows: DataFrame, batch: BatchId) -> OwnedFolder:
+        self._files.set_aside(self.path, batch.folder)
+        folder = OwnedFolder(self._files, f"{self.path}/{batch.folder}")
+        rows.select(*self.columns.names).write.save(folder.path, self._format, mode="append")
+        self._files.write_new(f"{folder.path}/{_COMPLETE}")
+        return folder
 
     def read(self) -> DataFrame:
         """The rows of all batches, each with its ``run`` and ``batch``."""
@@ -67,16 +74,17 @@ class BatchLog:
 
     def read_batch(self, batch: BatchId) -> DataFrame:
         """The rows of one batch, which must have been written."""
-        return self._spark.read.load(self._folder(batch), self._format, self.columns)
+        return self._spark.read.load(f"{self.path}/{batch.folder}", self._format, self.columns)
 
     def last_batch(self) -> BatchId | None:
         """The batch that was most recently written in full."""
         written_at = {}
         for run in self._files.folders(self.path):
             names = self._files.folders(f"{self.path}/{run}")
-            for number in sorted((int(name.removeprefix("batch=")) for name in names), reverse=True):
+            numbers = (int(name.removeprefix("batch=")) for name in names)
+            for number in sorted(numbers, reverse=True):
                 batch = BatchId(run.removeprefix("run="), number)
-                marker = f"{self._folder(batch)}/{_COMPLETE}"
+                marker = f"{self.path}/{batch.folder}/{_COMPLETE}"
                 if self._files.exists(marker):
                     written_at[batch] = self._files.modified(marker)
                     break
@@ -96,8 +104,6 @@ class SnapshotLog(BatchLog):
 
     def write(self, rows: DataFrame, batch: BatchId) -> None:
         """Store a new snapshot."""
-        if not self._files.exists(self._folder(batch)):
-            self._made[batch.number] = OwnedFolder(self._files, self._folder(batch))
-        super().write(rows, batch)
+        self._made[batch.number] = self._write(rows, batch)
         if superseded := self._made.pop(batch.number - 2, None):
             superseded.remove()

@@ -59,6 +59,7 @@ class CuratedTable:
 
     def append(self, kpis: DataFrame) -> CuratedTable:
         """Add KPIs that already carry their ``date`` and ``hour``."""
+        self._table.finish_interrupted()
         self._table.append(kpis)
         return self
 
@@ -67,8 +68,8 @@ class CuratedTable:
     ) -> None:
         """Replace every hour in which ``events`` has clean rows by KPIs computed from them."""
         self._table.finish_interrupted()
-        recomputed = windowed_kpis(clean(events, limits=limits), window)
-        self._table.replace_partitions(with_hour_folders(recomputed))
+        recomputed = with_hour_folders(windowed_kpis(clean(events, limits=limits), window))
+        self._table.replace_partitions(self._table.balanced(recomputed))
 
     def upsert(self, changes: DataFrame) -> DataFrame:
         """Merge in one row per device and window, rewriting only the hours concerned.
@@ -77,10 +78,8 @@ class CuratedTable:
         Returns the whole table with an ``action``: 'updated', 'inserted' or 'kept'.
         """
         merge_id = uuid.uuid4().hex
-        with cached(with_hour_folders(changes).withColumn("merge_id", F.lit(merge_id))) as rows:
-            self._audited.rewrite(
-                merge_id, lambda: _merged(self._audited.read_partitions_of(rows), rows)
-            )
+        rows = with_hour_folders(changes).withColumn("merge_id", F.lit(merge_id))
+        self._audited.merge(merge_id, rows, _merged)
         action = F.when(F.col("merge_id") == merge_id, F.col("action")).otherwise("kept")
         return self._audited.read().select(*CURATED.names, action.alias("action"))
 
@@ -95,23 +94,15 @@ class CuratedTable:
         The result replaces those hours here, or in the table ``into``. Either way the old files
         stay until the new ones are complete. Returns their ``n_files`` and ``n_rows`` beforehand.
         """
+        target = (into or self)._table
         self._table.finish_interrupted()
+        target.finish_interrupted()
         chosen = F.lit(True) if date is None else F.col("date") == date
         before = Lookup.of(self._table.file_counts().where(chosen))
-
-        def distinct_rows() -> DataFrame:
-            return self.read().where(chosen).distinct()
-
-        def spread(rows: DataFrame) -> DataFrame:
-            n_files = F.least("n_files", F.ceil(F.col("n_rows") / rows_per_file))
-            file = F.pmod(F.xxhash64(*CURATED.names), n_files)
-            return before.join(rows, ["date", "hour"]).repartition("date", "hour", file)
-
-        if into is None:
-            self._table.rewrite(uuid.uuid4().hex, distinct_rows, spread)
-        else:
-            into._table.finish_interrupted()
-            into._table.replace_partitions(distinct_rows(), spread)
+        rows = before.join(self.read().where(chosen).distinct(), ["date", "hour"])
+        n_files = F.least("n_files", F.ceil(F.col("n_rows") / rows_per_file))
+        file = F.pmod(F.xxhash64(*CURATED.names), n_files)
+        target.replace_partitions(rows.repartition("date", "hour", file))
         return before.rows
 
 
@@ -139,7 +130,9 @@ def write_tiers(kpis: DataFrame, root: str) -> DataFrame:
     tiers = []
     for grain, period in TIERS.items():
         table = PartitionedTable(kpis.sparkSession, f"{root}/{grain}", TIER, ["date"])
-        table.replace_partitions(with_hour_folders(roll_up(finer, time, period), "period_start"))
+        table.finish_interrupted()
+        rows = with_hour_folders(roll_up(finer, time, period), "period_start")
+        table.replace_partitions(table.balanced(rows))
         finer, time = table.read(), "period_start"
         tiers.append(finer.select(F.lit(grain).alias("grain"), "*"))
     return reduce(DataFrame.unionByName, tiers)

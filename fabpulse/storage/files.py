@@ -1,7 +1,12 @@
-"""The few file operations the jobs need, on any store that Hadoop's file system API reaches."""
+"""The few file operations the jobs need, on any store that Hadoop's file system API reaches.
+
+Nothing is removed unless this process made it. Other data that has to make way is moved to the
+``_replaced`` folder of its dataset, which readers skip, and where it can be restored from.
+"""
 
 from __future__ import annotations
 
+import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -18,6 +23,10 @@ class Files:
         located = self._path(path)
         return located.getFileSystem(self._conf), located
 
+    def _entries(self, path: str) -> list[Any]:
+        system, located = self._locate(path)
+        return list(system.listStatus(located)) if system.exists(located) else []
+
     def exists(self, path: str) -> bool:
         """Whether a file or folder is there."""
         system, located = self._locate(path)
@@ -38,11 +47,14 @@ class Files:
         system, located = self._locate(path)
         return system.getFileStatus(located).getModificationTime()
 
+    def names(self, path: str) -> list[str]:
+        """The sorted names of all that lies directly in ``path``; none if it does not exist."""
+        return sorted(entry.getPath().getName() for entry in self._entries(path))
+
     def folders(self, path: str) -> list[str]:
-        """The sorted names of the folders directly in ``path``; none if it does not exist."""
-        system, located = self._locate(path)
-        entries = system.listStatus(located) if system.exists(located) else []
-        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+        """The sorted names of the folders directly in ``path``, but for those that readers skip."""
+        names = (entry.getPath().getName() for entry in self._entries(path) if entry.isDirectory())
+        return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def make_folder(self, path: str) -> None:
         """Create a folder with its parents, unless it exists."""
@@ -59,10 +71,27 @@ class Files:
             stream.close()
 
     def move(self, source: str, target: str) -> None:
-        """Give a file or folder a new path on the same store."""
-        system, located = self._locate(source)
-        if not system.rename(located, self._path(target)):
-            raise OSError(f"could not move {source} to {target}")
+        """Give a folder of files a new path on the same store, or complete such a move.
+
+        An object store moves file by file, so an interrupted move leaves some on either side.
+        """
+        system, destination = self._locate(target)
+        if system.exists(destination):
+            missing = set(self.names(source)) - set(self.names(target))
+            moves = [(f"{source}/{name}", self._path(f"{target}/{name}")) for name in missing]
+        else:
+            system.mkdirs(destination.getParent())
+            moves = [(source, destination)]
+        for old, new in moves:
+            if not system.rename(self._path(old), new):
+                raise OSError(f"could not move {old} to {new}")
+
+    def set_aside(self, dataset: str, *folders: str) -> None:
+        """Move those of a dataset's ``folders`` that exist out of its readers' sight."""
+        kept = f"{dataset}/_replaced/{uuid.uuid4().hex}"
+        for folder in folders:
+            if self.exists(f"{dataset}/{folder}"):
+                self.move(f"{dataset}/{folder}", f"{kept}/{folder}")
 
 
 class OwnedFolder:

@@ -14,16 +14,16 @@ from fabpulse.session import session_settings
 from fabpulse.storage.files import Files, OwnedFolder
 from fabpulse.storage.workspace import cached, empty_rows, read_folder
 
-Transform = Callable[[DataFrame], DataFrame]
+# Up to this many partitions are opened by name. Beyond it, listing the table is the smaller cost.
+MAX_NAMED_PARTITIONS = 1000
 
+# Markers in a change's staging folder: its rows are all written; the old ones have all made way.
 _READY = "_READY"
+_CLEARED = "_CLEARED"
 
 # Opening a file costs more than filling it, so even small writes keep all their tasks.
 _KEEP_WRITERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
-# Up to this many partitions are opened by name. Beyond it, listing the table is the smaller cost.
-MAX_NAMED_PARTITIONS = 1000
-
 
 class PartitionedTable:
     """A Parquet folder that any Spark job can read. It expects one writer at a time."""
@@ -40,14 +40,20 @@ class PartitionedTable:
         self.partition_by = list(partition_by)
         self._spark = spark
         self._files = Files(spark)
+        # The files of each partition that this object has merged into, and so may later discard.
+        self._own_files: dict[str, list[str]] = {}
 
     def read(self) -> DataFrame:
         """All rows. A filter on the partition columns reads only the matching folders."""
         return read_folder(self._spark, self.path, self.columns)
 
+    def is_empty(self) -> bool:
+        """Whether the table has no partition yet."""
+        return not self._files.folders(self.path)
+
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of those partitions into which ``rows`` fall."""
-        if all(name.startswith(("_", ".")) for name in self._files.folders(self.path)):
+        if self.is_empty():
             return empty_rows(self._spark, self.columns)
         touched = rows.select(*self.partition_by).distinct()
         named = touched.take(MAX_NAMED_PARTITIONS + 1)
@@ -70,43 +76,45 @@ class PartitionedTable:
             F.count_distinct("_file").alias("n_files"), F.count("*").alias("n_rows"), *measures
         )
 
+    def balanced(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with one writer for a small partition, and as many as a large one takes."""
+        return rows.hint("rebalance", *self.partition_by)
+
     def append(self, rows: DataFrame) -> None:
         """Add rows to their partitions."""
-        self._write(self._spread(rows), "append")
-
-    def replace_partitions(self, rows: DataFrame, spread: Transform | None = None) -> None:
-        """Make ``rows`` the whole content of their partitions. No other file is touched.
-
-        ``rows`` must not be read from this table; ``rewrite`` is for that. ``spread`` lets the
-        caller decide which task writes which rows.
-        """
-        self._write((spread or self._spread)(rows), "overwrite")
+        self._check_writable()
+        self._write(self.balanced(rows), self.path)
 
-    def rewrite(
-        self, change_id: str, new_content: Callable[[], DataFrame], spread: Transform | None = None
-    ) -> None:
-        """Replace partitions by rows computed from the table itself, once per ``change_id``.
+    def replace_partitions(self, rows: DataFrame, change_id: str | None = None) -> list[str]:
+        """Make ``rows`` the whole content of their partitions, and return those folders' names.
 
-        The new content is staged in full before a partition is touched. If the job dies while
-        swapping it in, the next rewrite completes the swap from the staged rows.
+        ``rows`` may come from the table itself. They are staged in full before a partition is
+        touched, which Spark's own overwrite does too, but here ``finish_interrupted`` can complete
+        a swap that a crash has cut short. Each task of ``rows`` writes files of its own.
         """
         self._check_writable()
-        self.finish_interrupted()
-        if self._is_applied(change_id):
-            return
+        change_id = change_id or uuid.uuid4().hex
         staged = OwnedFolder(self._files, f"{self.path}/_staged/{change_id}@{uuid.uuid4().hex}")
-        new_content().select(*self.columns.names).write.mode("append").parquet(staged.path)
+        self._write(rows, staged.path)
         self._files.write_new(f"{staged.path}/{_READY}")
-        self._swap_in(staged.path, change_id, spread)
+        partitions = self._swap_in(staged.path, change_id)
         staged.remove()
+        return partitions
 
-    def merge(self, change_id: str, rows: DataFrame, reduce: Transform) -> None:
-        """Fold ``rows`` into their partitions: ``reduce`` gets the old and new rows together."""
+    def merge(
+        self, change_id: str, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> None:
+        """Replace the partitions of ``rows`` by ``combine(stored, rows)``, once per ``change_id``."""
+        self.finish_interrupted()
+        if self._is_applied(change_id):
+            return
         with cached(rows):
-            self.rewrite(change_id, lambda: reduce(self.read_partitions_of(rows).unionByName(rows)))
+            merged = combine(self.read_partitions_of(rows), rows)
+            for partition in self.replace_partitions(self.balanced(merged), change_id):
+                self._own_files[partition] = self._files.names(f"{self.path}/{partition}")
 
     def finish_interrupted(self) -> None:
-        """Complete a rewrite that was staged but not swapped in to the end."""
+        """Complete a change that was staged but not swapped in. Every writer begins with this."""
         for name in self._files.folders(f"{self.path}/_staged"):
             staged, change_id = f"{self.path}/_staged/{name}", name.rpartition("@")[0]
             if self._files.exists(f"{staged}/{_READY}") and not self._is_applied(change_id):
@@ -115,13 +123,27 @@ class PartitionedTable:
     def _is_applied(self, change_id: str) -> bool:
         return self._files.exists(f"{self.path}/_applied/{change_id}")
 
-    def _swap_in(self, staged: str, change_id: str, spread: Transform | None = None) -> None:
-        self.replace_partitions(self._spark.read.schema(self.columns).parquet(staged), spread)
+    def _is_own(self, partition: str) -> bool:
+        written = self._own_files.get(partition)
+        return bool(written) and written == self._files.names(f"{self.path}/{partition}")
+
+    def _swap_in(self, staged: str, change_id: str) -> list[str]:
+        partitions = self._partitions_in(staged)
+        if not self._files.exists(f"{staged}/{_CLEARED}"):
+            for partition in filter(self._is_own, partitions):
+                self._files.move(f"{self.path}/{partition}", f"{staged}/_superseded/{partition}")
+            self._files.set_aside(self.path, *partitions)
+            self._files.write_new(f"{staged}/{_CLEARED}")
+        for partition in partitions:
+            self._files.move(f"{staged}/{partition}", f"{self.path}/{partition}")
         self._files.write_new(f"{self.path}/_applied/{change_id}")
+        return partitions
 
-    def _spread(self, rows: DataFrame) -> DataFrame:
-        """One file for a small partition, as many writers as it takes for a large one."""
-        return rows.hint("rebalance", *self.partition_by)
+    def _partitions_in(self, root: str) -> list[str]:
+        found = self._files.folders(root)
+        for _ in self.partition_by[1:]:
+            found = [f"{up}/{name}" for up in found for name in self._files.folders(f"{root}/{up}")]
+        return found
 
     def _check_writable(self) -> None:
         if self._files.exists(f"{self.path}/_spark_metadata"):
@@ -130,8 +152,6 @@ class PartitionedTable:
                 "change; compact it into another folder and change that one"
             )
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        self._check_writable()
-        writer = rows.select(*self.columns.names).write.option("partitionOverwriteMode", "dynamic")
+    def _write(self, rows: DataFrame, path: str) -> None:
         with session_settings(rows.sparkSession, _KEEP_WRITERS):
-            writer.parquet(self.path, mode=mode, partitionBy=self.partition_by)
+            rows.select(*self.columns.names).write.parquet(path, "append", self.partition_by)

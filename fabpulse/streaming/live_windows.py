@@ -100,12 +100,13 @@ def _is_unusual() -> Column:
     return F.abs("z_score") > Z_LIMIT
 
 
-def _newest_scores(scores: DataFrame) -> DataFrame:
+def _newest_scores(stored: DataFrame, scored: DataFrame) -> DataFrame:
     """Of each window that was ever unusual, the score that rests on the most events."""
     return (
-        scores.groupBy("device_id", "window_start")
+        stored.unionByName(scored)
+        .groupBy("device_id", "window_start")
         .agg(
-            F.max_by(F.struct(*scores.columns), "n_events").alias("newest"),
+            F.max_by(F.struct(*stored.columns), "n_events").alias("newest"),
             F.bool_or(_is_unusual()).alias("flagged"),
         )
         .where("flagged")

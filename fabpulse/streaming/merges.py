@@ -32,6 +32,8 @@ class MergedTable(Consumer):
     columns: ClassVar[StructType]
     bookkeeping: ClassVar[StructType] = schema()
     folders: ClassVar[StructType] = HOUR_FOLDERS
+    # A merge rewrites the folders it touches, so it pays to let messages gather.
+    interval = "1 minute"
 
     def __init__(self, spark: SparkSession, path: str, limits: Limits = DEFAULT_LIMITS) -> None:
         self.outputs = (path,)
@@ -53,7 +55,7 @@ class MergedTable(Consumer):
     def merge_batch(self, changes: DataFrame, batch: BatchId) -> None:
         """Bring one batch into the table, unless it is there already."""
         reduced = self.reduce(changes).select(*self._table.columns.names)
-        self._table.merge(str(batch), reduced, self.reduce)
+        self._table.merge(str(batch), reduced, lambda old, new: self.reduce(old.unionByName(new)))
 
     def read(self) -> DataFrame:
         """The table as it stands."""

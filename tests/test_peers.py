@@ -1,13 +1,28 @@
 """Links between devices, and the groups they form."""
 
+import statistics
+from itertools import combinations
 from random import Random
 
+import pytest
+from pyspark.sql import functions as F
+
 from fabpulse.operators import peers
 from fabpulse.operators.components import connected_components
 from fabpulse.schemas import LONG, schema
 from tests.builders import event, events, frame
 from tests.comparing import assert_rows, rows_of
 
+TILE_SIZES = pytest.mark.parametrize("tile_size", [3, 512])
+
+
+def groups_of(links):
+    groups = {node: {node} for link in links for node in link}
+    for a, b in links:
+        joined = groups[a] | groups[b]
+        groups.update(dict.fromkeys(joined, joined))
+    return groups
+
 
 def test_components_of_a_long_chain_a_star_and_a_random_graph(spark):
     random = Random(0)
@@ -15,29 +30,67 @@ def test_components_of_a_long_chain_a_star_and_a_random_graph(spark):
     links = list(zip(chain, chain[1:]))
     links += [(1500, leaf) for leaf in range(1400, 1600) if leaf != 1500]
     links += [tuple(random.sample(range(2000, 2200), 2)) for _ in range(110)]
-    groups = {node: {node} for link in links for node in link}
-    for a, b in links:
-        joined = groups[a] | groups[b]
-        groups.update(dict.fromkeys(joined, joined))
     found = connected_components(frame(spark, links, schema(a=LONG, b=LONG)))
-    assert_rows(found, [(node, min(group)) for node, group in groups.items()])
+    assert_rows(found, [(node, min(group)) for node, group in groups_of(links).items()])
+
+
+def meet(devices, seconds, line):
+    return [event(device, seconds, line=line) for device in devices]
 
 
 def test_a_link_takes_three_different_windows_on_a_shared_line(spark):
-    def meet(devices, seconds, line):
-        return [event(device, seconds, line=line) for device in devices]
+    alerts = meet("ab", 0, "L1") + meet("ab", 30, "L1") + meet("ab", 60, "L2")
+    alerts += meet("cd", 0, "L3") + meet("cd", 29, "L4") + meet("ccdd", 30, "L3")
+    assert rows_of(peers.alert_groups(events(spark, alerts))) == [("a", "a", 2, 1), ("b", "a", 2, 1)]
+
+
+@TILE_SIZES
+def test_alert_groups_of_wandering_devices_against_all_pairs(spark, monkeypatch, tile_size):
+    monkeypatch.setattr(peers, "DEVICES_PER_TILE", tile_size)
+    random = Random(2)
+    meetings = {
+        f"d{n}": {(random.choice([f"L{n % 3}"] * 4 + ["L0"]), random.randrange(40)) for _ in range(9)}
+        for n in range(70)
+    }
+    links = [
+        (a, b)
+        for a, b in combinations(meetings, 2)
+        if len({window for _, window in meetings[a] & meetings[b]}) >= 3
+    ]
+    groups = groups_of(links)
+    assert len({min(group) for group in groups.values()}) > 1
+    alerts = [event(d, 30 * window, line=line) for d in meetings for line, window in meetings[d]]
+    assert_rows(
+        peers.alert_groups(events(spark, alerts)),
+        [(d, min(group), len(group), sum(d in x for x in links)) for d, group in groups.items()],
+    )
+
 
-    alerts = (
-        meet("ab", 0, "L1") + meet("ab", 30, "L1") + meet("ab", 60, "L2")
-        + meet("cd", 0, "L3") + meet("cd", 29, "L4") + meet("ccdd", 30, "L3")
+def test_a_line_wide_incident_links_thousands_of_devices_without_listing_the_links(spark):
+    alerts = spark.range(15_000).select(
+        F.format_string("d%04d", F.col("id") % 5000).alias("device_id"),
+        F.timestamp_seconds(F.floor(F.col("id") / 5000) * 30).alias("event_ts"),
+        F.lit("fab1").alias("site"),
+        F.lit("L1").alias("line"),
     )
-    assert rows_of(peers.alert_links(events(spark, alerts))) == [("a", "b")]
+    outcomes = peers.alert_groups(alerts).groupBy("group_id", "group_size", "n_links").count()
+    assert rows_of(outcomes) == [("d0000", 5000, 4999, 5000)]
 
 
-def test_tiling_a_crowded_line_changes_no_pair(spark, monkeypatch):
+@TILE_SIZES
+def test_correlations_against_all_pairs(spark, monkeypatch, tile_size):
+    monkeypatch.setattr(peers, "DEVICES_PER_TILE", tile_size)
     random = Random(1)
-    rows = [event(f"d{d}", 30 * n, random.gauss(70, 2)) for d in range(14) for n in range(10)]
-    whole = rows_of(peers.temperature_correlations(events(spark, rows)))
-    assert len(whole) == 14 * 13 // 2
-    monkeypatch.setattr(peers, "DEVICES_PER_TILE", 3)
-    assert_rows(peers.temperature_correlations(events(spark, rows)), whole)
+    series = {
+        f"d{n:02}": {w: random.gauss(70, 2 if n else 1e-5) for w in random.sample(range(24), 16)}
+        for n in range(14)
+    }
+    expected = []
+    for a, b in combinations(series, 2):
+        if len(shared := series[a].keys() & series[b].keys()) >= 10:
+            sides = ([series[device][window] for window in shared] for device in (a, b))
+            coefficient = None if a == "d00" else statistics.correlation(*sides)
+            expected.append(("fab1", "L01", a, b, len(shared), coefficient))
+    assert 10 < len(expected) < 14 * 13 // 2
+    rows = [event(d, 30 * window, mean) for d in series for window, mean in series[d].items()]
+    assert_rows(peers.temperature_correlations(events(spark, rows)), expected)

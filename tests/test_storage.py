@@ -1,9 +1,11 @@
 """Changing stored tables: only what is meant changes, and an interruption loses nothing."""
 
-import shutil
+import itertools
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrame
 
 from fabpulse.schemas import CURATED, KPI
 from fabpulse.storage import partitioned
@@ -91,19 +93,46 @@ def test_compacting_one_date_leaves_the_others(spark, table):
     assert rows_of(table.hours(), "date", "n_rows") == [("2025-08-17", 2), ("2025-08-18", 1)]
 
 
-def test_a_compaction_that_dies_while_swapping_loses_no_rows(spark, table, folder, monkeypatch):
-    def drop_an_hour_and_die(*_):
-        shutil.rmtree(folder / "date=2025-08-17" / "hour=12")
+@pytest.mark.parametrize("fatal_move", range(4))
+def test_a_compaction_that_dies_while_swapping_loses_no_rows(spark, table, monkeypatch, fatal_move):
+    """The fatal move stops halfway, as it can on an object store."""
+    real_move, moves = Files.move, itertools.count()
+
+    def move_or_die(files, source, target):
+        if next(moves) < fatal_move:
+            return real_move(files, source, target)
+        Path(target).mkdir(parents=True)
+        [first, *_] = Path(source).glob("*.parquet")
+        first.rename(Path(target, first.name))
         raise OSError("connection lost")
 
     distinct = fragment(spark, table)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="connection lost"):
-        patch.setattr(PartitionedTable, "replace_partitions", drop_an_hour_and_die)
-        table.compact()
-    CuratedTable(spark, str(folder)).compact()
+        patch.setattr(Files, "move", move_or_die)
+        table.compact(rows_per_file=1)
+    table.append(kpis(spark, []))
     assert_rows(table.read(), distinct)
 
 
+def test_replaced_files_are_kept_unless_the_same_writer_made_them(spark, folder):
+    def merge(table, change_id):
+        table.merge(change_id, kpis(spark, [kpi(change_id)]), DataFrame.unionByName)
+
+    def kept():
+        return rows_of(spark.read.parquet(f"{folder}/_replaced", recursiveFileLookup=True), "device_id")
+
+    earlier, later = (PartitionedTable(spark, str(folder), CURATED) for _ in range(2))
+    merge(earlier, "a")
+    merge(earlier, "b")
+    assert not (folder / "_replaced").exists()
+    for change_id in "bcd":
+        merge(later, change_id)
+    assert kept() == [("a",), ("b",)]
+    merge(earlier, "e")
+    assert len(kept()) == 6
+    assert rows_of(later.read(), "device_id") == [(device,) for device in "abcde"]
+
+
 def test_the_streams_own_folder_is_compacted_elsewhere_but_never_changed(spark, table, tmp_path):
     sender, landing = Sender(spark, tmp_path), str(tmp_path / "landing")
     sender.send(*(sent(f"d{n}") for n in range(30)), sent("z", 60))
