@@ -169,7 +169,7 @@ GROUP BY temperature_limit, vibration_limit_mg
 def co_alert_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find groups of devices that keep alerting together, which points to a common cause."""
     raised = alerting(tables.readings(spark, data_dir), "device_id", "site", "line")
-    return peers.linked_groups(peers.alert_links(raised))
+    return peers.alert_groups(raised)
 
 
 CO_ALERT_GROUPS_SQL = f"""

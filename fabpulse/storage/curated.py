@@ -16,7 +16,6 @@ from fabpulse.operators.kpis import additive_kpis, roll_up, windowed_kpis, with_
 from fabpulse.operators.lookup import Lookup
 from fabpulse.schemas import CURATED, DOUBLE, LONG, STRING, TIMESTAMP, schema
 from fabpulse.storage.partitioned import PartitionedTable
-from fabpulse.storage.workspace import cached
 
 ROWS_PER_FILE = 5_000_000
 
