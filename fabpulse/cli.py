@@ -19,6 +19,7 @@ from fabpulse.streaming import appends, merges, patterns
 from fabpulse.streaming.app import TelemetryApp, alert_topic, event_topic
 from fabpulse.streaming.branch import Branch, run
 from fabpulse.streaming.console import MessagePrinter
+from fabpulse.streaming.run_log import RunLog
 
 Command = Callable[[SparkSession, Settings, argparse.Namespace], None]
 
@@ -60,9 +61,18 @@ def _follow(spark: SparkSession, settings: Settings, args: argparse.Namespace) -
     """Run one further consumer, which writes to a folder of its name."""
     kind = CONSUMERS[args.consumer]
     topic = (alert_topic if kind is merges.AlertTable else event_topic)(spark, settings)
-    consumer = kind(spark, settings.output(kind.name), settings.limits)
+    timing = {"watermark": settings.watermark, "trigger": settings.trigger}
+    options = timing if issubclass(kind, appends.AppendedTable) else {}
+    consumer = kind(spark, settings.output(kind.name), settings.limits, **options)
     branch = Branch(consumer, topic, settings.checkpoint(kind.name), settings.starting_offsets)
-    run(branch, once=args.once)
+    run(branch, once=args.once, monitor=RunLog(spark, settings.run_log))
+
+
+def _runs(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
+    """Show the newest batches' metrics, or what the newest runs read and wrote."""
+    log = RunLog(spark, settings.run_log)
+    entries = log.progress() if args.log == "progress" else log.lineage()
+    _deliver(entries.orderBy(entries.started_at.desc()), args)
 
 
 def _tail(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
@@ -151,6 +161,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add("run", _run, "--once")
     add("follow", _follow, "--once").add_argument("consumer", choices=CONSUMERS)
+    add("runs", _runs, "--output", rows=20).add_argument("log", choices=("progress", "lineage"))
     add("tail", _tail, "--once", rows=5)
     add("dump-alerts", _dump_alerts, "--output", rows=20)
     publish = add("publish", _publish, "readings")

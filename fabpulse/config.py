@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 
 EARLIEST = "earliest"
@@ -30,16 +31,19 @@ class Settings:
 
     Events come from ``source_topic`` and alerts go to ``alert_topic`` on the Kafka cluster at
     ``bootstrap_servers``, unless ``source_folder`` or ``alert_folder`` names a folder to use in
-    the topic's place.
+    the topic's place. ``history_path`` names a table into which the topic is parsed once for all
+    branches. The README lists every setting with its environment variable.
     """
 
     output_root: str | None = None
     bootstrap_servers: str = "kafka:9092"
     source_topic: str = "sensor_events"
     alert_topic: str = "sensor_alerts"
+    kafka_options: Mapping[str, str] = field(default_factory=dict, repr=False)
     source_folder: str | None = None
     alert_folder: str | None = None
     curated_path: str | None = None
+    history_path: str | None = None
     checkpoint_root: str | None = None
     starting_offsets: str = LATEST
     max_offsets_per_trigger: int | None = None
@@ -78,6 +82,11 @@ class Settings:
         """The folder of the KPI table."""
         return self.curated_path or self.output("curated")
 
+    @property
+    def run_log(self) -> str:
+        """The folder of the progress and lineage records."""
+        return self.output("runs")
+
     def checkpoint(self, branch: str) -> str:
         """The checkpoint folder of one branch. Branches never share one."""
         return f"{(self.checkpoint_root or self.output('_chk')).rstrip('/')}/{branch}"
@@ -87,6 +96,12 @@ def _switch(text: str) -> bool:
     return text.lower() in ("1", "true", "yes")
 
 
+def _json_object(text: str) -> dict[str, str]:
+    if not isinstance(entries := json.loads(text), dict):
+        raise ValueError("a JSON object is expected")
+    return entries
+
+
 _Variables = Mapping[str, tuple[str, Callable[[str], Any]]]
 
 # Environment variable, the field it sets, and how its text is read.
@@ -94,10 +109,12 @@ _SETTING_VARIABLES: _Variables = {
     "KAFKA_BOOTSTRAP_SERVERS": ("bootstrap_servers", str),
     "SOURCE_TOPIC": ("source_topic", str),
     "ALERT_TOPIC": ("alert_topic", str),
+    "KAFKA_OPTIONS": ("kafka_options", _json_object),
     "SOURCE_FOLDER": ("source_folder", str),
     "ALERT_FOLDER": ("alert_folder", str),
     "S3_BUCKET_ROOT": ("output_root", str),
     "CURATED_PATH": ("curated_path", str),
+    "HISTORY_PATH": ("history_path", str),
     "CHECKPOINT_ROOT": ("checkpoint_root", str),
     "MAX_OFFSETS_PER_TRIGGER": ("max_offsets_per_trigger", int),
     "STARTING_OFFSETS": ("starting_offsets", str),
@@ -118,10 +135,10 @@ _LIMIT_VARIABLES: _Variables = {
 def _read(environ: Mapping[str, str], variables: _Variables) -> dict[str, Any]:
     """The fields whose variables are set. An empty variable counts as unset."""
     fields = {}
-    for variable, (field, convert) in variables.items():
+    for variable, (name, convert) in variables.items():
         if text := environ.get(variable):
             try:
-                fields[field] = convert(text)
+                fields[name] = convert(text)
             except ValueError as error:
-                raise ValueError(f"{variable} cannot be {text!r}") from error
+                raise ValueError(f"{variable} is unreadable: {error}") from error
     return fields

@@ -28,6 +28,19 @@ _STRING_MARK = "s"
 # or one of the three strings that name those.
 _MEASURE_TOKEN = rf'^(?:[-\d"]|{_STRING_MARK}(?:NaN|Infinity|-Infinity)\z)'
 
+# JSON that is valid at a glance: the inside of a string without escapes, and a short decimal.
+_TEXT = r'[^"\\\x00-\x1f]*+'
+_NUMBER = r"(?:0|[1-9]\d{0,15}+)(?:\.\d{1,20}+)?+"
+_TEXT_FIELDS = "|".join(name for name in PAYLOAD.names if name not in MEASURES)
+# A device and a time, then only labels that are strings and other fields that are numbers.
+_USUAL_LAYOUT = (
+    rf'^\{{"device_id": ?"{_TEXT}", ?"ts": ?"({DEVICE_TIME})"'
+    rf'(?:, ?"(?:(?:status|site|line)": ?"{_TEXT}"|(?!(?:{_TEXT_FIELDS})")\w++": ?-?{_NUMBER}))*+'
+    r"\}\z"
+)
+# A plain field that begins where the match before ended, and so never inside a string.
+_NEXT_PLAIN_FIELD = rf'\G([{{,] ?"\w++": ?)(?:("){_TEXT}"|-?(?=(\d)){_NUMBER}(?=[,}}]))'
+
 
 def to_payload(*fields: Column | str) -> Column:
     """Compact JSON of the fields in the given order, without nulls, times in UTC milliseconds."""
@@ -55,6 +68,19 @@ def event_time(payload: Column, notation: str = DEVICE_TIME) -> Column:
     return F.coalesce(*(parse_time(payload[name], notation) for name in TIME_FIELDS))
 
 
+def is_plainly_valid(text: Column) -> Column:
+    """The payload is laid out as devices usually do, and valid. Others may be valid as well."""
+    return F.regexp_extract(text, _USUAL_LAYOUT, 1).try_cast("timestamp_ltz").isNotNull()
+
+
+def outline(text: Column) -> Column:
+    """The payload with strings emptied and numbers cut to a digit, up to its first unusual field.
+
+    Names, JSON types and validity stay as they were, and millions of messages share an outline.
+    """
+    return F.regexp_replace(text, _NEXT_PLAIN_FIELD, "$1$2$2$3")
+
+
 def read_fields(text: Column) -> Column:
     """The objects in ``text``, each a map of *tokens*, from which a field's JSON type can be told.
 
@@ -109,3 +135,9 @@ def json_type(token: Column) -> Column:
 def is_measure(token: Column) -> Column:
     """The token is a number, or one of the quoted names of NaN and the infinities."""
     return token.rlike(_MEASURE_TOKEN)
+
+
+def number_value(token: Column) -> Column:
+    """The number that a token holds, bare or in quotes; null for any other."""
+    text = F.coalesce(string_value(token), token)
+    return F.when(text.rlike(r"^-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?\z"), text.try_cast("double"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fabpulse.functions.numbers import floor_div
 
+SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)

@@ -1,4 +1,4 @@
-"""Making sense of alerts: episodes, work lists, other limits, and checks against the KPIs."""
+"""Making sense of alerts: work lists, other limits, and checks against the KPIs."""
 
 from __future__ import annotations
 
@@ -11,42 +11,13 @@ from pyspark.sql import functions as F
 
 from fabpulse.config import DEFAULT_LIMITS, Limits
 from fabpulse.functions.rules import is_alert, is_vibrating
-from fabpulse.functions.times import KPI_WINDOW, HOUR, MINUTE, period_start, shifted, slot, utc_day
+from fabpulse.functions.times import HOUR, KPI_WINDOW, MINUTE, period_start, shifted, slot, utc_day
 from fabpulse.operators.events import having
-from fabpulse.operators.ordered import so_far, with_neighbours
+from fabpulse.operators.ordered import READING_BLOCK, value_runs, with_neighbours
 
 _TICK = timedelta(microseconds=1)
 
 
-def episodes(alerts: DataFrame, gap: timedelta = MINUTE) -> DataFrame:
-    """Join each device's alerts into episodes that end at a pause longer than ``gap``.
-
-    Alerts within one slot of that length always belong together, so they are summed up first and
-    a device brings at most one row per slot to the ordered step.
-    """
-    peaks = [F.max(name).alias(name) for name in ("max_temperature_c", "max_vibration_g")]
-    slots = alerts.groupBy("device_id", slot("event_ts", gap)).agg(
-        F.min("event_ts").alias("first"),
-        F.max("event_ts").alias("last"),
-        F.count("*").alias("n_alerts"),
-        F.max("temperature_c").alias("max_temperature_c"),
-        F.max("vibration_g").alias("max_vibration_g"),
-    )
-    in_order = Window.partitionBy("device_id").orderBy("first")
-    return (
-        slots.withColumn("after_pause", F.col("first") > shifted(F.lag("last").over(in_order), gap))
-        .withColumn("episode", F.count_if("after_pause").over(so_far(in_order)))
-        .groupBy("device_id", "episode")
-        .agg(
-            F.min("first").alias("episode_start"),
-            F.max("last").alias("episode_end"),
-            F.sum("n_alerts").alias("n_alerts"),
-            *peaks,
-        )
-        .drop("episode")
-    )
-
-
 def top_devices(events: DataFrame, places: int = 10, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """The devices with the most alerts per UTC day and site. Each task keeps only its own top."""
     by_alerts = Window.partitionBy("day", "site").orderBy(F.desc("n_alerts"), "device_id")
@@ -67,7 +38,8 @@ def threshold_sweep(
     vibrations_mg: Sequence[int] = (300, 500, 700, 1000),
 ) -> DataFrame:
     """Alerts and alerting devices under every combination of the limits, from a single pass."""
-    settings = {f"alerts_{i}": pair for i, pair in enumerate(product(temperatures_c, vibrations_mg))}
+    pairs = product(temperatures_c, vibrations_mg)
+    settings = {f"alerts_{number}": pair for number, pair in enumerate(pairs)}
     per_device = events.groupBy("device_id").agg(
         F.count("*").alias("n_events"),
         *(
@@ -88,6 +60,41 @@ def threshold_sweep(
     return per_device.agg(F.inline(F.array(*outcomes)))
 
 
+def debounce_sweep(
+    events: DataFrame, streaks: Sequence[int] = (1, 2, 3, 5, 10), limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
+    """What is left if a device must alert at so many successive instants to be reported.
+
+    Each unbroken streak of at least that length is one report. ``covered_share`` is the part of
+    all alerting instants that lies in such streaks.
+    """
+    instants = events.groupBy("device_id", "event_ts").agg(
+        F.bool_or(is_alert(limits)).alias("alerts")
+    )
+    runs = value_runs(
+        instants, ["device_id"], "event_ts", slot("event_ts", READING_BLOCK), "alerts"
+    )
+    length = F.col("length")
+    per_device = (
+        runs.where("alerts")
+        .groupBy("device_id", length)
+        .count()
+        .withColumn("min_streak", F.explode(F.lit(list(streaks))))
+        .withColumn("n_reports", F.when(length >= F.col("min_streak"), F.col("count")).otherwise(0))
+        .groupBy("min_streak", "device_id")
+        .agg(
+            F.sum("n_reports").alias("n_reports"),
+            F.sum(F.col("n_reports") * length).alias("n_covered"),
+            F.sum(F.col("count") * length).alias("n_instants"),
+        )
+    )
+    return per_device.groupBy("min_streak").agg(
+        F.sum("n_reports").alias("n_reports"),
+        F.count_if(F.col("n_reports") > 0).alias("n_devices"),
+        (F.sum("n_covered") / F.sum("n_instants")).alias("covered_share"),
+    )
+
+
 def with_kpi_context(
     alerts: DataFrame, kpis: DataFrame, max_age: timedelta = 10 * MINUTE
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What a device's readings say in time order: where it stood, its states, and stuck sensors.
+"""What a device's readings say in time order: places, states, stuck sensors, lost readings.
 
 Readings are first reduced to one row per device and instant, which also absorbs copies.
 """
@@ -7,12 +7,12 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fabpulse.config import DEFAULT_LIMITS, Limits
-from fabpulse.functions.numbers import is_finite
-from fabpulse.functions.rules import is_hot, is_vibrating, status_name
+from fabpulse.functions.numbers import floor_div, is_finite
+from fabpulse.functions.rules import derived_status, is_hot, is_vibrating, status_name
 from fabpulse.functions.times import MINUTE, micros, micros_between, slot, utc_day
 from fabpulse.operators.events import having
 from fabpulse.operators.ordered import READING_BLOCK, value_runs, with_neighbours
@@ -71,9 +71,36 @@ def status_durations(
     )
 
 
+def completeness(events: DataFrame, longest_pause_seconds: int = 60) -> DataFrame:
+    """Each device's most frequent pause between readings, and the readings missing at that pace.
+
+    Pauses are rounded to seconds. During one beyond the longest, the device counts as switched off.
+    """
+    instants = having(events, "device_id", "event_ts").select("device_id", "event_ts").distinct()
+    ordered = with_neighbours(
+        instants, ["device_id"], "event_ts", slot("event_ts", READING_BLOCK), ["event_ts"]
+    )
+    pause = floor_div(micros_between("event_ts", "next.event_ts") + 500_000, 1_000_000)
+    by_frequency = Window.partitionBy("device_id").orderBy(F.desc("count"), "pause")
+    skipped = F.floor(F.col("pause") / F.col("interval_seconds") - 0.5)
+    received, missed = F.sum("count"), F.sum(F.col("count") * F.greatest(skipped, F.lit(0)))
+    return (
+        ordered.where(pause.between(1, longest_pause_seconds))
+        .groupBy("device_id", pause.alias("pause"))
+        .count()
+        .withColumn("interval_seconds", F.first("pause").over(by_frequency))
+        .groupBy("device_id", "interval_seconds")
+        .agg(
+            received.alias("n_received"),
+            missed.alias("n_missed"),
+            (received / (received + missed)).alias("completeness"),
+        )
+    )
+
+
 def status_agreement(events: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Readings per device by the status it reported and the status its measures call for."""
-    derived = status_name(is_hot(limits), is_vibrating(limits))
+    derived = derived_status(limits)
     return (
         events.groupBy(
             "device_id", F.col("status").alias("reported_status"), derived.alias("derived_status")

@@ -140,7 +140,7 @@ def _examples(points: DataFrame, target: Column, context: dict[str, Column]) ->
 
 
 def _learn(examples: DataFrame, cutoff: datetime, family: str) -> tuple[DataFrame, Column]:
-    """Fit ``label`` to ``features`` before the cutoff: the later examples and the linear predictor."""
+    """The later examples, and a linear predictor of ``label`` fitted to the earlier ones."""
     examples = materialize(examples)
     later = examples.where(F.col("window_start") >= F.lit(cutoff))
     training = examples.where(F.col("window_start") < F.lit(cutoff - KPI_WINDOW))

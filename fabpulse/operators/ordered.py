@@ -27,6 +27,15 @@ def so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def as_join_key(block: Column) -> Column:
+    """A block number by which rows can be joined to their own summaries.
+
+    For a nullable key Spark adds a filter to one side's scan. It then no longer sees that both
+    sides have the same input, and computes that input twice.
+    """
+    return F.coalesce(block, F.lit(0))
+
+
 def with_neighbours(
     rows: DataFrame, keys: Sequence[str], order: str, block: Column, columns: Sequence[str]
 ) -> DataFrame:
@@ -57,7 +66,7 @@ def with_running_totals(
 
     ``order`` must be unique within ``keys``, and neither may be null.
     """
-    blocked = rows.withColumn("_block", block)
+    blocked = rows.withColumn("_block", as_join_key(block))
     series = Window.partitionBy(*keys).orderBy("_block")
     earlier = series.rowsBetween(Window.unboundedPreceding, -1)
     whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

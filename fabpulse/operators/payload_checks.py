@@ -2,44 +2,121 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fabpulse.functions import payload
-from fabpulse.functions.times import parse_time
-from fabpulse.schemas import MEASURES, PAYLOAD, TIME_FIELDS
+from fabpulse.config import DEFAULT_LIMITS, Limits
+from fabpulse.functions import payload, rules
+from fabpulse.functions.times import WIDE_TIME, parse_time
+from fabpulse.operators.events import having, parse_messages
+from fabpulse.schemas import EVENT, MEASURES, MESSAGE_ID, PAYLOAD, TIME_FIELDS
 
 WHOLE_MESSAGE = "*"
 
+# Other names under which senders are known to report a measure. ``field_usage`` shows new ones.
+MEASURE_ALIASES = {"temperature_c": ("temp_c", "Temperature_C")}
+
+
+def _text() -> Column:
+    return F.col("msg_value").cast("string")
+
 
 def _with_fields(messages: DataFrame) -> DataFrame:
     """Add ``fields``, the payload's tokens by name; null unless it is a complete object."""
-    read = messages.withColumn("fields", payload.read_fields(F.col("msg_value").cast("string")))
+    read = messages.withColumn("fields", payload.read_fields(_text()))
     return read.withColumn("fields", payload.only_object(F.col("fields")))
 
 
 def field_usage(messages: DataFrame) -> DataFrame:
-    """How often and from when to when each top-level field was sent with each JSON type."""
+    """How often and from when to when each top-level field was sent with each JSON type.
+
+    Messages are first counted by their outline, so only the few different outlines are parsed.
+    """
+    outlines = messages.groupBy(payload.outline(_text()).alias("msg_value")).agg(
+        F.count("*").alias("n_messages"),
+        F.min("broker_ts").alias("first_seen"),
+        F.max("broker_ts").alias("last_seen"),
+    )
     return (
-        _with_fields(messages)
-        .select("broker_ts", F.inline(payload.field_entries(F.col("fields"))))
-        .groupBy("key", payload.json_type(F.col("value")).alias("json_type"))
+        _with_fields(outlines)
+        .select("*", F.inline(payload.field_entries(F.col("fields"))))
+        .groupBy(
+            payload.string_value(F.col("key")).alias("field"),
+            payload.json_type(F.col("value")).alias("json_type"),
+        )
         .agg(
-            F.count("*").alias("n_messages"),
-            F.min("broker_ts").alias("first_seen"),
-            F.max("broker_ts").alias("last_seen"),
+            F.sum("n_messages").alias("n_messages"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
-        .withColumn("key", payload.string_value(F.col("key")))
-        .withColumnRenamed("key", "field")
         .withColumn("in_schema", F.col("field").isin(PAYLOAD.names))
     )
 
 
+def time_notations(messages: DataFrame) -> DataFrame:
+    """The ways in which senders write each time field, and how many of those times can be read.
+
+    In a ``notation``, 9 stands for a digit and * for text that has no place in a time.
+    ``n_recoverable`` counts the times that only the wider formats of key recovery accept.
+    """
+    sent = F.col("sent")
+    notation = F.regexp_replace(F.translate(sent, "012345678", "9" * 9), r"[^9TZ:.+ -]+", "*")
+    readable = parse_time(sent).isNotNull()
+    recoverable = ~readable & parse_time(sent, WIDE_TIME).isNotNull()
+    times = (
+        parse_messages(messages, "payload")
+        .select("payload.*")
+        .unpivot("device_id", TIME_FIELDS, "field", "sent")
+    )
+    return (
+        having(times, "sent")
+        .groupBy("field", notation.alias("notation"))
+        .agg(
+            F.count("*").alias("n_messages"),
+            F.count_if(readable).alias("n_readable"),
+            F.count_if(recoverable).alias("n_recoverable"),
+            F.count_distinct("device_id").alias("n_devices"),
+        )
+    )
+
+
+def recover_measures(
+    messages: DataFrame,
+    aliases: Mapping[str, Sequence[str]] = MEASURE_ALIASES,
+    limits: Limits = DEFAULT_LIMITS,
+) -> DataFrame:
+    """The events that lost a measure because it came in quotes or renamed, with it restored.
+
+    ``missed_alert`` marks those that would have raised an alert and did not. Only messages that
+    lack a measure are read a second time.
+    """
+    lacks_measure = F.col("temperature_c").isNull() | F.col("vibration_g").isNull()
+    lacking = parse_messages(messages, *MESSAGE_ID, "msg_value").where(lacks_measure)
+
+    def restored(measure: str) -> Column:
+        names = (measure, *aliases.get(measure, ()))
+        tokens = (payload.field(F.col("fields"), name) for name in names)
+        return F.coalesce(measure, *map(payload.number_value, tokens))
+
+    n_measures = sum(F.col(name).isNotNull().cast("int") for name in MEASURES)
+    alerts = rules.is_clean(limits) & rules.is_alert(limits)
+    return (
+        _with_fields(lacking)
+        .withColumns({"n_parsed": n_measures, "alerted": alerts})
+        .withColumns({name: restored(name) for name in MEASURES})
+        .where(n_measures > F.col("n_parsed"))
+        .select(*MESSAGE_ID, *EVENT.names, (alerts & ~F.col("alerted")).alias("missed_alert"))
+    )
+
+
 def violations(messages: DataFrame) -> DataFrame:
     """One row per breach of the payload schema: the raw message, ``field`` and ``problem``.
 
     Problems are 'empty' and 'malformed' for a whole message, and 'wrong_type', 'bad_time' and
-    'missing' for a field. Unknown fields and value ranges are not checked.
+    'missing' for a field. Unknown fields and value ranges are not checked. A single pattern clears
+    most messages, and only the others are taken apart.
     """
     fields = F.col("fields")
     is_empty = F.coalesce(F.length("msg_value"), F.lit(0)) == 0
@@ -50,7 +127,7 @@ def violations(messages: DataFrame) -> DataFrame:
         for name, problem in problems.items()
     ]
     return (
-        _with_fields(messages)
+        _with_fields(messages.where(~payload.is_plainly_valid(_text())))
         .withColumns({name: payload.field(fields, name) for name in PAYLOAD.names})
         .select(*messages.columns, F.inline(F.array(*checks)))
         .where(F.col("problem").isNotNull())

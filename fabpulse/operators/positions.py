@@ -59,7 +59,7 @@ def with_capped_batches(messages: DataFrame, cap: int) -> DataFrame:
 
     All partitions advance together, in proportion to their backlog and in offset order. Reading
     them one after the other would move the watermark past the events of those that wait.
-    Messages are queued by *stretches* of offsets, and only a stretch that a batch ends in is sorted.
+    Messages queue in *stretches* of offsets, and only a stretch in which a batch ends is sorted.
     """
     sizes = Lookup.of(messages.groupBy("partition_id").agg(F.count("*").alias("backlog")))
     n_batches = math.ceil((sizes.rows.agg(F.sum("backlog")).first()[0] or 1) / cap)
@@ -79,7 +79,7 @@ def with_capped_batches(messages: DataFrame, cap: int) -> DataFrame:
 
 
 def _queue(stretches: DataFrame) -> DataFrame:
-    """Add how many messages are ``ahead`` of each stretch, by its progress through its partition."""
+    """Add how many messages are ``ahead`` of each stretch, by progress through its partition."""
     ahead = F.col("running_count") - F.col("count")
     block = floor_div(F.col("stretch"), _LONGEST_STRETCH * _STRETCHES_PER_BATCH)
     place = F.struct((ahead / F.col("total_count")).alias("progress"), *_STRETCH)

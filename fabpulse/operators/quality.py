@@ -2,26 +2,46 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from fabpulse.config import DEFAULT_LIMITS, Limits
 from fabpulse.functions import rules
 from fabpulse.functions.numbers import finite
 from fabpulse.functions.payload import event_time
 from fabpulse.functions.text import utf8_text
-from fabpulse.functions.times import HOUR, WIDE_TIME, period_start, utc_day
+from fabpulse.functions.times import (
+    HOUR,
+    KPI_WINDOW,
+    WIDE_TIME,
+    hour_folders,
+    period_start,
+    shifted,
+    utc_day,
+)
 from fabpulse.operators.events import having, parse_messages
-from fabpulse.schemas import DOUBLE, EVENT, MEASURES, MESSAGE_ID, STRING, TIMESTAMP
+from fabpulse.schemas import CURATED, DOUBLE, EVENT, MEASURES, MESSAGE_ID, STRING, TIMESTAMP
+
+
+def summary_counts(limits: Limits = DEFAULT_LIMITS) -> list[Column]:
+    """The aggregates of a quality summary over unfiltered events. They are 0 for no events."""
+    lost = ~rules.is_clean(limits) & ~rules.is_quarantined(limits)
+    return [
+        F.count("*").alias("rows"),
+        F.count_if(rules.has_invalid_temperature(limits)).alias("out_of_range_temp"),
+        F.count_if(rules.has_missing_key()).alias("missing_key"),
+        F.count_if(lost).alias("dropped_unreported"),
+    ]
 
 
-def fault_flags(limits: Limits = DEFAULT_LIMITS) -> dict[str, Column]:
-    """What a quality summary counts, by the name of the count."""
-    return {
-        "out_of_range_temp": rules.has_invalid_temperature(limits),
-        "missing_key": rules.has_missing_key(),
-        "dropped_unreported": ~rules.is_clean(limits) & ~rules.is_quarantined(limits),
-    }
+def quarantine(events: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """The faulty events, once for each ``reason`` to set them aside."""
+    reasons = [F.when(rule, reason) for reason, rule in rules.quarantine_rules(limits).items()]
+    faulty = events.where(rules.is_quarantined(limits))
+    return having(faulty.withColumn("reason", F.explode(F.array(*reasons))), "reason")
 
 
 def hourly_fates(messages: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
@@ -68,19 +88,17 @@ def daily_profile(events: DataFrame) -> DataFrame:
     Each cell becomes a row that is grouped by its value, which spreads a day over all tasks.
     """
     slots = {"text": STRING, "time": TIMESTAMP, "number": DOUBLE}
-    cells = [
-        F.struct(
-            F.lit(column.name).alias("column_name"),
-            *(
-                (F.col(column.name) if kind == column.dataType else F.lit(None)).cast(kind).alias(to)
-                for to, kind in slots.items()
-            ),
+
+    def cell(column: StructField) -> Column:
+        values = (
+            (F.col(column.name) if kind == column.dataType else F.lit(None)).cast(kind).alias(name)
+            for name, kind in slots.items()
         )
-        for column in EVENT
-    ]
+        return F.struct(F.lit(column.name).alias("column_name"), *values)
+
     is_null = F.col("text").isNull() & F.col("time").isNull() & F.col("number").isNull()
     return (
-        events.select(utc_day("event_ts").alias("day"), F.inline(F.array(*cells)))
+        events.select(utc_day("event_ts").alias("day"), F.inline(F.array(*map(cell, EVENT))))
         .groupBy("day", "column_name", *slots)
         .count()
         .groupBy("day", "column_name")
@@ -143,3 +161,62 @@ def hourly_fault_rates(log: DataFrame) -> DataFrame:
         .withColumn("out_of_range_rate", F.try_divide("out_of_range_temp", "n_rows"))
         .withColumn("missing_key_rate", F.try_divide("missing_key", "n_rows"))
     )
+
+
+def quarantine_balance(log: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """Per UTC day and reason, the faults in the quality log against the rows in the quarantine.
+
+    A ``surplus`` comes from retried writes. Below zero, faulty events were counted but not kept.
+    """
+    counts = {"out_of_range_temp": rules.INVALID_TEMP, "missing_key": rules.MISSING_KEY}
+    logged = (
+        hourly_fault_rates(log)
+        .withColumnsRenamed(counts | {"hour_start": "written_at"})
+        .unpivot("written_at", list(counts.values()), "reason", "logged")
+    )
+    stored = quarantined.select("written_at", "reason", F.lit(1).alias("stored"))
+    n_logged, n_stored = F.coalesce(F.sum("logged"), F.lit(0)), F.count("stored")
+    return (
+        logged.unionByName(stored, allowMissingColumns=True)
+        .groupBy(utc_day("written_at").alias("day"), "reason")
+        .agg(
+            n_logged.alias("n_logged"),
+            n_stored.alias("n_stored"),
+            (n_stored - n_logged).alias("surplus"),
+        )
+    )
+
+
+def stored_kpi_faults(kpis: DataFrame, window: timedelta = KPI_WINDOW) -> DataFrame:
+    """The hours of a KPI table that need upkeep, with the ``remedy``.
+
+    Exact copies go away with 'compact'. Only a 'backfill' mends rival versions of a window, and
+    rows that lie in the wrong folder or off the grid of windows.
+    """
+    folders = hour_folders("window_start")
+    in_place = (
+        (F.col("date") == folders["date"])
+        & (F.col("hour") == folders["hour"])
+        & (F.col("window_start") == period_start("window_start", window))
+        & (F.col("window_end") == shifted("window_start", window))
+    )
+    remedy = F.when(F.col("n_conflicts") + F.col("n_misplaced") > 0, "backfill")
+    return (
+        kpis.groupBy(*CURATED.names)
+        .count()
+        .groupBy("date", "hour", "device_id", "window_start")
+        .agg(
+            F.sum("count").alias("n_rows"),
+            F.count("*").alias("n_versions"),
+            F.sum(F.when(in_place, 0).otherwise(F.col("count"))).alias("n_misplaced"),
+        )
+        .groupBy("date", "hour")
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.sum(F.col("n_rows") - F.col("n_versions")).alias("n_copies"),
+            F.count_if(F.col("n_versions") > 1).alias("n_conflicts"),
+            F.sum("n_misplaced").alias("n_misplaced"),
+        )
+        .withColumn("remedy", remedy.when(F.col("n_copies") > 0, "compact"))
+        .where(F.col("remedy").isNotNull())
+    )

@@ -137,7 +137,7 @@ def heat_then_vibration(peaks: DataFrame, within: timedelta) -> DataFrame:
 
 
 def condense_activity(spans: DataFrame, longer_than: timedelta) -> DataFrame:
-    """Spans of life from ``first_seen`` to ``event_ts``, merged per slot too short for a silence."""
+    """Spans of life, ``first_seen`` to ``event_ts``, merged per slot too short for a silence."""
     return (
         spans.groupBy("device_id", slot("event_ts", longer_than).alias("slot"))
         .agg(F.min("first_seen").alias("first_seen"), F.max("event_ts").alias("event_ts"))

@@ -12,7 +12,7 @@ from fabpulse.functions.numbers import floor_div, is_finite
 from fabpulse.functions.times import DAY, HOUR, KPI_WINDOW, MINUTE, micros, micros_between, slot
 from fabpulse.operators.events import having
 from fabpulse.operators.lookup import Lookup
-from fabpulse.operators.ordered import so_far, with_lookback, with_running_totals
+from fabpulse.operators.ordered import as_join_key, so_far, with_lookback, with_running_totals
 
 # A block of points: 720 windows of 30 seconds.
 POINT_BLOCK = 6 * HOUR
@@ -39,7 +39,7 @@ def temperature_points(kpis: DataFrame) -> DataFrame:
 def fill_gaps(
     points: DataFrame, step: timedelta = KPI_WINDOW, max_gap: timedelta = 5 * MINUTE
 ) -> DataFrame:
-    """Add a ``filled`` point every ``step`` on the line between points at most ``max_gap`` apart."""
+    """Interpolate a ``filled`` point every ``step`` between points at most ``max_gap`` apart."""
     in_order = Window.partitionBy("device_id", "block").orderBy("window_start")
     previous = F.lag(F.struct("window_start", "temperature_c")).over(in_order)
     gap = micros_between("previous.window_start", "window_start")
@@ -92,7 +92,7 @@ def smooth(points: DataFrame, weight: float = 0.2) -> DataFrame:
         F.max(value).over(in_chunk).alias("high"),
     )
     chunked = (
-        points.withColumn("block", slot("window_start", POINT_BLOCK))
+        points.withColumn("block", as_join_key(slot("window_start", POINT_BLOCK)))
         .withColumn("index", position - 1)
         .withColumn("chunk", floor_div(F.col("index"), chunk_length))
         .withColumn("decay", F.pow(keep, steps))

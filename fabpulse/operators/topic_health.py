@@ -1,8 +1,7 @@
-"""The state of a topic: load, holes, lagging readers, and how late events arrive."""
+"""The state of a topic: load, keys, holes and lagging readers."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -10,26 +9,15 @@ from pyspark.sql import functions as F
 
 from fabpulse.functions.numbers import floor_div
 from fabpulse.functions.text import utf8_text
-from fabpulse.functions.times import (
-    HOUR,
-    KPI_WINDOW,
-    MINUTE,
-    micros_between,
-    millis_between,
-    period_start,
-    shifted,
-    slot,
-)
-from fabpulse.operators.distributions import quantiles
+from fabpulse.functions.times import HOUR, MINUTE, period_start
 from fabpulse.operators.events import having
 from fabpulse.operators.lookup import Lookup
-from fabpulse.operators.ordered import with_neighbours, with_running_totals
+from fabpulse.operators.ordered import with_neighbours
 from fabpulse.operators.positions import committed_positions, partition_extents
-from fabpulse.storage.workspace import materialize
+from fabpulse.schemas import ORIGIN
 
-OFFSETS_PER_BLOCK = 2**16
-DELAYS_PER_BLOCK = 2**16
-BATCHES_PER_BLOCK = 360
+OFFSETS_PER_STRETCH = 2**7
+OFFSETS_PER_BLOCK = 2**18
 
 
 def throughput(messages: DataFrame, period: timedelta = MINUTE) -> DataFrame:
@@ -71,22 +59,35 @@ def heavy_keys(messages: DataFrame, one_in: int = 100) -> DataFrame:
 
 
 def missing_offsets(messages: DataFrame) -> DataFrame:
-    """The holes between neighbouring messages of a partition, with the arrivals around them."""
-    neighbours = with_neighbours(
-        messages.select("partition_id", "msg_offset", "broker_ts"),
-        keys=["partition_id"],
-        order="msg_offset",
-        block=floor_div(F.col("msg_offset"), OFFSETS_PER_BLOCK),
-        columns=["msg_offset", "broker_ts"],
+    """The holes between neighbouring messages of a partition, with the arrivals around them.
+
+    Holes are rare. Counting shows which stretches of offsets have none, and each of those shrinks
+    to one row before anything is shuffled or sorted.
+    """
+    offset, keys = F.col("msg_offset"), ["partition_id", "stretch"]
+    placed = messages.select(*ORIGIN.names, floor_div(offset, OFFSETS_PER_STRETCH).alias("stretch"))
+    has_hole = F.count("*") <= F.max(offset) - F.min(offset)
+    broken = Lookup.of(placed.groupBy(*keys).agg(has_hole.alias("has_hole")).where("has_hole"))
+    unbroken_runs = (
+        broken.join(placed, keys, "left")
+        .groupBy(*keys, F.when(F.col("has_hole"), offset).alias("single"))
+        .agg(
+            F.min(offset).alias("first"),
+            F.max(offset).alias("last"),
+            F.min_by("broker_ts", offset).alias("first_ts"),
+            F.max_by("broker_ts", offset).alias("last_ts"),
+        )
     )
-    lower, higher = F.col("msg_offset"), F.col("next.msg_offset")
-    return neighbours.where(higher > lower + 1).select(
+    block = floor_div(F.col("first"), OFFSETS_PER_BLOCK)
+    runs = with_neighbours(unbroken_runs, ["partition_id"], "first", block, ["first", "first_ts"])
+    lower, higher = F.col("last"), F.col("next.first")
+    return runs.where(higher > lower + 1).select(
         "partition_id",
         (lower + 1).alias("first_missing"),
         (higher - 1).alias("last_missing"),
         (higher - lower - 1).alias("n_missing"),
-        F.col("broker_ts").alias("before_ts"),
-        F.col("next.broker_ts").alias("after_ts"),
+        F.col("last_ts").alias("before_ts"),
+        F.col("next.first_ts").alias("after_ts"),
     )
 
 
@@ -94,7 +95,7 @@ def reader_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """For each consumer and partition: what is left to read, and what expired unread."""
     positions = Lookup.of(committed_positions(commits))
     backlog = (
-        positions.join(messages.select("partition_id", "msg_offset", "broker_ts"), ["partition_id"])
+        positions.join(messages.select(*ORIGIN.names), ["partition_id"])
         .where(F.col("msg_offset") >= F.col("next_offset"))
         .groupBy("consumer", "partition_id")
         .agg(F.count("*").alias("n_unread"), F.min("broker_ts").alias("oldest_unread"))
@@ -121,75 +122,26 @@ def reader_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
-def latency_quantiles(events: DataFrame) -> DataFrame:
-    """Median and tail milliseconds from device to broker, per site and hour of arrival."""
-    latencies = having(events, "event_ts").select(
-        "site",
-        period_start("broker_ts", HOUR).alias("hour_start"),
-        millis_between("event_ts", "broker_ts").alias("latency_ms"),
-    )
-    shares = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
-    return quantiles(latencies, ["site", "hour_start"], "latency_ms", shares, count="n_messages")
-
-
-def clock_skew(events: DataFrame, tolerance_ms: int = 5000, min_messages: int = 10) -> DataFrame:
-    """Each device's exact median delay to the broker, and whether its clock is ahead or behind.
-
-    The median is read off a histogram of delays, so no device's messages are sorted as a whole.
-    """
-    delay = F.col("median_delay_ms")
-    histogram = (
-        having(events, "device_id", "event_ts")
-        .groupBy("device_id", millis_between("event_ts", "broker_ts").alias("median_delay_ms"))
-        .count()
-    )
-    ranked = with_running_totals(
-        histogram, ["device_id"], "median_delay_ms", floor_div(delay, DELAYS_PER_BLOCK), ["count"]
-    )
-    reached, total = F.col("running_count"), F.col("total_count")
-    holds_middle = (2 * reached >= total) & (2 * (reached - F.col("count")) < total)
-    clock = F.when(delay < -tolerance_ms, "ahead").when(delay > tolerance_ms, "behind")
-    return ranked.where(holds_middle & (total >= min_messages)).select(
-        "device_id", total.alias("n_messages"), delay, clock.otherwise("ok").alias("clock")
-    )
-
-
-def late_events_by_delay(
-    events: DataFrame,
-    delays_seconds: Sequence[int] = (0, 30, 60, 120, 600, 3600),
-    window: timedelta = KPI_WINDOW,
-    trigger: timedelta = timedelta(seconds=10),
-) -> DataFrame:
-    """For each watermark delay, how many events would arrive after their window could close.
+def key_discipline(events: DataFrame) -> DataFrame:
+    """How each device's messages were keyed, and how far they were scattered over partitions.
 
-    Events are counted per batch of arrival and window; all delays are then tried on those counts.
+    A topic keeps order only within a partition, so a ``main_share`` below 1 means that readers
+    can see the device's events out of order.
     """
-    arrivals = materialize(
-        events.groupBy(
-            slot("broker_ts", trigger).alias("batch"),
-            shifted(period_start("event_ts", window), window).alias("window_end"),
-        ).agg(F.count("*").alias("count"), F.max("event_ts").alias("newest"))
-    ).withColumn("block", floor_div(F.col("batch"), BATCHES_PER_BLOCK))
-    before = (Window.unboundedPreceding, -1)
-    earlier_blocks = Window.orderBy("block").rowsBetween(*before)
-    earlier_in_block = Window.partitionBy("block").orderBy("batch").rangeBetween(*before)
-    carried = (
-        arrivals.groupBy("block")
-        .agg(F.max("newest").alias("newest"))
-        .select("block", F.max("newest").over(earlier_blocks).alias("carried"))
-    )
-    seen = F.greatest("carried", F.max("newest").over(earlier_in_block))
-    overdue = arrivals.join(carried, "block").withColumn("by", micros_between("window_end", seen))
-    outcomes = [
-        F.struct(
-            F.lit(delay).alias("delay_seconds"),
-            F.sum("count").alias("n_events"),
-            F.sum(F.when(F.col("by") >= delay * 1_000_000, F.col("count"))).alias("n_late"),
-        )
-        for delay in delays_seconds
-    ]
+    key = F.col("msg_key")
+    counts = {
+        "n_messages": F.count("*"),
+        "n_keyless": F.count_if(key.isNull()),
+        "n_foreign_key": F.count_if(key != F.col("device_id").cast("binary")),
+    }
     return (
-        overdue.agg(F.inline(F.array(*outcomes)))
-        .fillna(0)
-        .withColumn("late_share", F.try_divide("n_late", "n_events"))
+        having(events, "device_id")
+        .groupBy("device_id", "partition_id")
+        .agg(*(count.alias(name) for name, count in counts.items()))
+        .groupBy("device_id")
+        .agg(
+            *(F.sum(name).alias(name) for name in counts),
+            F.count("*").alias("n_partitions"),
+            (F.max("n_messages") / F.sum("n_messages")).alias("main_share"),
+        )
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fabpulse.operators import alerts, peers
+from fabpulse.operators import alerts, arrivals, episodes, peers
 from fabpulse.operators.events import alerting, clean, message_text, parse_messages
 from fabpulse.operators.positions import committed_positions
 from fabpulse.plans import sql
@@ -111,21 +111,55 @@ QUALIFY row_number() OVER (PARTITION BY device_id, hot_ts ORDER BY vibration_ts)
 
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the history's alerts into episodes per device, which is what maintenance acts on."""
-    return alerts.episodes(alerting(tables.readings(spark, data_dir), "device_id"))
+    return episodes.device_episodes(alerting(tables.readings(spark, data_dir), "device_id"))
 
 
+_DEVICE_ALERTS = f"clean_readings WHERE {sql.ALERT} AND device_id IS NOT NULL"
+
 ALERT_EPISODES_SQL = f"""
-WITH {sql.READINGS}, marked AS (
-    SELECT *, event_ts > lag(event_ts) OVER (PARTITION BY device_id ORDER BY event_ts)
-        + INTERVAL '60 seconds' AS after_pause
-    FROM clean_readings WHERE {sql.ALERT} AND device_id IS NOT NULL
-), numbered AS (
-    SELECT *, {sql.counted("after_pause")} OVER (PARTITION BY device_id ORDER BY event_ts) AS episode
-    FROM marked
-)
-SELECT device_id, min(event_ts) AS episode_start, max(event_ts) AS episode_end, count(*) AS n_alerts,
-    max(temperature_c) AS max_temperature_c, max(vibration_g) AS max_vibration_g
-FROM numbered GROUP BY device_id, episode
+WITH {sql.READINGS}
+SELECT device_id, min(event_ts) AS episode_start, max(event_ts) AS episode_end,
+    count(*) AS n_alerts, max(temperature_c) AS max_temperature_c,
+    max(vibration_g) AS max_vibration_g
+FROM ({sql.episodes(_DEVICE_ALERTS, "device_id")}) GROUP BY device_id, episode
+"""
+
+
+def line_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join the alerts of a line into incidents of three or more devices, naming the first."""
+    raised = alerting(tables.readings(spark, data_dir), "device_id", "site", "line")
+    return episodes.incidents(raised)
+
+
+LINE_INCIDENTS_SQL = f"""
+WITH {sql.READINGS}
+SELECT site, line, min(event_ts) AS incident_start, max(event_ts) AS incident_end,
+    count(DISTINCT device_id) AS n_devices,
+    first(device_id ORDER BY event_ts, device_id) AS first_device
+FROM ({sql.episodes(_DEVICE_ALERTS, "site, line")}) WHERE site IS NOT NULL AND line IS NOT NULL
+GROUP BY site, line, episode HAVING n_devices >= 3
+"""
+
+
+def device_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how long each device works between alert episodes, and how long they last."""
+    return episodes.reliability(clean(tables.readings(spark, data_dir), "device_id"))
+
+
+def _lengths_sql(rows: str, seconds: str, count: str) -> str:
+    return f"""SELECT device_id, sum(length) / 1e6 AS {seconds}, count(*) AS {count} FROM (
+    SELECT device_id, epoch_us(max(event_ts)) - epoch_us(min(event_ts)) AS length
+    FROM ({sql.episodes(rows, "device_id")}) GROUP BY device_id, episode
+) WHERE device_id IS NOT NULL GROUP BY device_id"""
+
+
+DEVICE_RELIABILITY_SQL = f"""
+WITH {sql.READINGS}
+SELECT device_id, working_seconds, n_sessions, coalesce(spent, 0) AS alert_seconds,
+    coalesce(n, 0) AS n_episodes, (working_seconds - spent) / n AS seconds_between_episodes,
+    spent / n AS seconds_per_episode
+FROM ({_lengths_sql("clean_readings", "working_seconds", "n_sessions")})
+LEFT JOIN ({_lengths_sql(_DEVICE_ALERTS, "spent", "n")}) USING (device_id)
 """
 
 
@@ -166,6 +200,25 @@ GROUP BY temperature_limit, vibration_limit_mg
 """
 
 
+def alert_debounce_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the reports that remain if a device has to alert several times in a row."""
+    return alerts.debounce_sweep(clean(tables.readings(spark, data_dir), "device_id"))
+
+
+ALERT_DEBOUNCE_SWEEP_SQL = f"""
+WITH {sql.READINGS}, instants AS (
+    SELECT device_id, event_ts, bool_or({sql.ALERT}) AS alerts
+    FROM clean_readings WHERE device_id IS NOT NULL GROUP BY ALL
+), {sql.runs("alerts")}, streaks AS (
+    SELECT device_id, count(*) AS length FROM runs WHERE alerts GROUP BY device_id, run
+)
+SELECT min_streak, {sql.counted("length >= min_streak")} AS n_reports,
+    count(DISTINCT device_id) FILTER (WHERE length >= min_streak) AS n_devices,
+    sum(if(length >= min_streak, length, 0)) / sum(length) AS covered_share
+FROM (SELECT *, unnest([1, 2, 3, 5, 10]) AS min_streak FROM streaks) GROUP BY min_streak
+"""
+
+
 def co_alert_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find groups of devices that keep alerting together, which points to a common cause."""
     raised = alerting(tables.readings(spark, data_dir), "device_id", "site", "line")
@@ -177,7 +230,8 @@ WITH RECURSIVE {sql.READINGS}, present AS (
     SELECT DISTINCT site, line, {sql.bucket("30 seconds", "event_ts")} AS window_start, device_id
     FROM clean_readings WHERE {sql.ALERT}
 ), links AS MATERIALIZED (
-    SELECT a.device_id, b.device_id AS other FROM present a JOIN present b USING (site, line, window_start)
+    SELECT a.device_id, b.device_id AS other
+    FROM present a JOIN present b USING (site, line, window_start)
     WHERE a.device_id <> b.device_id GROUP BY ALL HAVING count(DISTINCT window_start) >= 3
 ), reach AS (
     SELECT device_id, device_id AS member FROM links
@@ -230,6 +284,21 @@ SELECT coalesce(a.device_id, k.device_id) AS device_id,
     CASE WHEN kpi_max > 0.5 AND coalesce(alert_max < kpi_max, true) THEN 'alert_missing'
         WHEN alert_max IS NOT NULL AND coalesce(kpi_max < alert_max, true) THEN 'kpi_missing'
     END AS finding
-FROM a FULL JOIN k ON a.device_id IS NOT DISTINCT FROM k.device_id AND a.window_start = k.window_start
+FROM a FULL JOIN k
+    ON a.device_id IS NOT DISTINCT FROM k.device_id AND a.window_start = k.window_start
 WHERE finding IS NOT NULL
 """
+
+
+def alert_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report per day and site what share of alerts was published within ten seconds."""
+    return arrivals.punctuality(tables.published_alerts(spark, data_dir, "broker_ts"))
+
+
+ALERT_PUNCTUALITY_SQL = f"""
+SELECT first_delivered::DATE AS day, site, count(*) AS n_alerts,
+    {sql.counted("first_delivered <= event_ts + INTERVAL '10 seconds'")} AS n_on_time,
+    n_on_time / n_alerts AS on_time_share,
+    floor(max(epoch_us(first_delivered) - epoch_us(event_ts)) / 1000)::BIGINT AS max_delay_ms
+FROM ({ALERT_TABLE_INGEST_SQL}) GROUP BY day, site
+"""

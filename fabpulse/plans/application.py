@@ -17,7 +17,7 @@ from fabpulse.sources.replay import Replay, with_batches_split_at
 from fabpulse.storage.workspace import new_folder
 from fabpulse.streaming.alerts import AlertPublisher
 from fabpulse.streaming.app import TelemetryApp
-from fabpulse.streaming.appends import CuratedKpis
+from fabpulse.streaming.appends import CuratedKpis, EventHistory
 from fabpulse.streaming.branch import Branch, run
 
 RESTART_AT = datetime(2026, 3, 16, tzinfo=UTC)
@@ -27,9 +27,14 @@ _BYTES_PER_WRITER = 256 * 2**20
 
 
 def _settings(spark: SparkSession, source: FolderTopic) -> Settings:
+    """For working off a backlog, where throughput counts and one batch of delay does not."""
     root = new_folder(spark, "app")
     return Settings(
-        root, source_folder=source.uri, alert_folder=f"{root}/alerts", starting_offsets=EARLIEST
+        root,
+        source_folder=source.uri,
+        alert_folder=f"{root}/alerts",
+        history_path=f"{root}/history",
+        starting_offsets=EARLIEST,
     )
 
 
@@ -62,11 +67,10 @@ def telemetry_app_restart(
 
     Windows that were open at the stop hold the events of both runs.
     """
-    messages = with_batches_split_at(tables.messages(spark, data_dir), restart_at)
+    messages = with_batches_split_at(tables.event_topic(spark, data_dir).read(), restart_at)
     replay = Replay(spark, new_folder(spark, "replay")).enqueue(messages)
     settings = _settings(spark, replay.topic)
-    for _ in replay.deliveries():
-        TelemetryApp(spark, settings).run(once=True)
+    replay.deliver(lambda _: TelemetryApp(spark, settings).run(once=True))
     return TelemetryApp(spark, settings).curated.read().drop("date", "hour")
 
 
@@ -88,9 +92,11 @@ def round_trip_check(spark: SparkSession, data_dir: str) -> DataFrame:
     ``n_curated`` falls short of ``n_clean`` only by the events of windows that are still open.
     """
     folder = new_folder(spark, "round_trip")
-    events, alerts = FolderTopic(spark, f"{folder}/events"), FolderTopic(spark, f"{folder}/alerts")
-    events.publish(reading_records(tables.readings_for_encoding(spark, data_dir)))
-    writers = events.size() // _BYTES_PER_WRITER + 1
+    topic, alerts = FolderTopic(spark, f"{folder}/events"), FolderTopic(spark, f"{folder}/alerts")
+    topic.publish(reading_records(tables.readings_for_encoding(spark, data_dir)))
+    events = EventHistory(spark, f"{folder}/history")
+    run(Branch(events, topic, f"{folder}/checkpoints/history"))
+    writers = topic.size() // _BYTES_PER_WRITER + 1
     curated = CuratedKpis(spark, f"{folder}/curated", writers_per_hour=writers)
     run(
         Branch(AlertPublisher(alerts), events, f"{folder}/checkpoints/alerts"),
@@ -102,7 +108,7 @@ def round_trip_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
     written = curated.read().select("date", "hour", F.col("n_events").alias("n_curated"))
     return (
-        by_hour(clean(parse_messages(events.read())), "n_clean")
+        by_hour(clean(events.read()), "n_clean")
         .unionByName(by_hour(parse_messages(alerts.read()), "n_alerts"), allowMissingColumns=True)
         .unionByName(written, allowMissingColumns=True)
         .groupBy("date", "hour")

@@ -21,7 +21,18 @@ from fabpulse.plans import (
     topics,
 )
 
-_AREAS = (application, ingestion, alerts, kpis, curated, quality, topics, devices, temperature, models)
+_AREAS = (
+    application,
+    ingestion,
+    alerts,
+    kpis,
+    curated,
+    quality,
+    topics,
+    devices,
+    temperature,
+    models,
+)
 
 
 @dataclass(frozen=True)
@@ -40,9 +51,11 @@ class Job:
 
 def jobs() -> dict[str, Job]:
     """Every public function that an area's module defines."""
-    return {
-        name: Job(area.__name__.rpartition(".")[2], value, getattr(area, f"{name.upper()}_SQL", None))
-        for area in _AREAS
-        for name, value in vars(area).items()
-        if inspect.isfunction(value) and value.__module__ == area.__name__ and name[0] != "_"
-    }
+    found = {}
+    for module in _AREAS:
+        area = module.__name__.rpartition(".")[2]
+        for name, value in vars(module).items():
+            is_own = inspect.isfunction(value) and value.__module__ == module.__name__
+            if is_own and not name.startswith("_"):
+                found[name] = Job(area, value, getattr(module, f"{name.upper()}_SQL", None))
+    return found

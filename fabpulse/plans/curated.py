@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fabpulse.operators import kpis
+from fabpulse.operators import kpis, quality
 from fabpulse.operators.events import clean
 from fabpulse.plans import sql
 from fabpulse.sources import tables
@@ -44,6 +44,29 @@ FROM (
 """
 
 
+def curated_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the hours that hold copies, rival versions or misplaced rows, and what mends them."""
+    faults = quality.stored_kpi_faults(tables.curated_kpis(spark, data_dir))
+    return faults.withColumnsRenamed(_STORED_NAMES)
+
+
+CURATED_TABLE_AUDIT_SQL = f"""
+WITH {sql.KPIS}, judged AS (
+    SELECT *, kpis AS version, {sql.folder_names("window_start")},
+        count(DISTINCT kpis) OVER (PARTITION BY kpi_date, kpi_hour, device_id, window_start) > 1
+            AS has_rivals,
+        window_start = {sql.bucket("30 seconds", "window_start")}
+            AND window_end = window_start + INTERVAL '30 seconds' AS on_grid
+    FROM kpis
+)
+SELECT kpi_date, kpi_hour, count(*) AS n_rows, count(*) - count(DISTINCT version) AS n_copies,
+    count(DISTINCT (device_id, window_start)) FILTER (WHERE has_rivals) AS n_conflicts,
+    {sql.counted('NOT on_grid OR "date" <> kpi_date OR "hour" <> kpi_hour')} AS n_misplaced,
+    if(n_conflicts + n_misplaced > 0, 'backfill', 'compact') AS remedy
+FROM judged GROUP BY kpi_date, kpi_hour HAVING n_copies + n_conflicts + n_misplaced > 0
+"""
+
+
 def kpi_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute KPIs from the history, replace the hours it covers, and return the table."""
     table = _new_table(spark).append(tables.curated_kpis(spark, data_dir))
@@ -71,11 +94,13 @@ def kpi_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 KPI_UPSERT_SQL = f"""
 WITH {sql.KPIS}, {sql.READINGS}, changes AS ({sql.device_windows("clean_readings")})
 SELECT *, if(EXISTS (
-    FROM kpis k WHERE k.device_id IS NOT DISTINCT FROM c.device_id AND k.window_start = c.window_start
+    FROM kpis k
+    WHERE k.device_id IS NOT DISTINCT FROM c.device_id AND k.window_start = c.window_start
 ), 'updated', 'inserted') AS action FROM changes c
 UNION ALL BY NAME
 SELECT * EXCLUDE (kpi_date, kpi_hour), 'kept' AS action FROM kpis k
-ANTI JOIN changes c ON k.device_id IS NOT DISTINCT FROM c.device_id AND k.window_start = c.window_start
+ANTI JOIN changes c
+    ON k.device_id IS NOT DISTINCT FROM c.device_id AND k.window_start = c.window_start
 """
 
 

@@ -16,7 +16,7 @@ from fabpulse.streaming.patterns import DeviceSilences
 
 def device_latest_state_stream(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Keep a table of each device's newest clean reading, which late arrivals never overwrite."""
-    messages = with_even_batches(tables.messages(spark, data_dir), batches)
+    messages = with_even_batches(tables.event_topic(spark, data_dir).read(), batches)
     return consume_batches(messages, DeviceStateTable).read()
 
 
@@ -25,7 +25,8 @@ WITH {sql.TOPIC_EVENTS}
 SELECT {sql.EVENT_COLUMNS}, count(*) OVER (PARTITION BY device_id) AS n_events
 FROM clean WHERE device_id IS NOT NULL
 QUALIFY row_number() OVER (
-    PARTITION BY device_id ORDER BY event_ts DESC, broker_ts DESC, partition_id DESC, msg_offset DESC
+    PARTITION BY device_id
+    ORDER BY event_ts DESC, broker_ts DESC, partition_id DESC, msg_offset DESC
 ) = 1
 """
 
@@ -80,15 +81,6 @@ FROM steps GROUP BY ALL
 """
 
 
-def _runs_sql(value: str) -> str:
-    """``runs``: the rows of ``instants``, numbered by their run of equal values."""
-    return f"""runs AS (
-    SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY event_ts)
-        - row_number() OVER (PARTITION BY device_id, {value} ORDER BY event_ts) AS run
-    FROM instants
-)"""
-
-
 def device_placement_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive from the readings on which site and line each device stood, and when."""
     return device_history.placements(tables.readings(spark, data_dir))
@@ -99,7 +91,7 @@ WITH {sql.READINGS}, instants AS (
     SELECT device_id, event_ts, site, line FROM readings
     WHERE NOT {sql.MISSING_KEY} AND site IS NOT NULL AND line IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY device_id, event_ts ORDER BY site, line) = 1
-), {_runs_sql("site, line")}
+), {sql.runs("site, line")}
 SELECT device_id, min(event_ts) AS valid_from,
     lead(min(event_ts)) OVER (PARTITION BY device_id ORDER BY min(event_ts)) AS valid_to,
     site, line, count(*) AS n_instants
@@ -116,13 +108,35 @@ STUCK_SENSOR_RUNS_SQL = f"""
 WITH {sql.READINGS}, instants AS (
     SELECT device_id, event_ts, max(temperature_c) AS temperature_c FROM readings
     WHERE NOT {sql.MISSING_KEY} AND isfinite(temperature_c) GROUP BY ALL
-), {_runs_sql("temperature_c")}
+), {sql.runs("temperature_c")}
 SELECT device_id, min(event_ts) AS run_start, max(event_ts) AS run_end, temperature_c,
     count(*) AS n_instants
 FROM runs GROUP BY device_id, temperature_c, run HAVING count(*) >= 10
 """
 
 
+def reporting_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Infer each device's reporting interval, and count the readings lost while it was working."""
+    return device_history.completeness(tables.readings(spark, data_dir))
+
+
+REPORTING_COMPLETENESS_SQL = f"""
+WITH {sql.READINGS}, pauses AS (
+    SELECT device_id,
+        round((epoch_us(lead(event_ts) OVER w) - epoch_us(event_ts)) / 1e6)::BIGINT AS seconds
+    FROM (SELECT DISTINCT device_id, event_ts FROM readings WHERE NOT {sql.MISSING_KEY})
+    WINDOW w AS (PARTITION BY device_id ORDER BY event_ts) QUALIFY seconds BETWEEN 1 AND 60
+), usual AS (
+    SELECT device_id, seconds AS interval_seconds FROM pauses GROUP BY device_id, seconds
+    QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY count(*) DESC, seconds) = 1
+)
+SELECT device_id, interval_seconds, count(*) AS n_received,
+    sum(greatest(round(seconds / interval_seconds) - 1, 0))::BIGINT AS n_missed,
+    n_received / (n_received + n_missed) AS completeness
+FROM pauses JOIN usual USING (device_id) GROUP BY device_id, interval_seconds
+"""
+
+
 def active_device_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different devices reported per site, by hour, by day and overall."""
     events = having(tables.readings(spark, data_dir), "device_id", "event_ts")
@@ -135,7 +149,7 @@ def measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_peer_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how temperatures on a line move together, to tell shared causes from single faults."""
+    """Correlate the temperatures on each line, to tell shared causes from single faults."""
     events = clean(tables.readings(spark, data_dir), "device_id", "site", "line", "temperature_c")
     return peers.temperature_correlations(events)
 

@@ -14,11 +14,12 @@ from fabpulse.plans import sql
 from fabpulse.schemas import MESSAGE_ID
 from fabpulse.sources import tables
 from fabpulse.sources.folder_topic import FolderTopic
+from fabpulse.sources.replay import Throttle
 from fabpulse.storage.workspace import new_folder
 from fabpulse.streaming.appends import CleanEvents, MessageText
 from fabpulse.streaming.branch import Branch, run
 from fabpulse.streaming.console import MessagePrinter
-from fabpulse.streaming.deliveries import DeliveryLog, Throttle
+from fabpulse.streaming.deliveries import DeliveryLog
 from fabpulse.streaming.merges import DistinctEvents
 from fabpulse.streaming.one_off import consume_backlog
 
@@ -148,7 +149,8 @@ def throttled_catch_up(spark: SparkSession, data_dir: str, cap: int | None = Non
     cap = cap or max(1, math.ceil(topic.read().count() / 4))
     throttle = Throttle(spark, topic, f"{folder}/throttle", cap)
     log = DeliveryLog(spark, f"{folder}/output")
-    throttle.catch_up(Branch(log, throttle.topic, f"{folder}/checkpoint"))
+    branch = Branch(log, throttle.topic, f"{folder}/checkpoint")
+    throttle.catch_up(lambda _: run(branch))
     sizes = F.struct(F.count("*").alias("n_batches"), F.max("n_messages").alias("largest_batch"))
     delivered = log.read()
     return delivered.withColumn("sizes", log.batch_sizes().agg(sizes).scalar()).select(

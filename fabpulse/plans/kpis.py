@@ -59,7 +59,7 @@ def late_event_kpi_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Spark judges lateness by the watermark of the batch before, so an event has one batch of grace.
     """
-    messages = with_period_batches(tables.messages(spark, data_dir), HOUR)
+    messages = with_period_batches(tables.event_topic(spark, data_dir).read(), HOUR)
     table = consume_batches(messages, CuratedKpis, window="1 minute", watermark="2 minutes")
     return table.read().drop("date", "hour")
 
@@ -79,7 +79,7 @@ WHERE window_end <= (SELECT max(event_ts) FROM clean) - INTERVAL '2 minutes'
 
 def kpi_upsert_stream(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Keep a table of one-minute KPIs current batch by batch, so that late events correct it."""
-    messages = with_even_batches(tables.messages(spark, data_dir), batches)
+    messages = with_even_batches(tables.event_topic(spark, data_dir).read(), batches)
     return consume_batches(messages, MinuteKpiTable).read()
 
 
@@ -109,18 +109,11 @@ def device_session_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DEVICE_SESSION_STREAM_SQL = f"""
-WITH {sql.TOPIC_EVENTS}, marked AS (
-    SELECT *, event_ts > lag(event_ts) OVER (PARTITION BY device_id ORDER BY event_ts)
-        + INTERVAL '60 seconds' AS after_pause
-    FROM clean WHERE device_id IS NOT NULL
-), numbered AS (
-    SELECT *, {sql.counted("after_pause")} OVER (PARTITION BY device_id ORDER BY event_ts) AS number
-    FROM marked
-)
+WITH {sql.TOPIC_EVENTS}, used AS (SELECT * FROM clean WHERE device_id IS NOT NULL)
 SELECT device_id, min(event_ts) AS session_start,
     max(event_ts) + INTERVAL '60 seconds' AS session_end, {sql.KPI_MEASURES}
-FROM numbered GROUP BY device_id, number
-HAVING session_end <= (SELECT max(event_ts) FROM marked) - INTERVAL '30 seconds'
+FROM ({sql.episodes("used", "device_id")}) GROUP BY device_id, episode
+HAVING session_end <= (SELECT max(event_ts) FROM used) - INTERVAL '30 seconds'
 """
 
 

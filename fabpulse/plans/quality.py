@@ -45,7 +45,7 @@ UNION ALL SELECT 'missing_key', {sql.EVENT_COLUMNS} FROM events WHERE {sql.MISSI
 def dq_batch_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crash the quality job before its last commit, restart it, and audit every hourly batch."""
     folder = new_folder(spark, "dq_drill")
-    messages = with_period_batches(tables.messages(spark, data_dir), HOUR)
+    messages = with_period_batches(tables.event_topic(spark, data_dir).read(), HOUR)
     replay = Replay(spark, f"{folder}/replay").enqueue(messages)
     gate = crash_and_recover(spark, replay, f"{folder}/output", f"{folder}/checkpoint")
     stored = ("invalid_temp_stored", "missing_key_stored")
@@ -103,6 +103,30 @@ FROM broken
 """
 
 
+def measure_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore measures that were sent in quotes or renamed, and show the alerts lost that way."""
+    return payload_checks.recover_measures(tables.messages(spark, data_dir))
+
+
+def _restored_sql(measure: str) -> str:
+    number = r"-?\d+(\.\d+)?([eE][+-]?\d+)?"
+    texts = map(sql.payload_text, (measure, *payload_checks.MEASURE_ALIASES.get(measure, ())))
+    values = (f"if(regexp_full_match({text}, '{number}'), {text}::DOUBLE, NULL)" for text in texts)
+    return f"coalesce({measure}, {', '.join(values)}) AS {measure}"
+
+
+MEASURE_RECOVERY_SQL = f"""
+WITH {sql.TOPIC_EVENTS}, restored AS (
+    SELECT * REPLACE ({", ".join(map(_restored_sql, MEASURES))}),
+        list_count([temperature_c, vibration_g]) AS n_parsed, {sql.CLEAN} AND {sql.ALERT} AS alerted
+    FROM events
+)
+SELECT partition_id, msg_offset, {sql.EVENT_COLUMNS},
+    {sql.CLEAN} AND {sql.ALERT} AND NOT alerted AS missed_alert
+FROM restored WHERE list_count([temperature_c, vibration_g]) > n_parsed
+"""
+
+
 def payload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every breach of the payload schema, keeping the raw messages in a reject folder."""
     found = payload_checks.violations(tables.messages(spark, data_dir))
@@ -158,6 +182,27 @@ FROM sent GROUP BY ALL
 """
 
 
+def time_format_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how senders write times, and which notations cost their events a readable time."""
+    return payload_checks.time_notations(tables.messages(spark, data_dir))
+
+
+def _sent_times_sql(field: str) -> str:
+    return f"""SELECT device_id, '{field}' AS field, {sql.payload_text(field)} AS sent,
+        {sql.payload_time(field)} AS parsed, {sql.payload_time(field, sql.WIDE_TIME)} AS reparsed
+    FROM events"""
+
+
+TIME_FORMAT_USAGE_SQL = f"""
+WITH {sql.TOPIC_EVENTS}
+SELECT field,
+    regexp_replace(regexp_replace(sent, '[0-9]', '9', 'g'), '[^9TZ:.+ -]+', '*', 'g') AS notation,
+    count(*) AS n_messages, count(parsed) AS n_readable,
+    count(reparsed) - count(parsed) AS n_recoverable, count(DISTINCT device_id) AS n_devices
+FROM ({" UNION ALL ".join(map(_sent_times_sql, TIME_FIELDS))}) WHERE sent IS NOT NULL GROUP BY ALL
+"""
+
+
 def reading_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each column of the history by day: nulls, distinct values and ranges."""
     return quality.daily_profile(tables.readings(spark, data_dir))
@@ -228,3 +273,21 @@ SELECT {sql.bucket("1 hour", "written")} AS hour_start, count(*) AS n_batches,
     missing_key / nullif(n_rows, 0) AS missing_key_rate
 FROM attempts GROUP BY hour_start
 """
+
+
+def quarantine_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balance the faults in the quality log against the quarantined rows, day by day."""
+    stored = tables.quarantined_events(spark, data_dir)
+    return quality.quarantine_balance(tables.quality_log(spark, data_dir), stored)
+
+
+QUARANTINE_RECONCILIATION_SQL = f"""
+WITH hours AS ({DQ_RATE_TREND_SQL}), entries (written, reason, logged, kept) AS (
+    SELECT hour_start, 'invalid_temp', out_of_range_temp, 0 FROM hours
+    UNION ALL SELECT hour_start, 'missing_key', missing_key, 0 FROM hours
+    UNION ALL SELECT {sql.utc("written_at")}, reason, 0, 1 FROM quarantined_events
+)
+SELECT written::DATE AS day, reason, sum(logged)::BIGINT AS n_logged, sum(kept)::BIGINT AS n_stored,
+    n_stored - n_logged AS surplus
+FROM entries GROUP BY day, reason
+"""

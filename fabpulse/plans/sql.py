@@ -113,6 +113,24 @@ def device_windows(events: str, length: str = "30 seconds") -> str:
     FROM {events} GROUP BY device_id, window_start"""
 
 
+def runs(value: str) -> str:
+    """``runs``: the rows of ``instants``, numbered by their device's run of equal values."""
+    return f"""runs AS (
+    SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY event_ts)
+        - row_number() OVER (PARTITION BY device_id, {value} ORDER BY event_ts) AS run
+    FROM instants
+)"""
+
+
+def episodes(events: str, keys: str) -> str:
+    """Events with an ``episode`` number, which rises after each pause of over a minute."""
+    in_order = f"OVER (PARTITION BY {keys} ORDER BY event_ts)"
+    return f"""SELECT *, {counted("after_pause")} {in_order} AS episode FROM (
+    SELECT *, event_ts > lag(event_ts) {in_order} + INTERVAL '60 seconds' AS after_pause
+    FROM {events}
+)"""
+
+
 def folder_names(time: str, date: str = "date", hour: str = "hour") -> str:
     """The two folder columns of a time."""
     return f"""strftime({time}, '%Y-%m-%d') AS "{date}", strftime({time}, '%H') AS "{hour}" """

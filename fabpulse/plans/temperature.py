@@ -36,7 +36,8 @@ WITH {sql.POINTS}, gaps AS (
 )
 SELECT *, false AS filled FROM points
 UNION ALL
-SELECT device_id, window_start + to_microseconds(elapsed), temperature_c + rise * elapsed / gap, true
+SELECT device_id, window_start + to_microseconds(elapsed),
+    temperature_c + rise * elapsed / gap, true
 FROM (SELECT *, unnest(range(30000000, gap, 30000000)) AS elapsed FROM gaps)
 """
 
@@ -111,7 +112,8 @@ SELECT device_id, event_ts, temperature_c, count(*) OVER past AS n_past,
     (temperature_c - past_mean) / stddev_samp(temperature_c) OVER past AS z_score
 FROM clean_readings WHERE {_MEASURED}
 WINDOW past AS (
-    PARTITION BY device_id ORDER BY epoch_us(event_ts) RANGE BETWEEN 300000000 PRECEDING AND 1 PRECEDING
+    PARTITION BY device_id ORDER BY epoch_us(event_ts)
+    RANGE BETWEEN 300000000 PRECEDING AND 1 PRECEDING
 )
 QUALIFY n_past >= 10 AND stddev_samp(temperature_c) OVER past > 0.01 AND abs(z_score) > 3
 """

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fabpulse.operators import topic_health
+from fabpulse.operators import arrivals, topic_health
 from fabpulse.operators.events import clean
 from fabpulse.plans import sql
 from fabpulse.sources import tables
@@ -64,7 +64,8 @@ def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 OFFSET_GAPS_SQL = f"""
 WITH {sql.MESSAGES}
 SELECT partition_id, msg_offset + 1 AS first_missing, lead(msg_offset) OVER w - 1 AS last_missing,
-    last_missing - msg_offset AS n_missing, broker_ts AS before_ts, lead(broker_ts) OVER w AS after_ts
+    last_missing - msg_offset AS n_missing,
+    broker_ts AS before_ts, lead(broker_ts) OVER w AS after_ts
 FROM messages WINDOW w AS (PARTITION BY partition_id ORDER BY msg_offset)
 QUALIFY n_missing > 0
 """
@@ -88,12 +89,12 @@ QUALIFY 100 * est_messages >= sum(est_messages) OVER (PARTITION BY hour_start)
 
 def ingest_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and tail latency from device to broker, per site and hour."""
-    return topic_health.latency_quantiles(_arrivals(spark, data_dir))
+    return arrivals.latency_quantiles(_arrivals(spark, data_dir))
 
 
 def device_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find devices whose clocks are over five seconds off, which distorts windows and watermark."""
-    return topic_health.clock_skew(_arrivals(spark, data_dir))
+    """Find devices whose clocks are over five seconds off, distorting windows and watermark."""
+    return arrivals.clock_skew(_arrivals(spark, data_dir))
 
 
 DEVICE_CLOCK_SKEW_SQL = f"""
@@ -109,7 +110,7 @@ FROM events WHERE NOT {sql.MISSING_KEY} GROUP BY device_id HAVING count(*) >= 10
 
 def watermark_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what share of clean events each of six watermark delays would lose as too late."""
-    return topic_health.late_events_by_delay(clean(_arrivals(spark, data_dir)))
+    return arrivals.late_events_by_delay(clean(_arrivals(spark, data_dir)))
 
 
 WATERMARK_SIZING_SQL = f"""
@@ -128,3 +129,59 @@ FROM (
     FROM unnest([0, 30, 60, 120, 600, 3600]) AS delays(delay_seconds)
 )
 """
+
+
+def fast_clock_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the devices whose fast clocks close windows early, and the events that this costs."""
+    return arrivals.losses_to_fast_clocks(clean(_arrivals(spark, data_dir)))
+
+
+FAST_CLOCK_LOSSES_SQL = f"""
+WITH {sql.TOPIC_EVENTS}, judged AS (
+    SELECT batch, {sql.bucket("30 seconds", "event_ts")} + INTERVAL '60 seconds' AS closes_at,
+        max({{'event_ts': event_ts, 'known': device_id IS NOT NULL, 'device_id': device_id}})
+            OVER earlier AS leader,
+        max(least(event_ts, broker_ts)) OVER earlier AS credible
+    FROM (SELECT *, {sql.bucket("10 seconds", "broker_ts")} AS batch FROM clean)
+    WINDOW earlier AS (
+        ORDER BY batch RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL '1 second' PRECEDING
+    )
+)
+SELECT leader.device_id, count(*) AS n_lost, min(batch) AS first_loss, max(batch) AS last_loss
+FROM judged WHERE credible < closes_at AND closes_at <= leader.event_ts GROUP BY ALL
+"""
+
+
+def dedup_horizon_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many repeated events would slip through if copies were forgotten after a while."""
+    return arrivals.copies_beyond_horizon(clean(_arrivals(spark, data_dir)))
+
+
+DEDUP_HORIZON_SIZING_SQL = f"""
+WITH {sql.TOPIC_EVENTS}, repeated AS (
+    SELECT max(broker_ts) - min(broker_ts) AS span
+    FROM clean GROUP BY {sql.EVENT_COLUMNS} HAVING count(*) > 1
+)
+SELECT *, n_missed / nullif(n_repeated, 0) AS missed_share
+FROM (
+    SELECT horizon_seconds, (SELECT count(*) FROM repeated) AS n_repeated,
+        (SELECT count(*) FROM repeated WHERE span > to_seconds(horizon_seconds)) AS n_missed
+    FROM unnest([1, 10, 60, 600, 3600, 21600]) AS horizons(horizon_seconds)
+)
+"""
+
+
+def device_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find devices whose messages lack their key or are scattered, and so lose their order."""
+    events = tables.topic_events(spark, data_dir, "msg_key", "partition_id")
+    return topic_health.key_discipline(events)
+
+
+DEVICE_KEY_AUDIT_SQL = f"""
+WITH {sql.TOPIC_EVENTS}
+SELECT device_id, count(*) AS n_messages, {sql.counted("msg_key IS NULL")} AS n_keyless,
+    {sql.counted("msg_key <> encode(device_id)")} AS n_foreign_key,
+    count(DISTINCT partition_id) AS n_partitions, max(in_partition) / count(*) AS main_share
+FROM (SELECT *, count(*) OVER (PARTITION BY device_id, partition_id) AS in_partition FROM events)
+WHERE device_id IS NOT NULL GROUP BY device_id
+"""

@@ -28,10 +28,10 @@ def schema(*bases: StructType, **fields: DataType) -> StructType:
     return StructType(inherited + [StructField(name, kind) for name, kind in fields.items()])
 
 
+# Where in its topic a message stands, and when it reached the broker.
+ORIGIN = schema(partition_id=LONG, msg_offset=LONG, broker_ts=TIMESTAMP)
 # A topic's message, whether it comes from Kafka or from a folder.
-MESSAGE = schema(
-    msg_key=BINARY, msg_value=BINARY, partition_id=LONG, msg_offset=LONG, broker_ts=TIMESTAMP
-)
+MESSAGE = schema(schema(msg_key=BINARY, msg_value=BINARY), ORIGIN)
 MESSAGE_ID = ("partition_id", "msg_offset")
 
 # The JSON object that a device sends. Some firmware says event_ts instead of ts.

@@ -3,23 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+# Unlike Spark's default, this type has statistics, by which a filter on time skips row groups.
+PARQUET_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 
 def build_session(app_name: str) -> SparkSession:
-    """A session that prints times in UTC and stores them with Parquet statistics.
+    """The running session, or else a new one that prints times in UTC and logs only warnings.
 
-    Master, connectors, credentials and parallelism are left to ``spark-submit``. No result of
-    the library depends on the two settings made here.
+    Master, connectors, credentials and parallelism are left to ``spark-submit``.
     """
-    spark = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-        .getOrCreate()
-    )
+    if spark := SparkSession.getActiveSession():
+        return spark
+    builder = SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC")
+    spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("WARN")
     return spark
 
@@ -38,3 +38,9 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager:
+    """Like ``session_settings``, but what the session's owner has set stays in force."""
+    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    return session_settings(spark, unset)

@@ -14,6 +14,8 @@ from fabpulse.config import EARLIEST, LATEST
 
 # How the connector spells "the earliest retained offset" among explicit ones.
 _EARLIEST_OFFSET = -2
+# The connector gives each partition one task unless told to split those that hold more than this.
+MESSAGES_PER_TASK = 1_000_000
 
 
 def from_connector(rows: DataFrame) -> DataFrame:
@@ -32,7 +34,7 @@ class KafkaTopic:
     """Implements ``Topic``. Kafka delivers at least once: a repeated batch is sent again.
 
     ``partitions`` is needed only to start from explicit positions. ``options`` go to the connector
-    as they are, for instance ``minPartitions`` to split a busy partition over several tasks.
+    as they are and take precedence, for instance ``kafka.security.protocol``.
     """
 
     spark: SparkSession
@@ -86,6 +88,7 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "failOnDataLoss": "false",
+            "maxRecordsPerPartition": str(MESSAGES_PER_TASK),
             **self.options,
         }
 

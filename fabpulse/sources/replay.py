@@ -1,25 +1,35 @@
 """Feeding recorded messages to streams in chosen batches.
 
 A file stream takes all waiting files at once. To control where batches end, the messages are
-written once into a folder per batch, and the folders are moved into a topic one at a time. A batch
-has as many files, and so as many tasks, as its size calls for.
+written once into a folder per batch, and the folders are moved into a topic one at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fabpulse.config import EARLIEST
 from fabpulse.functions.numbers import floor_div
 from fabpulse.functions.times import slot
+from fabpulse.operators.lookup import Lookup
+from fabpulse.operators.positions import end_positions, unread, with_capped_batches
+from fabpulse.session import session_defaults
 from fabpulse.sources.folder_topic import FolderTopic
 from fabpulse.storage.files import Files
 
+# Runs streams until they have read what a topic holds. It is told whether no more batches wait.
+Consume = Callable[[bool], None]
+
 _READY = "_READY"
 
+# A batch may lie in a single file. Small row groups and splits let all cores parse it even so.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(2**20)}
+_SMALL_SPLITS = {"spark.sql.files.openCostInBytes": "128k"}
+
 
 def with_period_batches(messages: DataFrame, period: timedelta) -> DataFrame:
     """Add a ``batch`` number: one per epoch-aligned period of arrival."""
@@ -43,18 +53,19 @@ class Replay:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.topic = FolderTopic(spark, f"{folder}/topic").create()
+        self._spark = spark
         self._queue = f"{folder}/queue"
         self._files = Files(spark)
 
     def enqueue(self, messages: DataFrame) -> Replay:
         """Queue messages behind those already there, in the order of their ``batch`` column."""
         load = f"{self._queue}/{len(self._files.folders(self._queue)):09d}"
-        messages.write.partitionBy("batch").parquet(load)
+        messages.write.options(**_SMALL_ROW_GROUPS).partitionBy("batch").parquet(load)
         self._files.write_new(f"{load}/{_READY}")
         return self
 
-    def deliveries(self) -> Iterator[bool]:
-        """Move one waiting batch into the topic per step, and tell whether it is the last."""
+    def deliver(self, consume: Consume) -> None:
+        """Move the waiting batches into the topic one by one, and call ``consume`` after each."""
         waiting = sorted(
             (load, int(name.removeprefix("batch=")))
             for load in self._files.folders(self._queue)
@@ -62,7 +73,36 @@ class Replay:
             for name in self._files.folders(f"{self._queue}/{load}")
             if name.startswith("batch=")
         )
-        for load, batch in waiting:
-            target = f"{self.topic.uri}/delivery-{load}-{batch}"
-            self._files.move(f"{self._queue}/{load}/batch={batch}", target)
-            yield (load, batch) == waiting[-1]
+        with session_defaults(self._spark, _SMALL_SPLITS):
+            for load, batch in waiting:
+                target = f"{self.topic.uri}/delivery-{load}-{batch}"
+                self._files.move(f"{self._queue}/{load}/batch={batch}", target)
+                consume((load, batch) == waiting[-1])
+
+
+class Throttle:
+    """The cap on messages per batch for a folder topic. Kafka's connector has its own.
+
+    Files cannot be read in part, so the backlog is cut into batches below ``folder``, and readers
+    attach to ``topic`` instead of the source. ``start`` counts only while ``folder`` is new.
+    """
+
+    def __init__(
+        self, spark: SparkSession, source: FolderTopic, folder: str, cap: int, start: str = EARLIEST
+    ) -> None:
+        self._replay = Replay(spark, folder)
+        self.topic = self._replay.topic
+        self._source = source
+        self._folder = folder
+        self._cap = cap
+        self._start = start
+
+    def catch_up(self, consume: Consume) -> None:
+        """Finish what an earlier call left undone, then work off what has arrived since."""
+        if self.topic.size():
+            consume(True)
+        self._replay.deliver(consume)
+        backlog = self._source.skip_to_start(self._source.read(), self._folder, self._start)
+        if self.topic.size():
+            backlog = unread(backlog, Lookup.of(end_positions(self.topic.read())))
+        self._replay.enqueue(with_capped_batches(backlog, self._cap)).deliver(consume)

@@ -10,23 +10,27 @@ from pyspark.sql.streaming import DataStreamWriter
 from fabpulse.config import EARLIEST
 
 
-class Topic(Protocol):
-    """Reading gives rows of ``schemas.MESSAGE``; writing takes a ``key`` and a ``value``."""
+class Source(Protocol):
+    """What a stream can be read from: a topic's messages, or a table of them parsed."""
 
     @property
     def uri(self) -> str:
-        """The topic's name in lineage records."""
-
-    def read(self) -> DataFrame:
-        """All retained messages, from the earliest offsets to the current end."""
+        """The source's name in lineage records."""
 
     def stream(self, checkpoint: str, start: str | DataFrame = EARLIEST) -> DataFrame:
-        """The messages as a stream, for the reader that keeps ``checkpoint``.
+        """The rows as a stream, for the reader that keeps ``checkpoint``.
 
         ``start`` is 'earliest', 'latest' or a table of ``schemas.POSITION``, and counts only
         while the checkpoint is new. Offsets that are gone are passed over.
         """
 
+
+class Topic(Source, Protocol):
+    """Reading gives rows of ``schemas.MESSAGE``; writing takes a ``key`` and a ``value``."""
+
+    def read(self) -> DataFrame:
+        """All retained messages, from the earliest offsets to the current end."""
+
     def publish(self, records: DataFrame, delivery: str | None = None) -> None:
         """Send a table of records. A repeated ``delivery`` is not doubled if the topic can tell."""
 

@@ -60,6 +60,13 @@ class BatchLog:
         """Store what a batch produced."""
         self._write(rows, batch)
 
+    def adopt(self, folder: str, batch: BatchId) -> None:
+        """Take over the files that a batch has written to ``folder``, if it has written any."""
+        self._files.set_aside(self.path, batch.folder)
+        if self._files.exists(folder):
+            self._files.move(folder, f"{self.path}/{batch.folder}")
+            self._files.write_new(f"{self.path}/{batch.folder}/{_COMPLETE}")
+
     def _write(self, rows: DataFrame, batch: BatchId) -> OwnedFolder:
         self._files.set_aside(self.path, batch.folder)
         folder = OwnedFolder(self._files, f"{self.path}/{batch.folder}")

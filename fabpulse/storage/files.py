@@ -1,12 +1,13 @@
 """The few file operations the jobs need, on any store that Hadoop's file system API reaches.
 
-Nothing is removed unless this process made it. Other data that has to make way is moved to the
+Nothing is removed unless this process made it. Other data that has to make way is kept in the
 ``_replaced`` folder of its dataset, which readers skip, and where it can be restored from.
 """
 
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -27,6 +28,10 @@ class Files:
         system, located = self._locate(path)
         return list(system.listStatus(located)) if system.exists(located) else []
 
+    def _remove(self, path: str) -> None:
+        system, located = self._locate(path)
+        system.delete(located, True)
+
     def exists(self, path: str) -> bool:
         """Whether a file or folder is there."""
         system, located = self._locate(path)
@@ -37,6 +42,11 @@ class Files:
         system, located = self._locate(path)
         return system.exists(located) and system.getFileStatus(located).isFile()
 
+    def is_mounted(self, path: str) -> bool:
+        """Whether ``path`` is an ordinary folder, as opposed to one on HDFS or in a bucket."""
+        system, _ = self._locate(path)
+        return system.getUri().getScheme() == "file"
+
     def size(self, path: str) -> int:
         """The bytes stored in a file, or anywhere below a folder."""
         system, located = self._locate(path)
@@ -51,10 +61,13 @@ class Files:
         """The sorted names of all that lies directly in ``path``; none if it does not exist."""
         return sorted(entry.getPath().getName() for entry in self._entries(path))
 
-    def folders(self, path: str) -> list[str]:
-        """The sorted names of the folders directly in ``path``, but for those that readers skip."""
+    def folders(self, path: str, depth: int = 1) -> list[str]:
+        """The folders ``depth`` levels below ``path``, relative to it, but for hidden ones."""
         names = (entry.getPath().getName() for entry in self._entries(path) if entry.isDirectory())
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        shown = sorted(name for name in names if not name.startswith(("_", ".")))
+        if depth == 1:
+            return shown
+        return [f"{up}/{name}" for up in shown for name in self.folders(f"{path}/{up}", depth - 1)]
 
     def make_folder(self, path: str) -> None:
         """Create a folder with its parents, unless it exists."""
@@ -71,20 +84,19 @@ class Files:
             stream.close()
 
     def move(self, source: str, target: str) -> None:
-        """Give a folder of files a new path on the same store, or complete such a move.
+        """Give a folder a new path on the same store, merging it into what is there already.
 
         An object store moves file by file, so an interrupted move leaves some on either side.
+        Moving again completes it.
         """
         system, destination = self._locate(target)
-        if system.exists(destination):
-            missing = set(self.names(source)) - set(self.names(target))
-            moves = [(f"{source}/{name}", self._path(f"{target}/{name}")) for name in missing]
-        else:
+        if not system.exists(destination):
             system.mkdirs(destination.getParent())
-            moves = [(source, destination)]
-        for old, new in moves:
-            if not system.rename(self._path(old), new):
-                raise OSError(f"could not move {old} to {new}")
+            if not system.rename(self._path(source), destination):
+                raise OSError(f"could not move {source} to {target}")
+        elif not self.is_file(target):
+            for name in self.names(source):
+                self.move(f"{source}/{name}", f"{target}/{name}")
 
     def set_aside(self, dataset: str, *folders: str) -> None:
         """Move those of a dataset's ``folders`` that exist out of its readers' sight."""
@@ -95,7 +107,7 @@ class Files:
 
 
 class OwnedFolder:
-    """A folder that this process has just created. Only these are ever removed."""
+    """A folder that this process has just created, and may therefore remove."""
 
     def __init__(self, files: Files, path: str) -> None:
         if files.exists(path):
@@ -104,7 +116,25 @@ class OwnedFolder:
         self._files = files
         self.path = path
 
+    def track(self, subfolder: str, destination: str) -> PublishedFolder:
+        """Keep hold of a subfolder that is about to be moved to ``destination``."""
+        names = self._files.names(f"{self.path}/{subfolder}")
+        return PublishedFolder(self._files, destination, names)
+
     def remove(self) -> None:
         """Remove the folder with all that was written to it."""
-        system, located = self._files._locate(self.path)
-        system.delete(located, True)
+        self._files._remove(self.path)
+
+
+@dataclass(frozen=True)
+class PublishedFolder:
+    """A folder that this process wrote, at a place where others may write too."""
+
+    files: Files
+    path: str
+    names: list[str]
+
+    def remove_if_untouched(self) -> None:
+        """Remove it if it holds just what was written. Spark never uses a file name twice."""
+        if self.names and self.files.names(self.path) == self.names:
+            self.files._remove(self.path)

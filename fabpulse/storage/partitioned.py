@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fabpulse.schemas import HOUR_FOLDERS
-from fabpulse.session import session_settings
-from fabpulse.storage.files import Files, OwnedFolder
+from fabpulse.session import PARQUET_TIMES, session_defaults
+from fabpulse.storage.files import Files, OwnedFolder, PublishedFolder
 from fabpulse.storage.workspace import cached, empty_rows, read_folder
 
 # Up to this many partitions are opened by name. Beyond it, listing the table is the smaller cost.
@@ -40,8 +41,8 @@ class PartitionedTable:
         self.partition_by = list(partition_by)
         self._spark = spark
         self._files = Files(spark)
-        # The files of each partition that this object has merged into, and so may later discard.
-        self._own_files: dict[str, list[str]] = {}
+        # A stream rewrites the same partitions again and again. Its own versions are not kept.
+        self._own: dict[str, PublishedFolder] = {}
 
     def read(self) -> DataFrame:
         """All rows. A filter on the partition columns reads only the matching folders."""
@@ -53,8 +54,6 @@ class PartitionedTable:
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of those partitions into which ``rows`` fall."""
-        if self.is_empty():
-            return empty_rows(self._spark, self.columns)
         touched = rows.select(*self.partition_by).distinct()
         named = touched.take(MAX_NAMED_PARTITIONS + 1)
         if len(named) > MAX_NAMED_PARTITIONS:
@@ -85,8 +84,14 @@ class PartitionedTable:
         self._check_writable()
         self._write(self.balanced(rows), self.path)
 
-    def replace_partitions(self, rows: DataFrame, change_id: str | None = None) -> list[str]:
-        """Make ``rows`` the whole content of their partitions, and return those folders' names.
+    def append_new(self, rows: DataFrame) -> None:
+        """Add those of the distinct ``rows`` that equal no stored row. Null equals null."""
+        is_copy = [F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in rows.columns]
+        with self._counterpart(rows) as stored:
+            self.append(rows.alias("new").join(stored.alias("old"), is_copy, "anti"))
+
+    def replace_partitions(self, rows: DataFrame, change_id: str | None = None) -> None:
+        """Make ``rows`` the whole content of their partitions.
 
         ``rows`` may come from the table itself. They are staged in full before a partition is
         touched, which Spark's own overwrite does too, but here ``finish_interrupted`` can complete
@@ -97,53 +102,57 @@ class PartitionedTable:
         staged = OwnedFolder(self._files, f"{self.path}/_staged/{change_id}@{uuid.uuid4().hex}")
         self._write(rows, staged.path)
         self._files.write_new(f"{staged.path}/{_READY}")
-        partitions = self._swap_in(staged.path, change_id)
+        partitions = self._partitions_in(staged.path)
+        for partition in partitions:
+            if superseded := self._own.get(partition):
+                superseded.remove_if_untouched()
+            self._own[partition] = staged.track(partition, f"{self.path}/{partition}")
+        self._swap_in(staged.path, partitions, change_id)
         staged.remove()
-        return partitions
 
     def merge(
         self, change_id: str, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> None:
-        """Replace the partitions of ``rows`` by ``combine(stored, rows)``, once per ``change_id``."""
+    ) -> bool:
+        """Replace the partitions of ``rows`` by ``combine(stored, rows)``.
+
+        Returns False, and does nothing, if the table has seen this ``change_id`` before.
+        """
         self.finish_interrupted()
         if self._is_applied(change_id):
-            return
-        with cached(rows):
-            merged = combine(self.read_partitions_of(rows), rows)
-            for partition in self.replace_partitions(self.balanced(merged), change_id):
-                self._own_files[partition] = self._files.names(f"{self.path}/{partition}")
+            return False
+        with self._counterpart(rows) as stored:
+            self.replace_partitions(self.balanced(combine(stored, rows)), change_id)
+        return True
 
     def finish_interrupted(self) -> None:
         """Complete a change that was staged but not swapped in. Every writer begins with this."""
         for name in self._files.folders(f"{self.path}/_staged"):
             staged, change_id = f"{self.path}/_staged/{name}", name.rpartition("@")[0]
             if self._files.exists(f"{staged}/{_READY}") and not self._is_applied(change_id):
-                self._swap_in(staged, change_id)
+                self._swap_in(staged, self._partitions_in(staged), change_id)
+
+    @contextmanager
+    def _counterpart(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """The stored rows that ``rows`` have to meet. Finding them leaves ``rows`` cached."""
+        if self.is_empty():
+            yield empty_rows(self._spark, self.columns)
+        else:
+            with cached(rows):
+                yield self.read_partitions_of(rows)
 
     def _is_applied(self, change_id: str) -> bool:
         return self._files.exists(f"{self.path}/_applied/{change_id}")
 
-    def _is_own(self, partition: str) -> bool:
-        written = self._own_files.get(partition)
-        return bool(written) and written == self._files.names(f"{self.path}/{partition}")
+    def _partitions_in(self, root: str) -> list[str]:
+        return self._files.folders(root, depth=len(self.partition_by))
 
-    def _swap_in(self, staged: str, change_id: str) -> list[str]:
-        partitions = self._partitions_in(staged)
+    def _swap_in(self, staged: str, partitions: list[str], change_id: str) -> None:
         if not self._files.exists(f"{staged}/{_CLEARED}"):
-            for partition in filter(self._is_own, partitions):
-                self._files.move(f"{self.path}/{partition}", f"{staged}/_superseded/{partition}")
             self._files.set_aside(self.path, *partitions)
             self._files.write_new(f"{staged}/{_CLEARED}")
-        for partition in partitions:
-            self._files.move(f"{staged}/{partition}", f"{self.path}/{partition}")
+        for folder in self._files.folders(staged):
+            self._files.move(f"{staged}/{folder}", f"{self.path}/{folder}")
         self._files.write_new(f"{self.path}/_applied/{change_id}")
-        return partitions
-
-    def _partitions_in(self, root: str) -> list[str]:
-        found = self._files.folders(root)
-        for _ in self.partition_by[1:]:
-            found = [f"{up}/{name}" for up in found for name in self._files.folders(f"{root}/{up}")]
-        return found
 
     def _check_writable(self) -> None:
         if self._files.exists(f"{self.path}/_spark_metadata"):
@@ -153,5 +162,5 @@ class PartitionedTable:
             )
 
     def _write(self, rows: DataFrame, path: str) -> None:
-        with session_settings(rows.sparkSession, _KEEP_WRITERS):
+        with session_defaults(rows.sparkSession, _KEEP_WRITERS | PARQUET_TIMES):
             rows.select(*self.columns.names).write.parquet(path, "append", self.partition_by)

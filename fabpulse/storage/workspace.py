@@ -14,12 +14,18 @@ from pyspark.sql.types import StructType
 from fabpulse.storage.files import Files
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session's tasks run in its own process."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
     context = spark.sparkContext
     if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return root.rstrip("/")
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="fabpulse-"))
     return context.getCheckpointDir()

@@ -25,11 +25,10 @@ class AlertPublisher(Consumer):
         self._topic = topic
         self._limits = limits
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        return self._topic.sink(self._records(messages))
+    def writer(self, events: DataFrame) -> DataStreamWriter:
+        return self._topic.sink(self._records(events))
 
-    def _records(self, messages: DataFrame) -> DataFrame:
-        events = parse_messages(messages, *MESSAGE_ID)
+    def _records(self, events: DataFrame) -> DataFrame:
         return alert_records(events, *MESSAGE_ID, limits=self._limits)
 
 
@@ -40,6 +39,9 @@ class CommittingAlertPublisher(AlertPublisher):
     they can continue the log of an earlier job.
     """
 
+    # A batch is read twice, and the second pass, for the offsets, needs no parsing.
+    takes_messages = True
+
     def __init__(
         self,
         spark: SparkSession,
@@ -61,7 +63,8 @@ class CommittingAlertPublisher(AlertPublisher):
         return self._commits.read().select(*COMMITTED_POSITION.names)
 
     def _publish_and_commit(self, messages: DataFrame, batch: BatchId) -> None:
-        self._topic.publish(self._records(messages), delivery=str(batch))
+        records = self._records(parse_messages(messages, *MESSAGE_ID))
+        self._topic.publish(records, delivery=str(batch))
         batch_id = F.lit(self._first_batch_id + batch.number).cast("long")
         stamp = {"consumer": F.lit(self.name), "batch_id": batch_id}
         self._commits.write(end_positions(messages).withColumns(stamp), batch)

@@ -1,13 +1,15 @@
 """The telemetry application: one event topic into alerts, curated KPIs and quality outputs.
 
-Each branch reads the topic on its own and has its own checkpoint. That costs a parse per branch,
-and buys the freedom to let one fall behind, or to reset it, without touching the others.
+Each branch has its own checkpoint, so one can fall behind or be reset without touching the others.
+By default each also reads and parses the topic for itself, which gives the earliest alerts. With a
+``history_path``, one more branch parses the topic once into a Parquet table that the others read:
+about half the work and a third of the broker's traffic, for one more batch of delay.
 """
 
 from __future__ import annotations
 
 import uuid
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,22 +18,29 @@ from fabpulse.config import EARLIEST, Settings
 from fabpulse.functions.rules import INVALID_TEMP, MISSING_KEY
 from fabpulse.sources.folder_topic import FolderTopic
 from fabpulse.sources.kafka_topic import KafkaTopic
-from fabpulse.sources.topic import Topic
+from fabpulse.sources.replay import Throttle
+from fabpulse.sources.topic import Source, Topic
 from fabpulse.streaming.alerts import AlertPublisher
-from fabpulse.streaming.appends import CuratedKpis
-from fabpulse.streaming.branch import Branch, run
+from fabpulse.streaming.appends import CuratedKpis, EventHistory
+from fabpulse.streaming.branch import Branch, Consumer, run
 from fabpulse.streaming.console import EventPrinter, KpiPrinter
-from fabpulse.streaming.deliveries import Throttle
 from fabpulse.streaming.quality import QualityGate
 from fabpulse.streaming.run_log import RunLog
 
+# Branches in groups, each of which reads the topic or what an earlier group writes.
+Stages = list[list[Branch]]
+
 
 def event_topic(spark: SparkSession, settings: Settings) -> Topic:
     """The topic to which devices send."""
     if settings.source_folder:
         return FolderTopic(spark, settings.source_folder)
     return KafkaTopic(
-        spark, settings.bootstrap_servers, settings.source_topic, settings.max_offsets_per_trigger
+        spark,
+        settings.bootstrap_servers,
+        settings.source_topic,
+        settings.max_offsets_per_trigger,
+        options=settings.kafka_options,
     )
 
 
@@ -39,16 +48,19 @@ def alert_topic(spark: SparkSession, settings: Settings) -> Topic:
     """The topic to which alerts are published."""
     if settings.alert_folder:
         return FolderTopic(spark, settings.alert_folder)
-    return KafkaTopic(spark, settings.bootstrap_servers, settings.alert_topic)
+    return KafkaTopic(
+        spark, settings.bootstrap_servers, settings.alert_topic, options=settings.kafka_options
+    )
 
 
 class TelemetryApp:
-    """Runs the three branches. A new instance with the same settings goes on where one stopped."""
+    """Runs the branches. A new instance with the same settings goes on where one stopped."""
 
     def __init__(self, spark: SparkSession, settings: Settings) -> None:
         self._spark = spark
         self._settings = settings
         self.source = event_topic(spark, settings)
+        self.history = EventHistory(spark, settings.history_path) if settings.history_path else None
         self.alerts = alert_topic(spark, settings)
         self.curated = CuratedKpis(
             spark,
@@ -60,50 +72,67 @@ class TelemetryApp:
             writers_per_hour=settings.writers_per_hour,
         )
         self.quality = QualityGate(spark, settings.output("dq"), settings.limits)
-        self.log = RunLog(spark, settings.output("runs"))
+        self.log = RunLog(spark, settings.run_log)
 
     def run(self, once: bool = False) -> None:
         """Follow the topic until a branch fails or is stopped; with ``once``, until its end."""
+        start, cap = self._settings.starting_offsets, self._settings.max_offsets_per_trigger
+        if cap is not None and isinstance(self.source, FolderTopic):
+            if not once:
+                raise ValueError("a folder can be read under a cap only to its end, not followed")
+            folder = self._settings.checkpoint("throttle")
+            throttle = Throttle(self._spark, self.source, folder, cap, start)
+            throttle.catch_up(partial(self._work_off, self._stages(throttle.topic, EARLIEST)))
+        elif once:
+            self._work_off(self._stages(self.source, start))
+        else:
+            branches = [branch for stage in self._stages(self.source, start) for branch in stage]
+            run(*branches, once=False, monitor=self.log)
+
+    def output_counts(self) -> DataFrame:
+        """The rows in each output; for the summaries, the events that they cover."""
+        quarantined = self.quality.quarantined()
+        weighted = {
+            "alerts": self.alerts.read().withColumn("rows", F.lit(1)),
+            "curated": self.curated.read().withColumn("rows", F.lit(1)),
+            "dq_summary": self.quality.summaries(),
+        }
+        for reason in (INVALID_TEMP, MISSING_KEY):
+            stored = quarantined.where(F.col("reason") == reason)
+            weighted[reason] = stored.withColumn("rows", F.lit(1))
+        parts = [rows.select(F.col("rows").alias(name)) for name, rows in weighted.items()]
+        return (
+            reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+            .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in weighted))
+            .unpivot([], list(weighted), "output", "n")
+        )
+
+    def _work_off(self, stages: Stages, close_windows: bool = True) -> None:
+        for stage in stages:
+            run(*stage, close_windows=close_windows, monitor=self.log)
+
+    def _stages(self, topic: Topic, start: str) -> Stages:
         settings = self._settings
-        cap = settings.max_offsets_per_trigger
-        if cap is None or not isinstance(self.source, FolderTopic):
-            run(*self.branches(self.source, settings.starting_offsets), once=once, monitor=self.log)
-            return
-        if not once:
-            raise ValueError("a folder can be read under a cap only to its end, not followed")
-        folder = settings.checkpoint("throttle")
-        throttle = Throttle(self._spark, self.source, folder, cap, settings.starting_offsets)
-        throttle.catch_up(*self.branches(throttle.topic, EARLIEST), monitor=self.log)
-
-    def branches(self, source: Topic, start: str) -> list[Branch]:
-        """The consumers that the settings call for, attached to ``source``."""
-        settings = self._settings
-        consumers = {
+        outputs = {
             "alerts": AlertPublisher(self.alerts, settings.limits),
             "curated": self.curated,
             "dq/summary": self.quality,
         }
+        printers = {}
         if settings.debug_sinks:
             # Printers begin afresh with every start, which also bounds the snapshot's state.
             session = f"debug/{uuid.uuid4().hex}"
-            consumers[f"{session}/events"] = EventPrinter(settings.limits)
-            consumers[f"{session}/kpis"] = KpiPrinter(settings.limits, settings.window)
+            printers[f"{session}/events"] = EventPrinter(settings.limits)
+            printers[f"{session}/kpis"] = KpiPrinter(settings.limits, settings.window)
+        if self.history is None:
+            return [self._attach(outputs | printers, topic, start)]
         return [
-            Branch(consumer, source, settings.checkpoint(folder), start)
-            for folder, consumer in consumers.items()
+            self._attach({"history": self.history} | printers, topic, start),
+            self._attach(outputs, self.history, EARLIEST),
         ]
 
-    def output_counts(self) -> DataFrame:
-        """The rows in each output; for the summaries, the events that they cover."""
-        quarantined = self.quality.quarantined()
-        counted = {
-            "alerts": self.alerts.read().groupBy().count(),
-            "curated": self.curated.read().groupBy().count(),
-            "dq_summary": self.quality.totals().select("rows"),
-            **{
-                reason: quarantined.where(F.col("reason") == reason).groupBy().count()
-                for reason in (INVALID_TEMP, MISSING_KEY)
-            },
-        }
-        rows = [count.select(F.lit(name), "*").toDF("output", "n") for name, count in counted.items()]
-        return reduce(DataFrame.unionByName, rows)
+    def _attach(self, consumers: dict[str, Consumer], source: Source, start: str) -> list[Branch]:
+        return [
+            Branch(consumer, source, self._settings.checkpoint(folder), start)
+            for folder, consumer in consumers.items()
+        ]

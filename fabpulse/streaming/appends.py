@@ -10,61 +10,88 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from fabpulse.config import DEFAULT_LIMITS, Limits
+from fabpulse.config import DEFAULT_LIMITS, EARLIEST, Limits
 from fabpulse.operators import kpis
-from fabpulse.operators.events import clean, message_text, parse_messages
-from fabpulse.schemas import CURATED, DOUBLE, EVENT, LONG, STRING, TIMESTAMP, schema
+from fabpulse.operators.events import clean, message_text
+from fabpulse.schemas import CURATED, DOUBLE, EVENT, LONG, ORIGIN, STRING, TIMESTAMP, schema
 from fabpulse.storage.workspace import read_folder
 from fabpulse.streaming.branch import Consumer
 
 
 class AppendedTable(Consumer):
-    """Appends ``rows(messages)`` to the folder ``path``."""
+    """Appends ``rows(stream)`` to the folder ``path``. Windows close after ``watermark``."""
 
     columns: ClassVar[StructType]
     partition_by: ClassVar[tuple[str, ...]] = ()
 
-    def __init__(self, spark: SparkSession, path: str, limits: Limits = DEFAULT_LIMITS) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        limits: Limits = DEFAULT_LIMITS,
+        *,
+        watermark: str = "30 seconds",
+        trigger: str | None = None,
+    ) -> None:
+        self.uri = path
         self.outputs = (path,)
+        self.interval = trigger
         self._spark = spark
-        self._path = path
         self._limits = limits
+        self._watermark = watermark
 
     @abstractmethod
-    def rows(self, messages: DataFrame) -> DataFrame:
+    def rows(self, stream: DataFrame, /) -> DataFrame:
         """The stream of finished rows."""
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        """Append the rows as Parquet."""
-        writer = self.rows(messages).select(*self.columns.names).writeStream
-        return writer.format("parquet").option("path", self._path).partitionBy(*self.partition_by)
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        writer = self.rows(stream).select(*self.columns.names).writeStream
+        return writer.format("parquet").option("path", self.uri).partitionBy(*self.partition_by)
 
     def read(self) -> DataFrame:
         """What committed batches have written. Files of failed attempts are not seen."""
-        return read_folder(self._spark, self._path, self.columns)
-
-    def _clean_events(self, messages: DataFrame, *required: str) -> DataFrame:
-        return clean(parse_messages(messages), *required, limits=self._limits)
+        return read_folder(self._spark, self.uri, self.columns)
 
 
 class MessageText(AppendedTable):
     """Every message's key and value as text."""
 
     name = "message_text"
+    takes_messages = True
     columns = schema(key=STRING, value=STRING)
 
     def rows(self, messages: DataFrame) -> DataFrame:
         return message_text(messages)
 
 
+class EventHistory(AppendedTable):
+    """Every message as a typed event, unfiltered.
+
+    It is also a ``Source``, from which other consumers get their events without parsing, and it
+    holds the readings that backfills and reports need once the topic has forgotten them.
+    """
+
+    name = "history"
+    columns = schema(ORIGIN, EVENT)
+
+    def rows(self, events: DataFrame) -> DataFrame:
+        return events
+
+    def stream(self, checkpoint: str, start: str | DataFrame = EARLIEST) -> DataFrame:
+        """The events of committed batches as a stream, from the table's beginning."""
+        if not isinstance(start, str) or start != EARLIEST:
+            raise ValueError("the event history can only be read from its beginning")
+        return self._spark.readStream.schema(self.columns).parquet(self.uri)
+
+
 class CleanEvents(AppendedTable):
     """The events that pass the sanity rules, as they come."""
 
     name = "clean_events"
     columns = EVENT
 
-    def rows(self, messages: DataFrame) -> DataFrame:
-        return self._clean_events(messages)
+    def rows(self, events: DataFrame) -> DataFrame:
+        return clean(events, limits=self._limits)
 
 
 class CuratedKpis(AppendedTable):
@@ -89,15 +116,13 @@ class CuratedKpis(AppendedTable):
         trigger: str = "10 seconds",
         writers_per_hour: int | None = None,
     ) -> None:
-        super().__init__(spark, path, limits)
-        self.interval = trigger
+        super().__init__(spark, path, limits, watermark=watermark, trigger=trigger)
         self._window = window
-        self._watermark = watermark
         self._writers_per_hour = writers_per_hour
 
-    def rows(self, messages: DataFrame) -> DataFrame:
-        windows = kpis.windowed_kpis(self._clean_events(messages), self._window, self._watermark)
-        rows = kpis.with_hour_folders(windows)
+    def rows(self, events: DataFrame) -> DataFrame:
+        used = clean(events, limits=self._limits)
+        rows = kpis.with_hour_folders(kpis.windowed_kpis(used, self._window, self._watermark))
         if self._writers_per_hour is None:
             return rows
         writer = F.pmod(F.xxhash64("device_id"), F.lit(self._writers_per_hour))
@@ -120,8 +145,9 @@ class SlidingLineKpis(AppendedTable):
         alert_rate=DOUBLE,
     )
 
-    def rows(self, messages: DataFrame) -> DataFrame:
-        return kpis.sliding_line_kpis(self._clean_events(messages), limits=self._limits)
+    def rows(self, events: DataFrame) -> DataFrame:
+        used = clean(events, limits=self._limits)
+        return kpis.sliding_line_kpis(used, watermark=self._watermark, limits=self._limits)
 
 
 class DeviceSessions(AppendedTable):
@@ -139,5 +165,6 @@ class DeviceSessions(AppendedTable):
         max_vibration_g=DOUBLE,
     )
 
-    def rows(self, messages: DataFrame) -> DataFrame:
-        return kpis.session_kpis(self._clean_events(messages, "device_id"))
+    def rows(self, events: DataFrame) -> DataFrame:
+        used = clean(events, "device_id", limits=self._limits)
+        return kpis.session_kpis(used, watermark=self._watermark)

@@ -8,22 +8,37 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import ClassVar, Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fabpulse.config import EARLIEST
-from fabpulse.session import session_settings
-from fabpulse.sources.replay import Replay
-from fabpulse.sources.topic import Topic
+from fabpulse.operators.events import parse_messages
+from fabpulse.schemas import ORIGIN
+from fabpulse.session import PARQUET_TIMES, session_defaults, session_settings
+from fabpulse.sources.topic import Source
 from fabpulse.storage.batch_log import BatchId
+from fabpulse.storage.files import Files
+from fabpulse.storage.workspace import is_local
 
 _POLL_SECONDS = 0.5
 
+# For checkpoints in an ordinary folder. Hadoop keeps checksums there already, and Spark's default
+# way of renaming would start several child processes for every file.
+_MOUNTED_CHECKPOINT = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 class Consumer(ABC):
-    """Something to do with a stream of messages. It knows its output, but not its source."""
+    """Something to do with a stream of events. It knows its output, but not its source."""
 
     name: ClassVar[str]
+    # Whether it is handed raw messages instead of unfiltered events with their ``schemas.ORIGIN``.
+    takes_messages: ClassVar[bool] = False
     # SQL settings that its query has to start with.
     settings: ClassVar[Mapping[str, str]] = {}
     # The time between batches when running continuously. None starts each as soon as possible.
@@ -32,7 +47,7 @@ class Consumer(ABC):
     outputs: Sequence[str] = ()
 
     @abstractmethod
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
+    def writer(self, stream: DataFrame, /) -> DataStreamWriter:
         """The query's transformations and sink, without trigger or checkpoint."""
 
 
@@ -50,18 +65,25 @@ def for_each_batch(
 
 @dataclass(frozen=True, eq=False)
 class Branch:
-    """A consumer attached to a topic, with a checkpoint of its own."""
+    """A consumer attached to a source, with a checkpoint of its own."""
 
     consumer: Consumer
-    source: Topic
+    source: Source
     checkpoint: str
     start: str | DataFrame = EARLIEST
 
+    def input(self) -> DataFrame:
+        """The source's stream, parsed if the consumer wants events and nobody has done so yet."""
+        stream = self.source.stream(self.checkpoint, self.start)
+        if self.consumer.takes_messages or "msg_value" not in stream.columns:
+            return stream
+        return parse_messages(stream, *ORIGIN.names)
+
 
 class Monitor(Protocol):
     """Is told what happens during ``run``."""
 
-    def observe(self, messages: DataFrame) -> DataFrame:
+    def observe(self, stream: DataFrame) -> DataFrame:
         """Attach measurements to a branch's input."""
 
     def started(self, branch: Branch, query: StreamingQuery) -> None:
@@ -79,9 +101,9 @@ def run(
 ) -> None:
     """Run the branches side by side, and stop all of them as soon as one fails.
 
-    With ``once`` each works off what its topic holds and ends. Otherwise they follow their topics
-    until one of them is stopped. ``close_windows`` allows a batch without messages, which writes
-    the windows that the last messages have closed.
+    With ``once`` each works off what its source holds and ends. Otherwise they follow their
+    sources until one of them is stopped. ``close_windows`` allows a batch without messages, which
+    writes the windows that the last messages have closed.
     """
     queries: list[StreamingQuery] = []
     try:
@@ -98,19 +120,12 @@ def run(
             monitor.ended(stopped)
 
 
-def run_replay(replay: Replay, *branches: Branch, monitor: Monitor | None = None) -> None:
-    """Give the branches, which read ``replay.topic``, each waiting batch as exactly one batch."""
-    for is_last in replay.deliveries():
-        run(*branches, close_windows=is_last, monitor=monitor)
-
-
 def _start(
     branch: Branch, once: bool, close_windows: bool, monitor: Monitor | None
 ) -> StreamingQuery:
-    consumer = branch.consumer
-    messages = branch.source.stream(branch.checkpoint, branch.start)
+    consumer, stream = branch.consumer, branch.input()
     writer = (
-        consumer.writer(monitor.observe(messages) if monitor else messages)
+        consumer.writer(monitor.observe(stream) if monitor else stream)
         .option("checkpointLocation", branch.checkpoint)
         .queryName(f"{consumer.name}_{zlib.crc32(branch.checkpoint.encode()):08x}")
     )
@@ -118,11 +133,25 @@ def _start(
         writer = writer.trigger(availableNow=True)
     elif consumer.interval:
         writer = writer.trigger(processingTime=consumer.interval)
+    spark = stream.sparkSession
     empty_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": str(close_windows).lower()}
-    with session_settings(messages.sparkSession, {**consumer.settings, **empty_batches}):
+    with (
+        session_defaults(spark, _query_defaults(spark, branch.checkpoint)),
+        session_settings(spark, {**consumer.settings, **empty_batches}),
+    ):
         return writer.start()
 
 
+def _query_defaults(spark: SparkSession, checkpoint: str) -> dict[str, str]:
+    defaults = dict(PARQUET_TIMES)
+    if Files(spark).is_mounted(checkpoint):
+        defaults |= _MOUNTED_CHECKPOINT
+    if is_local(spark):
+        # State is never coalesced, and each of Spark's 200 partitions would write in every batch.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return defaults
+
+
 def _wait(queries: Sequence[StreamingQuery], once: bool, monitor: Monitor | None) -> None:
     """Unlike ``awaitAnyTermination``, this ignores the session's other queries."""
     running = list(queries)

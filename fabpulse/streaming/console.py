@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from fabpulse.config import DEFAULT_LIMITS, Limits
-from fabpulse.operators.events import clean, message_text, parse_messages
+from fabpulse.operators.events import clean, message_text
 from fabpulse.operators.kpis import windowed_kpis, with_hour_folders
 from fabpulse.storage.batch_log import BatchId
 from fabpulse.storage.workspace import cached
@@ -31,6 +31,7 @@ class MessagePrinter(Consumer):
     """Prints keys and values as they were sent."""
 
     name = "tail"
+    takes_messages = True
 
     def __init__(self, rows_per_batch: int = 5) -> None:
         self._rows_per_batch = rows_per_batch
@@ -48,9 +49,8 @@ class EventPrinter(Consumer):
         self._limits = limits
         self._rows_per_batch = rows_per_batch
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        events = clean(parse_messages(messages), limits=self._limits)
-        return _printer(events, "clean events", self._rows_per_batch)
+    def writer(self, events: DataFrame) -> DataStreamWriter:
+        return _printer(clean(events, limits=self._limits), "clean events", self._rows_per_batch)
 
 
 class KpiPrinter(Consumer):
@@ -65,8 +65,7 @@ class KpiPrinter(Consumer):
         self._window = window
         self._rows_per_batch = rows_per_batch
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        events = clean(parse_messages(messages), limits=self._limits)
-        windows = with_hour_folders(windowed_kpis(events, self._window))
+    def writer(self, events: DataFrame) -> DataStreamWriter:
+        windows = with_hour_folders(windowed_kpis(clean(events, limits=self._limits), self._window))
         newest_first = windows.orderBy(windows.window_start.desc(), "device_id")
         return _printer(newest_first, "KPI windows", self._rows_per_batch).outputMode("complete")

@@ -1,4 +1,4 @@
-"""Controlling and recording which messages a reader is handed, batch by batch."""
+"""Recording which messages a reader is handed, batch by batch."""
 
 from __future__ import annotations
 
@@ -6,14 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from fabpulse.config import EARLIEST
-from fabpulse.operators.lookup import Lookup
-from fabpulse.operators.positions import end_positions, partition_extents, unread, with_capped_batches
-from fabpulse.schemas import LONG, schema
-from fabpulse.sources.folder_topic import FolderTopic
-from fabpulse.sources.replay import Replay
+from fabpulse.operators.positions import partition_extents
+from fabpulse.schemas import LONG, ORIGIN, schema
 from fabpulse.storage.batch_log import BatchId, BatchLog
-from fabpulse.streaming.branch import Branch, Consumer, Monitor, for_each_batch, run, run_replay
+from fabpulse.streaming.branch import Consumer, for_each_batch
 
 DELIVERY = schema(partition_id=LONG, n_messages=LONG, first_offset=LONG, last_offset=LONG)
 
@@ -22,13 +18,14 @@ class DeliveryLog(Consumer):
     """Notes how many messages, and which offsets, each batch brought from each partition."""
 
     name = "deliveries"
+    takes_messages = True
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.outputs = (path,)
         self._log = BatchLog(spark, path, DELIVERY)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        return for_each_batch(messages.drop("msg_key", "msg_value"), self._note)
+        return for_each_batch(messages.select(*ORIGIN.names), self._note)
 
     def read(self) -> DataFrame:
         """Messages and offsets delivered per partition, over all batches."""
@@ -48,32 +45,3 @@ class DeliveryLog(Consumer):
 
     def _note(self, messages: DataFrame, batch: BatchId) -> None:
         self._log.write(partition_extents(messages), batch)
-
-
-class Throttle:
-    """The cap on messages per batch for a folder topic. Kafka's connector has its own.
-
-    Files cannot be read in part, so the backlog is cut into batches below ``folder``, and readers
-    attach to ``topic`` instead of the source. ``start`` counts only while ``folder`` is new.
-    """
-
-    def __init__(
-        self, spark: SparkSession, source: FolderTopic, folder: str, cap: int, start: str = EARLIEST
-    ) -> None:
-        self._replay = Replay(spark, folder)
-        self.topic = self._replay.topic
-        self._source = source
-        self._folder = folder
-        self._cap = cap
-        self._start = start
-
-    def catch_up(self, *branches: Branch, monitor: Monitor | None = None) -> None:
-        """Finish what an earlier call left undone, then work off what has arrived since."""
-        if self.topic.size():
-            run(*branches, monitor=monitor)
-        run_replay(self._replay, *branches, monitor=monitor)
-        backlog = self._source.skip_to_start(self._source.read(), self._folder, self._start)
-        if self.topic.size():
-            backlog = unread(backlog, Lookup.of(end_positions(self.topic.read())))
-        self._replay.enqueue(with_capped_batches(backlog, self._cap))
-        run_replay(self._replay, *branches, monitor=monitor)

@@ -14,8 +14,8 @@ _PLANNED_CRASH = "planned crash between writing and committing a batch"
 
 
 class _CrashingGate(QualityGate):
-    def write_batch(self, flagged: DataFrame, batch: BatchId) -> None:
-        super().write_batch(flagged, batch)
+    def write_batch(self, events: DataFrame, batch: BatchId) -> None:
+        super().write_batch(events, batch)
         raise RuntimeError(_PLANNED_CRASH)
 
 
@@ -24,7 +24,8 @@ def crash_and_recover(
 ) -> QualityGate:
     """Run the quality branch over a replay, crash after the last batch's writes, and restart."""
     gate = QualityGate(spark, root)
-    for is_last in replay.deliveries():
+
+    def consume(is_last: bool) -> None:
         if is_last:
             try:
                 run(Branch(_CrashingGate(spark, root), replay.topic, checkpoint))
@@ -32,4 +33,6 @@ def crash_and_recover(
                 if _PLANNED_CRASH not in str(error):
                     raise
         run(Branch(gate, replay.topic, checkpoint))
+
+    replay.deliver(consume)
     return gate

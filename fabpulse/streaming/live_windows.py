@@ -8,13 +8,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fabpulse.config import DEFAULT_LIMITS, Limits
 from fabpulse.operators.anomalies import Z_LIMIT, score_windows
-from fabpulse.operators.events import clean, parse_messages
+from fabpulse.operators.events import clean
 from fabpulse.operators.kpis import windowed_kpis, with_hour_folders
 from fabpulse.operators.lookup import Lookup
 from fabpulse.schemas import CURATED, DOUBLE, HOUR_FOLDERS, KPI, schema
 from fabpulse.storage.batch_log import BatchId, SnapshotLog
 from fabpulse.storage.partitioned import PartitionedTable
-from fabpulse.storage.workspace import cached, empty_rows
+from fabpulse.storage.workspace import empty_rows
 from fabpulse.streaming.branch import Consumer, for_each_batch
 
 SCORED_WINDOW = schema(KPI, baseline_mean=DOUBLE, z_score=DOUBLE)
@@ -42,9 +42,8 @@ class KpiSnapshot(Consumer):
         self._limits = limits
         self._window = window
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        events = clean(parse_messages(messages), limits=self._limits)
-        windows = with_hour_folders(windowed_kpis(events, self._window))
+    def writer(self, events: DataFrame) -> DataStreamWriter:
+        windows = with_hour_folders(windowed_kpis(clean(events, limits=self._limits), self._window))
         return for_each_batch(windows, self._snapshots.write).outputMode("complete")
 
     def read(self) -> DataFrame:
@@ -54,7 +53,7 @@ class KpiSnapshot(Consumer):
 
 
 class BaselineDeviations(Consumer):
-    """Flags windows whose mean temperature is unusual for their device, without waiting for the end.
+    """Flags windows whose mean temperature is unusual for their device, while they are still open.
 
     A window is scored again whenever a batch adds to it. Once flagged it stays in the table, so
     that later events can also take the flag back.
@@ -78,22 +77,20 @@ class BaselineDeviations(Consumer):
         self._window = window
         self._watermark = watermark
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        events = clean(parse_messages(messages), "device_id", "temperature_c", limits=self._limits)
-        windows = windowed_kpis(events, self._window, self._watermark)
-        return for_each_batch(windows, self._score_batch).outputMode("update")
+    def writer(self, events: DataFrame) -> DataStreamWriter:
+        used = clean(events, "device_id", "temperature_c", limits=self._limits)
+        scored = score_windows(windowed_kpis(used, self._window, self._watermark), self._baselines)
+        rows = with_hour_folders(scored).select(*self._table.columns.names)
+        return for_each_batch(rows, self._merge_batch).outputMode("update")
 
     def read(self) -> DataFrame:
         """The windows that are unusual by all events seen so far."""
         return self._table.read().where(_is_unusual()).select(*SCORED_WINDOW.names)
 
-    def _score_batch(self, windows: DataFrame, batch: BatchId) -> None:
-        scored = with_hour_folders(score_windows(windows, self._baselines))
-        with cached(windows):
-            # Spark saves the aggregation's state only if the batch is computed, so it must be
-            # even when the table knows it already.
-            windows.count()
-            self._table.merge(str(batch), scored.select(*self._table.columns.names), _newest_scores)
+    def _merge_batch(self, scored: DataFrame, batch: BatchId) -> None:
+        if not self._table.merge(str(batch), scored, _newest_scores):
+            # Spark saves the aggregation's state only if the batch is computed.
+            scored.count()
 
 
 def _is_unusual() -> Column:
@@ -101,14 +98,8 @@ def _is_unusual() -> Column:
 
 
 def _newest_scores(stored: DataFrame, scored: DataFrame) -> DataFrame:
-    """Of each window that was ever unusual, the score that rests on the most events."""
-    return (
-        stored.unionByName(scored)
-        .groupBy("device_id", "window_start")
-        .agg(
-            F.max_by(F.struct(*stored.columns), "n_events").alias("newest"),
-            F.bool_or(_is_unusual()).alias("flagged"),
-        )
-        .where("flagged")
-        .select("newest.*")
-    )
+    """The newest score of each window that is unusual now or has been before."""
+    window = ["device_id", "window_start"]
+    flagged = stored.select(*window, F.lit(True).alias("was_unusual"))
+    rescored = scored.join(flagged, window, "left").where(_is_unusual() | F.col("was_unusual"))
+    return rescored.drop("was_unusual").unionByName(stored.join(scored, window, "anti"))

@@ -16,17 +16,16 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from fabpulse.config import DEFAULT_LIMITS, Limits
-from fabpulse.operators.events import clean, having, parse_messages
+from fabpulse.operators.events import clean, having
 from fabpulse.operators.kpis import add_up, additive_events, with_hour_folders, with_window
-from fabpulse.schemas import DOUBLE, EVENT, HOUR_FOLDERS, KPI, LONG, TIMESTAMP, schema
+from fabpulse.schemas import DOUBLE, EVENT, HOUR_FOLDERS, KPI, LONG, MEASURES, TIMESTAMP, schema
 from fabpulse.storage.batch_log import BatchId
 from fabpulse.storage.partitioned import PartitionedTable
-from fabpulse.storage.workspace import cached
 from fabpulse.streaming.branch import Consumer, for_each_batch
 
 
 class MergedTable(Consumer):
-    """Merges ``changes(messages)`` into the table at ``path`` by ``reduce``."""
+    """Merges ``changes(events)`` into the table at ``path`` by ``reduce``."""
 
     # What readers see, what is stored only for merging, and the folders.
     columns: ClassVar[StructType]
@@ -42,20 +41,20 @@ class MergedTable(Consumer):
         self._table = PartitionedTable(spark, path, stored, self.folders.names)
 
     @abstractmethod
-    def changes(self, messages: DataFrame) -> DataFrame:
-        """Each relevant message as a row that ``reduce`` takes."""
+    def changes(self, events: DataFrame) -> DataFrame:
+        """Each relevant event as a row that ``reduce`` takes."""
 
     @abstractmethod
     def reduce(self, rows: DataFrame) -> DataFrame:
         """One row per key, with its folders. It must not matter how rows are split over calls."""
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        return for_each_batch(self.changes(messages), self.merge_batch)
+    def writer(self, events: DataFrame) -> DataStreamWriter:
+        return for_each_batch(self.changes(events), self.merge_batch)
 
     def merge_batch(self, changes: DataFrame, batch: BatchId) -> None:
         """Bring one batch into the table, unless it is there already."""
         reduced = self.reduce(changes).select(*self._table.columns.names)
-        self._table.merge(str(batch), reduced, lambda old, new: self.reduce(old.unionByName(new)))
+        self._table.merge(str(batch), reduced, lambda old, new: self.reduce(new.unionByName(old)))
 
     def read(self) -> DataFrame:
         """The table as it stands."""
@@ -69,9 +68,9 @@ class MinuteKpiTable(MergedTable):
     columns = KPI
     bookkeeping = schema(temperature_sum=DOUBLE, temperature_weight=LONG)
 
-    def changes(self, messages: DataFrame) -> DataFrame:
-        events = clean(parse_messages(messages), limits=self._limits)
-        return additive_events(with_window(events, "1 minute")).drop("status", "site", "line")
+    def changes(self, events: DataFrame) -> DataFrame:
+        used = clean(events, limits=self._limits).select("device_id", "event_ts", *MEASURES)
+        return additive_events(with_window(used, "1 minute"))
 
     def reduce(self, rows: DataFrame) -> DataFrame:
         return with_hour_folders(add_up(rows, "device_id", "window_start", "window_end"))
@@ -86,17 +85,17 @@ class DeviceStateTable(MergedTable):
     folders = schema(bucket=LONG)
     buckets: ClassVar[int] = 8
 
-    def changes(self, messages: DataFrame) -> DataFrame:
-        events = parse_messages(messages, *self.bookkeeping.names)
+    def changes(self, events: DataFrame) -> DataFrame:
         return clean(events, "device_id", limits=self._limits).withColumn("n_events", F.lit(1))
 
     def reduce(self, rows: DataFrame) -> DataFrame:
         order = ["event_ts", *self.bookkeeping.names]
         rest = [name for name in EVENT.names if name not in ("device_id", *order)]
+        newest = F.max(F.struct(*order, *rest))
         bucket = F.pmod(F.xxhash64("device_id"), F.lit(self.buckets))
         return (
             rows.groupBy("device_id")
-            .agg(F.max(F.struct(*order, *rest)).alias("newest"), F.sum("n_events").alias("n_events"))
+            .agg(newest.alias("newest"), F.sum("n_events").alias("n_events"))
             .select("device_id", "newest.*", "n_events", bucket.alias("bucket"))
         )
 
@@ -107,9 +106,9 @@ class AlertTable(MergedTable):
     name = "alert_table"
     columns = schema(EVENT, n_deliveries=LONG, first_delivered=TIMESTAMP)
 
-    def changes(self, messages: DataFrame) -> DataFrame:
-        alerts = parse_messages(messages, F.col("broker_ts").alias("first_delivered"))
-        return having(alerts, "event_ts").withColumn("n_deliveries", F.lit(1))
+    def changes(self, events: DataFrame) -> DataFrame:
+        delivery = {"n_deliveries": F.lit(1), "first_delivered": F.col("broker_ts")}
+        return having(events, "event_ts").withColumns(delivery).select(*self.columns.names)
 
     def reduce(self, rows: DataFrame) -> DataFrame:
         alerts = rows.groupBy(*EVENT.names).agg(
@@ -129,14 +128,11 @@ class DistinctEvents(MergedTable):
     name = "distinct_events"
     columns = EVENT
 
-    def changes(self, messages: DataFrame) -> DataFrame:
-        return clean(parse_messages(messages), limits=self._limits)
+    def changes(self, events: DataFrame) -> DataFrame:
+        return clean(events, limits=self._limits).select(*EVENT.names)
 
     def reduce(self, rows: DataFrame) -> DataFrame:
-        return with_hour_folders(rows.select(*EVENT.names).distinct(), "event_ts")
+        return with_hour_folders(rows.distinct(), "event_ts")
 
     def merge_batch(self, changes: DataFrame, batch: BatchId) -> None:
-        is_copy = [F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in EVENT.names]
-        with cached(self.reduce(changes)) as events:
-            stored = self._table.read_partitions_of(events)
-            self._table.append(events.alias("new").join(stored.alias("old"), is_copy, "anti"))
+        self._table.append_new(self.reduce(changes))

@@ -10,7 +10,7 @@ from fabpulse.config import EARLIEST
 from fabpulse.sources.replay import Replay
 from fabpulse.sources.topic import Topic
 from fabpulse.storage.workspace import new_folder
-from fabpulse.streaming.branch import Branch, Consumer, run, run_replay
+from fabpulse.streaming.branch import Branch, Consumer, run
 
 C = TypeVar("C", bound=Consumer)
 
@@ -26,10 +26,11 @@ def consume_backlog(
 
 
 def consume_batches(messages: DataFrame, kind: type[C], **options: Any) -> C:
-    """Stream messages in the batches that their ``batch`` column gives."""
+    """Stream messages in the batches that their ``batch`` column gives, with none in between."""
     spark = messages.sparkSession
     folder = new_folder(spark, kind.name)
     replay = Replay(spark, f"{folder}/replay").enqueue(messages)
     consumer = kind(spark, f"{folder}/output", **options)
-    run_replay(replay, Branch(consumer, replay.topic, f"{folder}/checkpoint"))
+    branch = Branch(consumer, replay.topic, f"{folder}/checkpoint")
+    replay.deliver(lambda is_last: run(branch, close_windows=is_last))
     return consumer

@@ -25,7 +25,7 @@ from fabpulse.config import DEFAULT_LIMITS, Limits
 from fabpulse.functions.rules import is_hot, is_vibrating
 from fabpulse.functions.times import MINUTE, shifted
 from fabpulse.operators import sequences
-from fabpulse.operators.events import alerting, having, parse_messages
+from fabpulse.operators.events import alerting, having
 from fabpulse.schemas import BOOLEAN, DOUBLE, LONG, STRING, TIMESTAMP, schema
 from fabpulse.storage.batch_log import BatchId, BatchLog, SnapshotLog
 from fabpulse.streaming.branch import Consumer, for_each_batch
@@ -39,6 +39,7 @@ class PatternWatch(Consumer):
     evidence_columns: ClassVar[StructType]
     columns: ClassVar[StructType]
     default_span: ClassVar[timedelta]
+    interval = "10 seconds"
 
     def __init__(
         self,
@@ -75,8 +76,8 @@ class PatternWatch(Consumer):
     def still_needed(self, evidence: DataFrame, pending: DataFrame, watermark: Column) -> DataFrame:
         """The evidence behind the ``pending`` findings and behind any that are yet to come."""
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        evidence = self.evidence(parse_messages(messages)).select(*self.evidence_columns.names)
+    def writer(self, events: DataFrame) -> DataStreamWriter:
+        evidence = self.evidence(events).select(*self.evidence_columns.names)
         return for_each_batch(evidence, self.search_batch)
 
     def search_batch(self, evidence: DataFrame, batch: BatchId) -> None:

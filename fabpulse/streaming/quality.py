@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+import json
+import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fabpulse.config import DEFAULT_LIMITS, Limits
-from fabpulse.functions.rules import is_quarantined, quarantine_rules
-from fabpulse.operators.events import parse_messages
-from fabpulse.operators.quality import fault_flags
+from fabpulse.functions.rules import quarantine_rules
+from fabpulse.operators.quality import quarantine, summary_counts
 from fabpulse.schemas import EVENT, QUALITY_SUMMARY
 from fabpulse.storage.batch_log import BatchId, BatchLog
-from fabpulse.storage.workspace import cached
+from fabpulse.storage.files import Files, OwnedFolder
 from fabpulse.streaming.branch import Consumer, for_each_batch
 
 
@@ -28,6 +29,8 @@ class QualityGate(Consumer):
     name = "dq"
 
     def __init__(self, spark: SparkSession, root: str, limits: Limits = DEFAULT_LIMITS) -> None:
+        self._files = Files(spark)
+        self._root = root
         self._limits = limits
         self._summaries = BatchLog(spark, f"{root}/streaming_summary", QUALITY_SUMMARY, "json")
         self._quarantines = {
@@ -36,26 +39,25 @@ class QualityGate(Consumer):
         }
         self.outputs = [log.path for log in (self._summaries, *self._quarantines.values())]
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        # A batch is parsed once and cached for its three writes. Only faulty events are kept
-        # whole; of the others, the flags are all that the summary needs.
-        flags = (flag.alias(name) for name, flag in fault_flags(self._limits).items())
-        faulty = F.when(is_quarantined(self._limits), F.struct(*EVENT.names))
-        flagged = parse_messages(messages).select(*flags, faulty.alias("faulty"))
-        return for_each_batch(flagged, self.write_batch)
-
-    def write_batch(self, flagged: DataFrame, batch: BatchId) -> None:
-        """Write the quarantines, then the summary: a batch with a summary is complete."""
-        with cached(flagged):
-            faulty = flagged.where(F.col("faulty").isNotNull()).select("faulty.*")
-            for reason, rule in quarantine_rules(self._limits).items():
-                self._quarantines[reason].write(faulty.where(rule), batch)
-            summary = flagged.agg(
-                F.count("*").alias("rows"),
-                *(F.count_if(name).alias(name) for name in flagged.drop("faulty").columns),
-                F.lit(batch.number).cast("long").alias("epoch_id"),
-            )
-            self._summaries.write(summary, batch)
+    def writer(self, events: DataFrame) -> DataStreamWriter:
+        return for_each_batch(events.select(*EVENT.names), self.write_batch)
+
+    def write_batch(self, events: DataFrame, batch: BatchId) -> None:
+        """Write the quarantines, then the summary: a batch with a summary is complete.
+
+        One pass does both, so nothing is cached. The counts are taken by the writing tasks, of
+        which Spark accepts exactly one attempt each, however often they are retried.
+        """
+        counts = Observation()
+        staged = OwnedFolder(self._files, f"{self._root}/_staged/{uuid.uuid4().hex}")
+        faulty = quarantine(events.observe(counts, *summary_counts(self._limits)), self._limits)
+        faulty.write.parquet(staged.path, mode="append", partitionBy="reason")
+        summary = json.dumps(counts.get | {"epoch_id": batch.number}, separators=(",", ":"))
+        self._files.write_new(f"{staged.path}/summary/summary.json", summary + "\n")
+        for reason, log in self._quarantines.items():
+            log.adopt(f"{staged.path}/reason={reason}", batch)
+        self._summaries.adopt(f"{staged.path}/summary", batch)
+        staged.remove()
 
     def summaries(self) -> DataFrame:
         """One row per batch, with its ``run`` and ``batch``."""
@@ -75,8 +77,14 @@ class QualityGate(Consumer):
         return reduce(DataFrame.unionByName, sets)
 
     def audit(self) -> DataFrame:
-        """Each summary beside the rows that its batch has in the quarantines: ``<reason>_stored``."""
-        names = {reason: f"{reason}_stored" for reason in self._quarantines}
-        counts = (F.count_if(F.col("reason") == reason).alias(name) for reason, name in names.items())
-        stored = self.quarantined().groupBy("run", "batch").agg(*counts)
-        return self.summaries().join(stored, ["run", "batch"], "left").fillna(0, [*names.values()])
+        """Each summary beside its batch's rows in the quarantines, as ``<reason>_stored``."""
+        counts = {
+            f"{reason}_stored": F.count_if(F.col("reason") == reason)
+            for reason in self._quarantines
+        }
+        stored = (
+            self.quarantined()
+            .groupBy("run", "batch")
+            .agg(*(count.alias(name) for name, count in counts.items()))
+        )
+        return self.summaries().join(stored, ["run", "batch"], "left").fillna(0, list(counts))

@@ -103,10 +103,11 @@ class RunLog:
             .select("last.*")
         )
 
-    def observe(self, messages: DataFrame) -> DataFrame:
+    def observe(self, stream: DataFrame) -> DataFrame:
         """Have every batch note when its first and last message reached the broker."""
         arrival = F.unix_millis("broker_ts")
-        return messages.observe(_ARRIVALS, F.min(arrival).alias("first"), F.max(arrival).alias("last"))
+        bounds = (F.min(arrival).alias("first"), F.max(arrival).alias("last"))
+        return stream.observe(_ARRIVALS, *bounds)
 
     def started(self, branch: Branch, query: StreamingQuery) -> None:
         """Record the branch as running."""
@@ -201,5 +202,6 @@ def _progress_row(report: dict[str, Any]) -> dict[str, Any]:
         row["max_latency_ms"] = finished - arrivals["first"]
         # Spark knows no input rate for a query's first batch, but the broker's clock does.
         if not row["input_rows_per_second"]:
-            row["input_rows_per_second"] = 1000 * rows / max(arrivals["last"] - arrivals["first"], 1)
+            span_ms = max(arrivals["last"] - arrivals["first"], 1)
+            row["input_rows_per_second"] = 1000 * rows / span_ms
     return row

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -74,6 +76,13 @@ def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
     assert_rows(frame, expected)
 
 
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    """The physical plan as text; once the rows have been collected, as it was executed."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
+
+
 def _plain(value: object) -> object:
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(UTC).replace(tzinfo=None)

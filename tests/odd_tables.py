@@ -46,7 +46,8 @@ def write_odd_tables(folder: Path, seed: int = 0) -> None:
     history = _readings(random, HISTORY_MIDNIGHT)
     topic = _topic(random, _readings(random, TOPIC_MIDNIGHT), TOPIC_MIDNIGHT, BROKEN_VALUES)
     alerts = _topic(random, random.choices(history, k=400), HISTORY_MIDNIGHT, BROKEN_VALUES[1:])
-    finer = [(row[0], row[1] + timedelta(microseconds=1), *row[2:]) for row in history[:90] if row[1]]
+    tick = timedelta(microseconds=1)
+    finer = [(row[0], row[1] + tick, *row[2:]) for row in history[:90] if row[1]]
     write_tables(
         folder,
         sensor_events=topic,
@@ -117,7 +118,8 @@ def _payload(random: Random, row: tuple) -> bytes:
     if time := fields.pop("event_ts"):
         local = time.astimezone(timezone(timedelta(hours=5, minutes=45)))
         with_colon = local.isoformat(timespec="milliseconds")
-        notations = [with_colon, with_colon[:-3] + "45", f"{time:%Y-%m-%dT%H:%M:%S.%f}Z", "soon", 17]
+        too_fine = f"{time:%Y-%m-%dT%H:%M:%S.%f}Z"
+        notations = [with_colon, with_colon[:-3] + "45", too_fine, "soon", 17]
         fields[_mostly(random, "ts", ["event_ts"])] = _mostly(random, iso(time), notations)
     fields |= _mostly(
         random,
@@ -141,7 +143,8 @@ def _topic(random: Random, rows: list[tuple], midnight: datetime, broken: list)
     sent += [(time + timedelta(hours=1), key, value) for time, key, value in sent[::40]]
     offsets = {0: 0, 1: 2**32 - 500, 2: 2**16 - 200, 7: 10}
     topic = []
-    for time, key, value in sorted(sent, key=lambda m: m[0] + timedelta(seconds=random.randrange(99))):
+    sent.sort(key=lambda message: message[0] + timedelta(seconds=random.randrange(99)))
+    for time, key, value in sent:
         partition = random.choice([0, 1, 1, 2] + [7] * (time > midnight + timedelta(minutes=9)))
         offsets[partition] += _mostly(random, 1, [1, 1, 2, 9, 200_000])
         topic.append((key, value, partition, offsets[partition], time))

@@ -32,12 +32,13 @@ def sender(spark, tmp_path):
     return Sender(spark, tmp_path)
 
 
-@pytest.fixture
-def settings(sender, tmp_path):
+@pytest.fixture(params=["direct", "through_history"])
+def settings(request, sender, tmp_path):
     return Settings(
         str(tmp_path / "out"),
         source_folder=sender.topic.uri,
         alert_folder=str(tmp_path / "alerts"),
+        history_path=str(tmp_path / "history") if request.param == "through_history" else None,
         starting_offsets=EARLIEST,
     )
 
@@ -75,7 +76,7 @@ def test_restarts_cover_each_message_once(spark, sender, settings, tmp_path):
         assert (tmp_path / "out/_chk" / branch / "commits").is_dir()
 
 
-def test_a_new_checkpoint_does_not_replace_earlier_quality_output(spark, sender, settings, tmp_path):
+def test_a_new_checkpoint_keeps_earlier_quality_output(spark, sender, settings, tmp_path):
     sender.send(*MIXED)
     run_once(spark, settings)
     app = run_once(spark, replace(settings, checkpoint_root=str(tmp_path / "fresh")))
@@ -127,6 +128,7 @@ def test_one_failing_branch_ends_the_application(spark, sender, settings, monkey
         "alerts": "stopped",
         "curated": "stopped",
         "dq": "failed",
+        **({"history": "stopped"} if settings.history_path else {}),
     }
     assert "disk full" in outcomes["dq"].error
 
@@ -143,7 +145,7 @@ def test_following_picks_up_new_messages_until_a_branch_is_stopped(spark, sender
 
     thread.start()
     try:
-        eventually(lambda: len(spark.streams.active) == 3)
+        eventually(lambda: len(spark.streams.active) == (4 if settings.history_path else 3))
         sender.send(*MIXED, sent("z", 60))
         eventually(lambda: app.curated.read().count() == 2)
         assert {status for (status,) in rows_of(app.log.lineage(), "status")} == {"running"}
@@ -158,7 +160,7 @@ def test_progress_accounts_for_every_message_in_every_branch(spark, odd_dir):
     n_messages = tables.event_topic(spark, odd_dir).read().count()
     progress = stream_progress_metrics(spark, odd_dir)
     busy = {row.branch: row for row in progress.where("input_rows > 0").collect()}
-    assert set(busy) == {"alerts", "curated", "dq"}
+    assert set(busy) == {"history", "alerts", "curated", "dq"}
     for row in busy.values():
         assert row.input_rows == n_messages
         assert row.input_rows_per_second > 0 and row.batch_duration_ms > 0
@@ -176,8 +178,12 @@ def test_lineage_leads_from_every_output_to_the_topic(spark, odd_dir):
         ("dq", "invalid_temp"),
         ("dq", "missing_key"),
         ("dq", "streaming_summary"),
+        ("history", "history"),
     ]
-    assert {(row.input_dataset, row.input_rows, row.status, row.error) for row in rows} == {
-        (topic.uri, topic.read().count(), "completed", None)
+    [history] = [row for row in rows if row.branch == "history"]
+    assert history.input_dataset == topic.uri
+    assert {row.input_dataset for row in rows if row != history} == {history.output_dataset}
+    assert {(row.input_rows, row.status, row.error) for row in rows} == {
+        (topic.read().count(), "completed", None)
     }
     assert all(row.started_at < row.ended_at for row in rows)

@@ -1,18 +1,33 @@
 """Every job that has a DuckDB statement returns exactly what the statement returns."""
 
+import re
+
 import pytest
 
 from fabpulse.plans.catalog import jobs
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_rows, connect, plan_of
+from tests.odd_tables import write_tables
 
-STATED = {name: job for name, job in jobs().items() if job.sql}
+JOBS = jobs()
+STATED = [name for name, job in JOBS.items() if job.sql]
 
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_realistic_tables(spark, sample_dir, name):
-    assert_matches_sql(STATED[name].run(spark, sample_dir), STATED[name].sql, sample_dir)
+    result = JOBS[name].run(spark, sample_dir)
+    assert_matches_sql(result, JOBS[name].sql, sample_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
 
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_odd_tables(spark, odd_dir, name):
-    assert_matches_sql(STATED[name].run(spark, odd_dir), STATED[name].sql, odd_dir)
+    assert_matches_sql(JOBS[name].run(spark, odd_dir), JOBS[name].sql, odd_dir)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_on_empty_tables(spark, tmp_path, name):
+    write_tables(tmp_path)
+    rows = JOBS[name].run(spark, str(tmp_path)).collect()
+    if name in STATED:
+        with connect(str(tmp_path)) as connection:
+            assert_rows(rows, connection.sql(JOBS[name].sql).fetchall())

@@ -2,11 +2,14 @@
 
 import json
 from datetime import datetime
+from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
+from fabpulse.functions import payload
 from fabpulse.operators.events import message_lines, message_text, parse_messages
-from fabpulse.operators.payload_checks import field_usage, violations
+from fabpulse.operators.payload_checks import field_usage, recover_measures, violations
 from fabpulse.operators.quality import recover_missing_keys
 from tests.builders import INF, NAN, NOON, messages
 from tests.comparing import assert_rows, rows_of
@@ -36,8 +39,9 @@ def test_canonical_message(spark):
 def test_anything_but_one_complete_object_is_all_null(spark):
     cut_off = [CANONICAL[:length] for length in range(len(CANONICAL))]
     followed = [CANONICAL + rest for rest in (" x", "}", "]", ",", CANONICAL, "," + CANONICAL)]
-    others = [None, "not json", "17", "null", "[1,2]", f"[{CANONICAL}]", "{'site':'a'}", b"\xff\xfe"]
-    assert_parsed(spark, dict.fromkeys(cut_off + followed + others, NOTHING))
+    no_objects = ["17", "null", "[1,2]", f"[{CANONICAL}]"]
+    no_json = [None, "not json", "{'site':'a'}", b"\xff\xfe"]
+    assert_parsed(spark, dict.fromkeys(cut_off + followed + no_objects + no_json, NOTHING))
 
 
 def test_only_top_level_fields_count_by_exact_name_and_the_last_wins(spark):
@@ -84,8 +88,9 @@ def test_time_formats(spark, field):
         "2025-08-17T12:34:56-05": on_the_day(17, 34, 56),
         "1970-01-01T00:00:00+09": datetime(1969, 12, 31, 15),
     }
+    bad_endings = ("+05:30", ".789123Z", ".Z", "", "z", "Z ", "+25")
     unreadable = [
-        *(f"2025-08-17T12:34:56{end}" for end in ("+05:30", ".789123Z", ".Z", "", "z", "Z ", "+25")),
+        *(f"2025-08-17T12:34:56{ending}" for ending in bad_endings),
         *("2025-08-17 12:34:56Z", "2025-08-17t12:34:56Z", "+12025-08-17T12:34:56Z"),
         *("2025-02-30T12:34:56Z", "2025-08-17T24:00:00Z", "2025-8-17T12:34:56Z"),
         *("garbage", "", None, 1755434096789),
@@ -160,6 +165,58 @@ def test_field_usage_tells_json_types_apart(spark):
     )
 
 
+def mangled(count):
+    """The canonical message with a few pieces of JSON put in at random, or taken out."""
+    random = Random(0)
+    pieces = [*'",:{}[]\\ \n-.0e', "", "", "NaN", "null", ',"ts":1', ',"x":-2.5', ',"a":"b,c:1}"']
+    for _ in range(count):
+        text = CANONICAL
+        for _ in range(random.randint(1, 2)):
+            place = random.randrange(len(text) + 1)
+            text = text[:place] + random.choice(pieces) + text[place + random.randrange(2) :]
+        yield text
+
+
+def test_shortcuts_of_the_payload_audits_change_no_result(spark, monkeypatch):
+    values = messages(spark, mangled(6000))
+
+    def audits():
+        return rows_of(violations(values)), rows_of(field_usage(values))
+
+    assert 0 < values.where(payload.is_plainly_valid(values.msg_value.cast("string"))).count()
+    with_shortcuts = audits()
+    monkeypatch.setattr(payload, "is_plainly_valid", lambda text: F.lit(False))
+    monkeypatch.setattr(payload, "outline", lambda text: text)
+    assert audits() == with_shortcuts
+
+
+def test_mangled_messages_parse_as_python_parses_them(spark):
+    def expected(text):
+        try:
+            value = json.loads(text).get("temperature_c")
+        except (ValueError, AttributeError):
+            return None
+        return float(value) if type(value) in (int, float) else None
+
+    assert_parsed(spark, {text: (expected(text),) for text in mangled(6000)}, "temperature_c")
+
+
+def test_measures_are_recovered_from_quotes_and_other_names(spark):
+    fields = [
+        {"temperature_c": 70, "temp_c": 99},
+        {"temperature_c": "hot", "probe": {"temp_c": 99}},
+        {"temperature_c": "90.5", "temp_c": 70},
+        {"temperature_c": None, "temp_c": "99", "vibration_g": 0.9},
+        {"Temperature_C": 999, "vibration_g": "6e-1"},
+    ]
+    values = [json.dumps({"ts": "2025-08-17T01:00:00Z", **each}) for each in fields]
+    recovered = recover_measures(messages(spark, values))
+    assert_rows(
+        recovered.select("msg_offset", "temperature_c", "vibration_g", "missed_alert"),
+        [(2, 90.5, None, True), (3, 99.0, 0.9, False), (4, 999.0, 0.6, False)],
+    )
+
+
 def test_recovery_prefers_the_payload_then_wider_formats_then_arrival(spark):
     values = [
         CANONICAL,

@@ -41,16 +41,18 @@ def meet(devices, seconds, line):
 def test_a_link_takes_three_different_windows_on_a_shared_line(spark):
     alerts = meet("ab", 0, "L1") + meet("ab", 30, "L1") + meet("ab", 60, "L2")
     alerts += meet("cd", 0, "L3") + meet("cd", 29, "L4") + meet("ccdd", 30, "L3")
-    assert rows_of(peers.alert_groups(events(spark, alerts))) == [("a", "a", 2, 1), ("b", "a", 2, 1)]
+    groups = peers.alert_groups(events(spark, alerts))
+    assert rows_of(groups) == [("a", "a", 2, 1), ("b", "a", 2, 1)]
 
 
 @TILE_SIZES
 def test_alert_groups_of_wandering_devices_against_all_pairs(spark, monkeypatch, tile_size):
     monkeypatch.setattr(peers, "DEVICES_PER_TILE", tile_size)
     random = Random(2)
+    lines = {f"d{n}": [f"L{n % 3}"] * 4 + ["L0"] for n in range(70)}
     meetings = {
-        f"d{n}": {(random.choice([f"L{n % 3}"] * 4 + ["L0"]), random.randrange(40)) for _ in range(9)}
-        for n in range(70)
+        device: {(random.choice(lines[device]), random.randrange(40)) for _ in range(9)}
+        for device in lines
     }
     links = [
         (a, b)

@@ -4,17 +4,20 @@ from datetime import timedelta
 from random import Random
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from fabpulse.operators.anomalies import window_baselines
+from fabpulse.storage.batch_log import BatchId
 from fabpulse.streaming.branch import Branch, run
 from fabpulse.streaming.deliveries import DeliveryLog
 from fabpulse.streaming.live_windows import BaselineDeviations, KpiSnapshot
 from fabpulse.streaming.merges import AlertTable, DeviceStateTable, DistinctEvents, MinuteKpiTable
 from fabpulse.streaming.one_off import consume_backlog
 from fabpulse.streaming.patterns import AlertCooldown, DeviceSilences, HeatThenVibration
-from tests.builders import Sender, at, kpi, kpis, sent
+from fabpulse.streaming.quality import QualityGate
+from tests.builders import Sender, at, event, events, kpi, kpis, sent
 from tests.comparing import assert_rows
 
 
@@ -36,9 +39,9 @@ def crash_before_commit(branch, monkeypatch):
 
 def arrivals(max_delay):
     """An hour of events on a grid of 20 seconds, with pauses and copies, in four batches."""
-    random = Random(max_delay)
+    random, temperatures, vibrations = Random(max_delay), [70.0, 90.5], [0.1, 0.1, 0.7]
     timed = [
-        (seconds, sent(device, seconds, random.choice([70.0, 90.5]), random.choice([0.1, 0.1, 0.7])))
+        (seconds, sent(device, seconds, random.choice(temperatures), random.choice(vibrations)))
         for device, activity in {"busy": 0.9, "usual": 0.4, "rare": 0.06, None: 0.1}.items()
         for seconds in range(1800, 5400, 20)
         if random.random() < activity
@@ -64,7 +67,7 @@ def arrivals(max_delay):
         (DeviceSilences, 300),
     ],
 )
-def test_batches_restarts_and_a_crash_equal_one_backlog(spark, tmp_path, monkeypatch, kind, max_delay):
+def test_restarts_and_a_crash_equal_one_backlog(spark, tmp_path, monkeypatch, kind, max_delay):
     options = {}
     if kind is BaselineDeviations:
         history = [kpi("busy", 30 * n, 78.0 + n % 5) for n in range(10)]
@@ -82,6 +85,18 @@ def test_batches_restarts_and_a_crash_equal_one_backlog(spark, tmp_path, monkeyp
     assert_rows(consumer.read(), at_once)
 
 
+def test_retried_tasks_are_counted_and_quarantined_once(spark, tmp_path):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+
+    rows = events(spark, [event(), event(None, temperature=999.0), event(temperature=150.0)] * 10)
+    gate = QualityGate(spark, str(tmp_path))
+    gate.write_batch(rows.repartition(3).mapInArrow(fail_at_first, rows.schema), BatchId("r", 0))
+    assert_rows(gate.audit(), [("r", 0, 30, 10, 10, 10, 0, 10, 10)])
+
+
 def watch(spark, tmp_path, kind):
     sender = Sender(spark, tmp_path)
     consumer = kind(spark, str(tmp_path / "output"), lateness=timedelta(seconds=30))

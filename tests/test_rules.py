@@ -101,7 +101,8 @@ def test_published_readings_parse_back(spark):
         event(None, None, None, None, None, None),
     ]
     records = reading_records(events(spark, rows))
-    assert_rows(parse_messages(records.select(records.value.cast("binary").alias("msg_value"))), rows)
+    messages = records.select(records.value.cast("binary").alias("msg_value"))
+    assert_rows(parse_messages(messages), rows)
 
 
 def test_publishing_without_keys(spark):

@@ -24,10 +24,12 @@ BLOCK_SIZES = pytest.mark.parametrize("block_size", [1, 7, 10_000])
 def steps():
     """Per key, (position, value) in order: long and short runs, and gaps wider than a block."""
     random = Random(0)
-    return {
-        key: [(p, random.choices([0, 1, 2], odds)[0]) for p in sorted(random.sample(range(-99, 99), n))]
-        for key, n, odds in [("long", 150, [20, 1, 1]), ("short", 30, [1, 1, 1]), ("one", 1, [1, 0, 0])]
-    }
+
+    def draw(length, odds):
+        positions = sorted(random.sample(range(-99, 99), length))
+        return [(position, random.choices([0, 1, 2], odds)[0]) for position in positions]
+
+    return {"long": draw(150, [20, 1, 1]), "short": draw(30, [1, 1, 1]), "one": draw(1, [1, 0, 0])}
 
 
 def blocked(spark, steps, block_size):
@@ -112,7 +114,8 @@ def test_smoothing_of_long_dense_sparse_and_constant_series(spark, weight):
 
 
 def test_equally_good_change_points_go_to_the_earliest(spark):
-    levels = {"flat": [70.1] * 25, "bump": [70.1] * 11 + [75.3] * 11 + [70.1] * 11, "few": [1.0] * 19}
+    bump = [70.1] * 11 + [75.3] * 11 + [70.1] * 11
+    levels = {"flat": [70.1] * 25, "bump": bump, "few": [1.0] * 19}
     points = [(device, at(3000 * n), v) for device in levels for n, v in enumerate(levels[device])]
     assert_rows(
         series.change_points(frame(spark, points, POINT)),

@@ -6,7 +6,7 @@ import pytest
 
 from fabpulse.config import EARLIEST, Limits, Settings
 from fabpulse.schemas import MESSAGE, POSITION
-from fabpulse.session import session_settings
+from fabpulse.session import session_defaults, session_settings
 from fabpulse.sources.kafka_topic import KafkaTopic, from_connector
 from fabpulse.streaming.app import alert_topic, event_topic
 from tests.builders import NOON, frame
@@ -31,12 +31,14 @@ def test_variables_and_overrides():
         "TRIGGER": "1 hour",
         "DEBUG_SINKS": "1",
         "HOT_LIMIT_C": "90",
+        "KAFKA_OPTIONS": '{"kafka.security.protocol": "SSL"}',
     }
     settings = Settings.from_env(environ, trigger="5 seconds")
     assert (settings.curated, settings.checkpoint("dq")) == ("/kpis", "/checkpoints/dq")
     assert (settings.window, settings.trigger) == ("1 minute", "5 seconds")
     assert settings.max_offsets_per_trigger == 1000 and settings.debug_sinks
     assert settings.limits == Limits(hot_c=90)
+    assert settings.kafka_options == {"kafka.security.protocol": "SSL"}
 
 
 @pytest.mark.parametrize(
@@ -45,6 +47,7 @@ def test_variables_and_overrides():
         ({"STARTING_OFFSETS": "newest"}, "starting_offsets"),
         ({"MAX_OFFSETS_PER_TRIGGER": "many"}, "MAX_OFFSETS_PER_TRIGGER"),
         ({"MAX_OFFSETS_PER_TRIGGER": "0"}, "at least 1"),
+        ({"KAFKA_OPTIONS": "[]"}, "KAFKA_OPTIONS"),
         ({}, "S3_BUCKET_ROOT"),
     ],
 )
@@ -54,20 +57,22 @@ def test_bad_settings_are_named(environ, complaint):
 
 
 def test_kafka_options_follow_the_settings(spark):
-    settings = Settings(bootstrap_servers="broker:1", max_offsets_per_trigger=500)
-    subscription = {"kafka.bootstrap.servers": "broker:1", "failOnDataLoss": "false"}
-    assert event_topic(spark, settings).stream_options(settings.starting_offsets) == subscription | {
+    secure = {"kafka.security.protocol": "SSL"}
+    settings = Settings(bootstrap_servers="b:1", max_offsets_per_trigger=500, kafka_options=secure)
+    connection = {"kafka.bootstrap.servers": "b:1", **secure}
+    reading = connection | {"failOnDataLoss": "false", "maxRecordsPerPartition": "1000000"}
+    assert event_topic(spark, settings).stream_options(settings.starting_offsets) == reading | {
         "subscribe": "sensor_events",
         "startingOffsets": "latest",
         "maxOffsetsPerTrigger": "500",
     }
     alerts = alert_topic(spark, settings)
-    assert alerts.read_options() == subscription | {
+    assert alerts.read_options() == reading | {
         "subscribe": "sensor_alerts",
         "startingOffsets": "earliest",
         "endingOffsets": "latest",
     }
-    assert alerts.write_options() == {"kafka.bootstrap.servers": "broker:1", "topic": "sensor_alerts"}
+    assert alerts.write_options() == connection | {"topic": "sensor_alerts"}
     assert "maxOffsetsPerTrigger" not in event_topic(spark, Settings()).stream_options(EARLIEST)
 
 
@@ -95,3 +100,10 @@ def test_session_settings_are_put_back(spark):
         assert [spark.conf.get(key) for key in changes] == ["3", "on"]
         raise KeyError
     assert [spark.conf.get(key, None) for key in changes] == ["8", None]
+
+
+def test_session_defaults_yield_to_what_is_set(spark):
+    defaults = {"spark.sql.shuffle.partitions": "3", "spark.sql.files.openCostInBytes": "1k"}
+    with session_defaults(spark, defaults):
+        assert [spark.conf.get(key) for key in defaults] == ["8", "1k"]
+    assert [spark.conf.get(key, None) for key in defaults] == ["8", None]

@@ -1,6 +1,7 @@
 """Changing stored tables: only what is meant changes, and an interruption loses nothing."""
 
 import itertools
+from contextlib import contextmanager
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -93,33 +94,52 @@ def test_compacting_one_date_leaves_the_others(spark, table):
     assert rows_of(table.hours(), "date", "n_rows") == [("2025-08-17", 2), ("2025-08-18", 1)]
 
 
-@pytest.mark.parametrize("fatal_move", range(4))
-def test_a_compaction_that_dies_while_swapping_loses_no_rows(spark, table, monkeypatch, fatal_move):
-    """The fatal move stops halfway, as it can on an object store."""
-    real_move, moves = Files.move, itertools.count()
+@contextmanager
+def dying_at_rename(monkeypatch, number):
+    """The rename of that number stops after one file, as it can on an object store."""
+    real_move, renames = Files.move, itertools.count()
 
     def move_or_die(files, source, target):
-        if next(moves) < fatal_move:
+        if Path(target).exists() or next(renames) < number:
             return real_move(files, source, target)
-        Path(target).mkdir(parents=True)
-        [first, *_] = Path(source).glob("*.parquet")
-        first.rename(Path(target, first.name))
+        first = next(Path(source).rglob("*.parquet"))
+        moved = Path(target, first.relative_to(source))
+        moved.parent.mkdir(parents=True)
+        first.rename(moved)
         raise OSError("connection lost")
 
-    distinct = fragment(spark, table)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="connection lost"):
         patch.setattr(Files, "move", move_or_die)
+        yield
+
+
+@pytest.mark.parametrize("fatal", range(4))
+def test_a_compaction_that_dies_while_swapping_loses_no_rows(spark, table, monkeypatch, fatal):
+    distinct = fragment(spark, table)
+    with dying_at_rename(monkeypatch, fatal):
         table.compact(rows_per_file=1)
     table.append(kpis(spark, []))
     assert_rows(table.read(), distinct)
 
 
+def test_a_merge_that_dies_within_a_new_day_is_completed_once(spark, folder, monkeypatch):
+    table = PartitionedTable(spark, str(folder), CURATED)
+    table.merge("first", kpis(spark, [kpi("a")]), DataFrame.unionByName)
+    added = [kpi("b", hours * HOUR) for hours in (0, 24, 25)]
+    with dying_at_rename(monkeypatch, 1):
+        table.merge("second", kpis(spark, added), DataFrame.unionByName)
+    restarted = PartitionedTable(spark, str(folder), CURATED)
+    assert not restarted.merge("second", kpis(spark, added), DataFrame.unionByName)
+    assert_rows(restarted.read(), [kpi("a"), *added])
+
+
 def test_replaced_files_are_kept_unless_the_same_writer_made_them(spark, folder):
     def merge(table, change_id):
         table.merge(change_id, kpis(spark, [kpi(change_id)]), DataFrame.unionByName)
 
     def kept():
-        return rows_of(spark.read.parquet(f"{folder}/_replaced", recursiveFileLookup=True), "device_id")
+        replaced = spark.read.parquet(f"{folder}/_replaced", recursiveFileLookup=True)
+        return rows_of(replaced, "device_id")
 
     earlier, later = (PartitionedTable(spark, str(folder), CURATED) for _ in range(2))
     merge(earlier, "a")

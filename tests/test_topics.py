@@ -1,5 +1,6 @@
 """Folder topics, reader positions, and cutting a backlog into batches."""
 
+import sys
 from collections import Counter
 from random import Random
 
@@ -7,15 +8,16 @@ import pytest
 
 from fabpulse.operators.events import reading_records
 from fabpulse.operators.positions import committed_positions, with_capped_batches
+from fabpulse.operators.topic_health import OFFSETS_PER_BLOCK, missing_offsets
 from fabpulse.plans.ingestion import topic_tail
 from fabpulse.schemas import MESSAGE, MESSAGE_ID, POSITION
 from fabpulse.sources.folder_topic import FolderTopic
-from fabpulse.sources.replay import Replay
+from fabpulse.sources.replay import Replay, Throttle
 from fabpulse.streaming.alerts import CommittingAlertPublisher
 from fabpulse.streaming.branch import Branch, run
-from fabpulse.streaming.deliveries import DeliveryLog, Throttle
-from tests.builders import NOON, Sender, event, events, frame, sent
-from tests.comparing import rows_of
+from fabpulse.streaming.deliveries import DeliveryLog
+from tests.builders import NOON, Sender, at, event, events, frame, sent
+from tests.comparing import assert_rows, rows_of
 from tests.odd_tables import write_tables
 
 
@@ -34,7 +36,7 @@ def test_capped_batches_are_full_and_follow_the_offsets(spark, cap):
 
 
 def test_partitions_advance_together_under_a_cap(spark):
-    rows = [(None, None, p, offset, NOON) for p, size in [(0, 30), (1, 10)] for offset in range(size)]
+    rows = [(None, None, p, n, NOON) for p, size in [(0, 30), (1, 10)] for n in range(size)]
     batched = with_capped_batches(frame(spark, rows, MESSAGE), 20)
     assert Counter(rows_of(batched, "batch", "partition_id")) == {
         (0, 0): 15,
@@ -48,11 +50,13 @@ def test_an_interrupted_catch_up_goes_on_under_its_cap(spark, tmp_path):
     sender, folder = Sender(spark, tmp_path), str(tmp_path / "throttle")
     sender.send(*["{}"] * 5)
     interrupted = Replay(spark, folder).enqueue(with_capped_batches(sender.topic.read(), 2))
-    next(interrupted.deliveries())
+    with pytest.raises(SystemExit):
+        interrupted.deliver(sys.exit)
     sender.send("{}", "{}")
 
-    throttle, log = Throttle(spark, sender.topic, folder, 2), DeliveryLog(spark, str(tmp_path / "log"))
-    throttle.catch_up(Branch(log, throttle.topic, str(tmp_path / "checkpoint")))
+    throttle = Throttle(spark, sender.topic, folder, 2)
+    log = DeliveryLog(spark, str(tmp_path / "log"))
+    throttle.catch_up(lambda _: run(Branch(log, throttle.topic, str(tmp_path / "checkpoint"))))
     assert rows_of(log.batch_sizes(), "batch", "n_messages") == [(0, 2), (1, 2), (2, 1), (3, 2)]
     assert rows_of(log.read()) == [(0, 7, 0, 6)]
 
@@ -87,3 +91,18 @@ def test_the_tail_prints_five_whole_messages_per_batch(spark, tmp_path, capsys):
     write_tables(tmp_path, sensor_events=[(None, value.encode(), 0, n, NOON) for n in range(9)])
     assert topic_tail(spark, str(tmp_path), printing=True).count() == 9
     assert capsys.readouterr().out.count(value) == 5
+
+
+def test_holes_are_found_inside_and_between_long_unbroken_stretches(spark):
+    holes = [(-3, 2), (127, 127), (256, 383), (512, 512), (700, 701), (703, 703)]
+    holes += [(OFFSETS_PER_BLOCK - 1, OFFSETS_PER_BLOCK), (1024, OFFSETS_PER_BLOCK - 300)]
+    offsets = [
+        n
+        for n in range(-200, OFFSETS_PER_BLOCK + 300)
+        if not any(first <= n <= last for first, last in holes)
+    ]
+    rows = [(None, None, 0, n, at(-n)) for n in offsets] + [(None, None, 1, 127, NOON)]
+    assert_rows(
+        missing_offsets(frame(spark, rows, MESSAGE)),
+        [(0, first, last, last - first + 1, at(1 - first), at(-1 - last)) for first, last in holes],
+    )

@@ -18,7 +18,8 @@ def attach(spark, tmp_path, kind, **options):
 def test_windows_are_written_once_when_the_watermark_passes_them(spark, tmp_path):
     sender, table, branch = attach(spark, tmp_path, CuratedKpis)
     shown = ("device_id", "window_start", "n_events", "avg_temperature_c")
-    sender.send(sent("a", 5, 1.0), sent("a", 20, 3.0), sent("b", 29.999, 5.0), sent("a", 59.999, 9.0))
+    sender.send(sent("a", 5, 1.0), sent("a", 20, 3.0), sent("a", 59.999, 9.0))
+    sender.send(sent("b", 29.999, 5.0))
     run(branch)
     assert table.read().isEmpty()
 
