@@ -45,8 +45,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Carry out one command."""
     args = _parser().parse_args(argv)
     if args.command == "jobs":
-        for name, job in jobs().items():
-            print(f"{name:32}{job.purpose}")
+        overview = "\n".join(f"{name:32}{job.purpose}" for name, job in jobs().items())
+        print(jobs()[args.name].description if args.name else overview)
         return
     settings = Settings.from_env()
     args.action(build_session(f"fabpulse {args.command}"), settings, args)
@@ -176,5 +176,6 @@ def _parser() -> argparse.ArgumentParser:
     job = add("job", _job, "--output", rows=20)
     job.add_argument("name", choices=jobs(), metavar="name", help="see the command `jobs`")
     job.add_argument("data_dir", help="the folder that holds the tables")
-    commands.add_parser("jobs", help="List the ready-made jobs.")
+    listing = commands.add_parser("jobs", help="List the ready-made jobs, or describe one.")
+    listing.add_argument("name", nargs="?", choices=jobs(), metavar="name")
     return parser

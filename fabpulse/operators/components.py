@@ -30,7 +30,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
         edges.groupBy("node").agg(F.min("root").alias("smallest")).toDF("root", "smallest")
     )
     handed_over = smallest.join(edges, ["root"], "left")
-    return handed_over.select("node", F.coalesce("smallest", "root").alias("root")).distinct()
+    return handed_over.select("node", F.coalesce("smallest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -26,7 +26,8 @@ def _text() -> Column:
 def _with_fields(messages: DataFrame) -> DataFrame:
     """Add ``fields``, the payload's tokens by name; null unless it is a complete object."""
     read = messages.withColumn("fields", payload.read_fields(_text()))
-    return read.withColumn("fields", payload.only_object(F.col("fields")))
+    # As in parse_messages, a generator keeps later filters from repeating the parsing.
+    return read.withColumn("fields", F.explode(F.array(payload.only_object(F.col("fields")))))
 
 
 def field_usage(messages: DataFrame) -> DataFrame:

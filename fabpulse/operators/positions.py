@@ -57,18 +57,21 @@ def unread(messages: DataFrame, positions: Lookup) -> DataFrame:
 def with_capped_batches(messages: DataFrame, cap: int) -> DataFrame:
     """Add a ``batch`` number from 0, so that each batch but the last has ``cap`` messages.
 
-    All partitions advance together, in proportion to their backlog and in offset order. Reading
-    them one after the other would move the watermark past the events of those that wait.
+    As under Kafka's cap, all partitions advance by the same share of their offsets. Reading them
+    one after the other would move the watermark past the events of those that wait.
     Messages queue in *stretches* of offsets, and only a stretch in which a batch ends is sorted.
     """
-    sizes = Lookup.of(messages.groupBy("partition_id").agg(F.count("*").alias("backlog")))
-    n_batches = math.ceil((sizes.rows.agg(F.sum("backlog")).first()[0] or 1) / cap)
-    length = F.ceil(F.col("backlog") / (n_batches * _STRETCHES_PER_BATCH))
-    offset = F.col("msg_offset")
-    placed = sizes.join(messages, ["partition_id"]).withColumn(
-        "stretch", offset - F.pmod(offset, F.least(length, F.lit(_LONGEST_STRETCH)))
+    extents = Lookup.of(partition_extents(messages).drop("oldest"))
+    n_batches = math.ceil((extents.rows.agg(F.sum("n_messages")).first()[0] or 1) / cap)
+    length = F.ceil(F.col("n_messages") / (n_batches * _STRETCHES_PER_BATCH))
+    offset, first = F.col("msg_offset"), F.col("first_offset")
+    placed = (
+        extents.join(messages, ["partition_id"])
+        .withColumn("stretch", offset - F.pmod(offset, F.least(length, F.lit(_LONGEST_STRETCH))))
+        .withColumn("progress", (F.col("stretch") - first) / (F.col("last_offset") - first + 1.0))
     )
-    queued = placed.join(materialize(_queue(placed.groupBy(*_STRETCH).count())), _STRETCH)
+    stretches = placed.groupBy("progress", *_STRETCH).count()
+    queued = placed.drop("progress").join(materialize(_queue(stretches)), _STRETCH)
 
     ahead = F.col("ahead")
     is_cut = floor_div(ahead, cap) < floor_div(ahead + F.col("count") - 1, cap)
@@ -79,13 +82,9 @@ def with_capped_batches(messages: DataFrame, cap: int) -> DataFrame:
 
 
 def _queue(stretches: DataFrame) -> DataFrame:
-    """Add how many messages are ``ahead`` of each stretch, by progress through its partition."""
-    ahead = F.col("running_count") - F.col("count")
-    block = floor_div(F.col("stretch"), _LONGEST_STRETCH * _STRETCHES_PER_BATCH)
-    place = F.struct((ahead / F.col("total_count")).alias("progress"), *_STRETCH)
-    placed = with_running_totals(stretches, ["partition_id"], "stretch", block, ["count"]).select(
-        *stretches.columns, place.alias("place")
-    )
-    block = F.floor(F.col("place.progress") * _PROGRESS_BLOCKS)
+    """How many messages are ``ahead`` of each stretch, by ``progress`` through its partition."""
+    placed = stretches.withColumn("place", F.struct("progress", *_STRETCH))
+    block = F.floor(F.col("progress") * _PROGRESS_BLOCKS)
     queued = with_running_totals(placed, [], "place", block, ["count"])
-    return queued.select(*stretches.columns, ahead.alias("ahead"))
+    ahead = F.col("running_count") - F.col("count")
+    return queued.select(*_STRETCH, "count", ahead.alias("ahead"))

@@ -21,7 +21,11 @@ from fabpulse.streaming.patterns import AlertCooldown, HeatThenVibration
 
 
 def alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish a keyed JSON alert for every hot or vibrating event, and return what was sent."""
+    """Publish a keyed JSON alert for every hot or vibrating event, and return what was sent.
+
+    The ``key`` is the payload's device, and the ``value`` the whole clean event without its null
+    fields. The measures decide, not the status that the device reported.
+    """
     folder = new_folder(spark, "alerts")
     target = FolderTopic(spark, f"{folder}/topic")
     run(Branch(AlertPublisher(target), tables.event_topic(spark, data_dir), f"{folder}/checkpoint"))
@@ -37,7 +41,8 @@ SELECT device_id AS key, {sql.event_json("event_ts")} AS value FROM clean WHERE
 def alert_stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resume the alert job from its committed positions, and return the alerts it still owed.
 
-    Offsets that have expired are passed over, and a partition it has never seen is read whole.
+    Positions come from the consumer 'alerts' in the offsets table. Expired offsets are passed over,
+    a partition without a position is read whole, and each batch commits how far it has come.
     """
     folder = new_folder(spark, "alerts")
     target = FolderTopic(spark, f"{folder}/topic").create()
@@ -60,7 +65,11 @@ WHERE {sql.ALERT} AND coalesce(msg_offset >= next_offset, true)
 
 
 def alert_table_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the alert topic, which may deliver twice, into a table with one row per alert."""
+    """Load the alert topic, which may deliver twice, into a table with one row per alert.
+
+    Messages with equal events are one alert, which keeps its ``n_deliveries`` and the time it was
+    ``first_delivered``. Messages without a readable time are left out.
+    """
     return consume_backlog(spark, tables.alert_topic(spark, data_dir), AlertTable).read()
 
 
@@ -72,7 +81,11 @@ FROM events WHERE event_ts IS NOT NULL GROUP BY ALL
 
 
 def alert_cooldown_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Notify at most once in five minutes per device, counting the alerts behind each notice."""
+    """Notify at most once in five minutes per device, counting the alerts behind each notice.
+
+    By event time, an alert notifies if the device's last notice is five minutes old or more. Alerts
+    that are held back do not prolong the wait, and each is counted in exactly one ``n_alerts``.
+    """
     return consume_backlog(spark, tables.event_topic(spark, data_dir), AlertCooldown).read()
 
 
@@ -91,7 +104,11 @@ WHERE event_ts >= notified_at AND event_ts < notified_at + INTERVAL '5 minutes'
 
 
 def heat_then_vibration_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect overheating that strong vibration of the same device follows within a minute."""
+    """Detect overheating that strong vibration of the same device follows within a minute.
+
+    One row per device and hot instant, with the first vibrating instant strictly after it and the
+    peak measure at each.
+    """
     return consume_backlog(spark, tables.event_topic(spark, data_dir), HeatThenVibration).read()
 
 
@@ -110,7 +127,11 @@ QUALIFY row_number() OVER (PARTITION BY device_id, hot_ts ORDER BY vibration_ts)
 
 
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the history's alerts into episodes per device, which is what maintenance acts on."""
+    """Group the history's alerts into episodes per device, which is what maintenance acts on.
+
+    An episode ends when the device raises no alert for over a minute, whatever normal readings come
+    in between. Returns its first and last alert, their number, and both peaks.
+    """
     return episodes.device_episodes(alerting(tables.readings(spark, data_dir), "device_id"))
 
 
@@ -126,7 +147,11 @@ FROM ({sql.episodes(_DEVICE_ALERTS, "device_id")}) GROUP BY device_id, episode
 
 
 def line_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join the alerts of a line into incidents of three or more devices, naming the first."""
+    """Join the alerts of a line into incidents of three or more devices, naming the first.
+
+    An incident ends when no device of the line alerts for over a minute. The ``first_device`` is
+    where to start looking for the cause.
+    """
     raised = alerting(tables.readings(spark, data_dir), "device_id", "site", "line")
     return episodes.incidents(raised)
 
@@ -142,7 +167,11 @@ GROUP BY site, line, episode HAVING n_devices >= 3
 
 
 def device_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how long each device works between alert episodes, and how long they last."""
+    """Measure how long each device works between alert episodes, and how long they last.
+
+    Pauses of over a minute between clean readings do not count as working time. Both means are null
+    for a device that never alerted.
+    """
     return episodes.reliability(clean(tables.readings(spark, data_dir), "device_id"))
 
 
@@ -164,7 +193,11 @@ LEFT JOIN ({_lengths_sql(_DEVICE_ALERTS, "spent", "n")}) USING (device_id)
 
 
 def top_alerting_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the ten devices with the most alerts per site and day, as a work list."""
+    """Rank the ten devices with the most alerts per site and day, as a work list.
+
+    Ties go to the smaller device id, so places are never shared. ``alert_rate`` is the share of the
+    device's clean readings there that alerted.
+    """
     return alerts.top_devices(clean(tables.readings(spark, data_dir), "device_id"))
 
 
@@ -182,7 +215,11 @@ FROM counts WHERE n_alerts > 0 QUALIFY rank <= 10
 
 
 def alert_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the alerts that the history would have raised under sixteen pairs of limits."""
+    """Count the alerts that the history would have raised under sixteen pairs of limits.
+
+    Limits run from 80 to 95 degrees and from 300 to 1000 thousandths of g. Each row has the alerts,
+    the devices behind them, and their share of all clean readings.
+    """
     return alerts.threshold_sweep(clean(tables.readings(spark, data_dir)))
 
 
@@ -201,7 +238,11 @@ GROUP BY temperature_limit, vibration_limit_mg
 
 
 def alert_debounce_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the reports that remain if a device has to alert several times in a row."""
+    """Count the reports that remain if a device has to alert several times in a row.
+
+    One row per ``min_streak``. It shows how much noise from single spikes such a rule would remove,
+    and how many devices and alerting instants would still be covered.
+    """
     return alerts.debounce_sweep(clean(tables.readings(spark, data_dir), "device_id"))
 
 
@@ -220,7 +261,12 @@ FROM (SELECT *, unnest([1, 2, 3, 5, 10]) AS min_streak FROM streaks) GROUP BY mi
 
 
 def co_alert_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find groups of devices that keep alerting together, which points to a common cause."""
+    """Find groups of devices that keep alerting together, which points to a common cause.
+
+    Two devices are linked once they have alerted on the same line in three different 30-second
+    windows, and a group is all that chains of links connect. Returns each linked device with its
+    group, named after the smallest member, the group's size and its own number of links.
+    """
     raised = alerting(tables.readings(spark, data_dir), "device_id", "site", "line")
     return peers.alert_groups(raised)
 
@@ -245,7 +291,11 @@ FROM reach GROUP BY device_id
 
 
 def alert_kpi_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach to each published alert its device's last finished KPI window."""
+    """Attach to each published alert its device's last finished KPI window.
+
+    The window must have ended within the ten minutes before the alert; otherwise its columns are
+    null. Of rival rows for that window, the one with the most events is taken.
+    """
     published = tables.published_alerts(spark, data_dir, *MESSAGE_ID)
     return alerts.with_kpi_context(
         published.select(*MESSAGE_ID, "device_id", "event_ts"), tables.curated_kpis(spark, data_dir)
@@ -266,7 +316,11 @@ QUALIFY row_number() OVER (
 
 
 def alert_kpi_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find vibration peaks that either the alert topic or the KPI table has lost."""
+    """Find vibration peaks that either the alert topic or the KPI table has lost.
+
+    Both outputs see the same events, so a window's peak above the limit should be in both. Each row
+    is a device window in which they differ, and its ``finding`` names the side that lacks it.
+    """
     published = tables.published_alerts(spark, data_dir)
     return alerts.lost_vibration_peaks(published, tables.curated_kpis(spark, data_dir))
 
@@ -291,7 +345,11 @@ WHERE finding IS NOT NULL
 
 
 def alert_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report per day and site what share of alerts was published within ten seconds."""
+    """Report per day and site what share of alerts was published within ten seconds.
+
+    An alert that was delivered twice counts once, by its first delivery. Delays are measured from
+    the device's clock, so ``device_clock_skew`` explains the extreme ones.
+    """
     return arrivals.punctuality(tables.published_alerts(spark, data_dir, "broker_ts"))
 
 

@@ -45,7 +45,12 @@ def _finished_app(spark: SparkSession, data_dir: str) -> TelemetryApp:
 
 
 def telemetry_app(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the application over the whole event topic, and count what reached each output."""
+    """Run the application over the whole event topic, and count what reached each output.
+
+    Returns ``n`` for each ``output``: the published alerts, the closed device windows, the events
+    that the quality summaries cover, and the rows of either quarantine. All are counted from the
+    files.
+    """
     return _finished_app(spark, data_dir).output_counts()
 
 
@@ -65,7 +70,8 @@ def telemetry_app_restart(
 ) -> DataFrame:
     """Stop the application midway, restart it from its checkpoints, and return the KPI table.
 
-    Windows that were open at the stop hold the events of both runs.
+    The first run gets what arrived before ``restart_at``, the second the rest. Windows that were
+    open at the stop hold the events of both runs; those already written take no more.
     """
     messages = with_batches_split_at(tables.event_topic(spark, data_dir).read(), restart_at)
     replay = Replay(spark, new_folder(spark, "replay")).enqueue(messages)
@@ -89,7 +95,9 @@ WHERE window_end <= (SELECT max(event_ts) FROM clean) - INTERVAL '30 seconds'
 def round_trip_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the history, stream it into alerts and KPIs, and balance the outputs hour by hour.
 
-    ``n_curated`` falls short of ``n_clean`` only by the events of windows that are still open.
+    A smoke test of encoder, parser, rules and sinks together. Per ``date`` and ``hour`` of event
+    time, ``n_curated`` falls short of ``n_clean`` only by the events of windows that are still
+    open.
     """
     folder = new_folder(spark, "round_trip")
     topic, alerts = FolderTopic(spark, f"{folder}/events"), FolderTopic(spark, f"{folder}/alerts")
@@ -135,10 +143,18 @@ GROUP BY 1, 2
 
 
 def stream_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the application and return rates, duration, state size and latency of every batch."""
+    """Run the application and return rates, duration, state size and latency of every batch.
+
+    The rows are read back from the JSON lines that a running application leaves for dashboards, one
+    per branch and batch.
+    """
     return _finished_app(spark, data_dir).log.progress()
 
 
 def run_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the application and return what each branch read and wrote, and how it ended."""
+    """Run the application and return what each branch read and wrote, and how it ended.
+
+    One row per run, branch and output. Following ``input_dataset`` from row to row leads from a
+    wrong output back to the topic, with the batches and the checkpoint concerned.
+    """
     return _finished_app(spark, data_dir).log.lineage()

@@ -43,10 +43,15 @@ class Job:
     run: Callable[[SparkSession, str], DataFrame]
     sql: str | None
 
+    @property
+    def description(self) -> str:
+        """What the job is for, by which rules it works, and what it returns."""
+        return inspect.getdoc(self.run)
+
     @property
     def purpose(self) -> str:
         """What the job is for, in one line."""
-        return inspect.getdoc(self.run).splitlines()[0]
+        return self.description.splitlines()[0]
 
 
 def jobs() -> dict[str, Job]:

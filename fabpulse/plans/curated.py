@@ -25,7 +25,11 @@ def latest_kpi_report(
     date_and_hour: tuple[str, str] | None = None,
     limit: int = 50,
 ) -> DataFrame:
-    """Show the newest device windows of one hour, by default the table's last."""
+    """Show the newest device windows of one hour, by default the table's last.
+
+    Rows come newest first and then by device, with the mean temperature rounded to two decimals.
+    ``date_and_hour`` is spelt like the folders: ('2026-03-08', '07').
+    """
     return kpis.latest_windows(tables.curated_kpis(spark, data_dir), date_and_hour, limit)
 
 
@@ -45,7 +49,10 @@ FROM (
 
 
 def curated_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the hours that hold copies, rival versions or misplaced rows, and what mends them."""
+    """List the hours that hold copies, rival versions or misplaced rows, and what mends them.
+
+    Run it before compaction and backfills, to rewrite only the hours that need it.
+    """
     faults = quality.stored_kpi_faults(tables.curated_kpis(spark, data_dir))
     return faults.withColumnsRenamed(_STORED_NAMES)
 
@@ -68,7 +75,11 @@ FROM judged GROUP BY kpi_date, kpi_hour HAVING n_copies + n_conflicts + n_mispla
 
 
 def kpi_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recompute KPIs from the history, replace the hours it covers, and return the table."""
+    """Recompute KPIs from the history, replace the hours it covers, and return the table.
+
+    An hour with any clean reading loses all its stored rows. The files of other hours are not
+    touched, and running it again changes nothing.
+    """
     table = _new_table(spark).append(tables.curated_kpis(spark, data_dir))
     table.backfill(tables.readings(spark, data_dir))
     return table.read().withColumnsRenamed(_STORED_NAMES)
@@ -85,7 +96,11 @@ UNION ALL BY NAME SELECT * FROM kpis ANTI JOIN recomputed USING (kpi_date, kpi_h
 
 
 def kpi_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge KPIs recomputed from the history into the table by device and window."""
+    """Merge KPIs recomputed from the history into the table by device and window.
+
+    Unlike a backfill, this keeps an hour's other windows. Returns the whole table, each row with
+    its ``action``: 'updated', 'inserted' or 'kept'.
+    """
     stored = kpis.with_hour_folders(tables.curated_kpis(spark, data_dir))
     changes = kpis.windowed_kpis(clean(tables.readings(spark, data_dir)))
     return _new_table(spark).append(stored).upsert(changes).drop("date", "hour")
@@ -105,7 +120,11 @@ ANTI JOIN changes c
 
 
 def curated_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact every hour of the table, dropping exact copies, and report before and after."""
+    """Compact every hour of the table, dropping exact copies, and report before and after.
+
+    Rows of one device and window that differ in any column all stay. The old files remain until the
+    new ones are complete, so an interrupted run loses nothing.
+    """
     table, compacted = _new_table(spark), _new_table(spark)
     before = table.append(tables.curated_kpis(spark, data_dir)).compact(into=compacted)
     return (
@@ -132,7 +151,11 @@ FROM (SELECT *, count(*) AS copies FROM curated_kpis GROUP BY ALL) GROUP BY kpi_
 
 
 def kpi_rollup_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll the stored KPIs up into five-minute, hourly and daily tables for long retention."""
+    """Roll the stored KPIs up into five-minute, hourly and daily tables for long retention.
+
+    Exact copies count once. Finite mean temperatures are weighted by their rows' events, so every
+    ``grain`` adds up to the same totals.
+    """
     tiers = write_tiers(tables.curated_kpis(spark, data_dir), new_folder(spark, "tiers"))
     return tiers.drop("temperature_sum", "temperature_weight", "date")
 

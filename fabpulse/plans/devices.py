@@ -15,7 +15,11 @@ from fabpulse.streaming.patterns import DeviceSilences
 
 
 def device_latest_state_stream(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """Keep a table of each device's newest clean reading, which late arrivals never overwrite."""
+    """Keep a table of each device's newest clean reading, which late arrivals never overwrite.
+
+    The topic is replayed in ``batches`` spans of arrival time. Newest goes by event time, then by
+    arrival and offset, and all of a row's values come from that one event.
+    """
     messages = with_even_batches(tables.event_topic(spark, data_dir).read(), batches)
     return consume_batches(messages, DeviceStateTable).read()
 
@@ -32,7 +36,11 @@ QUALIFY row_number() OVER (
 
 
 def device_silence_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report devices that send nothing for over five minutes, and when they come back."""
+    """Report devices that send nothing for over five minutes, and when they come back.
+
+    Any event with a device and a time is a sign of life, even a faulty one. ``back_at`` is null
+    while the silence lasts, which is judged by the newest event of any device.
+    """
     return consume_backlog(spark, tables.event_topic(spark, data_dir), DeviceSilences).read()
 
 
@@ -46,7 +54,11 @@ QUALIFY coalesce(back_at, max(event_ts) OVER ()) > last_seen + INTERVAL '5 minut
 
 
 def status_classification(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classify readings as OK, HOT, VIB or HOT_VIB, and compare that with what devices reported."""
+    """Classify readings as OK, HOT, VIB or HOT_VIB, and compare that with what devices reported.
+
+    Counts the unfiltered readings per device, reported and derived status. ``agrees`` needs the
+    very same text, so it also exposes missing and misspelt reports.
+    """
     return device_history.status_agreement(tables.readings(spark, data_dir))
 
 
@@ -61,7 +73,11 @@ FROM (
 
 
 def time_in_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how long each device is hot, vibrating or normal per day, and how often."""
+    """Measure how long each device is hot, vibrating or normal per day, and how often.
+
+    The status comes from the clean readings at an instant and holds until the next, for a minute at
+    most. Its time goes to the UTC day on which it began.
+    """
     return device_history.status_durations(clean(tables.readings(spark, data_dir), "device_id"))
 
 
@@ -82,7 +98,11 @@ FROM steps GROUP BY ALL
 
 
 def device_placement_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive from the readings on which site and line each device stood, and when."""
+    """Derive from the readings on which site and line each device stood, and when.
+
+    One row per stay, valid until the next begins; the last has a null ``valid_to``. If readings of
+    one instant disagree, the smallest site and line are taken.
+    """
     return device_history.placements(tables.readings(spark, data_dir))
 
 
@@ -100,7 +120,11 @@ FROM runs GROUP BY device_id, site, line, run
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find sensors that report the very same temperature ten or more times in a row."""
+    """Find sensors that report the very same temperature ten or more times in a row.
+
+    A frozen value passes every range check. Each instant counts once, with its highest finite
+    temperature, and pauses do not end a run.
+    """
     return device_history.stuck_temperatures(tables.readings(spark, data_dir))
 
 
@@ -116,7 +140,11 @@ FROM runs GROUP BY device_id, temperature_c, run HAVING count(*) >= 10
 
 
 def reporting_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer each device's reporting interval, and count the readings lost while it was working."""
+    """Infer each device's reporting interval, and count the readings lost while it was working.
+
+    The interval is the most frequent pause of 1 to 60 seconds. ``n_received`` counts the readings
+    that follow such a pause; one that follows three intervals stands for two missed.
+    """
     return device_history.completeness(tables.readings(spark, data_dir))
 
 
@@ -138,18 +166,30 @@ FROM pauses JOIN usual USING (device_id) GROUP BY device_id, interval_seconds
 
 
 def active_device_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different devices reported per site, by hour, by day and overall."""
+    """Estimate how many different devices reported per site, by hour, by day and overall.
+
+    ``grain`` is 'hour', 'day' or 'all'. ``n_readings`` is exact, and ``est_devices`` comes from
+    mergeable sketches with an error of about one percent.
+    """
     events = having(tables.readings(spark, data_dir), "device_id", "event_ts")
     return distributions.active_devices(events)
 
 
 def measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each device's usual and extreme temperature and vibration over the history."""
+    """Estimate each device's usual and extreme temperature and vibration over the history.
+
+    One row per device and measure, over the finite values of clean readings. Each quantile is a
+    real value whose rank is off by at most one part in 4000.
+    """
     return distributions.device_quantiles(clean(tables.readings(spark, data_dir), "device_id"))
 
 
 def line_peer_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate the temperatures on each line, to tell shared causes from single faults."""
+    """Correlate the temperatures on each line, to tell shared causes from single faults.
+
+    One row per pair of devices with mean temperatures in ten or more of the same 30-second windows.
+    The ``correlation`` is null if either of them is flat there.
+    """
     events = clean(tables.readings(spark, data_dir), "device_id", "site", "line", "temperature_c")
     return peers.temperature_correlations(events)
 

@@ -27,7 +27,12 @@ READER_ATTACHED_AT = datetime(2026, 3, 16, tzinfo=UTC)
 
 
 def parse_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode every message of the event topic into a typed event; what is unreadable is null."""
+    """Decode every message of the event topic into a typed event; what is unreadable is null.
+
+    No message is dropped or stops the job. A value that is not exactly one JSON object gives seven
+    nulls, and a measure of the wrong type nulls only itself. The time is ``ts``, or failing that
+    ``event_ts``, in ISO notation with up to three fraction digits and Z, +HH or +HHmm.
+    """
     return tables.topic_events(spark, data_dir, *MESSAGE_ID)
 
 
@@ -37,7 +42,10 @@ WITH {sql.TOPIC_EVENTS} SELECT partition_id, msg_offset, {sql.EVENT_COLUMNS} FRO
 
 
 def clean_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the events that pass the sanity rules, from which alerts and KPIs are made."""
+    """Stream the events that pass the sanity rules, from which alerts and KPIs are made.
+
+    Each is appended once as it comes. Copies, late events and events without a device all stay.
+    """
     return consume_backlog(spark, tables.event_topic(spark, data_dir), CleanEvents).read()
 
 
@@ -45,7 +53,11 @@ CLEAN_EVENT_STREAM_SQL = f"WITH {sql.TOPIC_EVENTS} SELECT {sql.EVENT_COLUMNS} FR
 
 
 def dedup_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the clean events into a table that holds each once, whatever senders repeat."""
+    """Stream the clean events into a table that holds each once, whatever senders repeat.
+
+    Copies are events whose seven parsed columns are all equal, however the messages were keyed or
+    laid out and however much later they came.
+    """
     return consume_backlog(spark, tables.event_topic(spark, data_dir), DistinctEvents).read()
 
 
@@ -53,7 +65,11 @@ DEDUP_EVENT_STREAM_SQL = f"WITH {sql.TOPIC_EVENTS} SELECT DISTINCT {sql.EVENT_CO
 
 
 def publish_readings(spark: SparkSession, data_dir: str, key_by: str = "device_id") -> DataFrame:
-    """Publish the reading history in the devices' own format, and return the messages as text."""
+    """Publish the reading history in the devices' own format, and return the messages as text.
+
+    Every reading is sent, unfiltered. Measures are rounded as devices round them, and the status is
+    derived before that. ``key_by`` is 'device_id' or 'none'.
+    """
     topic = FolderTopic(spark, new_folder(spark, "published"))
     topic.publish(reading_records(tables.readings_for_encoding(spark, data_dir), key_by))
     return message_text(topic.read())
@@ -66,7 +82,11 @@ SELECT device_id AS key, {sql.event_json("ts")} AS value FROM published
 
 
 def topic_tail(spark: SparkSession, data_dir: str, printing: bool = False) -> DataFrame:
-    """Follow the event topic as text, optionally ``printing`` five messages of each batch."""
+    """Follow the event topic as text, optionally ``printing`` five messages of each batch.
+
+    Nothing is parsed or shortened, so this shows exactly what a faulty sender wrote. Each byte that
+    is not UTF-8 appears as U+FFFD.
+    """
     topic, folder = tables.event_topic(spark, data_dir), new_folder(spark, "tail")
     text = MessageText(spark, f"{folder}/output")
     consumers = [text, MessagePrinter()] if printing else [text]
@@ -93,7 +113,10 @@ SELECT {_text_sql("msg_key")} AS key, {_text_sql("msg_value")} AS value FROM sen
 
 
 def alert_topic_dump(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the alert topic from its beginning to its present end, as ``key | value`` lines."""
+    """Read the alert topic from its beginning to its present end, as ``key | value`` lines.
+
+    One ``text`` per message, with its partition and offset. A missing key is printed as 'null'.
+    """
     return message_lines(tables.alert_topic(spark, data_dir).read())
 
 
@@ -110,7 +133,11 @@ def start_from_latest(
     start: str = LATEST,
     attached_at: datetime = READER_ATTACHED_AT,
 ) -> DataFrame:
-    """Attach a new reader to the event topic midway, and count what it skips and what it reads."""
+    """Attach a new reader to the event topic midway, and count what it skips and what it reads.
+
+    The reader begins behind the last message that each partition had at ``attached_at``. Returns
+    one row per partition, with the range of offsets that the stream really delivered.
+    """
     topic = FolderTopic(spark, tables.event_topic(spark, data_dir).uri, as_of=attached_at)
     delivered = consume_backlog(spark, topic, DeliveryLog, start).read()
     n_read = F.coalesce("n_messages", F.lit(0))
@@ -144,7 +171,11 @@ GROUP BY partition_id
 
 
 def throttled_catch_up(spark: SparkSession, data_dir: str, cap: int | None = None) -> DataFrame:
-    """Work off the event topic with at most ``cap`` messages per batch, by default a quarter."""
+    """Work off the event topic with at most ``cap`` messages per batch, by default a quarter.
+
+    Returns what the batches delivered from each partition, beside the number of batches and the
+    size of the largest. Every batch but the last is full.
+    """
     topic, folder = tables.event_topic(spark, data_dir), new_folder(spark, "catch_up")
     cap = cap or max(1, math.ceil(topic.read().count() / 4))
     throttle = Throttle(spark, topic, f"{folder}/throttle", cap)

@@ -17,7 +17,11 @@ from fabpulse.streaming.one_off import consume_backlog, consume_batches
 
 
 def windowed_kpis(spark: SparkSession, data_dir: str, window: str = "30 seconds") -> DataFrame:
-    """Compute device KPIs from the history in batch, with the code that the stream uses."""
+    """Compute device KPIs from the history in batch, with the code that the stream uses.
+
+    One row per device and window with clean readings: their count, mean temperature and peak
+    vibration. Readings without a device form a group of their own.
+    """
     events = clean(tables.readings(spark, data_dir))
     return kpis.with_hour_folders(kpis.windowed_kpis(events, window))
 
@@ -31,7 +35,11 @@ SELECT *, {sql.folder_names("window_start")} FROM ({sql.device_windows("clean_re
 def curated_kpi_stream(
     spark: SparkSession, data_dir: str, window: str = "30 seconds", watermark: str = "30 seconds"
 ) -> DataFrame:
-    """Stream the event topic into device KPIs, and append closed windows by date and hour."""
+    """Stream the event topic into device KPIs, and append closed windows by date and hour.
+
+    A window is written once, when some device's clean event lies ``watermark`` past its end. The
+    topic is read as one backlog, so no event is late, but the last windows stay open.
+    """
     topic = tables.event_topic(spark, data_dir)
     return consume_backlog(spark, topic, CuratedKpis, window=window, watermark=watermark).read()
 
@@ -44,7 +52,11 @@ WHERE window_end <= (SELECT max(event_ts) FROM clean) - INTERVAL '30 seconds'
 
 
 def kpi_snapshot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a live snapshot of all device windows, open ones included, and return the last."""
+    """Keep a live snapshot of all device windows, open ones included, and return the last.
+
+    There is no watermark, so ``n_events`` adds up to all clean events. This is the view to compare
+    the curated table with when windows seem to be missing.
+    """
     return consume_backlog(spark, tables.event_topic(spark, data_dir), KpiSnapshot).read()
 
 
@@ -57,7 +69,8 @@ SELECT *, {sql.folder_names("window_start")} FROM ({sql.device_windows("clean")}
 def late_event_kpi_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream hour by hour into one-minute KPIs, with a two-minute watermark that drops stragglers.
 
-    Spark judges lateness by the watermark of the batch before, so an event has one batch of grace.
+    Each hour of arrival is one batch. Spark judges lateness by the watermark of the batch before,
+    so an event has one batch of grace. Returns the closed windows.
     """
     messages = with_period_batches(tables.event_topic(spark, data_dir).read(), HOUR)
     table = consume_batches(messages, CuratedKpis, window="1 minute", watermark="2 minutes")
@@ -65,12 +78,16 @@ def late_event_kpi_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LATE_EVENT_KPI_STREAM_SQL = f"""
-WITH {sql.TOPIC_EVENTS}, numbered AS (
-    SELECT *, dense_rank() OVER (ORDER BY {sql.bucket("1 hour", "broker_ts")}) AS batch FROM events
+WITH {sql.TOPIC_EVENTS}, batched AS (
+    SELECT *, {sql.bucket("1 hour", "broker_ts")} AS batch FROM events
+), watermarks AS (
+    SELECT batch, max(max(event_ts) FILTER (WHERE {sql.CLEAN})) OVER (
+        ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING
+    ) - INTERVAL '2 minutes' AS watermark
+    FROM batched GROUP BY batch
 ), kept AS (
-    SELECT * FROM numbered WHERE {sql.CLEAN}
-    QUALIFY coalesce({sql.bucket("1 minute", "event_ts")} + INTERVAL '3 minutes' > max(event_ts)
-        OVER (ORDER BY batch RANGE BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING), true)
+    SELECT * FROM batched JOIN watermarks USING (batch) WHERE {sql.CLEAN}
+        AND coalesce({sql.bucket("1 minute", "event_ts")} + INTERVAL '1 minute' > watermark, true)
 )
 SELECT * FROM ({sql.device_windows("kept", "1 minute")})
 WHERE window_end <= (SELECT max(event_ts) FROM clean) - INTERVAL '2 minutes'
@@ -78,7 +95,11 @@ WHERE window_end <= (SELECT max(event_ts) FROM clean) - INTERVAL '2 minutes'
 
 
 def kpi_upsert_stream(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """Keep a table of one-minute KPIs current batch by batch, so that late events correct it."""
+    """Keep a table of one-minute KPIs current batch by batch, so that late events correct it.
+
+    The topic is replayed in ``batches`` spans of arrival time. Sums and counts are stored beside
+    each mean, so the final table is the same however the events were spread over batches.
+    """
     messages = with_even_batches(tables.event_topic(spark, data_dir).read(), batches)
     return consume_batches(messages, MinuteKpiTable).read()
 
@@ -87,7 +108,11 @@ KPI_UPSERT_STREAM_SQL = f"WITH {sql.TOPIC_EVENTS} {sql.device_windows('clean', '
 
 
 def sliding_line_kpi_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each line's KPIs and alert rate over the last five minutes, once a minute."""
+    """Track each line's KPIs and alert rate over the last five minutes, once a minute.
+
+    An event lies in five windows of its site and line. Each window is appended once, when clean
+    events 30 seconds past its end have been seen.
+    """
     return consume_backlog(spark, tables.event_topic(spark, data_dir), SlidingLineKpis).read()
 
 
@@ -104,7 +129,11 @@ GROUP BY site, line, window_start
 
 
 def device_session_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut each device's stream at pauses of over a minute, and give KPIs per finished session."""
+    """Cut each device's stream at pauses of over a minute, and give KPIs per finished session.
+
+    A session ends a minute after its last clean event, and is appended when events 30 seconds past
+    that have been seen. Events without a device are left out.
+    """
     return consume_backlog(spark, tables.event_topic(spark, data_dir), DeviceSessions).read()
 
 
@@ -118,7 +147,11 @@ HAVING session_end <= (SELECT max(event_ts) FROM used) - INTERVAL '30 seconds'
 
 
 def site_line_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report daily KPIs and alerts per line, with subtotals per site and a total."""
+    """Report daily KPIs and alerts per line, with subtotals per site and a total.
+
+    ``level`` is 'line', 'site' or 'all', and tells a subtotal from readings whose site or line is
+    really null. Days are UTC, and ``n_devices`` is exact.
+    """
     return kpis.daily_site_line_kpis(clean(tables.readings(spark, data_dir)))
 
 

@@ -17,7 +17,11 @@ TRAINING_CUTOFF = datetime(2026, 3, 7, tzinfo=UTC)
 
 
 def joint_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag topic events whose temperature and vibration together do not fit their device."""
+    """Flag topic events whose temperature and vibration together do not fit their device.
+
+    Each device's mean and covariance are learnt from the reading history alone. An event is
+    returned if its squared Mahalanobis distance is one that chance gives once in a thousand.
+    """
     models = anomalies.joint_models(clean(tables.readings(spark, data_dir), "device_id"))
     events = tables.topic_events(spark, data_dir, *MESSAGE_ID)
     current = clean(events, "device_id").select(*MESSAGE_ID, "device_id", "event_ts", *MEASURES)
@@ -43,19 +47,31 @@ WHERE isfinite(temperature_c) AND isfinite(vibration_g) AND score > 13.82
 
 
 def device_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group devices into four operating profiles by their mean temperature and vibration."""
+    """Group devices into four operating profiles by their mean temperature and vibration.
+
+    Both means are standardised before k-means is run. A device needs ten clean readings with both
+    measures finite.
+    """
     return clustering.device_profiles(clean(tables.readings(spark, data_dir), "device_id"))
 
 
 def temperature_forecast(
     spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
-    """Predict each device's mean temperature in its next window, beside what really came."""
+    """Predict each device's mean temperature in its next window, beside what really came.
+
+    A linear model is trained on the windows before ``cutoff``. Returns the later windows that have
+    a successor, each predicted from its own past only.
+    """
     return forecasts.next_temperature(tables.curated_kpis(spark, data_dir), cutoff)
 
 
 def vibration_alert_forecast(
     spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
-    """Predict whether each device's next window exceeds the vibration limit, beside the outcome."""
+    """Predict whether each device's next window exceeds the vibration limit, beside the outcome.
+
+    A logistic model is trained on the windows before ``cutoff``. Returns the later windows that
+    have a successor, each with a ``probability`` from its own past only.
+    """
     return forecasts.next_vibration_alert(tables.curated_kpis(spark, data_dir), cutoff)

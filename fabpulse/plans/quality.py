@@ -21,7 +21,11 @@ _SUMMARY_COUNTS_SQL = f"""count(*) AS "rows", {sql.counted(sql.INVALID_TEMP)} AS
 
 
 def dq_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log events and faults for every batch of the unfiltered stream, and return the totals."""
+    """Log events and faults for every batch of the unfiltered stream, and return the totals.
+
+    ``rows`` equals the number of messages, unreadable ones included. An event can count both as an
+    impossible temperature and as lacking its time or device.
+    """
     gate = consume_backlog(spark, tables.event_topic(spark, data_dir), QualityGate)
     return gate.totals().select(*_SUMMARY_COUNTS)
 
@@ -30,7 +34,11 @@ DQ_SUMMARY_STREAM_SQL = f"WITH {sql.TOPIC_EVENTS} SELECT {_SUMMARY_COUNTS_SQL} F
 
 
 def quarantine_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set aside events with an impossible temperature or a missing key, and return both sets."""
+    """Set aside events with an impossible temperature or a missing key, and return both sets.
+
+    Events are stored as parsed, under their ``reason``. One with both faults is in both sets, and
+    an unreadable message is a 'missing_key' row of nulls.
+    """
     gate = consume_backlog(spark, tables.event_topic(spark, data_dir), QualityGate)
     return gate.quarantined().drop("run", "batch")
 
@@ -43,7 +51,11 @@ UNION ALL SELECT 'missing_key', {sql.EVENT_COLUMNS} FROM events WHERE {sql.MISSI
 
 
 def dq_batch_retry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Crash the quality job before its last commit, restart it, and audit every hourly batch."""
+    """Crash the quality job before its last commit, restart it, and audit every hourly batch.
+
+    Returns each batch's summary beside the rows it has in the quarantines. They agree, and there is
+    one row per batch, although the last batch was written twice.
+    """
     folder = new_folder(spark, "dq_drill")
     messages = with_period_batches(tables.event_topic(spark, data_dir).read(), HOUR)
     replay = Replay(spark, f"{folder}/replay").enqueue(messages)
@@ -61,7 +73,11 @@ FROM events GROUP BY {sql.bucket("1 hour", "broker_ts")}
 
 
 def event_fate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every message by hour, exposing those that are neither clean nor quarantined."""
+    """Account for every message by hour, exposing those that are neither clean nor quarantined.
+
+    ``fate`` is 'clean' or the first sanity rule that fails. Temperatures exactly on a bound and
+    negative vibrations fail one without meeting a quarantine rule, and so reach no output.
+    """
     return quality.hourly_fates(tables.messages(spark, data_dir))
 
 
@@ -77,7 +93,11 @@ FROM events GROUP BY ALL
 
 
 def missing_key_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore missing devices and times, and write recovered events apart from the remainder."""
+    """Restore missing devices and times, and write recovered events apart from the remainder.
+
+    The device is taken from the message key. The time is read again with microseconds and +HH:mm
+    allowed, or else is the arrival; ``time_source`` says which.
+    """
     events = quality.recover_missing_keys(tables.messages(spark, data_dir))
     folder = new_folder(spark, "recovery")
     events.write.partitionBy("recovered").parquet(folder)
@@ -104,7 +124,11 @@ FROM broken
 
 
 def measure_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore measures that were sent in quotes or renamed, and show the alerts lost that way."""
+    """Restore measures that were sent in quotes or renamed, and show the alerts lost that way.
+
+    One row per message that gains a measure. Values that were parsed in the first place never
+    change.
+    """
     return payload_checks.recover_measures(tables.messages(spark, data_dir))
 
 
@@ -128,7 +152,11 @@ FROM restored WHERE list_count([temperature_c, vibration_g]) > n_parsed
 
 
 def payload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every breach of the payload schema, keeping the raw messages in a reject folder."""
+    """List every breach of the payload schema, keeping the raw messages in a reject folder.
+
+    One row per message and ``field``, whose ``problem`` is 'missing', 'wrong_type' or 'bad_time'.
+    For the field '*' it is 'empty' or 'malformed'. Parsing passes over all of these.
+    """
     found = payload_checks.violations(tables.messages(spark, data_dir))
     return materialize(found, new_folder(spark, "rejects")).select(*MESSAGE_ID, "field", "problem")
 
@@ -164,7 +192,11 @@ SELECT * FROM (
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover which fields and types senders use and since when, to notice new firmware."""
+    """Discover which fields and types senders use and since when, to notice new firmware.
+
+    One row per top-level field name and JSON type in complete objects, with its messages, its first
+    and last arrival, and whether the payload schema knows the name.
+    """
     return payload_checks.field_usage(tables.messages(spark, data_dir))
 
 
@@ -183,7 +215,10 @@ FROM sent GROUP BY ALL
 
 
 def time_format_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how senders write times, and which notations cost their events a readable time."""
+    """Show how senders write times, and which notations cost their events a readable time.
+
+    One row per time field and ``notation``, with the messages and devices that use it.
+    """
     return payload_checks.time_notations(tables.messages(spark, data_dir))
 
 
@@ -204,7 +239,11 @@ FROM ({" UNION ALL ".join(map(_sent_times_sql, TIME_FIELDS))}) WHERE sent IS NOT
 
 
 def reading_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile each column of the history by day: nulls, distinct values and ranges."""
+    """Profile each column of the history by day: nulls, distinct values and ranges.
+
+    Readings are unfiltered, and those without a time have a null ``day``. Distinct counts are
+    exact, and ranges cover the finite values of the two measures.
+    """
     return quality.daily_profile(tables.readings(spark, data_dir))
 
 
@@ -223,7 +262,11 @@ WITH {sql.READINGS} {" UNION ALL ".join(map(_column_profile_sql, sql.EVENT_COLUM
 
 
 def conflicting_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find instants for which one device has readings that contradict each other."""
+    """Find instants for which one device has readings that contradict each other.
+
+    Exact copies are one version. Returns the instants with two or more, with their rows, versions
+    and range of finite temperatures.
+    """
     return quality.conflicts(tables.readings(spark, data_dir))
 
 
@@ -238,7 +281,11 @@ FROM readings WHERE NOT {sql.MISSING_KEY} GROUP BY ALL HAVING n_versions >= 2
 
 
 def quarantine_triage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise both quarantines by site and device, counting each event once."""
+    """Summarise both quarantines by site and device, counting each event once.
+
+    Retried batches write an event again, and one event can be in both sets. ``n_rows`` counts what
+    is stored, and the other counts are of distinct events.
+    """
     return quality.triage(tables.quarantined_events(spark, data_dir))
 
 
@@ -254,7 +301,11 @@ FROM (SELECT *, ({sql.EVENT_COLUMNS}) AS event FROM quarantined_events) GROUP BY
 
 
 def dq_rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the quality log into hourly fault rates, counting a retried batch once."""
+    """Turn the quality log into hourly fault rates, counting a retried batch once.
+
+    A batch is known by its run and number, and only its last attempt counts. Rates are null for an
+    hour whose batches were all empty.
+    """
     return quality.hourly_fault_rates(tables.quality_log(spark, data_dir))
 
 
@@ -276,7 +327,10 @@ FROM attempts GROUP BY hour_start
 
 
 def quarantine_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Balance the faults in the quality log against the quarantined rows, day by day."""
+    """Balance the faults in the quality log against the quarantined rows, day by day.
+
+    A negative ``surplus`` means that events were counted as faulty but not kept for review.
+    """
     stored = tables.quarantined_events(spark, data_dir)
     return quality.quarantine_balance(tables.quality_log(spark, data_dir), stored)
 

@@ -1,4 +1,8 @@
-"""Jobs that study each device's temperature over time."""
+"""Jobs that study each device's temperature over time.
+
+A device's *series* has one point per window of the KPI table: its finite mean temperature, averaged
+where reruns have left several rows.
+"""
 
 from __future__ import annotations
 
@@ -23,7 +27,11 @@ def _measured(events: DataFrame) -> DataFrame:
 
 
 def kpi_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make each device's series regular by interpolating gaps of up to five minutes."""
+    """Make each device's series regular by interpolating gaps of up to five minutes.
+
+    Missing 30-second windows get a value on the straight line between their neighbours and are
+    marked as ``filled``. Longer gaps stay empty.
+    """
     return series.fill_gaps(_points(spark, data_dir))
 
 
@@ -43,7 +51,11 @@ FROM (SELECT *, unnest(range(30000000, gap, 30000000)) AS elapsed FROM gaps)
 
 
 def smoothed_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Smooth each device's series exponentially, so that lasting heat stands out from spikes."""
+    """Smooth each device's series exponentially, so that lasting heat stands out from spikes.
+
+    Each window adds a fifth of its temperature to four fifths of the level before it, however long
+    ago that was. A series starts at its first temperature.
+    """
     return series.smooth(_points(spark, data_dir))
 
 
@@ -59,7 +71,11 @@ FROM (
 
 
 def temperature_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a line to each device's series and look a week ahead, to find machines heating up."""
+    """Fit a line to each device's series and look a week ahead, to find machines heating up.
+
+    A device needs ten windows that span a day. Returns the least-squares slope, and the line's
+    value at the last window and seven days later.
+    """
     return series.trends(_points(spark, data_dir))
 
 
@@ -77,7 +93,11 @@ GROUP BY device_id HAVING count(*) >= 10 AND min(age) <= -1
 
 
 def temperature_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Locate the moment at which each device's level changed most, as after a repair or fault."""
+    """Locate the moment at which each device's level changed most, as after a repair or fault.
+
+    Each series is split into two levels of at least ten windows where that fits best. Every device
+    that is long enough gets a row, so compare the two means before acting on it.
+    """
     return series.change_points(_points(spark, data_dir))
 
 
@@ -101,7 +121,11 @@ QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY round(squared_error,
 
 
 def rolling_temperature_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find readings more than three deviations away from their device's previous five minutes."""
+    """Find readings more than three deviations away from their device's previous five minutes.
+
+    The past excludes the reading's own instant. It must hold ten clean readings and must not be
+    constant. Copies of an outlier each get a row.
+    """
     return anomalies.rolling_outliers(_measured(tables.readings(spark, data_dir)))
 
 
@@ -120,7 +144,11 @@ QUALIFY n_past >= 10 AND stddev_samp(temperature_c) OVER past > 0.01 AND abs(z_s
 
 
 def robust_device_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each device's normal temperature and spread by repeatedly setting outliers aside."""
+    """Find each device's normal temperature and spread by repeatedly setting outliers aside.
+
+    Up to five passes remove the values beyond three deviations, so incidents do not widen what
+    counts as normal. A device needs ten clean temperatures.
+    """
     return anomalies.clipped_baselines(_measured(tables.readings(spark, data_dir)))
 
 
@@ -144,7 +172,11 @@ FROM kept_5 GROUP BY ALL
 
 
 def temperature_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each device's temperatures in the topic with its history, to find wear."""
+    """Compare each device's temperatures in the topic with its history, to find wear.
+
+    ``distance`` is the exact Kolmogorov-Smirnov statistic, from 0 for equal distributions to 1 for
+    disjoint ones. A device needs twenty clean temperatures on each side.
+    """
     current = tables.topic_events(spark, data_dir)
     history = tables.readings(spark, data_dir)
     return distributions.temperature_drift(_measured(history), _measured(current))
@@ -167,7 +199,11 @@ FROM steps WHERE least(n_history, n_current) >= 20 GROUP BY ALL
 
 
 def baseline_deviation_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag live windows that are unusual for their device, even below the fixed alert limit."""
+    """Flag live windows that are unusual for their device, even below the fixed alert limit.
+
+    A device's baseline is the mean and deviation of its stored window temperatures. Returns the
+    30-second windows, open ones included, that lie over three deviations from it.
+    """
     baselines = anomalies.window_baselines(tables.curated_kpis(spark, data_dir))
     topic = tables.event_topic(spark, data_dir)
     flagged = consume_backlog(spark, topic, BaselineDeviations, baselines=baselines).read()

@@ -19,7 +19,11 @@ def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each reader's backlog per partition, and the offsets that expired before it came."""
+    """Report each reader's backlog per partition, and the offsets that expired before it came.
+
+    One row per consumer and partition. ``n_unread`` counts messages, not offsets, so holes do not
+    inflate it. A reader without a position has the whole partition before it.
+    """
     commits = tables.consumer_offsets(spark, data_dir)
     return topic_health.reader_lag(_messages(spark, data_dir), commits)
 
@@ -38,7 +42,11 @@ GROUP BY consumer, partition_id, next_offset
 
 
 def topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure messages and bytes per partition and minute, to see peaks and uneven partitions."""
+    """Measure messages and bytes per partition and minute, to see peaks and uneven partitions.
+
+    Bytes are those of key and value; nothing is parsed. ``share`` is the partition's part of the
+    minute's messages.
+    """
     return topic_health.throughput(_messages(spark, data_dir))
 
 
@@ -57,7 +65,10 @@ FROM (
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the offsets missing inside each partition, which readers pass over in silence."""
+    """List the offsets missing inside each partition, which readers pass over in silence.
+
+    One row per hole between two retained messages, with their arrival times, which date the loss.
+    """
     return topic_health.missing_offsets(_messages(spark, data_dir))
 
 
@@ -72,7 +83,10 @@ QUALIFY n_missing > 0
 
 
 def heavy_message_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spot the keys that carry at least one percent of an hour's keyed messages."""
+    """Spot the keys that carry at least one percent of an hour's keyed messages.
+
+    Such a key overloads its partition. Keys are compared as bytes, and the counts are exact.
+    """
     return topic_health.heavy_keys(_messages(spark, data_dir))
 
 
@@ -88,12 +102,20 @@ QUALIFY 100 * est_messages >= sum(est_messages) OVER (PARTITION BY hour_start)
 
 
 def ingest_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and tail latency from device to broker, per site and hour."""
+    """Estimate the median and tail latency from device to broker, per site and hour.
+
+    Latencies are whole milliseconds, and negative where a clock runs ahead. Each quantile is a real
+    latency whose rank is off by at most one part in 4000.
+    """
     return arrivals.latency_quantiles(_arrivals(spark, data_dir))
 
 
 def device_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find devices whose clocks are over five seconds off, distorting windows and watermark."""
+    """Find devices whose clocks are over five seconds off, distorting windows and watermark.
+
+    Every device with ten or more messages gets its exact median delay to the broker, which
+    stragglers do not move, and a ``clock`` of 'ahead', 'behind' or 'ok'.
+    """
     return arrivals.clock_skew(_arrivals(spark, data_dir))
 
 
@@ -109,18 +131,30 @@ FROM events WHERE NOT {sql.MISSING_KEY} GROUP BY device_id HAVING count(*) >= 10
 
 
 def watermark_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what share of clean events each of six watermark delays would lose as too late."""
+    """Show what share of clean events each of six watermark delays would lose as too late.
+
+    Events are taken to arrive in batches of ten seconds. One is late if earlier batches have seen
+    an event that lies the delay past the end of its 30-second window.
+    """
     return arrivals.late_events_by_delay(clean(_arrivals(spark, data_dir)))
 
 
+# Each clean event with its batch and window, and what the batches before it have seen.
+_ARRIVALS = f"""{sql.TOPIC_EVENTS}, batched AS (
+    SELECT *, {sql.bucket("10 seconds", "broker_ts")} AS batch,
+        {sql.bucket("30 seconds", "event_ts")} + INTERVAL '30 seconds' AS window_end,
+        struct_pack(event_ts, known := device_id IS NOT NULL, device_id) AS sighting
+    FROM clean
+), seen AS (
+    SELECT batch, max(max(sighting)) OVER earlier AS leader,
+        max(max(least(event_ts, broker_ts))) OVER earlier AS credible
+    FROM batched GROUP BY batch
+    WINDOW earlier AS (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+), arrivals AS (SELECT * FROM batched JOIN seen USING (batch))"""
+
 WATERMARK_SIZING_SQL = f"""
-WITH {sql.TOPIC_EVENTS}, overdue AS (
-    SELECT epoch_us(max(event_ts) OVER earlier)
-        - epoch_us({sql.bucket("30 seconds", "event_ts")} + INTERVAL '30 seconds') AS micros
-    FROM clean WINDOW earlier AS (
-        ORDER BY {sql.bucket("10 seconds", "broker_ts")}
-        RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL '1 second' PRECEDING
-    )
+WITH {_ARRIVALS}, overdue AS (
+    SELECT epoch_us(leader.event_ts) - epoch_us(window_end) AS micros FROM arrivals
 )
 SELECT *, n_late / nullif(n_events, 0) AS late_share
 FROM (
@@ -132,28 +166,28 @@ FROM (
 
 
 def fast_clock_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the devices whose fast clocks close windows early, and the events that this costs."""
+    """Name the devices whose fast clocks close windows early, and the events that this costs.
+
+    It assumes the default trigger, window and watermark. Setting these devices' clocks saves
+    ``n_lost`` events without making any window wait longer.
+    """
     return arrivals.losses_to_fast_clocks(clean(_arrivals(spark, data_dir)))
 
 
 FAST_CLOCK_LOSSES_SQL = f"""
-WITH {sql.TOPIC_EVENTS}, judged AS (
-    SELECT batch, {sql.bucket("30 seconds", "event_ts")} + INTERVAL '60 seconds' AS closes_at,
-        max({{'event_ts': event_ts, 'known': device_id IS NOT NULL, 'device_id': device_id}})
-            OVER earlier AS leader,
-        max(least(event_ts, broker_ts)) OVER earlier AS credible
-    FROM (SELECT *, {sql.bucket("10 seconds", "broker_ts")} AS batch FROM clean)
-    WINDOW earlier AS (
-        ORDER BY batch RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL '1 second' PRECEDING
-    )
-)
+WITH {_ARRIVALS}
 SELECT leader.device_id, count(*) AS n_lost, min(batch) AS first_loss, max(batch) AS last_loss
-FROM judged WHERE credible < closes_at AND closes_at <= leader.event_ts GROUP BY ALL
+FROM (SELECT *, window_end + INTERVAL '30 seconds' AS closes_at FROM arrivals)
+WHERE credible < closes_at AND closes_at <= leader.event_ts GROUP BY ALL
 """
 
 
 def dedup_horizon_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many repeated events would slip through if copies were forgotten after a while."""
+    """Show how many repeated events would slip through if copies were forgotten after a while.
+
+    One row per horizon, from a second to six hours. It tells whether deduplication within a
+    watermark is enough, or copies must be looked up in a table as ``dedup_event_stream`` does.
+    """
     return arrivals.copies_beyond_horizon(clean(_arrivals(spark, data_dir)))
 
 
@@ -172,7 +206,11 @@ FROM (
 
 
 def device_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find devices whose messages lack their key or are scattered, and so lose their order."""
+    """Find devices whose messages lack their key or are scattered, and so lose their order.
+
+    One row per device. ``n_foreign_key`` counts messages keyed by another name, such as a
+    gateway's, and ``main_share`` is the part that went to the device's busiest partition.
+    """
     events = tables.topic_events(spark, data_dir, "msg_key", "partition_id")
     return topic_health.key_discipline(events)
 

@@ -3,7 +3,7 @@
 Each branch has its own checkpoint, so one can fall behind or be reset without touching the others.
 By default each also reads and parses the topic for itself, which gives the earliest alerts. With a
 ``history_path``, one more branch parses the topic once into a Parquet table that the others read:
-about half the work and a third of the broker's traffic, for one more batch of delay.
+a third of the parsing and of the broker's traffic, for one more batch of delay.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from fabpulse.sources.folder_topic import FolderTopic
 from fabpulse.sources.kafka_topic import KafkaTopic
 from fabpulse.sources.replay import Throttle
 from fabpulse.sources.topic import Source, Topic
+from fabpulse.storage.files import Files
 from fabpulse.streaming.alerts import AlertPublisher
 from fabpulse.streaming.appends import CuratedKpis, EventHistory
 from fabpulse.streaming.branch import Branch, Consumer, run
@@ -76,6 +77,7 @@ class TelemetryApp:
 
     def run(self, once: bool = False) -> None:
         """Follow the topic until a branch fails or is stopped; with ``once``, until its end."""
+        self._check_same_source()
         start, cap = self._settings.starting_offsets, self._settings.max_offsets_per_trigger
         if cap is not None and isinstance(self.source, FolderTopic):
             if not once:
@@ -107,6 +109,13 @@ class TelemetryApp:
             .unpivot([], list(weighted), "output", "n")
         )
 
+    def _check_same_source(self) -> None:
+        """A position in the topic says nothing about the history, nor the other way round."""
+        files, checkpoint = Files(self._spark), self._settings.checkpoint
+        had_history = files.exists(checkpoint("history"))
+        if files.exists(checkpoint("curated")) and had_history != (self.history is not None):
+            raise ValueError("to turn history_path on or off, begin with a new checkpoint_root")
+
     def _work_off(self, stages: Stages, close_windows: bool = True) -> None:
         for stage in stages:
             run(*stage, close_windows=close_windows, monitor=self.log)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import zlib
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
@@ -21,6 +22,16 @@ from fabpulse.storage.files import Files
 from fabpulse.storage.workspace import is_local
 
 _POLL_SECONDS = 0.5
+# A query copies the session's settings as it starts, so two threads must not start at once.
+_STARTING = threading.Lock()
+
+# On a cluster, state can outgrow the heap. It spills to disk, and only changes are uploaded.
+_CLUSTER_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 # For checkpoints in an ordinary folder. Hadoop keeps checksums there already, and Spark's default
 # way of renaming would start several child processes for every file.
@@ -136,6 +147,7 @@ def _start(
     spark = stream.sparkSession
     empty_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": str(close_windows).lower()}
     with (
+        _STARTING,
         session_defaults(spark, _query_defaults(spark, branch.checkpoint)),
         session_settings(spark, {**consumer.settings, **empty_batches}),
     ):
@@ -149,6 +161,8 @@ def _query_defaults(spark: SparkSession, checkpoint: str) -> dict[str, str]:
     if is_local(spark):
         # State is never coalesced, and each of Spark's 200 partitions would write in every batch.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    else:
+        defaults |= _CLUSTER_STATE
     return defaults
 
 

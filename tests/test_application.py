@@ -83,6 +83,13 @@ def test_a_new_checkpoint_keeps_earlier_quality_output(spark, sender, settings,
     assert rows_of(app.quality.summaries(), "epoch_id", "rows") == [(0, 6), (0, 6)]
 
 
+def test_checkpoints_are_not_carried_over_to_another_source(spark, sender, settings, tmp_path):
+    run_once(spark, settings)
+    other = None if settings.history_path else str(tmp_path / "history")
+    with pytest.raises(ValueError, match="new checkpoint_root"):
+        run_once(spark, replace(settings, history_path=other))
+
+
 def test_latest_skips_the_backlog_and_a_checkpoint_overrides_the_setting(spark, sender, settings):
     sender.send(sent("old", 0, 90.0))
     run_once(spark, replace(settings, starting_offsets=LATEST))

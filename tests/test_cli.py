@@ -63,6 +63,7 @@ def test_table_upkeep(spark, cli, tmp_path):
 
 def test_listing_and_running_a_job(spark, cli, odd_dir, tmp_path):
     assert [line.split()[0] for line in cli("jobs").splitlines()] == list(jobs())
+    assert "last attempt" in cli("jobs", "dq_rate_trend")
     cli("job", "dq_rate_trend", odd_dir, "--output", tmp_path / "trend")
     written = spark.read.parquet(str(tmp_path / "trend"))
     assert_rows(written, jobs()["dq_rate_trend"].run(spark, odd_dir))

@@ -1,5 +1,7 @@
 """Windows over several batches and restarts. Every ``run`` is a restart from the checkpoint."""
 
+import pytest
+
 from fabpulse.operators.anomalies import window_baselines
 from fabpulse.streaming.appends import CuratedKpis, DeviceSessions
 from fabpulse.streaming.branch import Branch, run
@@ -9,13 +11,21 @@ from tests.builders import Sender, at, data_files, kpi, kpis, sent
 from tests.comparing import assert_rows, rows_of
 
 
+@pytest.fixture(params=["heap", "rocksdb"])
+def state_store(request, monkeypatch, tmp_path):
+    """Streams keep their state as they would on one machine, or as on a cluster."""
+    monkeypatch.setattr("fabpulse.streaming.branch.is_local", lambda _: request.param == "heap")
+    yield
+    assert any(tmp_path.rglob("*.changelog")) == (request.param == "rocksdb")
+
+
 def attach(spark, tmp_path, kind, **options):
     sender = Sender(spark, tmp_path)
     consumer = kind(spark, str(tmp_path / "output"), **options)
     return sender, consumer, Branch(consumer, sender.topic, str(tmp_path / "checkpoint"))
 
 
-def test_windows_are_written_once_when_the_watermark_passes_them(spark, tmp_path):
+def test_windows_are_written_once_when_the_watermark_passes_them(spark, tmp_path, state_store):
     sender, table, branch = attach(spark, tmp_path, CuratedKpis)
     shown = ("device_id", "window_start", "n_events", "avg_temperature_c")
     sender.send(sent("a", 5, 1.0), sent("a", 20, 3.0), sent("a", 59.999, 9.0))
@@ -63,7 +73,7 @@ def test_writers_per_hour_bounds_the_files(spark, tmp_path):
     assert len(data_files(tmp_path / "output")) == 2
 
 
-def test_a_later_batch_can_join_two_open_sessions(spark, tmp_path):
+def test_a_later_batch_can_join_two_open_sessions(spark, tmp_path, state_store):
     sender, sessions, branch = attach(spark, tmp_path, DeviceSessions)
     sender.send(sent("a", 0), sent("a", 70), sent("b", 0), sent("b", 60.001))
     run(branch)
@@ -75,7 +85,7 @@ def test_a_later_batch_can_join_two_open_sessions(spark, tmp_path):
     )
 
 
-def test_the_snapshot_keeps_open_windows_and_late_events(spark, tmp_path):
+def test_the_snapshot_keeps_open_windows_and_late_events(spark, tmp_path, state_store):
     sender, snapshot, branch = attach(spark, tmp_path, KpiSnapshot)
     assert snapshot.read().isEmpty()
     for seconds in (0, 7200, 7201, 1):
@@ -86,7 +96,7 @@ def test_the_snapshot_keeps_open_windows_and_late_events(spark, tmp_path):
     assert kept == {"batch=2", "batch=3"}
 
 
-def test_a_deviation_is_flagged_at_once_and_can_be_taken_back(spark, tmp_path):
+def test_a_deviation_is_flagged_at_once_and_can_be_taken_back(spark, tmp_path, state_store):
     history = [kpi(device, 30 * n, 70.0 + n % 2) for device in "ab" for n in range(10)]
     baselines = window_baselines(kpis(spark, [*history, kpi("new")]))
     sender, flagged, branch = attach(spark, tmp_path, BaselineDeviations, baselines=baselines)
