@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from fabpulse.config import Settings
+from fabpulse.operators.anomalies import window_baselines
 from fabpulse.operators.events import KEY_CHOICES, clean, message_lines, reading_records
 from fabpulse.operators.kpis import latest_windows, windowed_kpis
 from fabpulse.plans.catalog import jobs
@@ -15,9 +16,9 @@ from fabpulse.schemas import EVENT
 from fabpulse.session import build_session
 from fabpulse.storage.curated import CuratedTable, write_tiers
 from fabpulse.storage.workspace import new_folder
-from fabpulse.streaming import appends, merges, patterns
+from fabpulse.streaming import appends, live_windows, merges, patterns
 from fabpulse.streaming.app import TelemetryApp, alert_topic, event_topic
-from fabpulse.streaming.branch import Branch, run
+from fabpulse.streaming.branch import Branch, Consumer, run
 from fabpulse.streaming.console import MessagePrinter
 from fabpulse.streaming.run_log import RunLog
 
@@ -30,6 +31,7 @@ CONSUMERS = {
         appends.CleanEvents,
         appends.SlidingLineKpis,
         appends.DeviceSessions,
+        live_windows.BaselineDeviations,
         merges.MinuteKpiTable,
         merges.DeviceStateTable,
         merges.DistinctEvents,
@@ -61,13 +63,21 @@ def _follow(spark: SparkSession, settings: Settings, args: argparse.Namespace) -
     """Run one further consumer, which writes to a folder of its name."""
     kind = CONSUMERS[args.consumer]
     topic = (alert_topic if kind is merges.AlertTable else event_topic)(spark, settings)
-    timing = {"watermark": settings.watermark, "trigger": settings.trigger}
-    options = timing if issubclass(kind, appends.AppendedTable) else {}
-    consumer = kind(spark, settings.output(kind.name), settings.limits, **options)
+    consumer = _consumer(spark, settings, kind)
     branch = Branch(consumer, topic, settings.checkpoint(kind.name), settings.starting_offsets)
     run(branch, once=args.once, monitor=RunLog(spark, settings.run_log))
 
 
+def _consumer(spark: SparkSession, settings: Settings, kind: type[Consumer]) -> Consumer:
+    path, limits = settings.output(kind.name), settings.limits
+    if kind is live_windows.BaselineDeviations:
+        baselines = window_baselines(CuratedTable(spark, settings.curated).read())
+        return kind(spark, path, baselines, limits, settings.window, settings.watermark)
+    if issubclass(kind, appends.AppendedTable):
+        return kind(spark, path, limits, watermark=settings.watermark, trigger=settings.trigger)
+    return kind(spark, path, limits)
+
+
 def _runs(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
     """Show the newest batches' metrics, or what the newest runs read and wrote."""
     log = RunLog(spark, settings.run_log)
@@ -96,7 +106,8 @@ def _publish(spark: SparkSession, settings: Settings, args: argparse.Namespace)
 def _report(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
     """Show the newest device windows of one hour of a KPI table."""
     table = CuratedTable(spark, args.table or settings.curated)
-    latest_windows(table.read(), args.at, args.rows).show(args.rows, truncate=False)
+    report = latest_windows(table.read(), args.at or table.newest_hour(), args.rows)
+    report.show(args.rows, truncate=False)
 
 
 def _compact(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:

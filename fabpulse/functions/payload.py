@@ -3,10 +3,15 @@
 There are two readings. ``read_payload`` applies the fixed schema and is fast, but lenient in a few
 corners. ``read_fields`` is strict and keeps every top-level field with its JSON type; it serves
 validation and drift reports, and gives a second opinion where ``is_doubtful`` asks for one.
+
+Parsing is the greater part of most jobs' work. ``may_exceed``, ``is_plainly_valid`` and ``outline``
+look at the bare text, and let a job skip the messages that cannot change its result.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType
@@ -58,9 +63,27 @@ def is_doubtful(payload: Column, raw: Column) -> Column:
     It ignores whatever follows the object, takes strings like "+INF" for a number, and keeps an
     earlier value when a field is repeated with the wrong type.
     """
-    goes_on = F.substr(raw, F.lit(1), F.length(raw) - 1).cast("string").contains("}")
-    sizes = F.array(*(F.abs(payload[name]) for name in MEASURES))
-    return goes_on | F.array_contains(sizes, float("inf")) | payload["faulty"].isNotNull()
+    infinite = F.array_contains(F.array(*(F.abs(payload[name]) for name in MEASURES)), float("inf"))
+    return _without_last_byte(raw).contains("}") | infinite | payload["faulty"].isNotNull()
+
+
+def _without_last_byte(raw: Column) -> Column:
+    """It holds a closing brace only if there is one inside the object, or text after it."""
+    return F.substr(raw, F.lit(1), F.length(raw) - 1).cast("string")
+
+
+def may_exceed(raw: Column, limits: Mapping[str, float]) -> Column:
+    """False only if the bytes show, without parsing, that no measure is above its limit.
+
+    In an object without nesting or escapes, the last mention of a name is the field that counts.
+    """
+    text = _without_last_byte(raw)
+    possible = text.contains("}") | text.contains("\\")
+    for name, limit in limits.items():
+        sent = F.substring_index(F.substring_index(text, f'"{name}"', -1), ",", 1)
+        value = F.when(sent.startswith(":"), F.substr(sent, F.lit(2)).try_cast("double"))
+        possible |= F.coalesce(value > limit, F.lit(True))
+    return possible
 
 
 def event_time(payload: Column, notation: str = DEVICE_TIME) -> Column:

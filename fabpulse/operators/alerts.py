@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
-from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fabpulse.config import DEFAULT_LIMITS, Limits
@@ -37,27 +36,37 @@ def threshold_sweep(
     temperatures_c: Sequence[int] = (80, 85, 90, 95),
     vibrations_mg: Sequence[int] = (300, 500, 700, 1000),
 ) -> DataFrame:
-    """Alerts and alerting devices under every combination of the limits, from a single pass."""
-    pairs = product(temperatures_c, vibrations_mg)
-    settings = {f"alerts_{number}": pair for number, pair in enumerate(pairs)}
-    per_device = events.groupBy("device_id").agg(
-        F.count("*").alias("n_events"),
-        *(
-            F.count_if(is_alert(Limits(hot_c=celsius, vibration_g=milli_g / 1000))).alias(name)
-            for name, (celsius, milli_g) in settings.items()
-        ),
-    )
-    outcomes = [
-        F.struct(
-            F.lit(celsius).alias("temperature_limit"),
-            F.lit(milli_g).alias("vibration_limit_mg"),
-            F.coalesce(F.sum(name), F.lit(0)).alias("n_alerts"),
-            F.count(F.when(F.col(name) > 0, F.col("device_id"))).alias("n_devices"),
-            F.try_divide(F.sum(name), F.sum("n_events")).alias("alert_rate"),
+    """Alerts and alerting devices under every combination of the limits.
+
+    Events are counted once, by the highest limits they exceed; the combinations are then tried on
+    those counts.
+    """
+
+    def highest_exceeded(measure: str, limits: Sequence[int], per_unit: int) -> Column:
+        falling = sorted(limits, reverse=True)
+        return F.coalesce(*(F.when(F.col(measure) > limit / per_unit, limit) for limit in falling))
+
+    counts = events.groupBy(
+        "device_id",
+        highest_exceeded("temperature_c", temperatures_c, 1).alias("above_c"),
+        highest_exceeded("vibration_g", vibrations_mg, 1000).alias("above_mg"),
+    ).count()
+    # A count of zero gives every combination its row even if there are no events.
+    zero = events.sparkSession.range(1, numPartitions=1).toDF("count")
+    too_hot = F.col("above_c") >= F.col("temperature_limit")
+    alerts = too_hot | (F.col("above_mg") >= F.col("vibration_limit_mg"))
+    n_alerts = F.sum(F.when(alerts, F.col("count")).otherwise(0))
+    return (
+        counts.unionByName(zero, allowMissingColumns=True)
+        .withColumn("temperature_limit", F.explode(F.lit(list(temperatures_c))))
+        .withColumn("vibration_limit_mg", F.explode(F.lit(list(vibrations_mg))))
+        .groupBy("temperature_limit", "vibration_limit_mg")
+        .agg(
+            n_alerts.alias("n_alerts"),
+            F.count_distinct(F.when(alerts, F.col("device_id"))).alias("n_devices"),
+            F.try_divide(n_alerts, F.sum("count")).alias("alert_rate"),
         )
-        for name, (celsius, milli_g) in settings.items()
-    ]
-    return per_device.agg(F.inline(F.array(*outcomes)))
+    )
 
 
 def debounce_sweep(

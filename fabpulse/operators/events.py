@@ -63,6 +63,12 @@ def alerting(events: DataFrame, *required: str, limits: Limits = DEFAULT_LIMITS)
     return clean(events, *required, limits=limits).where(rules.is_alert(limits))
 
 
+def possible_alerts(messages: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """All messages that hold an alert, and few others. It costs far less than parsing them."""
+    bounds = {"temperature_c": limits.hot_c, "vibration_g": limits.vibration_g}
+    return messages.where(payload.may_exceed(F.col("msg_value"), bounds))
+
+
 def having(rows: DataFrame, *required: str) -> DataFrame:
     """The rows without a null in any ``required`` column. Unlike for ``dropna``, NaN is a value."""
     for name in required:

@@ -19,6 +19,7 @@ from fabpulse.functions.times import KPI_WINDOW, slot
 from fabpulse.operators import tile_math
 from fabpulse.operators.components import connected_components
 from fabpulse.operators.lookup import Lookup
+from fabpulse.operators.ordered import as_join_key
 from fabpulse.schemas import DOUBLE, LONG, STRING, schema
 from fabpulse.storage.workspace import materialize
 
@@ -45,21 +46,40 @@ def temperature_correlations(
             pairs = pairs.append_column(name, pa.repeat(value, len(pairs)))
         return pairs
 
-    means = (
-        events.withColumn("window", slot("event_ts", window))
-        .groupBy(*_MEETING, "device_id")
-        .agg(F.avg("temperature_c").alias("value"))
-    )
     found = schema(a=STRING, b=STRING, n_windows=LONG, correlation=DOUBLE, site=STRING, line=STRING)
     pair = (F.least("a", "b").alias("device_a"), F.greatest("a", "b").alias("device_b"))
     return (
-        _tile_meetings(means, [*_LINE, "device_id"], min_windows)
+        _tile_meetings(_window_means(events, window), [*_LINE, "device_id"], min_windows)
         .groupBy(*_LINE, *_TILES)
         .applyInArrow(correlate, found)
         .select(*_LINE, *pair, "n_windows", "correlation")
     )
 
 
+def correlations_with_line(
+    events: DataFrame, window: timedelta = KPI_WINDOW, min_windows: int = 10
+) -> DataFrame:
+    """How each device's window means compare with the mean of the other devices on its line.
+
+    It needs no pairs and no tiles, and so suits lines of any size.
+    """
+    own, others = F.col("value"), (F.col("total") - F.col("value")) / (F.col("n_devices") - 1)
+    means = _window_means(events, window)
+    lines = means.groupBy(*_MEETING).agg(F.sum(own).alias("total"), F.count("*").alias("n_devices"))
+    varies = F.least(F.max(own) - F.min(own), F.max(others) - F.min(others)) >= tile_math.MIN_SPAN
+    coefficient = F.try_divide(F.covar_pop(own, others), F.stddev_pop(own) * F.stddev_pop(others))
+    return (
+        means.join(lines.where(F.col("n_devices") > 1), _MEETING)
+        .groupBy(*_LINE, "device_id")
+        .agg(
+            F.count("*").alias("n_windows"),
+            F.avg(own - others).alias("mean_excess_c"),
+            F.when(varies, coefficient).alias("correlation"),
+        )
+        .where(F.col("n_windows") >= min_windows)
+    )
+
+
 def alert_groups(
     alerts: DataFrame, window: timedelta = KPI_WINDOW, min_windows: int = 3
 ) -> DataFrame:
@@ -87,6 +107,15 @@ def alert_groups(
     )
 
 
+def _window_means(events: DataFrame, window: timedelta) -> DataFrame:
+    """The mean temperature of each device in each meeting, as ``value``."""
+    return (
+        events.withColumn("window", as_join_key(slot("event_ts", window)))
+        .groupBy(*_MEETING, "device_id")
+        .agg(F.avg("temperature_c").alias("value"))
+    )
+
+
 def _tile_meetings(present: DataFrame, member: list[str], min_windows: int) -> DataFrame:
     """A row for each meeting and two tiles in it, with their devices as ``a`` and ``b``."""
     present = materialize(present)

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructField
 from fabpulse.config import DEFAULT_LIMITS, Limits
 from fabpulse.functions import rules
 from fabpulse.functions.numbers import finite
-from fabpulse.functions.payload import event_time
+from fabpulse.functions.payload import event_time, is_plainly_valid
 from fabpulse.functions.text import utf8_text
 from fabpulse.functions.times import (
     HOUR,
@@ -64,9 +64,9 @@ def recover_missing_keys(messages: DataFrame) -> DataFrame:
     falls back on the arrival; ``time_source`` says which it was. An event is ``recovered`` when
     it now has a device and at least one measure.
     """
-    broken = parse_messages(messages, *MESSAGE_ID, "msg_key", "broker_ts", "payload").where(
-        rules.has_missing_key()
-    )
+    suspects = messages.where(~is_plainly_valid(F.col("msg_value").cast("string")))
+    events = parse_messages(suspects, *MESSAGE_ID, "msg_key", "broker_ts", "payload")
+    broken = events.where(rules.has_missing_key())
     time_source = (
         F.when(F.col("event_ts").isNotNull(), "payload")
         .when(F.col("reparsed").isNotNull(), "reparsed")

@@ -194,15 +194,41 @@ def line_peer_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return peers.temperature_correlations(events)
 
 
-LINE_PEER_CORRELATION_SQL = f"""
-WITH {sql.READINGS}, means AS (
+_WINDOW_MEANS = f"""{sql.READINGS}, means AS (
     SELECT site, line, {sql.bucket("30 seconds", "event_ts")} AS window_start, device_id,
         avg(temperature_c) AS mean
-    FROM clean_readings WHERE temperature_c IS NOT NULL GROUP BY ALL
-)
+    FROM clean_readings WHERE COLUMNS(['temperature_c', 'device_id', 'site', 'line']) IS NOT NULL
+    GROUP BY ALL
+)"""
+
+LINE_PEER_CORRELATION_SQL = f"""
+WITH {_WINDOW_MEANS}
 SELECT site, line, a.device_id AS device_a, b.device_id AS device_b, count(*) AS n_windows,
     CASE WHEN least(max(a.mean) - min(a.mean), max(b.mean) - min(b.mean)) >= 0.001
         THEN corr(a.mean, b.mean) END AS correlation
 FROM means a JOIN means b USING (site, line, window_start)
 WHERE a.device_id < b.device_id GROUP BY ALL HAVING count(*) >= 10
 """
+
+
+def line_mean_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each device with the rest of its line, to find the one that goes its own way.
+
+    One row per line and device with ten or more 30-second windows in company: by how much it is
+    warmer than the others' mean, and how closely it follows that mean.
+    """
+    events = clean(tables.readings(spark, data_dir), "device_id", "site", "line", "temperature_c")
+    return peers.correlations_with_line(events)
+
+
+LINE_MEAN_CORRELATION_SQL = f"""
+WITH {_WINDOW_MEANS}, compared AS (
+    SELECT site, line, window_start, a.device_id, a.mean AS own, avg(b.mean) AS rest
+    FROM means a JOIN means b USING (site, line, window_start)
+    WHERE a.device_id <> b.device_id GROUP BY ALL
+)
+SELECT site, line, device_id, count(*) AS n_windows, avg(own - rest) AS mean_excess_c,
+    CASE WHEN least(max(own) - min(own), max(rest) - min(rest)) >= 0.001
+        THEN corr(own, rest) END AS correlation
+FROM compared GROUP BY ALL HAVING count(*) >= 10
+"""

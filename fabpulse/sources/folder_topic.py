@@ -72,7 +72,7 @@ class FolderTopic:
         if not self._files.exists(positions):
             return messages
         stored = self._spark.read.schema(POSITION).parquet(positions)
-        return unread(messages, Lookup(stored, self._files.size(positions)))
+        return unread(messages, Lookup(stored, stored.count(), self._files.size(positions)))
 
     def _starting_point(self, root: str, start: str | DataFrame) -> str:
         """The folder that records the first start. If there is none, this start is recorded."""

@@ -27,7 +27,7 @@ Consume = Callable[[bool], None]
 _READY = "_READY"
 
 # A batch may lie in a single file. Small row groups and splits let all cores parse it even so.
-_SMALL_ROW_GROUPS = {"parquet.block.size": str(2**20)}
+_SMALL_ROW_GROUPS = {"parquet.block.size": 2**20, "parquet.enable.dictionary#msg_value": False}
 _SMALL_SPLITS = {"spark.sql.files.openCostInBytes": "128k"}
 
 

@@ -15,6 +15,7 @@ from fabpulse.operators.events import clean
 from fabpulse.operators.kpis import additive_kpis, roll_up, windowed_kpis, with_hour_folders
 from fabpulse.operators.lookup import Lookup
 from fabpulse.schemas import CURATED, DOUBLE, LONG, STRING, TIMESTAMP, schema
+from fabpulse.storage.files import Files
 from fabpulse.storage.partitioned import PartitionedTable
 
 ROWS_PER_FILE = 5_000_000
@@ -52,6 +53,17 @@ class CuratedTable:
         """All rows, with ``date`` and ``hour`` as they are spelt in the folder names."""
         return self._table.read()
 
+    def newest_hour(self) -> tuple[str, str] | None:
+        """The last ``date`` and ``hour`` that hold rows, found without opening earlier ones."""
+        rows, path = self.read(), self._table.path
+        files = Files(rows.sparkSession)
+        for date_folder in reversed(files.folders(path)):
+            for hour_folder in reversed(files.folders(f"{path}/{date_folder}")):
+                date, hour = date_folder.removeprefix("date="), hour_folder.removeprefix("hour=")
+                if not rows.where((rows.date == date) & (rows.hour == hour)).isEmpty():
+                    return date, hour
+        return None
+
     def hours(self) -> DataFrame:
         """``n_files``, ``n_rows`` and the sum of ``n_events`` of each hour."""
         return self._table.file_counts(F.sum("n_events").alias("n_events"))

@@ -75,20 +75,21 @@ class PartitionedTable:
             F.count_distinct("_file").alias("n_files"), F.count("*").alias("n_rows"), *measures
         )
 
-    def balanced(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with one writer for a small partition, and as many as a large one takes."""
-        return rows.hint("rebalance", *self.partition_by)
+    def balanced(self, rows: DataFrame, writers: int = 1) -> DataFrame:
+        """``rows`` with ``writers`` for a small partition, and as many as a large one takes."""
+        writer = F.pmod(F.hash(*rows.columns), F.lit(writers)) if writers > 1 else F.lit(0)
+        return rows.withColumn("_writer", writer).hint("rebalance", *self.partition_by, "_writer")
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, writers: int = 1) -> None:
         """Add rows to their partitions."""
         self._check_writable()
-        self._write(self.balanced(rows), self.path)
+        self._write(self.balanced(rows, writers), self.path)
 
-    def append_new(self, rows: DataFrame) -> None:
+    def append_new(self, rows: DataFrame, writers: int = 1) -> None:
         """Add those of the distinct ``rows`` that equal no stored row. Null equals null."""
         is_copy = [F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in rows.columns]
         with self._counterpart(rows) as stored:
-            self.append(rows.alias("new").join(stored.alias("old"), is_copy, "anti"))
+            self.append(rows.alias("new").join(stored.alias("old"), is_copy, "anti"), writers)
 
     def replace_partitions(self, rows: DataFrame, change_id: str | None = None) -> None:
         """Make ``rows`` the whole content of their partitions.

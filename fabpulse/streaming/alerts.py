@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fabpulse.config import DEFAULT_LIMITS, Limits
-from fabpulse.operators.events import alert_records, parse_messages
+from fabpulse.operators.events import alert_records, parse_messages, possible_alerts
 from fabpulse.operators.positions import end_positions
 from fabpulse.schemas import COMMITTED_POSITION, MESSAGE_ID
 from fabpulse.sources.topic import Topic
@@ -25,6 +25,9 @@ class AlertPublisher(Consumer):
         self._topic = topic
         self._limits = limits
 
+    def worth_parsing(self, messages: DataFrame) -> DataFrame:
+        return possible_alerts(messages, self._limits)
+
     def writer(self, events: DataFrame) -> DataStreamWriter:
         return self._topic.sink(self._records(events))
 
@@ -63,7 +66,7 @@ class CommittingAlertPublisher(AlertPublisher):
         return self._commits.read().select(*COMMITTED_POSITION.names)
 
     def _publish_and_commit(self, messages: DataFrame, batch: BatchId) -> None:
-        records = self._records(parse_messages(messages, *MESSAGE_ID))
+        records = self._records(parse_messages(self.worth_parsing(messages), *MESSAGE_ID))
         self._topic.publish(records, delivery=str(batch))
         batch_id = F.lit(self._first_batch_id + batch.number).cast("long")
         stamp = {"consumer": F.lit(self.name), "batch_id": batch_id}

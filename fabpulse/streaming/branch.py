@@ -57,6 +57,10 @@ class Consumer(ABC):
     # The datasets it writes, for the lineage log.
     outputs: Sequence[str] = ()
 
+    def worth_parsing(self, messages: DataFrame) -> DataFrame:
+        """The messages whose events it may have a use for."""
+        return messages
+
     @abstractmethod
     def writer(self, stream: DataFrame, /) -> DataStreamWriter:
         """The query's transformations and sink, without trigger or checkpoint."""
@@ -88,7 +92,7 @@ class Branch:
         stream = self.source.stream(self.checkpoint, self.start)
         if self.consumer.takes_messages or "msg_value" not in stream.columns:
             return stream
-        return parse_messages(stream, *ORIGIN.names)
+        return parse_messages(self.consumer.worth_parsing(stream), *ORIGIN.names)
 
 
 class Monitor(Protocol):

@@ -127,6 +127,8 @@ class DistinctEvents(MergedTable):
 
     name = "distinct_events"
     columns = EVENT
+    # Nearly all of a batch falls into one hour, and none of it is summed up.
+    writers_per_hour: ClassVar[int] = 8
 
     def changes(self, events: DataFrame) -> DataFrame:
         return clean(events, limits=self._limits).select(*EVENT.names)
@@ -135,4 +137,4 @@ class DistinctEvents(MergedTable):
         return with_hour_folders(rows.distinct(), "event_ts")
 
     def merge_batch(self, changes: DataFrame, batch: BatchId) -> None:
-        self._table.append_new(self.reduce(changes))
+        self._table.append_new(self.reduce(changes), self.writers_per_hour)

@@ -25,7 +25,7 @@ from fabpulse.config import DEFAULT_LIMITS, Limits
 from fabpulse.functions.rules import is_hot, is_vibrating
 from fabpulse.functions.times import MINUTE, shifted
 from fabpulse.operators import sequences
-from fabpulse.operators.events import alerting, having
+from fabpulse.operators.events import alerting, having, possible_alerts
 from fabpulse.schemas import BOOLEAN, DOUBLE, LONG, STRING, TIMESTAMP, schema
 from fabpulse.storage.batch_log import BatchId, BatchLog, SnapshotLog
 from fabpulse.streaming.branch import Consumer, for_each_batch
@@ -118,6 +118,9 @@ class AlertCooldown(PatternWatch):
     columns = schema(device_id=STRING, notified_at=TIMESTAMP, n_alerts=LONG)
     default_span = 5 * MINUTE
 
+    def worth_parsing(self, messages: DataFrame) -> DataFrame:
+        return possible_alerts(messages, self._limits)
+
     def evidence(self, events: DataFrame) -> DataFrame:
         return alerting(events, "device_id", limits=self._limits).withColumn("n_alerts", F.lit(1))
 
@@ -150,6 +153,9 @@ class HeatThenVibration(PatternWatch):
     )
     default_span = MINUTE
 
+    def worth_parsing(self, messages: DataFrame) -> DataFrame:
+        return possible_alerts(messages, self._limits)
+
     def evidence(self, events: DataFrame) -> DataFrame:
         return alerting(events, "device_id", limits=self._limits).withColumns(
             {

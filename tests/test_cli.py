@@ -46,7 +46,11 @@ def test_from_publishing_to_reports(spark, cli, tmp_path):
     cli("follow", "sessions", "--once")
     sessions = spark.read.parquet(str(tmp_path / "out/sessions"))
     assert rows_of(sessions, "device_id", "n_events") == [("a", 2)]
-    assert "|sessions" in cli("runs", "progress")
+
+    cli("follow", "alert_table", "--once")
+    assert rows_of(spark.read.parquet(str(tmp_path / "out/alert_table")), "device_id") == [("a",)]
+    cli("follow", "baseline_deviations", "--once")
+    assert "|baseline_deviations" in cli("runs", "progress")
 
 
 def test_table_upkeep(spark, cli, tmp_path):

@@ -7,8 +7,15 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from fabpulse.config import Limits
 from fabpulse.functions import payload
-from fabpulse.operators.events import message_lines, message_text, parse_messages
+from fabpulse.operators.events import (
+    alerting,
+    message_lines,
+    message_text,
+    parse_messages,
+    possible_alerts,
+)
 from fabpulse.operators.payload_checks import field_usage, recover_measures, violations
 from fabpulse.operators.quality import recover_missing_keys
 from tests.builders import INF, NAN, NOON, messages
@@ -190,6 +197,27 @@ def test_shortcuts_of_the_payload_audits_change_no_result(spark, monkeypatch):
     assert audits() == with_shortcuts
 
 
+@pytest.mark.parametrize("limits", [Limits(), Limits(hot_c=78.6, vibration_g=0.12)])
+def test_no_alert_is_skipped_unparsed(spark, limits):
+    disguises = [
+        '"temperature_c":99',
+        '"temperature_c" : 99,"x":1',
+        '"temperature\\u005fc":99,"x":1',
+        '"temperature_c":9.9e1,"status":"temperature_c"',
+        '"temperature_c":99,"probe":{"temperature_c":1,"x":1}',
+        '"temperature_c":99,"\\"temperature_c":1,"old_temperature_c":1,"x":1',
+        '"vibration_g":NaN,"x":1',
+        '"vibration_g":"Infinity","x":1',
+    ]
+    disguised = [f"{CANONICAL[:-1]},{fields}}}" for fields in disguises]
+    values = messages(spark, [*disguised, None, *mangled(6000)])
+    candidates = possible_alerts(values, limits)
+    expected = rows_of(alerting(parse_messages(values, "msg_offset"), limits=limits))
+    assert [row[0] for row in expected[: len(disguises)]] == list(range(len(disguises)))
+    assert_rows(alerting(parse_messages(candidates, "msg_offset"), limits=limits), expected)
+    assert possible_alerts(messages(spark, [CANONICAL]), limits).isEmpty()
+
+
 def test_mangled_messages_parse_as_python_parses_them(spark):
     def expected(text):
         try:

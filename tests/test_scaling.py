@@ -15,7 +15,7 @@ from fabpulse.sources import tables
 from fabpulse.sources.replay import Replay
 from fabpulse.storage.curated import CuratedTable
 from tests.builders import kpi, kpis
-from tests.comparing import plan_of, rows_of
+from tests.comparing import assert_matches_sql, plan_of, rows_of
 
 # Spark would otherwise merge these tests' small shuffles into one task, or broadcast them.
 AS_IF_LARGE = {
@@ -41,11 +41,12 @@ def flood(spark):
 
 def test_a_report_opens_only_its_hour(spark, tmp_path):
     table = CuratedTable(spark, str(tmp_path)).append(kpis(spark, [kpi("a", 0), kpi("b", 3600)]))
-    for path in tmp_path.glob("*/hour=13/*.parquet"):
+    for path in tmp_path.glob("*/hour=12/*.parquet"):
         # Deliberately corrupted for the test: reading this hour would fail.
         path.write_bytes(b"not parquet")
-    report = latest_windows(table.read(), ("2025-08-17", "12"))
-    assert rows_of(report, "device_id") == [("a",)]
+    (tmp_path / "date=2025-08-18/hour=00").mkdir(parents=True)
+    report = latest_windows(table.read(), table.newest_hour())
+    assert rows_of(report, "device_id") == [("b",)]
     assert "TakeOrderedAndProject" in plan_of(report)
 
 
@@ -73,6 +74,7 @@ def test_a_filter_does_not_parse_the_payload_again(spark, sample_dir):
         ("smoothed_temperature", 1),
         ("time_in_status", 1),
         ("line_incidents", 1),
+        ("line_mean_correlation", 1),
         ("alert_kpi_context", 2),
     ],
 )
@@ -92,12 +94,21 @@ def test_a_flooding_device_is_summed_up_by_many_tasks(spark, flood):
 
 def test_a_flooding_device_meets_a_large_lookup_in_many_tasks(spark, flood, monkeypatch):
     models = Lookup.of(spark.range(1000).toDF("device"))
-    monkeypatch.setattr(lookup, "BROADCAST_LIMIT", 0)
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", 999)
     with session_settings(spark, AS_IF_LARGE):
         joined = models.join(flood, ["device"])
         assert "Broadcast" not in plan_of(joined) and largest_task_share(joined) < 0.1
 
 
+@pytest.mark.parametrize(
+    "name", ["alert_stream_resume", "baseline_deviation_stream", "consumer_lag", "offset_gaps"]
+)
+def test_jobs_give_the_same_without_any_broadcast(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
+    with session_settings(spark, AS_IF_LARGE):
+        assert_matches_sql(jobs()[name].run(spark, odd_dir), jobs()[name].sql, odd_dir)
+
+
 def test_a_replayed_batch_in_one_file_is_read_by_several_tasks(spark, data_root, tmp_path):
     messages = tables.event_topic(spark, f"{data_root}/sf0.1").read().limit(60_000)
     replay = Replay(spark, str(tmp_path)).enqueue(messages.withColumn("batch", F.lit(0)))

@@ -89,7 +89,7 @@ def test_a_lookup_too_large_to_broadcast_is_salted_with_the_same_result(spark, m
     table = Lookup.of(frame(spark, [("a", 1), ("c", 2)], schema(device_id=STRING, model=LONG)))
     expected = facts.join(table.rows, "device_id", how)
     assert_rows(table.join(facts, ["device_id"], how), expected)
-    monkeypatch.setattr(lookup, "BROADCAST_LIMIT", 0)
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
     assert_rows(table.join(facts, ["device_id"], how), expected)
 
 
