@@ -18,31 +18,12 @@ from fabpulse.schemas import ORIGIN
 from fabpulse.session import PARQUET_TIMES, session_defaults, session_settings
 from fabpulse.sources.topic import Source
 from fabpulse.storage.batch_log import BatchId
-from fabpulse.storage.files import Files
-from fabpulse.storage.workspace import is_local
+from fabpulse.streaming.tuning import query_defaults
 
 _POLL_SECONDS = 0.5
 # A query copies the session's settings as it starts, so two threads must not start at once.
 _STARTING = threading.Lock()
 
-# On a cluster, state can outgrow the heap. It spills to disk, and only changes are uploaded.
-_CLUSTER_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-# For checkpoints in an ordinary folder. Hadoop keeps checksums there already, and Spark's default
-# way of renaming would start several child processes for every file.
-_MOUNTED_CHECKPOINT = {
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing"
-        ".FileSystemBasedCheckpointFileManager"
-    ),
-}
-
 
 class Consumer(ABC):
     """Something to do with a stream of events. It knows its output, but not its source."""
@@ -120,27 +101,29 @@ def run(
     sources until one of them is stopped. ``close_windows`` allows a batch without messages, which
     writes the windows that the last messages have closed.
     """
+    streams = [branch.input() for branch in branches]
     queries: list[StreamingQuery] = []
-    try:
-        for branch in branches:
-            queries.append(_start(branch, once, close_windows, monitor))
+    # Spark's file sink looks this setting up in the caller's session, anew for every batch.
+    with session_defaults(streams[0].sparkSession, PARQUET_TIMES):
+        try:
+            for branch, stream in zip(branches, streams):
+                observed = monitor.observe(stream) if monitor else stream
+                queries.append(_start(branch, observed, once, close_windows))
+                if monitor:
+                    monitor.started(branch, queries[-1])
+            _wait(queries, once, monitor)
+        finally:
+            stopped = [query for query in queries if query.isActive]
+            for query in stopped:
+                query.stop()
             if monitor:
-                monitor.started(branch, queries[-1])
-        _wait(queries, once, monitor)
-    finally:
-        stopped = [query for query in queries if query.isActive]
-        for query in stopped:
-            query.stop()
-        if monitor:
-            monitor.ended(stopped)
+                monitor.ended(stopped)
 
 
-def _start(
-    branch: Branch, once: bool, close_windows: bool, monitor: Monitor | None
-) -> StreamingQuery:
-    consumer, stream = branch.consumer, branch.input()
+def _start(branch: Branch, stream: DataFrame, once: bool, close_windows: bool) -> StreamingQuery:
+    consumer = branch.consumer
     writer = (
-        consumer.writer(monitor.observe(stream) if monitor else stream)
+        consumer.writer(stream)
         .option("checkpointLocation", branch.checkpoint)
         .queryName(f"{consumer.name}_{zlib.crc32(branch.checkpoint.encode()):08x}")
     )
@@ -152,24 +135,12 @@ def _start(
     empty_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": str(close_windows).lower()}
     with (
         _STARTING,
-        session_defaults(spark, _query_defaults(spark, branch.checkpoint)),
+        session_defaults(spark, query_defaults(spark, branch.checkpoint)),
         session_settings(spark, {**consumer.settings, **empty_batches}),
     ):
         return writer.start()
 
 
-def _query_defaults(spark: SparkSession, checkpoint: str) -> dict[str, str]:
-    defaults = dict(PARQUET_TIMES)
-    if Files(spark).is_mounted(checkpoint):
-        defaults |= _MOUNTED_CHECKPOINT
-    if is_local(spark):
-        # State is never coalesced, and each of Spark's 200 partitions would write in every batch.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    else:
-        defaults |= _CLUSTER_STATE
-    return defaults
-
-
 def _wait(queries: Sequence[StreamingQuery], once: bool, monitor: Monitor | None) -> None:
     """Unlike ``awaitAnyTermination``, this ignores the session's other queries."""
     running = list(queries)

@@ -1,5 +1,6 @@
 """Windows over several batches and restarts. Every ``run`` is a restart from the checkpoint."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from fabpulse.operators.anomalies import window_baselines
@@ -14,7 +15,7 @@ from tests.comparing import assert_rows, rows_of
 @pytest.fixture(params=["heap", "rocksdb"])
 def state_store(request, monkeypatch, tmp_path):
     """Streams keep their state as they would on one machine, or as on a cluster."""
-    monkeypatch.setattr("fabpulse.streaming.branch.is_local", lambda _: request.param == "heap")
+    monkeypatch.setattr("fabpulse.streaming.tuning.is_local", lambda _: request.param == "heap")
     yield
     assert any(tmp_path.rglob("*.changelog")) == (request.param == "rocksdb")
 
@@ -73,6 +74,16 @@ def test_writers_per_hour_bounds_the_files(spark, tmp_path):
     assert len(data_files(tmp_path / "output")) == 2
 
 
+def test_window_times_are_stored_with_statistics(spark, tmp_path):
+    sender, _, branch = attach(spark, tmp_path, CuratedKpis)
+    sender.send(sent("a", 5), sent("z", 60))
+    run(branch)
+    [path] = data_files(tmp_path / "output")
+    stored = pq.read_metadata(tmp_path / "output" / path)
+    starts = stored.row_group(0).column(stored.schema.names.index("window_start"))
+    assert starts.statistics.min == at(0)
+
+
 def test_a_later_batch_can_join_two_open_sessions(spark, tmp_path, state_store):
     sender, sessions, branch = attach(spark, tmp_path, DeviceSessions)
     sender.send(sent("a", 0), sent("a", 70), sent("b", 0), sent("b", 60.001))
