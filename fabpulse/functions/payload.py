@@ -37,13 +37,15 @@ _MEASURE_TOKEN = rf'^(?:[-\d"]|{_STRING_MARK}(?:NaN|Infinity|-Infinity)\z)'
 _TEXT = r'[^"\\\x00-\x1f]*+'
 _NUMBER = r"(?:0|[1-9]\d{0,15}+)(?:\.\d{1,20}+)?+"
 _TEXT_FIELDS = "|".join(name for name in PAYLOAD.names if name not in MEASURES)
-# A device and a time, then only labels that are strings and other fields that are numbers.
+_LABEL = rf'"(?:status|site|line)": ?"{_TEXT}"'
+_NUMERIC_FIELD = rf'"(?!(?:{_TEXT_FIELDS})")\w++": ?-?{_NUMBER}'
+# A device and a time, which is captured, then only labels and fields that may be numbers.
 _USUAL_LAYOUT = (
     rf'^\{{"device_id": ?"{_TEXT}", ?"ts": ?"({DEVICE_TIME})"'
-    rf'(?:, ?"(?:(?:status|site|line)": ?"{_TEXT}"|(?!(?:{_TEXT_FIELDS})")\w++": ?-?{_NUMBER}))*+'
-    r"\}\z"
+    rf"(?:, ?(?:{_LABEL}|{_NUMERIC_FIELD}))*+\}}\z"
 )
-# A plain field that begins where the match before ended, and so never inside a string.
+# A field that begins where the match before ended, and so never inside a string. It captures all up
+# to the value, and then either a string's quote or a number's first digit.
 _NEXT_PLAIN_FIELD = rf'\G([{{,] ?"\w++": ?)(?:("){_TEXT}"|-?(?=(\d)){_NUMBER}(?=[,}}]))'
 
 
@@ -78,10 +80,10 @@ def may_exceed(raw: Column, limits: Mapping[str, float]) -> Column:
     In an object without nesting or escapes, the last mention of a name is the field that counts.
     """
     text = _without_last_byte(raw)
-    possible = text.contains("}") | text.contains("\\")
+    possible = text.contains("}") | raw.cast("string").contains("\\")
     for name, limit in limits.items():
-        sent = F.substring_index(F.substring_index(text, f'"{name}"', -1), ",", 1)
-        value = F.when(sent.startswith(":"), F.substr(sent, F.lit(2)).try_cast("double"))
+        colon_and_value = F.substring_index(F.substring_index(text, f'"{name}"', -1), ",", 1)
+        value = F.substr(colon_and_value, F.lit(2)).try_cast("double")
         possible |= F.coalesce(value > limit, F.lit(True))
     return possible
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fabpulse.storage.files import Files
@@ -20,18 +20,22 @@ SALTS = 32
 class Lookup:
     """A stored table of known size, such as one model per device or one position per partition."""
 
-    def __init__(self, rows: DataFrame, n_rows: int, stored_bytes: int) -> None:
+    def __init__(self, rows: DataFrame, stored_bytes: int) -> None:
         self.rows = rows
-        self._n_rows = n_rows
         self._stored_bytes = stored_bytes
 
     @classmethod
     def of(cls, rows: DataFrame) -> Lookup:
         """Compute ``rows`` once, and measure them."""
-        spark, size = rows.sparkSession, Observation()
+        spark = rows.sparkSession
         path = new_folder(spark, "lookup")
-        stored = materialize(rows.observe(size, F.count("*").alias("rows")), path)
-        return cls(stored, size.get["rows"], Files(spark).size(path))
+        return cls(materialize(rows, path), Files(spark).size(path))
+
+    def is_small(self) -> bool:
+        """Whether the table can be sent to every executor."""
+        if self._stored_bytes > MAX_BROADCAST_BYTES:
+            return False
+        return self.rows.coalesce(1).count() <= MAX_BROADCAST_ROWS
 
     def join(self, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """``facts`` with the columns of their lookup rows. ``facts`` may be a stream.
@@ -39,7 +43,7 @@ class Lookup:
         A small table is broadcast and the facts stay where they are. A large one is joined on
         the keys plus a salt, which comes from the row's content so that a retried task repeats it.
         """
-        if self._n_rows <= MAX_BROADCAST_ROWS and self._stored_bytes <= MAX_BROADCAST_BYTES:
+        if self.is_small():
             return facts.join(F.broadcast(self.rows), list(keys), how)
         salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), F.lit(SALTS)))
         copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))

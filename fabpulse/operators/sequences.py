@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from datetime import timedelta
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,7 +48,7 @@ def notifications(alert_counts: DataFrame, cooldown: timedelta) -> DataFrame:
         blocks.select(*keys, *_possible_outcomes(F.col("alerts")))
         .repartition("device_id")
         .sortWithinPartitions(*keys)
-        .mapInPandas(_chain_blocks(wait), "device_id string, block long, notified long")
+        .mapInArrow(_chain_blocks(wait), "device_id string, block long, notified long")
     )
 
     def notify(notices: Column, alert: Column) -> Column:
@@ -84,20 +84,22 @@ def _possible_outcomes(alerts: Column) -> list[Column]:
     ]
 
 
-def _chain_blocks(wait: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _chain_blocks(wait: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Gives each block the last notification before it. A closure travels without this package."""
 
-    def chain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         device = notified = None
         for blocks in batches:
+            columns = (blocks[name].to_numpy(False) for name in ("device_id", "firsts", "lasts"))
             before = []
-            for owner, firsts, lasts in zip(blocks.device_id, blocks.firsts, blocks.lasts):
+            for owner, firsts, lasts in zip(*columns):
                 if owner != device:
                     device, notified = owner, firsts[0] - wait
                 before.append(notified)
                 if (first := firsts.searchsorted(notified + wait)) < len(firsts):
                     notified = lasts[first]
-            yield blocks[["device_id", "block"]].assign(notified=before)
+            keys = blocks.select(["device_id", "block"])
+            yield keys.append_column("notified", pa.array(before, pa.int64()))
 
     return chain
 

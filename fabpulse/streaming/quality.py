@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import threading
 import uuid
 from functools import reduce
 
@@ -18,6 +19,9 @@ from fabpulse.storage.batch_log import BatchId, BatchLog
 from fabpulse.storage.files import Files, OwnedFolder
 from fabpulse.streaming.branch import Consumer, for_each_batch
 
+# How long to wait for the counts of a finished write before counting anew.
+OBSERVATION_WAIT_SECONDS = 60.0
+
 
 class QualityGate(Consumer):
     """Sees all events, unfiltered, and writes below ``root``:
@@ -48,11 +52,12 @@ class QualityGate(Consumer):
         One pass does both, so nothing is cached. The counts are taken by the writing tasks, of
         which Spark accepts exactly one attempt each, however often they are retried.
         """
-        counts = Observation()
+        observation, aggregates = Observation(), summary_counts(self._limits)
         staged = OwnedFolder(self._files, f"{self._root}/_staged/{uuid.uuid4().hex}")
-        faulty = quarantine(events.observe(counts, *summary_counts(self._limits)), self._limits)
+        faulty = quarantine(events.observe(observation, *aggregates), self._limits)
         faulty.write.parquet(staged.path, mode="append", partitionBy="reason")
-        summary = json.dumps(counts.get | {"epoch_id": batch.number}, separators=(",", ":"))
+        counts = _observed(observation) or events.agg(*aggregates).first().asDict()
+        summary = json.dumps(counts | {"epoch_id": batch.number}, separators=(",", ":"))
         self._files.write_new(f"{staged.path}/summary/summary.json", summary + "\n")
         for reason, log in self._quarantines.items():
             log.adopt(f"{staged.path}/reason={reason}", batch)
@@ -88,3 +93,12 @@ class QualityGate(Consumer):
             .agg(*(count.alias(name) for name, count in counts.items()))
         )
         return self.summaries().join(stored, ["run", "batch"], "left").fillna(0, list(counts))
+
+
+def _observed(observation: Observation) -> dict[str, int] | None:
+    """None if the values do not come: they travel as a listener event, which Spark may drop."""
+    received = []
+    waiter = threading.Thread(target=lambda: received.append(observation.get), daemon=True)
+    waiter.start()
+    waiter.join(OBSERVATION_WAIT_SECONDS)
+    return received[0] if received else None

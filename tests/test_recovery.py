@@ -1,11 +1,13 @@
 """Consumers that write batch by batch give the same result however they are cut and crashed."""
 
+import time
 from datetime import timedelta
 from random import Random
 
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import Observation
 from pyspark.sql.streaming import DataStreamWriter
 
 from fabpulse.operators.anomalies import window_baselines
@@ -97,6 +99,14 @@ def test_retried_tasks_are_counted_and_quarantined_once(spark, tmp_path):
     assert_rows(gate.audit(), [("r", 0, 30, 10, 10, 10, 0, 10, 10)])
 
 
+def test_counts_that_get_lost_on_their_way_are_taken_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Observation, "get", property(lambda _: time.sleep(600)))
+    monkeypatch.setattr("fabpulse.streaming.quality.OBSERVATION_WAIT_SECONDS", 0.1)
+    gate = QualityGate(spark, str(tmp_path))
+    gate.write_batch(events(spark, [event(), event(None)]), BatchId("r", 0))
+    assert_rows(gate.totals(), [(2, 0, 1, 0)])
+
+
 def watch(spark, tmp_path, kind):
     sender = Sender(spark, tmp_path)
     consumer = kind(spark, str(tmp_path / "output"), lateness=timedelta(seconds=30))
