@@ -14,6 +14,7 @@ from fabpulse.config import DEFAULT_LIMITS, EARLIEST, Limits
 from fabpulse.operators import kpis
 from fabpulse.operators.events import clean, message_text
 from fabpulse.schemas import CURATED, DOUBLE, EVENT, LONG, ORIGIN, STRING, TIMESTAMP, schema
+from fabpulse.storage.files import Files
 from fabpulse.storage.workspace import read_folder
 from fabpulse.streaming.branch import Consumer
 
@@ -81,6 +82,8 @@ class EventHistory(AppendedTable):
         """The events of committed batches as a stream, from the table's beginning."""
         if not isinstance(start, str) or start != EARLIEST:
             raise ValueError("the event history can only be read from its beginning")
+        # A reader may attach before the writer has started, and Spark wants the folder to exist.
+        Files(self._spark).make_folder(self.uri)
         return self._spark.readStream.schema(self.columns).parquet(self.uri)
 
 
