@@ -6,10 +6,10 @@ from collections.abc import Callable
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fabpulse.llm.arrays import bounded_slices, numbers
+from fabpulse.llm.arrays import BATCH_BYTES, bounded_slices, numbers
 
 
 def valid_text(text: Column | str = "text") -> Column:
@@ -27,11 +27,22 @@ def lottery(*columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(2**53)
 
 
-def per_text(compute: Callable[[pa.Array], pa.Array], text: Column | str, result: str) -> Column:
-    """Apply a function with one result per text to batches of bounded size. Null is empty."""
+def sample(rows: DataFrame, size: int, total: int, *columns: str) -> DataFrame:
+    """At most ``size`` of ``total`` rows, drawn by lottery. Hardly more leave their tasks."""
+    share = (size + 4 * size**0.5) / max(total, 1)
+    return rows.where(lottery(*columns) < share).orderBy(lottery(*columns)).limit(size)
+
+
+def per_text(
+    compute: Callable[[pa.Array], pa.Array],
+    text: Column | str,
+    result: str,
+    limit: int = BATCH_BYTES,
+) -> Column:
+    """Apply a function with one result per text to batches of ``limit`` bytes. Null is empty."""
 
     def in_batches(texts: pa.Array) -> pa.Array:
-        parts = bounded_slices(numbers(pc.binary_length(texts)))
+        parts = bounded_slices(numbers(pc.binary_length(texts)), limit)
         return pa.concat_arrays([compute(texts[part]) for part in parts])
 
     # Marked so that the optimizer does not evaluate it once for a filter and again for its value.
