@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fabpulse.llm import byte_bpe
 from fabpulse.llm.columns import whole_text
+from fabpulse.llm.language_id import fit_language_tagger
+from fabpulse.llm.language_model import LatticeModel
 from fabpulse.llm.main_text import main_text
+from fabpulse.llm.near_duplicates import NearDuplicates
 from fabpulse.llm.packing import pack_documents
 from fabpulse.llm.pretokens import tokenizer_file
+from fabpulse.llm.quality import fit_quality_scorer
+from fabpulse.llm.similar_vectors import PivotIndex
 from fabpulse.llm.substrings import remove_repeats
 
 
@@ -18,6 +23,48 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def _is_held_out(folds: int) -> Column:
+    """One of ``folds`` documents is kept from training, chosen by its id; never one without."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(2).alias("held_out")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn what junk looks like from the documents themselves, and judge every one of them."""
+    docs = read_table(spark, data_dir, "documents")
+    verdict = fit_quality_scorer(docs).judge("text").alias("verdict")
+    return docs.select("doc_id", verdict).select("doc_id", "verdict.*")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn languages from three quarters of the documents, and predict them for all."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _is_held_out(4)
+    found = fit_language_tagger(docs.where(~held_out)).identify("text").alias("found")
+    identified = docs.select("doc_id", found)
+    return identified.select("doc_id", held_out, F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adapt a subword model to six sevenths of the documents, and score all under it."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _is_held_out(7)
+    model = LatticeModel.fit(docs.where(~held_out), tokenizer_file("piece_bpe_32k.model"))
+    train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
+    return model.score(docs).select(
+        "doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents that share 80 % of their four-word shingles, keeping each group's first."""
+    groups = NearDuplicates(shingle_words=4).groups(read_table(spark, data_dir, "documents"))
+    return groups.drop("is_first").withColumn("kept", F.equal_null("doc_id", "component_id"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group vectors with a cosine of at least 0.95, keeping each group's first."""
+    groups = PivotIndex(threshold=0.95).groups(read_table(spark, data_dir, "embeddings"))
+    return groups.withColumn("kept", F.equal_null("vec_id", "component_id"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 1024 tokens, and list the pieces with their checksums.
 
