@@ -9,10 +9,11 @@ from fabpulse.operators import kpis, quality
 from fabpulse.operators.events import clean
 from fabpulse.plans import sql
 from fabpulse.sources import tables
-from fabpulse.storage.curated import CuratedTable, write_tiers
+from fabpulse.storage.curated import CuratedTable, last_filled_hour, write_tiers
 from fabpulse.storage.workspace import new_folder
 
 _STORED_NAMES = {"date": "kpi_date", "hour": "kpi_hour"}
+_FILES_PER_HOUR = 3
 
 
 def _new_table(spark: SparkSession) -> CuratedTable:
@@ -30,7 +31,9 @@ def latest_kpi_report(
     Rows come newest first and then by device, with the mean temperature rounded to two decimals.
     ``date_and_hour`` is spelt like the folders: ('2026-03-08', '07').
     """
-    return kpis.latest_windows(tables.curated_kpis(spark, data_dir), date_and_hour, limit)
+    stored = tables.curated_kpis(spark, data_dir)
+    chosen = date_and_hour or last_filled_hour(stored, tables.curated_hours(spark, data_dir))
+    return kpis.latest_windows(stored, chosen, limit)
 
 
 LATEST_KPI_REPORT_SQL = f"""
@@ -123,13 +126,16 @@ def curated_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact every hour of the table, dropping exact copies, and report before and after.
 
     Rows of one device and window that differ in any column all stay. The old files remain until the
-    new ones are complete, so an interrupted run loses nothing.
+    new ones are complete, so an interrupted run loses nothing. The table is first stored as a
+    stream leaves it, with several files in each hour, and then compacted in place.
     """
-    table, compacted = _new_table(spark), _new_table(spark)
-    before = table.append(tables.curated_kpis(spark, data_dir)).compact(into=compacted)
+    stored = tables.curated_kpis(spark, data_dir)
+    writer = F.pmod(F.hash(*stored.columns), F.lit(_FILES_PER_HOUR))
+    table = _new_table(spark).replace_hours(stored.repartition("date", "hour", writer))
+    before = table.compact()
     return (
         before.select("date", "hour", F.col("n_rows").alias("rows_before"))
-        .join(compacted.hours(), ["date", "hour"])
+        .join(table.hours(), ["date", "hour"])
         .select(
             "date",
             "hour",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 from datetime import timedelta
 from functools import reduce
 
@@ -15,7 +16,6 @@ from fabpulse.operators.events import clean
 from fabpulse.operators.kpis import additive_kpis, roll_up, windowed_kpis, with_hour_folders
 from fabpulse.operators.lookup import Lookup
 from fabpulse.schemas import CURATED, DOUBLE, LONG, STRING, TIMESTAMP, schema
-from fabpulse.storage.files import Files
 from fabpulse.storage.partitioned import PartitionedTable
 
 ROWS_PER_FILE = 5_000_000
@@ -41,28 +41,25 @@ _AUDIT = schema(merge_id=STRING, action=STRING)
 class CuratedTable:
     """KPIs in ``date=/hour=`` folders.
 
-    The folder that the streaming KPI branch appends to can be read and compacted into another,
-    but not changed in place, because the branch keeps its own log of that folder's files.
+    The streaming KPI branch keeps its own log of its folder's files, so that folder is never
+    changed. Its backfills and upserts go to ``<path>_corrections`` and are laid over it in every
+    read. Windows that the stream writes behind an hour's last corrected one stay visible.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = PartitionedTable(spark, path, CURATED)
-        self._audited = PartitionedTable(spark, path, schema(CURATED, _AUDIT))
+        self._is_streamed = self._table.is_streamed()
+        changed = f"{path.rstrip('/')}_corrections" if self._is_streamed else path
+        self._changed = PartitionedTable(spark, changed, CURATED) if changed != path else self._table
+        self._audited = PartitionedTable(spark, changed, schema(CURATED, _AUDIT))
 
     def read(self) -> DataFrame:
         """All rows, with ``date`` and ``hour`` as they are spelt in the folder names."""
-        return self._table.read()
+        return self._with_streamed(self._changed.read())
 
     def newest_hour(self) -> tuple[str, str] | None:
         """The last ``date`` and ``hour`` that hold rows, found without opening earlier ones."""
-        rows, path = self.read(), self._table.path
-        files = Files(rows.sparkSession)
-        for date_folder in reversed(files.folders(path)):
-            for hour_folder in reversed(files.folders(f"{path}/{date_folder}")):
-                date, hour = date_folder.removeprefix("date="), hour_folder.removeprefix("hour=")
-                if not rows.where((rows.date == date) & (rows.hour == hour)).isEmpty():
-                    return date, hour
-        return None
+        return last_filled_hour(self.read(), self._table.partitions() + self._changed.partitions())
 
     def hours(self) -> DataFrame:
         """``n_files``, ``n_rows`` and the sum of ``n_events`` of each hour."""
@@ -74,13 +71,18 @@ class CuratedTable:
         self._table.append(kpis)
         return self
 
+    def replace_hours(self, kpis: DataFrame) -> CuratedTable:
+        """Make KPIs the whole content of their hours, with a file per hour from each task."""
+        self._changed.finish_interrupted()
+        self._changed.replace_partitions(kpis)
+        return self
+
     def backfill(
         self, events: DataFrame, window: str = "30 seconds", limits: Limits = DEFAULT_LIMITS
     ) -> None:
         """Replace every hour in which ``events`` has clean rows by KPIs computed from them."""
-        self._table.finish_interrupted()
         recomputed = with_hour_folders(windowed_kpis(clean(events, limits=limits), window))
-        self._table.replace_partitions(self._table.balanced(recomputed))
+        self.replace_hours(self._changed.balanced(recomputed))
 
     def upsert(self, changes: DataFrame) -> DataFrame:
         """Merge in one row per device and window, rewriting only the hours concerned.
@@ -90,9 +92,12 @@ class CuratedTable:
         """
         merge_id = uuid.uuid4().hex
         rows = with_hour_folders(changes).withColumn("merge_id", F.lit(merge_id))
-        self._audited.merge(merge_id, rows, _merged)
+        self._audited.merge(
+            merge_id, rows, lambda stored, new: _merged(self._with_streamed(stored, new), new)
+        )
         action = F.when(F.col("merge_id") == merge_id, F.col("action")).otherwise("kept")
-        return self._audited.read().select(*CURATED.names, action.alias("action"))
+        audited = self._with_streamed(self._audited.read())
+        return audited.select(*CURATED.names, action.alias("action"))
 
     def compact(
         self,
@@ -104,18 +109,40 @@ class CuratedTable:
 
         The result replaces those hours here, or in the table ``into``. Either way the old files
         stay until the new ones are complete. Returns their ``n_files`` and ``n_rows`` beforehand.
+        A streamed table can be compacted only into another, which takes its corrections along.
         """
         target = (into or self)._table
         self._table.finish_interrupted()
         target.finish_interrupted()
         chosen = F.lit(True) if date is None else F.col("date") == date
         before = Lookup.of(self._table.file_counts().where(chosen))
-        rows = before.join(self.read().where(chosen).distinct(), ["date", "hour"])
+        rows = before.join(self.read().where(chosen).distinct(), ["date", "hour"], "left")
         n_files = F.least("n_files", F.ceil(F.col("n_rows") / rows_per_file))
         file = F.pmod(F.xxhash64(*CURATED.names), n_files)
         target.replace_partitions(rows.repartition("date", "hour", file))
         return before.rows
 
+    def _with_streamed(self, corrected: DataFrame, hours: DataFrame | None = None) -> DataFrame:
+        """Add the streamed rows that no correction covers, optionally only those of ``hours``."""
+        if not self._is_streamed:
+            return corrected
+        streamed = self._table.read()
+        if hours is not None:
+            streamed = streamed.join(hours.select("date", "hour").distinct(), ["date", "hour"])
+        covered = corrected.groupBy("date", "hour").agg(F.max("window_start").alias("covered"))
+        is_newer = F.col("covered").isNull() | (F.col("window_start") > F.col("covered"))
+        newer = streamed.join(covered, ["date", "hour"], "left").where(is_newer).drop("covered")
+        return corrected.unionByName(newer, allowMissingColumns=True)
+
+
+def last_filled_hour(kpis: DataFrame, folders: Iterable[str]) -> tuple[str, str] | None:
+    """The last of a table's folders of date and hour that holds rows. It opens no earlier one."""
+    for folder in sorted(set(folders), reverse=True):
+        date, hour = (name.partition("=")[2] for name in folder.split("/"))
+        if not kpis.where((F.col("date") == date) & (F.col("hour") == hour)).isEmpty():
+            return date, hour
+    return None
+
 
 def _merged(stored: DataFrame, changes: DataFrame) -> DataFrame:
     same_key = F.col("device_id").eqNullSafe(F.col("key_device")) & (

@@ -7,11 +7,16 @@ Nothing is removed unless this process made it. Other data that has to make way
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+# On an object store every move is a copy, during which the caller only waits.
+_PARALLEL_MOVES = 16
+
 
 class Files:
     """Looks at, writes and moves small things on the storage that a session is set up for."""
@@ -98,12 +103,19 @@ class Files:
             for name in self.names(source):
                 self.move(f"{source}/{name}", f"{target}/{name}")
 
+    def move_all(self, source: str, target: str, folders: Iterable[str]) -> None:
+        """Move those ``folders`` of ``source`` that exist into ``target``, several at a time."""
+
+        def move_one(folder: str) -> None:
+            if self.exists(f"{source}/{folder}"):
+                self.move(f"{source}/{folder}", f"{target}/{folder}")
+
+        with ThreadPoolExecutor(_PARALLEL_MOVES) as movers:
+            list(movers.map(move_one, folders))
+
     def set_aside(self, dataset: str, *folders: str) -> None:
         """Move those of a dataset's ``folders`` that exist out of its readers' sight."""
-        kept = f"{dataset}/_replaced/{uuid.uuid4().hex}"
-        for folder in folders:
-            if self.exists(f"{dataset}/{folder}"):
-                self.move(f"{dataset}/{folder}", f"{kept}/{folder}")
+        self.move_all(dataset, f"{dataset}/_replaced/{uuid.uuid4().hex}", folders)
 
 
 class OwnedFolder:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,28 +45,59 @@ class PartitionedTable:
         self._own: dict[str, PublishedFolder] = {}
 
     def read(self) -> DataFrame:
-        """All rows. A filter on the partition columns reads only the matching folders."""
-        return read_folder(self._spark, self.path, self.columns)
+        """All rows. A filter on the partition columns reads only the matching folders.
+
+        A change that is staged in full counts as made, even if its swap was cut short. Should a
+        writer move the listed files before they are read, reading fails; it does not come up short.
+        """
+        while True:
+            unfinished = self._unfinished()
+            staged_rows = [read_folder(self._spark, staged, self.columns) for staged in unfinished]
+            rows = read_folder(self._spark, self.path, self.columns)
+            if self._unfinished() == unfinished:
+                break
+        names = (F.concat(F.lit(f"{name}="), name) for name in self.partition_by)
+        folder = F.concat_ws("/", *names)
+        for staged, new_rows in zip(unfinished, staged_rows):
+            if not unfinished[staged]:
+                rows = rows.where(~folder.isin(self._partitions_in(staged)))
+            rows = rows.union(new_rows)
+        return rows
 
     def is_empty(self) -> bool:
         """Whether the table has no partition yet."""
         return not self._files.folders(self.path)
 
+    def is_streamed(self) -> bool:
+        """Whether a streaming file sink keeps a log of the table's files."""
+        return self._files.exists(f"{self.path}/_spark_metadata")
+
+    def partitions(self) -> list[str]:
+        """The folders of all partitions in order, such as ``date=2026-03-08/hour=07``."""
+        roots = (self.path, *self._unfinished())
+        return sorted({folder for root in roots for folder in self._partitions_in(root)})
+
+    def has_partition(self, folder: str) -> bool:
+        """Whether that folder is part of the table."""
+        return self._files.exists(f"{self.path}/{folder}")
+
+    def read_partitions(self, folders: Iterable[str]) -> DataFrame:
+        """The rows of those of the ``folders`` that exist, for the table's writer."""
+        stored = [f"{self.path}/{folder}" for folder in folders if self.has_partition(folder)]
+        if not stored:
+            return empty_rows(self._spark, self.columns)
+        reader = self._spark.read.schema(self.columns).option("basePath", self.path)
+        return reader.parquet(*stored).select(*self.columns.names)
+
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of those partitions into which ``rows`` fall."""
+        """The stored rows of those partitions into which ``rows`` fall, for the table's writer."""
         touched = rows.select(*self.partition_by).distinct()
         named = touched.take(MAX_NAMED_PARTITIONS + 1)
         if len(named) > MAX_NAMED_PARTITIONS:
             return self.read().join(touched, self.partition_by, "semi").select(*self.columns.names)
-        folders = [
-            "/".join([self.path, *(f"{name}={row[name]}" for name in self.partition_by)])
-            for row in named
-        ]
-        stored = [folder for folder in folders if self._files.exists(folder)]
-        if not stored:
-            return empty_rows(self._spark, self.columns)
-        reader = self._spark.read.schema(self.columns).option("basePath", self.path)
-        return reader.parquet(*stored).select(*self.columns.names)
+        return self.read_partitions(
+            "/".join(f"{name}={row[name]}" for name in self.partition_by) for row in named
+        )
 
     def file_counts(self, *measures: Column) -> DataFrame:
         """``n_files`` and ``n_rows`` of each partition, with any further aggregates."""
@@ -78,6 +109,9 @@ class PartitionedTable:
     def balanced(self, rows: DataFrame, writers: int = 1) -> DataFrame:
         """``rows`` with ``writers`` for a small partition, and as many as a large one takes."""
         writer = F.pmod(F.hash(*rows.columns), F.lit(writers)) if writers > 1 else F.lit(0)
+        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") != "true":
+            # As in the batches of a stream with state, where Spark would ignore the hint.
+            return rows.repartition(*self.partition_by, writer)
         return rows.withColumn("_writer", writer).hint("rebalance", *self.partition_by, "_writer")
 
     def append(self, rows: DataFrame, writers: int = 1) -> None:
@@ -91,8 +125,10 @@ class PartitionedTable:
         with self._counterpart(rows) as stored:
             self.append(rows.alias("new").join(stored.alias("old"), is_copy, "anti"), writers)
 
-    def replace_partitions(self, rows: DataFrame, change_id: str | None = None) -> None:
-        """Make ``rows`` the whole content of their partitions.
+    def replace_partitions(
+        self, rows: DataFrame, change_id: str | None = None, emptied: Iterable[str] = ()
+    ) -> None:
+        """Make ``rows`` the whole content of their partitions, and of the folders ``emptied``.
 
         ``rows`` may come from the table itself. They are staged in full before a partition is
         touched, which Spark's own overwrite does too, but here ``finish_interrupted`` can complete
@@ -102,6 +138,8 @@ class PartitionedTable:
         change_id = change_id or uuid.uuid4().hex
         staged = OwnedFolder(self._files, f"{self.path}/_staged/{change_id}@{uuid.uuid4().hex}")
         self._write(rows, staged.path)
+        for folder in emptied:
+            self._files.make_folder(f"{staged.path}/{folder}")
         self._files.write_new(f"{staged.path}/{_READY}")
         partitions = self._partitions_in(staged.path)
         for partition in partitions:
@@ -118,19 +156,30 @@ class PartitionedTable:
 
         Returns False, and does nothing, if the table has seen this ``change_id`` before.
         """
-        self.finish_interrupted()
-        if self._is_applied(change_id):
+        if self.has_seen(change_id):
             return False
         with self._counterpart(rows) as stored:
             self.replace_partitions(self.balanced(combine(stored, rows)), change_id)
         return True
 
+    def has_seen(self, change_id: str) -> bool:
+        """Whether that change has been made. If it was interrupted, it is completed now."""
+        self.finish_interrupted()
+        return self._is_applied(change_id)
+
     def finish_interrupted(self) -> None:
         """Complete a change that was staged but not swapped in. Every writer begins with this."""
-        for name in self._files.folders(f"{self.path}/_staged"):
-            staged, change_id = f"{self.path}/_staged/{name}", name.rpartition("@")[0]
-            if self._files.exists(f"{staged}/{_READY}") and not self._is_applied(change_id):
-                self._swap_in(staged, self._partitions_in(staged), change_id)
+        for staged in self._unfinished():
+            self._swap_in(staged, self._partitions_in(staged), _change_id(staged))
+
+    def _unfinished(self) -> dict[str, bool]:
+        """The folders of changes that await their swap, and whether the old rows have made way."""
+        root = f"{self.path}/_staged"
+        return {
+            staged: self._files.exists(f"{staged}/{_CLEARED}")
+            for staged in (f"{root}/{name}" for name in self._files.folders(root))
+            if self._files.exists(f"{staged}/{_READY}") and not self._is_applied(_change_id(staged))
+        }
 
     @contextmanager
     def _counterpart(self, rows: DataFrame) -> Iterator[DataFrame]:
@@ -151,12 +200,11 @@ class PartitionedTable:
         if not self._files.exists(f"{staged}/{_CLEARED}"):
             self._files.set_aside(self.path, *partitions)
             self._files.write_new(f"{staged}/{_CLEARED}")
-        for folder in self._files.folders(staged):
-            self._files.move(f"{staged}/{folder}", f"{self.path}/{folder}")
+        self._files.move_all(staged, self.path, partitions)
         self._files.write_new(f"{self.path}/_applied/{change_id}")
 
     def _check_writable(self) -> None:
-        if self._files.exists(f"{self.path}/_spark_metadata"):
+        if self.is_streamed():
             raise ValueError(
                 f"{self.path} belongs to a streaming file sink, whose log would not show the "
                 "change; compact it into another folder and change that one"
@@ -165,3 +213,7 @@ class PartitionedTable:
     def _write(self, rows: DataFrame, path: str) -> None:
         with session_defaults(rows.sparkSession, _KEEP_WRITERS | PARQUET_TIMES):
             rows.select(*self.columns.names).write.parquet(path, "append", self.partition_by)
+
+
+def _change_id(staged: str) -> str:
+    return staged.rpartition("/")[2].rpartition("@")[0]

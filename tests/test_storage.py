@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import DataFrame
 
+from fabpulse.plans.curated import curated_compaction
 from fabpulse.schemas import CURATED, KPI
 from fabpulse.storage import partitioned
 from fabpulse.storage.curated import CuratedTable, write_tiers
@@ -114,10 +115,12 @@ def dying_at_rename(monkeypatch, number):
 
 
 @pytest.mark.parametrize("fatal", range(4))
-def test_a_compaction_that_dies_while_swapping_loses_no_rows(spark, table, monkeypatch, fatal):
+def test_a_compaction_that_dies_while_swapping_loses_no_rows(spark, folder, monkeypatch, fatal):
+    table = CuratedTable(spark, str(folder))
     distinct = fragment(spark, table)
     with dying_at_rename(monkeypatch, fatal):
         table.compact(rows_per_file=1)
+    assert_rows(CuratedTable(spark, str(folder)).read(), distinct)
     table.append(kpis(spark, []))
     assert_rows(table.read(), distinct)
 
@@ -129,6 +132,7 @@ def test_a_merge_that_dies_within_a_new_day_is_completed_once(spark, folder, mon
     with dying_at_rename(monkeypatch, 1):
         table.merge("second", kpis(spark, added), DataFrame.unionByName)
     restarted = PartitionedTable(spark, str(folder), CURATED)
+    assert_rows(restarted.read(), [kpi("a"), *added])
     assert not restarted.merge("second", kpis(spark, added), DataFrame.unionByName)
     assert_rows(restarted.read(), [kpi("a"), *added])
 
@@ -164,6 +168,30 @@ def test_the_streams_own_folder_is_compacted_elsewhere_but_never_changed(spark,
     assert rows_of(table.hours(), "n_files", "n_rows") == [(1, 30)]
 
 
+def test_corrections_and_fresh_windows_of_the_streamed_table_show_in_one_read(spark, tmp_path):
+    sender, landing = Sender(spark, tmp_path), str(tmp_path / "landing")
+    branch = Branch(CuratedKpis(spark, landing), sender.topic, str(tmp_path / "checkpoint"))
+    sender.send(sent("a", -HOUR), sent("b", -HOUR), sent("gone", 0), sent("a", 60))
+    run(branch)
+    streamed = CuratedTable(spark, landing)
+    streamed.backfill(events(spark, [event("a", 1, 61.0)]))
+    streamed.upsert(kpis(spark, [kpi("a", -HOUR, 62.0)]).select(*KPI.names))
+    sender.send(sent("a", HOUR), sent("z", 2 * HOUR))
+    run(branch)
+    corrected = [kpi("a", -HOUR, 62.0), kpi("b", -HOUR), kpi("a", 0, 61.0)]
+    assert_rows(streamed.read(), [*corrected, kpi("a", 60), kpi("a", HOUR)])
+    assert streamed.newest_hour() == ("2025-08-17", "13")
+
+
+def test_the_compaction_job_merges_files_in_place(spark, sample_dir):
+    report = curated_compaction(spark, sample_dir)
+    [compacted, *_] = (path for path in report.inputFiles() if "/hour=" in path)
+    root = Path(compacted.removeprefix("file:")).parents[2]
+    assert len(data_files(root)) == report.count()
+    before = spark.read.parquet(*(path for path in report.inputFiles() if "/hour=" not in path))
+    assert sum(n_files for (n_files,) in rows_of(before, "n_files")) > 1.5 * report.count()
+
+
 @pytest.mark.parametrize("max_named", [1000, 1])
 def test_reading_the_touched_partitions(spark, folder, monkeypatch, max_named):
     monkeypatch.setattr(partitioned, "MAX_NAMED_PARTITIONS", max_named)
