@@ -68,6 +68,11 @@ def _follow(spark: SparkSession, settings: Settings, args: argparse.Namespace) -
     run(branch, once=args.once, monitor=RunLog(spark, settings.run_log))
 
 
+def _show(spark: SparkSession, settings: Settings, args: argparse.Namespace) -> None:
+    """Show what a further consumer has found so far."""
+    _deliver(_consumer(spark, settings, CONSUMERS[args.consumer]).read(), args)
+
+
 def _consumer(spark: SparkSession, settings: Settings, kind: type[Consumer]) -> Consumer:
     path, limits = settings.output(kind.name), settings.limits
     if kind is live_windows.BaselineDeviations:
@@ -172,6 +177,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add("run", _run, "--once")
     add("follow", _follow, "--once").add_argument("consumer", choices=CONSUMERS)
+    add("show", _show, "--output", rows=20).add_argument("consumer", choices=CONSUMERS)
     add("runs", _runs, "--output", rows=20).add_argument("log", choices=("progress", "lineage"))
     add("tail", _tail, "--once", rows=5)
     add("dump-alerts", _dump_alerts, "--output", rows=20)

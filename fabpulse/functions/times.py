@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -73,6 +74,11 @@ def utc_day(time: Column | str) -> Column:
     return F.date_from_unix_date(slot(time, DAY).cast("int"))
 
 
+def hour_folder(hour: int) -> str:
+    """The folder of the hour with this ``slot`` number, in a table by date and hour."""
+    return f"date={np.datetime64(hour, 'h')}".replace("T", "/hour=")
+
+
 def hour_folders(time: Column | str) -> dict[str, Column]:
     """The ``date`` (yyyy-MM-dd) and ``hour`` (HH) folder names of an instant."""
     return {

@@ -1,8 +1,4 @@
-"""Patterns in the order of a device's events: cooldowns, heat before vibration, and silence.
-
-Each pattern comes with a ``condense_*`` step that shrinks events to what the pattern needs before
-anything is shuffled, and that can be applied again to its own output.
-"""
+"""Patterns in the order of a device's events: cooldowns, heat before vibration, and silence."""
 
 from __future__ import annotations
 
@@ -21,65 +17,58 @@ from fabpulse.operators.ordered import READING_BLOCK, with_lookback
 COOLDOWNS_PER_BLOCK = 12
 
 
-def condense_alert_counts(alerts: DataFrame) -> DataFrame:
-    """``n_alerts`` added up per device and instant."""
-    return alerts.groupBy("device_id", "event_ts").agg(F.sum("n_alerts").alias("n_alerts"))
-
-
-def notifications(alert_counts: DataFrame, cooldown: timedelta) -> DataFrame:
-    """One notification per device and ``cooldown``, with the alerts it stands for.
+def with_notices(alerts: DataFrame, cooldown: timedelta) -> DataFrame:
+    """Add to a device's alerting instants their ``notified_at``, one per ``cooldown`` at most.
 
     Each notification depends on the one before, yet no task walks all alerts of a device. Blocks
     of time work out in parallel how each possible first notification would end. Only those
-    outcomes are chained per device, which tells every block where it really begins.
+    outcomes are chained per device, which tells every block where it really begins. Alerts stay
+    rows; a block gathers just their times.
     """
     wait = micros(cooldown)
     keys = ["device_id", "block"]
+    placed = alerts.withColumn("block", slot("event_ts", COOLDOWNS_PER_BLOCK * cooldown))
+    placed = placed.withColumn("time", F.unix_micros("event_ts"))
     in_block = Window.partitionBy(*keys).orderBy("time")
     cooling = in_block.rangeBetween(Window.unboundedPreceding, wait - 1)
     blocks = (
-        alert_counts.withColumn("block", slot("event_ts", COOLDOWNS_PER_BLOCK * cooldown))
-        .withColumn("time", F.unix_micros("event_ts"))
-        .withColumn("next", F.count("*").over(cooling).cast("int"))
+        placed.withColumn("next", F.count("*").over(cooling).cast("int"))
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct("time", "next", "n_alerts"))).alias("alerts"))
+        .agg(*(F.sort_array(F.collect_list(name)).alias(f"{name}s") for name in ("time", "next")))
     )
     beginnings = (
-        blocks.select(*keys, *_possible_outcomes(F.col("alerts")))
+        blocks.select(*keys, *_possible_outcomes(F.col("times"), F.col("nexts")))
         .repartition("device_id")
         .sortWithinPartitions(*keys)
         .mapInArrow(_chain_blocks(wait), "device_id string, block long, notified long")
     )
 
-    def notify(notices: Column, alert: Column) -> Column:
-        is_due = alert.time >= F.element_at(notices, -1) + wait
-        return F.when(is_due, F.array_append(notices, alert.time)).otherwise(notices)
+    def notify(notices: Column, time: Column) -> Column:
+        is_due = time >= F.element_at(notices, -1) + wait
+        return F.when(is_due, F.array_append(notices, time)).otherwise(notices)
 
+    in_force = F.aggregate("times", F.array("notified"), notify).alias("notices")
     own_notice = F.array_max(F.filter("notices", lambda notice: notice <= F.col("time")))
-    return (
-        blocks.join(beginnings, keys)
-        .withColumn("notices", F.aggregate("alerts", F.array("notified"), notify))
-        .select("device_id", "notices", F.inline("alerts"))
-        .groupBy("device_id", F.timestamp_micros(own_notice).alias("notified_at"))
-        .agg(F.sum("n_alerts").alias("n_alerts"))
+    return placed.join(blocks.join(beginnings, keys).select(*keys, in_force), keys).select(
+        *alerts.columns, F.timestamp_micros(own_notice).alias("notified_at")
     )
 
 
-def _possible_outcomes(alerts: Column) -> list[Column]:
+def _possible_outcomes(times: Column, nexts: Column) -> list[Column]:
     """The alerts that may notify first in a block, and for each the one that then notifies last.
 
-    An alert's ``next`` is the index of the first alert after its cooldown.
+    ``nexts`` gives for each alert the index of the first one after its cooldown.
     """
 
     def step(index: Column, _: Column) -> Column:
-        return F.when(alerts[index].next < F.size(alerts), alerts[index].next).otherwise(index)
+        return F.when(nexts[index] < F.size(times), nexts[index]).otherwise(index)
 
     def last_notice(first: Column) -> Column:
-        return alerts[F.aggregate(F.array_repeat(F.lit(0), COOLDOWNS_PER_BLOCK), first, step)].time
+        return times[F.aggregate(F.array_repeat(F.lit(0), COOLDOWNS_PER_BLOCK), first, step)]
 
-    candidates = F.sequence(F.lit(0), F.least(alerts[0].next, F.size(alerts) - 1))
+    candidates = F.sequence(F.lit(0), F.least(nexts[0], F.size(times) - 1))
     return [
-        F.transform(candidates, lambda first: alerts[first].time).alias("firsts"),
+        F.transform(candidates, lambda first: times[first]).alias("firsts"),
         F.transform(candidates, last_notice).alias("lasts"),
     ]
 
@@ -104,13 +93,6 @@ def _chain_blocks(wait: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
     return chain
 
 
-def condense_peaks(peaks: DataFrame) -> DataFrame:
-    """The highest ``hot_c`` and ``vibrating_g`` per device and instant."""
-    return peaks.groupBy("device_id", "event_ts").agg(
-        F.max("hot_c").alias("hot_c"), F.max("vibrating_g").alias("vibrating_g")
-    )
-
-
 def heat_then_vibration(peaks: DataFrame, within: timedelta) -> DataFrame:
     """Each hot instant with the first vibrating one that follows it ``within`` the given time.
 

@@ -14,10 +14,11 @@ from fabpulse.operators.lookup import Lookup
 from fabpulse.schemas import CURATED, DOUBLE, HOUR_FOLDERS, KPI, schema
 from fabpulse.storage.batch_log import BatchId, SnapshotLog
 from fabpulse.storage.partitioned import PartitionedTable
-from fabpulse.storage.workspace import empty_rows
+from fabpulse.storage.workspace import cached, empty_rows
 from fabpulse.streaming.branch import Consumer, for_each_batch
 
 SCORED_WINDOW = schema(KPI, baseline_mean=DOUBLE, z_score=DOUBLE)
+_WINDOW = ["device_id", "window_start"]
 
 
 class KpiSnapshot(Consumer):
@@ -56,10 +57,12 @@ class BaselineDeviations(Consumer):
     """Flags windows whose mean temperature is unusual for their device, while they are still open.
 
     A window is scored again whenever a batch adds to it. Once flagged it stays in the table, so
-    that later events can also take the flag back.
+    that later events can also take the flag back. Only hours in which a flagged window changes are
+    rewritten.
     """
 
     name = "baseline_deviations"
+    interval = "10 seconds"
 
     def __init__(
         self,
@@ -88,18 +91,20 @@ class BaselineDeviations(Consumer):
         return self._table.read().where(_is_unusual()).select(*SCORED_WINDOW.names)
 
     def _merge_batch(self, scored: DataFrame, batch: BatchId) -> None:
-        if not self._table.merge(str(batch), scored, _newest_scores):
-            # Spark saves the aggregation's state only if the batch is computed.
+        # Spark saves the aggregation's state only if the batch is computed, so it always is.
+        with cached(scored):
             scored.count()
+            self._table.finish_interrupted()
+            stored = self._table.read_partitions_of(scored)
+            flagged = stored.select(*_WINDOW, F.lit(True).alias("was_unusual"))
+            changed = scored.join(flagged, _WINDOW, "left").where(_is_unusual() | F.col("was_unusual"))
+            if not changed.isEmpty():
+                self._table.merge(str(batch), changed.drop("was_unusual"), _newest_scores)
 
 
 def _is_unusual() -> Column:
     return F.abs("z_score") > Z_LIMIT
 
 
-def _newest_scores(stored: DataFrame, scored: DataFrame) -> DataFrame:
-    """The newest score of each window that is unusual now or has been before."""
-    window = ["device_id", "window_start"]
-    flagged = stored.select(*window, F.lit(True).alias("was_unusual"))
-    rescored = scored.join(flagged, window, "left").where(_is_unusual() | F.col("was_unusual"))
-    return rescored.drop("was_unusual").unionByName(stored.join(scored, window, "anti"))
+def _newest_scores(stored: DataFrame, changed: DataFrame) -> DataFrame:
+    return changed.unionByName(stored.join(changed, _WINDOW, "anti"))

@@ -46,7 +46,7 @@ class MergedTable(Consumer):
 
     @abstractmethod
     def reduce(self, rows: DataFrame) -> DataFrame:
-        """One row per key, with its folders. It must not matter how rows are split over calls."""
+        """One row per key, as ``merge_batch`` stores it. It must not matter how rows are split."""
 
     def writer(self, events: DataFrame) -> DataStreamWriter:
         return for_each_batch(self.changes(events), self.merge_batch)
@@ -77,13 +77,17 @@ class MinuteKpiTable(MergedTable):
 
 
 class DeviceStateTable(MergedTable):
-    """Each device's newest clean event by event time, and how many clean events it has sent."""
+    """Each device's newest clean event by event time, and how many clean events it has sent.
+
+    Devices do not fall into hours, so a batch writes just its own rows to a folder of the table's
+    ``parts``. Reading resolves them, and every last part folds all of them into one.
+    """
 
     name = "device_state"
     columns = schema(EVENT, n_events=LONG)
     bookkeeping = schema(broker_ts=TIMESTAMP, partition_id=LONG, msg_offset=LONG)
-    folders = schema(bucket=LONG)
-    buckets: ClassVar[int] = 8
+    folders = schema(part=LONG)
+    parts: ClassVar[int] = 60
 
     def changes(self, events: DataFrame) -> DataFrame:
         return clean(events, "device_id", limits=self._limits).withColumn("n_events", F.lit(1))
@@ -92,13 +96,24 @@ class DeviceStateTable(MergedTable):
         order = ["event_ts", *self.bookkeeping.names]
         rest = [name for name in EVENT.names if name not in ("device_id", *order)]
         newest = F.max(F.struct(*order, *rest))
-        bucket = F.pmod(F.xxhash64("device_id"), F.lit(self.buckets))
         return (
             rows.groupBy("device_id")
             .agg(newest.alias("newest"), F.sum("n_events").alias("n_events"))
-            .select("device_id", "newest.*", "n_events", bucket.alias("bucket"))
+            .select("device_id", "newest.*", "n_events")
         )
 
+    def merge_batch(self, changes: DataFrame, batch: BatchId) -> None:
+        if self._table.has_seen(str(batch)):
+            return
+        part = (batch.number + 1) % self.parts
+        folders = [f"part={part}"] if part else self._table.partitions()
+        stored = self._table.read_partitions(folders).drop("part")
+        rows = self.reduce(changes.select(*stored.columns).union(stored))
+        self._table.replace_partitions(rows.withColumn("part", F.lit(part)), str(batch), folders)
+
+    def read(self) -> DataFrame:
+        return self.reduce(self._table.read()).select(*self.columns.names)
+
 
 class AlertTable(MergedTable):
     """The alerts of an alert topic, each once, with how often and when first it was delivered."""

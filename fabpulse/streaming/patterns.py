@@ -1,13 +1,8 @@
 """Consumers that look for patterns in the order of each device's events.
 
 Spark's own operators for custom state would send every event of a device to one task. These
-consumers keep their state in a table instead: each batch condenses its events together with the
-*evidence* still needed from earlier batches, and searches the result with ordinary parallel joins
-and windows.
-
-Findings are visible at once. They are *settled*, and their evidence let go, when the watermark
-has passed them. As in Spark, the watermark trails the newest event of earlier batches, here by
-``lateness``, and older events are ignored.
+consumers keep condensed events in a table by hour instead, and search it with ordinary joins and
+windows. There is no watermark: however late an event comes, it corrects what was found before.
 """
 
 from __future__ import annotations
@@ -16,187 +11,167 @@ from abc import abstractmethod
 from datetime import timedelta
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from fabpulse.config import DEFAULT_LIMITS, Limits
 from fabpulse.functions.rules import is_hot, is_vibrating
-from fabpulse.functions.times import MINUTE, shifted
+from fabpulse.functions.times import HOUR, MINUTE, hour_folder, shifted, slot
 from fabpulse.operators import sequences
 from fabpulse.operators.events import alerting, having, possible_alerts
-from fabpulse.schemas import BOOLEAN, DOUBLE, LONG, STRING, TIMESTAMP, schema
-from fabpulse.storage.batch_log import BatchId, BatchLog, SnapshotLog
-from fabpulse.streaming.branch import Consumer, for_each_batch
+from fabpulse.operators.kpis import with_hour_folders
+from fabpulse.schemas import DOUBLE, LONG, STRING, TIMESTAMP, schema
+from fabpulse.storage.batch_log import BatchId
+from fabpulse.storage.workspace import cached
+from fabpulse.streaming.merges import MergedTable
 
 _INSTANT = schema(device_id=STRING, event_ts=TIMESTAMP)
 
 
-class PatternWatch(Consumer):
-    """Keeps ``evidence`` and ``findings`` below ``root``. ``span`` is the pattern's time limit."""
+class PatternWatch(MergedTable):
+    """``span`` is the pattern's time limit, an hour at most."""
 
-    evidence_columns: ClassVar[StructType]
-    columns: ClassVar[StructType]
     default_span: ClassVar[timedelta]
     interval = "10 seconds"
 
     def __init__(
         self,
         spark: SparkSession,
-        root: str,
+        path: str,
         limits: Limits = DEFAULT_LIMITS,
         span: timedelta | None = None,
-        lateness: timedelta = 5 * MINUTE,
     ) -> None:
-        self._evidence = SnapshotLog(spark, f"{root}/evidence", self.evidence_columns)
-        self._findings = BatchLog(spark, f"{root}/findings", schema(self.columns, settled=BOOLEAN))
-        self.outputs = (self._findings.path,)
-        self._limits = limits
+        super().__init__(spark, path, limits)
         self._span = span or self.default_span
-        self._lateness = lateness
+        if self._span > HOUR:
+            raise ValueError(f"span must be an hour at most, not {span}")
 
-    @abstractmethod
-    def evidence(self, events: DataFrame) -> DataFrame:
-        """What each relevant event contributes."""
 
-    @abstractmethod
-    def condense(self, evidence: DataFrame) -> DataFrame:
-        """The same knowledge in fewer rows."""
+class AlertPattern(PatternWatch):
+    """Stores each alerting instant with its finding, in the ``bookkeeping`` columns.
 
-    @abstractmethod
-    def find(self, evidence: DataFrame, newest: Column) -> DataFrame:
-        """All findings in the evidence, whose last event is at ``newest``."""
+    A batch revises the findings of its own devices in the hours that it can affect.
+    """
 
     @abstractmethod
-    def is_settled(self, watermark: Column) -> Column:
-        """No event at or after the watermark can change the finding."""
-
-    @abstractmethod
-    def still_needed(self, evidence: DataFrame, pending: DataFrame, watermark: Column) -> DataFrame:
-        """The evidence behind the ``pending`` findings and behind any that are yet to come."""
-
-    def writer(self, events: DataFrame) -> DataStreamWriter:
-        evidence = self.evidence(events).select(*self.evidence_columns.names)
-        return for_each_batch(evidence, self.search_batch)
-
-    def search_batch(self, evidence: DataFrame, batch: BatchId) -> None:
-        """Go on from the batch before. A repeated batch starts from the same place."""
-        is_new = F.lit(True)
-        if earlier := batch.previous():
-            known = self._evidence.read_batch(earlier)
-            if (seen := _newest(known)) is not None:
-                watermark = shifted(seen, -self._lateness)
-                pending = self._findings.read_batch(earlier).where(~F.col("settled"))
-                carried = self.still_needed(known, pending, watermark).select(*evidence.columns)
-                evidence = evidence.where(F.col("event_ts") >= watermark).unionByName(carried)
-                is_new = ~self.is_settled(watermark)
-        self._evidence.write(self.condense(evidence), batch)
-        evidence = self._evidence.read_batch(batch)
-        if (newest := _newest(evidence)) is not None:
-            settled = self.is_settled(shifted(newest, -self._lateness))
-            findings = self.find(evidence, newest).where(is_new)
-            self._findings.write(findings.withColumn("settled", settled), batch)
-
-    def read(self) -> DataFrame:
-        """The settled findings, and the others as they stand after the last batch."""
-        last = self._findings.last_batch()
-        current = F.col("settled") | last.wrote_row() if last else F.lit(False)
-        return self._findings.read().where(current).select(*self.columns.names)
-
-
-def _newest(evidence: DataFrame) -> Column | None:
-    newest = evidence.agg(F.max(F.unix_micros("event_ts"))).first()[0]
-    return None if newest is None else F.timestamp_micros(F.lit(newest))
+    def revise(self, new: DataFrame, stored: DataFrame, hours: set[int]) -> DataFrame:
+        """The instants of both tables with their findings. ``stored`` covers just ``hours``."""
 
+    def worth_parsing(self, messages: DataFrame) -> DataFrame:
+        return possible_alerts(messages, self._limits)
 
-class AlertCooldown(PatternWatch):
+    def affected_hours(self, new: DataFrame) -> set[int]:
+        """The hours within ``span`` of a new instant, counted from 1970."""
+        first, last = (slot(shifted("event_ts", by), HOUR) for by in (-self._span, self._span))
+        hours = new.select(F.explode(F.sequence(first, last))).distinct()
+        return {hour for (hour,) in hours.collect()}
+
+    def merge_batch(self, changes: DataFrame, batch: BatchId) -> None:
+        table = self._table
+        if table.has_seen(str(batch)):
+            return
+        with cached(self.reduce(changes).select(*self.columns.names)) as new:
+            hours = set() if table.is_empty() else self.affected_hours(new)
+            stored = table.read_partitions(map(hour_folder, hours)).drop(*self.folders.names)
+            devices = new.select("device_id").distinct()
+            revised = self.revise(new, stored.join(devices, "device_id", "semi"), hours)
+            rows = revised.unionByName(stored.join(devices, "device_id", "anti"))
+            table.replace_partitions(table.balanced(with_hour_folders(rows, "event_ts")), str(batch))
+
+
+class AlertCooldown(AlertPattern):
     """At most one notification per device in five minutes, with the alerts it stands for."""
 
     name = "cooldown"
-    evidence_columns = schema(_INSTANT, n_alerts=LONG)
-    columns = schema(device_id=STRING, notified_at=TIMESTAMP, n_alerts=LONG)
+    columns = schema(_INSTANT, n_alerts=LONG)
+    bookkeeping = schema(notified_at=TIMESTAMP)
     default_span = 5 * MINUTE
 
-    def worth_parsing(self, messages: DataFrame) -> DataFrame:
-        return possible_alerts(messages, self._limits)
+    def changes(self, events: DataFrame) -> DataFrame:
+        alerts = alerting(events, "device_id", limits=self._limits)
+        return alerts.select(*_INSTANT.names, F.lit(1).alias("n_alerts"))
 
-    def evidence(self, events: DataFrame) -> DataFrame:
-        return alerting(events, "device_id", limits=self._limits).withColumn("n_alerts", F.lit(1))
+    def reduce(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*_INSTANT.names).agg(F.sum("n_alerts").alias("n_alerts"))
 
-    def condense(self, evidence: DataFrame) -> DataFrame:
-        return sequences.condense_alert_counts(evidence)
+    def affected_hours(self, new: DataFrame) -> set[int]:
+        """A late alert can shift all later notifications, up to an hour without any alert."""
+        hours = super().affected_hours(new)
+        for hour in sorted(hours):
+            while (hour := hour + 1) not in hours and self._table.has_partition(hour_folder(hour)):
+                hours.add(hour)
+        return hours
 
-    def find(self, evidence: DataFrame, newest: Column) -> DataFrame:
-        return sequences.notifications(evidence, self._span)
+    def revise(self, new: DataFrame, stored: DataFrame, hours: set[int]) -> DataFrame:
+        may_change = slot("notified_at", HOUR).isin(hours)
+        alerts = self.reduce(new.union(stored.where(may_change).select(*new.columns)))
+        return sequences.with_notices(alerts, self._span).unionByName(stored.where(~may_change))
 
-    def is_settled(self, watermark: Column) -> Column:
-        return shifted("notified_at", self._span) <= watermark
-
-    def still_needed(self, evidence: DataFrame, pending: DataFrame, watermark: Column) -> DataFrame:
-        running = pending.groupBy("device_id").agg(F.min("notified_at").alias("since"))
-        recent = evidence.where(shifted("event_ts", self._span) > watermark)
-        return recent.join(running, "device_id").where(F.col("event_ts") >= F.col("since"))
+    def read(self) -> DataFrame:
+        """Each device's notifications, by the alerts seen so far."""
+        notices = self._table.read().groupBy("device_id", "notified_at")
+        return notices.agg(F.sum("n_alerts").alias("n_alerts"))
 
 
-class HeatThenVibration(PatternWatch):
+class HeatThenVibration(AlertPattern):
     """Overheating that strong vibration of the same device follows within a minute."""
 
     name = "heat_then_vibration"
-    evidence_columns = schema(_INSTANT, hot_c=DOUBLE, vibrating_g=DOUBLE)
-    columns = schema(
-        device_id=STRING,
-        hot_ts=TIMESTAMP,
-        temperature_c=DOUBLE,
-        vibration_ts=TIMESTAMP,
-        vibration_g=DOUBLE,
-    )
+    columns = schema(_INSTANT, hot_c=DOUBLE, vibrating_g=DOUBLE)
+    bookkeeping = schema(followed_by=schema(vibration_ts=TIMESTAMP, vibration_g=DOUBLE))
     default_span = MINUTE
 
-    def worth_parsing(self, messages: DataFrame) -> DataFrame:
-        return possible_alerts(messages, self._limits)
-
-    def evidence(self, events: DataFrame) -> DataFrame:
-        return alerting(events, "device_id", limits=self._limits).withColumns(
-            {
-                "hot_c": F.when(is_hot(self._limits), F.col("temperature_c")),
-                "vibrating_g": F.when(is_vibrating(self._limits), F.col("vibration_g")),
-            }
+    def changes(self, events: DataFrame) -> DataFrame:
+        return alerting(events, "device_id", limits=self._limits).select(
+            *_INSTANT.names,
+            F.when(is_hot(self._limits), F.col("temperature_c")).alias("hot_c"),
+            F.when(is_vibrating(self._limits), F.col("vibration_g")).alias("vibrating_g"),
         )
 
-    def condense(self, evidence: DataFrame) -> DataFrame:
-        return sequences.condense_peaks(evidence)
-
-    def find(self, evidence: DataFrame, newest: Column) -> DataFrame:
-        return sequences.heat_then_vibration(evidence, self._span)
+    def reduce(self, rows: DataFrame) -> DataFrame:
+        peaks = [F.max(name).alias(name) for name in rows.columns if name not in _INSTANT.names]
+        return rows.groupBy(*_INSTANT.names).agg(*peaks)
 
-    def is_settled(self, watermark: Column) -> Column:
-        return F.col("vibration_ts") < watermark
+    def revise(self, new: DataFrame, stored: DataFrame, hours: set[int]) -> DataFrame:
+        peaks = self.reduce(new.unionByName(stored, allowMissingColumns=True))
+        matches = sequences.heat_then_vibration(peaks, self._span).select(
+            "device_id",
+            F.col("hot_ts").alias("event_ts"),
+            F.struct("vibration_ts", "vibration_g").alias("found"),
+        )
+        # A match that is not found again lies just beyond these hours, and stands.
+        matched = peaks.join(matches, _INSTANT.names, "left")
+        return matched.withColumn("followed_by", F.coalesce("found", "followed_by")).drop("found")
 
-    def still_needed(self, evidence: DataFrame, pending: DataFrame, watermark: Column) -> DataFrame:
-        return evidence.where(shifted("event_ts", self._span) >= watermark)
+    def read(self) -> DataFrame:
+        """Each hot instant with the first vibration that is known to follow it in time."""
+        return having(self._table.read(), "followed_by").select(
+            "device_id",
+            F.col("event_ts").alias("hot_ts"),
+            F.col("hot_c").alias("temperature_c"),
+            "followed_by.*",
+        )
 
 
 class DeviceSilences(PatternWatch):
-    """Devices that send nothing for over five minutes, reported as soon as others move time on."""
+    """Devices that send nothing for over five minutes, reported as soon as others move time on.
+
+    The table holds each device's first and last sign of life per ``span``. Whether a pause counts
+    yet depends on the newest event of all, so silences are read off these rows and not stored.
+    """
 
     name = "silences"
-    evidence_columns = schema(_INSTANT, first_seen=TIMESTAMP)
-    columns = schema(device_id=STRING, last_seen=TIMESTAMP, back_at=TIMESTAMP)
+    columns = schema(_INSTANT, first_seen=TIMESTAMP)
     default_span = 5 * MINUTE
 
-    def evidence(self, events: DataFrame) -> DataFrame:
-        return having(events, "device_id", "event_ts").withColumn("first_seen", F.col("event_ts"))
+    def changes(self, events: DataFrame) -> DataFrame:
+        signs = having(events, "device_id", "event_ts")
+        return signs.select(*_INSTANT.names, F.col("event_ts").alias("first_seen"))
 
-    def condense(self, evidence: DataFrame) -> DataFrame:
-        return sequences.condense_activity(evidence, self._span)
+    def reduce(self, rows: DataFrame) -> DataFrame:
+        return with_hour_folders(sequences.condense_activity(rows, self._span), "event_ts")
 
-    def find(self, evidence: DataFrame, newest: Column) -> DataFrame:
-        return sequences.silences(evidence, newest, self._span)
-
-    def is_settled(self, watermark: Column) -> Column:
-        return F.col("back_at").isNotNull() & (F.col("back_at") <= watermark)
-
-    def still_needed(self, evidence: DataFrame, pending: DataFrame, watermark: Column) -> DataFrame:
-        back_at = F.lead("first_seen").over(Window.partitionBy("device_id").orderBy("first_seen"))
-        return evidence.withColumn("back_at", back_at).where(~self.is_settled(watermark))
+    def read(self) -> DataFrame:
+        """The silences so far, also those that still last."""
+        activity = self._table.read()
+        return sequences.silences(activity, activity.agg(F.max("event_ts")).scalar(), self._span)

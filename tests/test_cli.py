@@ -47,6 +47,9 @@ def test_from_publishing_to_reports(spark, cli, tmp_path):
     sessions = spark.read.parquet(str(tmp_path / "out/sessions"))
     assert rows_of(sessions, "device_id", "n_events") == [("a", 2)]
 
+    cli("follow", "cooldown", "--once")
+    assert "|notified_at " in cli("show", "cooldown")
+
     cli("follow", "alert_table", "--once")
     assert rows_of(spark.read.parquet(str(tmp_path / "out/alert_table")), "device_id") == [("a",)]
     cli("follow", "baseline_deviations", "--once")

@@ -1,25 +1,30 @@
 """Consumers that write batch by batch give the same result however they are cut and crashed."""
 
 import time
-from datetime import timedelta
 from random import Random
 
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Observation
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from fabpulse.functions.times import HOUR
 from fabpulse.operators.anomalies import window_baselines
+from fabpulse.operators.events import parse_messages
+from fabpulse.schemas import ORIGIN
+from fabpulse.sources import tables
+from fabpulse.sources.replay import with_period_batches
 from fabpulse.storage.batch_log import BatchId
 from fabpulse.streaming.branch import Branch, run
 from fabpulse.streaming.deliveries import DeliveryLog
 from fabpulse.streaming.live_windows import BaselineDeviations, KpiSnapshot
 from fabpulse.streaming.merges import AlertTable, DeviceStateTable, DistinctEvents, MinuteKpiTable
-from fabpulse.streaming.one_off import consume_backlog
+from fabpulse.streaming.one_off import consume_backlog, consume_batches
 from fabpulse.streaming.patterns import AlertCooldown, DeviceSilences, HeatThenVibration
 from fabpulse.streaming.quality import QualityGate
-from tests.builders import Sender, at, event, events, kpi, kpis, sent
+from tests.builders import Sender, at, data_files, event, events, kpi, kpis, messages, sent
 from tests.comparing import assert_rows
 
 
@@ -64,9 +69,9 @@ def arrivals(max_delay):
         (KpiSnapshot, 3600),
         (DeliveryLog, 0),
         (BaselineDeviations, 30),
-        (AlertCooldown, 300),
-        (HeatThenVibration, 300),
-        (DeviceSilences, 300),
+        (AlertCooldown, 3600),
+        (HeatThenVibration, 3600),
+        (DeviceSilences, 3600),
     ],
 )
 def test_restarts_and_a_crash_equal_one_backlog(spark, tmp_path, monkeypatch, kind, max_delay):
@@ -109,7 +114,7 @@ def test_counts_that_get_lost_on_their_way_are_taken_again(spark, tmp_path, monk
 
 def watch(spark, tmp_path, kind):
     sender = Sender(spark, tmp_path)
-    consumer = kind(spark, str(tmp_path / "output"), lateness=timedelta(seconds=30))
+    consumer = kind(spark, str(tmp_path / "output"))
 
     def after(*values):
         sender.send(*values)
@@ -129,10 +134,26 @@ def test_a_cooldown_runs_on_through_later_batches(spark, tmp_path):
     )
     assert_rows(
         after(sent("a", 100, 90.0), sent("a", 600, 90.0)),
-        [("a", at(0), 3), ("a", at(300), 2), ("a", at(600), 1)],
+        [("a", at(0), 4), ("a", at(300), 2), ("a", at(600), 1)],
     )
 
 
+def test_a_clock_an_hour_ahead_suppresses_no_other_alerts(spark, tmp_path):
+    after = watch(spark, tmp_path, AlertCooldown)
+    after(sent("fast", 3600, 90.0))
+    notices = after(sent("a", 10, 90.0), sent("b", 20, 90.0))
+    assert_rows(notices, [("fast", at(3600), 1), ("a", at(10), 1), ("b", at(20), 1)])
+
+
+def test_a_late_alert_shifts_the_notices_of_later_hours_and_no_earlier_ones(spark, tmp_path):
+    after = watch(spark, tmp_path, AlertCooldown)
+    after(*(sent("a", seconds, 90.0) for seconds in [-100, 100, *range(1000, 7600, 200)]))
+    untouched = {path for path in data_files(tmp_path / "output") if "hour=11" in path}
+    notices = after(sent("a", 800, 90.0))
+    assert_rows(notices, [("a", at(seconds), 2) for seconds in [-100, *range(800, 7600, 400)]])
+    assert untouched and untouched <= data_files(tmp_path / "output")
+
+
 def test_a_silence_is_reported_before_the_device_returns(spark, tmp_path):
     after = watch(spark, tmp_path, DeviceSilences)
     assert after(sent("a", 0), sent("b", 300)).isEmpty()
@@ -146,3 +167,33 @@ def test_a_straggler_can_become_the_first_vibration(spark, tmp_path):
     assert after(sent("a", 0, 90.0, 0.9)).isEmpty()
     assert_rows(after(sent("a", 60, 70.0, 0.6)), [("a", at(0), 90.0, at(60), 0.6)])
     assert_rows(after(sent("a", 30, 70.0, 0.7)), [("a", at(0), 90.0, at(30), 0.7)])
+
+
+def test_a_match_across_two_hours_outlasts_a_change_to_the_first(spark, tmp_path):
+    after = watch(spark, tmp_path, HeatThenVibration)
+    after(sent("a", 3610, 70.0, 0.6))
+    for seconds in (3590, 1800):
+        assert_rows(after(sent("a", seconds, 90.0)), [("a", at(3590), 90.0, at(3610), 0.6)])
+
+
+@pytest.mark.parametrize("kind", [AlertCooldown, HeatThenVibration, DeviceSilences])
+def test_patterns_in_hourly_batches_of_a_real_topic_equal_one_backlog(spark, sample_dir, kind):
+    topic = tables.event_topic(spark, sample_dir)
+    hourly = consume_batches(with_period_batches(topic.read(), HOUR), kind)
+    assert_rows(hourly.read(), consume_backlog(spark, topic, kind).read())
+
+
+def test_a_small_batch_writes_only_its_own_devices_until_the_table_is_folded(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(DeviceStateTable, "parts", 3)
+    table = DeviceStateTable(spark, str(tmp_path))
+    message = parse_messages(messages(spark, [sent()]), *ORIGIN.names)
+    stored_rows = []
+    for number, devices in enumerate([100_000, 100, 100, 100]):
+        names = F.sequence(F.lit(1), F.lit(devices)).cast("array<string>")
+        batch = message.withColumn("device_id", F.explode(names))
+        table.merge_batch(table.changes(batch), BatchId("r", number))
+        stored_rows.append(spark.read.parquet(str(tmp_path)).count())
+    assert stored_rows == [100_000, 100_100, 100_000, 100_100]
+    assert_rows(table.read().groupBy("n_events").count(), [(1, 99_900), (4, 100)])

@@ -155,4 +155,5 @@ def test_notifications_follow_the_greedy_rule_across_arrow_batches(spark):
             expected.append([device, time, count])
     counts = frame(spark, alerts, schema(device_id=STRING, event_ts=TIMESTAMP, n_alerts=LONG))
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        assert_rows(sequences.notifications(counts, timedelta(minutes=5)), expected)
+        noticed = sequences.with_notices(counts, timedelta(minutes=5))
+        assert_rows(noticed.groupBy("device_id", "notified_at").sum("n_alerts"), expected)
