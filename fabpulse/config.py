@@ -10,6 +10,7 @@ from typing import Any
 
 EARLIEST = "earliest"
 LATEST = "latest"
+FOLDER_PARTITIONS = 3
 
 
 @dataclass(frozen=True)
@@ -42,6 +43,7 @@ class Settings:
     kafka_options: Mapping[str, str] = field(default_factory=dict, repr=False)
     source_folder: str | None = None
     alert_folder: str | None = None
+    folder_partitions: int = FOLDER_PARTITIONS
     curated_path: str | None = None
     history_path: str | None = None
     checkpoint_root: str | None = None
@@ -60,7 +62,7 @@ class Settings:
                 f"starting_offsets must be {EARLIEST!r} or {LATEST!r}, "
                 f"not {self.starting_offsets!r}"
             )
-        for name in ("max_offsets_per_trigger", "writers_per_hour"):
+        for name in ("max_offsets_per_trigger", "writers_per_hour", "folder_partitions"):
             value = getattr(self, name)
             if value is not None and value < 1:
                 raise ValueError(f"{name} must be at least 1, not {value}")
@@ -112,6 +114,7 @@ _SETTING_VARIABLES: _Variables = {
     "KAFKA_OPTIONS": ("kafka_options", _json_object),
     "SOURCE_FOLDER": ("source_folder", str),
     "ALERT_FOLDER": ("alert_folder", str),
+    "FOLDER_PARTITIONS": ("folder_partitions", int),
     "S3_BUCKET_ROOT": ("output_root", str),
     "CURATED_PATH": ("curated_path", str),
     "HISTORY_PATH": ("history_path", str),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,8 +40,9 @@ def _settings(spark: SparkSession, source: FolderTopic) -> Settings:
     )
 
 
-def _finished_app(spark: SparkSession, data_dir: str) -> TelemetryApp:
-    app = TelemetryApp(spark, _settings(spark, tables.event_topic(spark, data_dir)))
+def _finished_app(spark: SparkSession, data_dir: str, cap: int | None = None) -> TelemetryApp:
+    settings = _settings(spark, tables.event_topic(spark, data_dir))
+    app = TelemetryApp(spark, replace(settings, max_offsets_per_trigger=cap))
     app.run(once=True)
     return app
 
@@ -101,7 +104,7 @@ def round_trip_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = new_folder(spark, "round_trip")
     topic, alerts = FolderTopic(spark, f"{folder}/events"), FolderTopic(spark, f"{folder}/alerts")
-    topic.publish(reading_records(tables.readings_for_encoding(spark, data_dir)))
+    topic.publish(reading_records(tables.readings(spark, data_dir)))
     events = EventHistory(spark, f"{folder}/history")
     run(Branch(events, topic, f"{folder}/checkpoints/history"))
     writers = topic.size() // _BYTES_PER_WRITER + 1
@@ -146,9 +149,10 @@ def stream_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the application and return rates, duration, state size and latency of every batch.
 
     The rows are read back from the JSON lines that a running application leaves for dashboards, one
-    per branch and batch.
+    per branch and batch. The topic is worked off in three batches.
     """
-    return _finished_app(spark, data_dir).log.progress()
+    third = math.ceil(tables.messages(spark, data_dir).count() / 3)
+    return _finished_app(spark, data_dir, cap=max(third, 1)).log.progress()
 
 
 def run_lineage(spark: SparkSession, data_dir: str) -> DataFrame:

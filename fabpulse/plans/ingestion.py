@@ -17,7 +17,7 @@ from fabpulse.sources.folder_topic import FolderTopic
 from fabpulse.sources.replay import Throttle
 from fabpulse.storage.workspace import new_folder
 from fabpulse.streaming.appends import CleanEvents, MessageText
-from fabpulse.streaming.branch import Branch, run
+from fabpulse.streaming.branch import Branch, batch_by_batch, run
 from fabpulse.streaming.console import MessagePrinter
 from fabpulse.streaming.deliveries import DeliveryLog
 from fabpulse.streaming.merges import DistinctEvents
@@ -71,7 +71,7 @@ def publish_readings(spark: SparkSession, data_dir: str, key_by: str = "device_i
     derived before that. ``key_by`` is 'device_id' or 'none'.
     """
     topic = FolderTopic(spark, new_folder(spark, "published"))
-    topic.publish(reading_records(tables.readings_for_encoding(spark, data_dir), key_by))
+    topic.publish(reading_records(tables.readings(spark, data_dir), key_by))
     return message_text(topic.read())
 
 
@@ -180,8 +180,8 @@ def throttled_catch_up(spark: SparkSession, data_dir: str, cap: int | None = Non
     cap = cap or max(1, math.ceil(topic.read().count() / 4))
     throttle = Throttle(spark, topic, f"{folder}/throttle", cap)
     log = DeliveryLog(spark, f"{folder}/output")
-    branch = Branch(log, throttle.topic, f"{folder}/checkpoint")
-    throttle.catch_up(lambda _: run(branch))
+    with batch_by_batch([Branch(log, throttle.topic, f"{folder}/checkpoint")]) as consume:
+        throttle.catch_up(consume)
     sizes = F.struct(F.count("*").alias("n_batches"), F.max("n_messages").alias("largest_batch"))
     delivered = log.read()
     return delivered.withColumn("sizes", log.batch_sizes().agg(sizes).scalar()).select(

@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from fabpulse.config import EARLIEST, LATEST
+from fabpulse.config import EARLIEST, FOLDER_PARTITIONS, LATEST
 from fabpulse.operators.lookup import Lookup
 from fabpulse.operators.positions import end_positions, unread
 from fabpulse.schemas import MESSAGE, MESSAGE_ID, POSITION
-from fabpulse.sources.splits import leaves_cores_idle
 from fabpulse.storage.files import Files
 
 _FIXED = "_FIXED"
@@ -23,14 +22,21 @@ class FolderTopic:
     """Implements ``Topic`` on a Parquet file, or on a folder to which files are added.
 
     ``as_of`` makes 'latest' mean the topic's end at that moment, to replay an archived topic as
-    a reader saw it then.
+    a reader saw it then. Published records are placed by key in one of ``partitions``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, as_of: datetime | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        as_of: datetime | None = None,
+        partitions: int = FOLDER_PARTITIONS,
+    ) -> None:
         self.uri = path.rstrip("/")
         self._spark = spark
         self._files = Files(spark)
         self._as_of = as_of
+        self._partitions = partitions
 
     def create(self) -> FolderTopic:
         """Make the topic readable before its first message."""
@@ -45,10 +51,6 @@ class FolderTopic:
         """All messages."""
         return self._spark.read.schema(MESSAGE).parquet(self.uri, recursiveFileLookup=True)
 
-    def read_for_parsing(self) -> DataFrame:
-        """All messages, in enough tasks for work on every payload."""
-        return self._spread(self.read())
-
     def stream(self, checkpoint: str, start: str | DataFrame = EARLIEST) -> DataFrame:
         """The messages as a stream. All files that wait when a batch begins are in that batch."""
         path = self.uri
@@ -57,11 +59,7 @@ class FolderTopic:
             folder, slash, name = path.rpartition("/")
             path = f"{folder}{slash}{{{name}}}"
         messages = self._spark.readStream.schema(MESSAGE).parquet(path, recursiveFileLookup=True)
-        return self._spread(self.skip_to_start(messages, checkpoint, start))
-
-    def _spread(self, messages: DataFrame) -> DataFrame:
-        is_narrow = leaves_cores_idle(self.read(), self.uri)
-        return messages.repartition(*MESSAGE_ID) if is_narrow else messages
+        return self.skip_to_start(messages, checkpoint, start)
 
     def skip_to_start(
         self, messages: DataFrame, checkpoint: str, start: str | DataFrame
@@ -92,17 +90,16 @@ class FolderTopic:
     def publish(self, records: DataFrame, delivery: str | None = None) -> None:
         """Add a table of records; a repeated ``delivery`` takes the place of its first attempt.
 
-        A record made from a message keeps that message's partition and offset. Others are
-        numbered behind the topic's end, with one partition per task.
+        A record made from a message keeps that message's partition and offset. Others go to the
+        partition of their key, or without one to any. Their offsets rise in the order of the rows,
+        from behind the topic's end, and leave gaps: that way no record is shuffled, and a hot key
+        is written by all the tasks that hold it.
         """
         if "msg_offset" not in records.columns:
-            row_in_task = F.monotonically_increasing_id() % 2**33
-            records = records.withColumns(
-                {
-                    "partition_id": F.spark_partition_id().cast("long"),
-                    "msg_offset": row_in_task + self._end_offset(),
-                }
-            )
+            offset = F.monotonically_increasing_id() + self._end_offset()
+            placed_by = F.coalesce(F.col("key").cast("string"), F.col("msg_offset").cast("string"))
+            partition = F.pmod(F.xxhash64(placed_by), F.lit(self._partitions))
+            records = records.withColumn("msg_offset", offset).withColumn("partition_id", partition)
         folder = f"delivery-{delivery or uuid.uuid4().hex}"
         self._files.set_aside(self.uri, folder)
         _as_messages(records).write.parquet(f"{self.uri}/{folder}")

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from fnmatch import fnmatch
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fabpulse.operators.events import parse_messages
 from fabpulse.schemas import COMMITTED_POSITION, EVENT, KPI, LONG, STRING, TIMESTAMP, schema
 from fabpulse.sources.folder_topic import FolderTopic
-from fabpulse.sources.splits import leaves_cores_idle
+from fabpulse.storage.files import Files
 
 STORED_KPI = schema(KPI, kpi_date=STRING, kpi_hour=STRING)
 QUARANTINED_EVENT = schema(EVENT, reason=STRING, written_at=TIMESTAMP)
@@ -36,8 +38,8 @@ def event_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event topic's messages, for jobs that work on every payload."""
-    return event_topic(spark, data_dir).read_for_parsing()
+    """The event topic's messages."""
+    return event_topic(spark, data_dir).read()
 
 
 def topic_events(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
@@ -52,7 +54,7 @@ def alert_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
 
 def published_alerts(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
     """The alert topic parsed, with the message columns in ``keep``."""
-    return parse_messages(alert_topic(spark, data_dir).read_for_parsing(), *keep)
+    return parse_messages(alert_topic(spark, data_dir).read(), *keep)
 
 
 def consumer_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,20 +67,18 @@ def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "sensor_readings", EVENT)
 
 
-def readings_for_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event history, in enough tasks for turning every reading into JSON."""
-    rows = readings(spark, data_dir)
-    if leaves_cores_idle(rows, _path(data_dir, "sensor_readings")):
-        return rows.repartition(spark.sparkContext.defaultParallelism)
-    return rows
-
-
 def curated_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored KPIs, with their folder names as ``date`` and ``hour``."""
     stored = _read(spark, data_dir, "curated_kpis", STORED_KPI)
     return stored.withColumnsRenamed({"kpi_date": "date", "kpi_hour": "hour"})
 
 
+def curated_hours(spark: SparkSession, data_dir: str) -> list[str]:
+    """The folders of the stored KPIs, if they are partitioned by date and hour; otherwise none."""
+    folders = Files(spark).folders(_path(data_dir, "curated_kpis"), depth=2)
+    return [folder for folder in folders if fnmatch(folder, "kpi_date=*/kpi_hour=*")]
+
+
 def quarantined_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events that were set aside, each with its ``reason``."""
     return _read(spark, data_dir, "quarantined_events", QUARANTINED_EVENT)

@@ -11,6 +11,7 @@ from fabpulse.operators.positions import committed_positions, with_capped_batche
 from fabpulse.operators.topic_health import OFFSETS_PER_BLOCK, missing_offsets
 from fabpulse.plans.ingestion import topic_tail
 from fabpulse.schemas import MESSAGE, MESSAGE_ID, POSITION
+from fabpulse.sources import tables
 from fabpulse.sources.folder_topic import FolderTopic
 from fabpulse.sources.replay import Replay, Throttle
 from fabpulse.streaming.alerts import CommittingAlertPublisher
@@ -86,6 +87,25 @@ def test_published_records_get_fresh_offsets_and_a_repeated_delivery_counts_once
     assert len(places) == len(set(places)) == 12
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_a_key_is_published_to_one_partition_at_any_size(spark, data_root, tmp_path, scale):
+    topic = FolderTopic(spark, str(tmp_path / "topic"), partitions=5)
+    topic.publish(reading_records(tables.readings(spark, f"{data_root}/{scale}")))
+    places = rows_of(topic.read().select("msg_key", "partition_id").distinct())
+    partitions = Counter(key for key, _ in places)
+    assert partitions.pop(None) == 5 and set(partitions.values()) == {1}
+
+
+def test_a_key_keeps_its_order_over_tasks_and_deliveries(spark, tmp_path):
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    for first in (0, 50):
+        numbers = spark.range(first, first + 50, numPartitions=4)
+        topic.publish(numbers.selectExpr("'a' AS key", "string(id) AS value"))
+    published = rows_of(topic.read(), *MESSAGE_ID, "msg_value")
+    assert [int(value) for *_, value in published] == list(range(100))
+    assert len(topic.read().inputFiles()) == 8
+
+
 def test_the_tail_prints_five_whole_messages_per_batch(spark, tmp_path, capsys):
     value = "long " * 100
     write_tables(tmp_path, sensor_events=[(None, value.encode(), 0, n, NOON) for n in range(9)])
