@@ -24,6 +24,17 @@ def floor_div(value: Column, divisor: int) -> Column:
     return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
 
 
+def count_at_most(ordered: Column, value: Column) -> Column:
+    """By binary search, how many elements of a sorted array do not exceed ``value``; 0 for null."""
+
+    def advance(count: Column, bit: Column) -> Column:
+        further = count + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(ordered, further - 1) <= value, further).otherwise(count)
+
+    highest_bit = F.ceil(F.log2(F.size(ordered) + 1)).cast("int")
+    return F.aggregate(F.sequence(highest_bit, F.lit(0)), F.lit(0), advance)
+
+
 def round_nearest(value: Column, digits: int) -> Column:
     """Round the binary value of a double to the nearest, exact ties to even, as senders do.
 

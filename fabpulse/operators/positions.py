@@ -8,9 +8,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fabpulse.functions.numbers import floor_div
+from fabpulse.functions.numbers import count_at_most, floor_div
 from fabpulse.operators.lookup import Lookup
 from fabpulse.operators.ordered import with_running_totals
+from fabpulse.schemas import ORIGIN
 from fabpulse.storage.workspace import materialize
 
 # A partition's share of a capped batch is queued in this many stretches, unless they get too long.
@@ -59,6 +60,23 @@ def with_capped_batches(messages: DataFrame, cap: int) -> DataFrame:
 
     As under Kafka's cap, all partitions advance by the same share of their offsets. Reading them
     one after the other would move the watermark past the events of those that wait.
+    The cuts are worked out from partitions and offsets alone, so payloads are read just once.
+    """
+    starts = (
+        _batch_numbers(messages.select(*ORIGIN.names), cap)
+        .groupBy("partition_id", "batch")
+        .agg(F.min("msg_offset").alias("start"))
+        .groupBy("partition_id")
+        .agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in ("start", "batch")))
+    )
+    batch = F.element_at("batch", count_at_most(F.col("start"), F.col("msg_offset")))
+    labelled = Lookup.of(starts).join(messages, ["partition_id"])
+    return labelled.select(*messages.columns, batch.alias("batch"))
+
+
+def _batch_numbers(messages: DataFrame, cap: int) -> DataFrame:
+    """The ``batch`` of each message id.
+
     Messages queue in *stretches* of offsets, and only a stretch in which a batch ends is sorted.
     """
     extents = Lookup.of(partition_extents(messages).drop("oldest"))

@@ -1,7 +1,8 @@
 """Feeding recorded messages to streams in chosen batches.
 
 A file stream takes all waiting files at once. To control where batches end, the messages are
-written once into a folder per batch, and the folders are moved into a topic one at a time.
+written once into a folder per batch, and the folders are moved into a topic one at a time. A
+running stream sees whole batches only if a folder moves at once, as on HDFS but not in a bucket.
 """
 
 from __future__ import annotations

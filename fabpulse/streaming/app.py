@@ -23,7 +23,7 @@ from fabpulse.sources.topic import Source, Topic
 from fabpulse.storage.files import Files
 from fabpulse.streaming.alerts import AlertPublisher
 from fabpulse.streaming.appends import CuratedKpis, EventHistory
-from fabpulse.streaming.branch import Branch, Consumer, run
+from fabpulse.streaming.branch import Branch, Consumer, batch_by_batch, run
 from fabpulse.streaming.console import EventPrinter, KpiPrinter
 from fabpulse.streaming.quality import QualityGate
 from fabpulse.streaming.run_log import RunLog
@@ -35,7 +35,7 @@ Stages = list[list[Branch]]
 def event_topic(spark: SparkSession, settings: Settings) -> Topic:
     """The topic to which devices send."""
     if settings.source_folder:
-        return FolderTopic(spark, settings.source_folder)
+        return FolderTopic(spark, settings.source_folder, partitions=settings.folder_partitions)
     return KafkaTopic(
         spark,
         settings.bootstrap_servers,
@@ -84,9 +84,11 @@ class TelemetryApp:
                 raise ValueError("a folder can be read under a cap only to its end, not followed")
             folder = self._settings.checkpoint("throttle")
             throttle = Throttle(self._spark, self.source, folder, cap, start)
-            throttle.catch_up(partial(self._work_off, self._stages(throttle.topic, EARLIEST)))
+            with batch_by_batch(*self._stages(throttle.topic, EARLIEST), monitor=self.log) as consume:
+                throttle.catch_up(consume)
         elif once:
-            self._work_off(self._stages(self.source, start))
+            for stage in self._stages(self.source, start):
+                run(*stage, monitor=self.log)
         else:
             branches = [branch for stage in self._stages(self.source, start) for branch in stage]
             run(*branches, once=False, monitor=self.log)
@@ -116,10 +118,6 @@ class TelemetryApp:
         if files.exists(checkpoint("curated")) and had_history != (self.history is not None):
             raise ValueError("to turn history_path on or off, begin with a new checkpoint_root")
 
-    def _work_off(self, stages: Stages, close_windows: bool = True) -> None:
-        for stage in stages:
-            run(*stage, close_windows=close_windows, monitor=self.log)
-
     def _stages(self, topic: Topic, start: str) -> Stages:
         settings = self._settings
         outputs = {

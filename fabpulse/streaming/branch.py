@@ -5,9 +5,10 @@ from __future__ import annotations
 import threading
 import zlib
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
-from typing import ClassVar, Protocol
+from typing import ClassVar, Literal, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -24,6 +25,13 @@ _POLL_SECONDS = 0.5
 # A query copies the session's settings as it starts, so two threads must not start at once.
 _STARTING = threading.Lock()
 
+# A query works off a backlog and ends, follows its source, or is fed one batch after another.
+_Pace = Literal["once", "following", "fed"]
+_WHILE_FED = {
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    "spark.sql.streaming.pollingDelay": "50ms",
+}
+
 
 class Consumer(ABC):
     """Something to do with a stream of events. It knows its output, but not its source."""
@@ -92,26 +100,67 @@ class Monitor(Protocol):
         """No branch is running any more; ``stopped`` are those that did not end by themselves."""
 
 
-def run(
-    *branches: Branch, once: bool = True, close_windows: bool = True, monitor: Monitor | None = None
-) -> None:
+def run(*branches: Branch, once: bool = True, monitor: Monitor | None = None) -> None:
     """Run the branches side by side, and stop all of them as soon as one fails.
 
-    With ``once`` each works off what its source holds and ends. Otherwise they follow their
-    sources until one of them is stopped. ``close_windows`` allows a batch without messages, which
-    writes the windows that the last messages have closed.
+    With ``once`` each works off what its source holds, writes the windows that this has closed,
+    and ends. Otherwise they follow their sources until one of them is stopped.
     """
+    with _running(branches, "once" if once else "following", monitor) as queries:
+        _wait(queries, once, monitor)
+
+
+@contextmanager
+def batch_by_batch(
+    *stages: Sequence[Branch], monitor: Monitor | None = None
+) -> Iterator[Callable[[bool], None]]:
+    """Gives a function that makes one batch of all that waits in the sources, stage by stage.
+
+    The queries keep running between calls and make no batches without messages. The function is
+    told whether its batch is the last. Only then are queries with state started a second time,
+    since it takes such an empty batch to write the windows that the last messages have closed.
+    """
+    queries: list[StreamingQuery] = []
+
+    def consume(is_last: bool) -> None:
+        if is_last and (not queries or any(map(_has_state, queries))):
+            started.close()
+            queries.clear()
+            for stage in stages:
+                run(*stage, monitor=monitor)
+            return
+        if not queries:
+            branches = [branch for stage in stages for branch in stage]
+            queries.extend(started.enter_context(_running(branches, "fed", monitor)))
+        for query in queries:
+            # The first call may be answered by a look at the source that began too early.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        if monitor:
+            monitor.poll()
+
+    with ExitStack() as started:
+        yield consume
+
+
+def _has_state(query: StreamingQuery) -> bool:
+    return any(report.stateOperators for report in query.recentProgress)
+
+
+@contextmanager
+def _running(
+    branches: Sequence[Branch], pace: _Pace, monitor: Monitor | None
+) -> Iterator[list[StreamingQuery]]:
     streams = [branch.input() for branch in branches]
     queries: list[StreamingQuery] = []
     # Spark's file sink looks this setting up in the caller's session, anew for every batch.
     with session_defaults(streams[0].sparkSession, PARQUET_TIMES):
         try:
             for branch, stream in zip(branches, streams):
-                observed = monitor.observe(stream) if monitor else stream
-                queries.append(_start(branch, observed, once, close_windows))
+                queries.append(_start(branch, monitor.observe(stream) if monitor else stream, pace))
                 if monitor:
                     monitor.started(branch, queries[-1])
-            _wait(queries, once, monitor)
+            yield queries
         finally:
             stopped = [query for query in queries if query.isActive]
             for query in stopped:
@@ -120,23 +169,22 @@ def run(
                 monitor.ended(stopped)
 
 
-def _start(branch: Branch, stream: DataFrame, once: bool, close_windows: bool) -> StreamingQuery:
+def _start(branch: Branch, stream: DataFrame, pace: _Pace) -> StreamingQuery:
     consumer = branch.consumer
     writer = (
         consumer.writer(stream)
         .option("checkpointLocation", branch.checkpoint)
         .queryName(f"{consumer.name}_{zlib.crc32(branch.checkpoint.encode()):08x}")
     )
-    if once:
+    if pace == "once":
         writer = writer.trigger(availableNow=True)
-    elif consumer.interval:
+    elif pace == "following" and consumer.interval:
         writer = writer.trigger(processingTime=consumer.interval)
     spark = stream.sparkSession
-    empty_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": str(close_windows).lower()}
     with (
         _STARTING,
         session_defaults(spark, query_defaults(spark, branch.checkpoint)),
-        session_settings(spark, {**consumer.settings, **empty_batches}),
+        session_settings(spark, {**consumer.settings, **(_WHILE_FED if pace == "fed" else {})}),
     ):
         return writer.start()
 

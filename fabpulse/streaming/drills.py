@@ -7,32 +7,36 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fabpulse.sources.replay import Replay
 from fabpulse.storage.batch_log import BatchId
-from fabpulse.streaming.branch import Branch, run
+from fabpulse.streaming.branch import Branch, batch_by_batch, run
 from fabpulse.streaming.quality import QualityGate
 
 _PLANNED_CRASH = "planned crash between writing and committing a batch"
 
 
 class _CrashingGate(QualityGate):
+    is_armed = False
+
     def write_batch(self, events: DataFrame, batch: BatchId) -> None:
         super().write_batch(events, batch)
-        raise RuntimeError(_PLANNED_CRASH)
+        if self.is_armed:
+            raise RuntimeError(_PLANNED_CRASH)
 
 
 def crash_and_recover(
     spark: SparkSession, replay: Replay, root: str, checkpoint: str
 ) -> QualityGate:
     """Run the quality branch over a replay, crash after the last batch's writes, and restart."""
-    gate = QualityGate(spark, root)
-
-    def consume(is_last: bool) -> None:
-        if is_last:
-            try:
-                run(Branch(_CrashingGate(spark, root), replay.topic, checkpoint))
-            except StreamingQueryException as error:
-                if _PLANNED_CRASH not in str(error):
-                    raise
+    crashing, gate = _CrashingGate(spark, root), QualityGate(spark, root)
+
+    def crash_at_last(is_last: bool) -> None:
+        crashing.is_armed = is_last
+        consume(is_last)
+
+    try:
+        with batch_by_batch([Branch(crashing, replay.topic, checkpoint)]) as consume:
+            replay.deliver(crash_at_last)
+    except StreamingQueryException as error:
+        if _PLANNED_CRASH not in str(error):
+            raise
         run(Branch(gate, replay.topic, checkpoint))
-
-    replay.deliver(consume)
     return gate

@@ -10,7 +10,7 @@ from fabpulse.config import EARLIEST
 from fabpulse.sources.replay import Replay
 from fabpulse.sources.topic import Topic
 from fabpulse.storage.workspace import new_folder
-from fabpulse.streaming.branch import Branch, Consumer, run
+from fabpulse.streaming.branch import Branch, Consumer, batch_by_batch, run
 
 C = TypeVar("C", bound=Consumer)
 
@@ -31,6 +31,6 @@ def consume_batches(messages: DataFrame, kind: type[C], **options: Any) -> C:
     folder = new_folder(spark, kind.name)
     replay = Replay(spark, f"{folder}/replay").enqueue(messages)
     consumer = kind(spark, f"{folder}/output", **options)
-    branch = Branch(consumer, replay.topic, f"{folder}/checkpoint")
-    replay.deliver(lambda is_last: run(branch, close_windows=is_last))
+    with batch_by_batch([Branch(consumer, replay.topic, f"{folder}/checkpoint")]) as consume:
+        replay.deliver(consume)
     return consumer

@@ -38,6 +38,7 @@ PROGRESS = schema(
     watermark=TIMESTAMP,
     min_latency_ms=LONG,
     max_latency_ms=LONG,
+    max_wait_ms=LONG,
 )
 LINEAGE = schema(
     run_id=STRING,
@@ -87,7 +88,11 @@ class RunLog:
         self._queries: dict[Branch, StreamingQuery] = {}
 
     def progress(self) -> DataFrame:
-        """One row per batch of every branch and run. Latency runs from the broker to the output."""
+        """One row per batch of every branch and run.
+
+        Latency runs from the broker to the output. ``max_wait_ms`` leaves out the time before the
+        branch was started, and so is telling for a backlog or a replay too.
+        """
         return read_folder(self._spark, f"{self._root}/progress", PROGRESS, "json")
 
     def lineage(self) -> DataFrame:
@@ -142,7 +147,8 @@ class RunLog:
                     record.first_batch_id = report["batchId"]
                 record.last_batch_id = report["batchId"]
                 record.input_rows += report["numInputRows"]
-                self._unwritten.append({"branch": branch.consumer.name, **_progress_row(report)})
+                row = _progress_row(report, record.started_at)
+                self._unwritten.append({"branch": branch.consumer.name, **row})
 
     def _flush(self) -> None:
         self._append("progress", self._unwritten)
@@ -179,7 +185,11 @@ def _batches_after(query: StreamingQuery, known: int | None) -> list[dict[str, A
     ]
 
 
-def _progress_row(report: dict[str, Any]) -> dict[str, Any]:
+def _millis(time: str) -> int:
+    return round(1000 * datetime.fromisoformat(time).timestamp())
+
+
+def _progress_row(report: dict[str, Any], branch_started_at: str) -> dict[str, Any]:
     rows, duration = report["numInputRows"], report["durationMs"]["triggerExecution"]
     states = report["stateOperators"]
     input_rate = float(report.get("inputRowsPerSecond") or 0)
@@ -197,9 +207,10 @@ def _progress_row(report: dict[str, Any]) -> dict[str, Any]:
     }
     arrivals = report.get("observedMetrics", {}).get(_ARRIVALS)
     if rows and arrivals and arrivals["first"] is not None:
-        finished = round(1000 * datetime.fromisoformat(report["timestamp"]).timestamp()) + duration
+        finished = _millis(report["timestamp"]) + duration
         row["min_latency_ms"] = finished - arrivals["last"]
         row["max_latency_ms"] = finished - arrivals["first"]
+        row["max_wait_ms"] = finished - max(arrivals["first"], _millis(branch_started_at))
         # Spark knows no input rate for a query's first batch, but the broker's clock does.
         if not row["input_rows_per_second"]:
             span_ms = max(arrivals["last"] - arrivals["first"], 1)

@@ -14,7 +14,7 @@ from fabpulse.sources import tables
 from fabpulse.streaming.app import TelemetryApp
 from fabpulse.streaming.quality import QualityGate
 from tests.builders import Sender, sent
-from tests.comparing import rows_of
+from tests.comparing import assert_rows, rows_of
 
 # Clean, an alert, impossible, lost on the boundary, an alert without a device, and unreadable.
 MIXED = [
@@ -166,12 +166,16 @@ def test_following_picks_up_new_messages_until_a_branch_is_stopped(spark, sender
 def test_progress_accounts_for_every_message_in_every_branch(spark, odd_dir):
     n_messages = tables.event_topic(spark, odd_dir).read().count()
     progress = stream_progress_metrics(spark, odd_dir)
-    busy = {row.branch: row for row in progress.where("input_rows > 0").collect()}
-    assert set(busy) == {"history", "alerts", "curated", "dq"}
-    for row in busy.values():
-        assert row.input_rows == n_messages
+    busy = progress.where("input_rows > 0")
+    assert_rows(
+        busy.groupBy("branch").agg({"input_rows": "sum"}),
+        [(branch, n_messages) for branch in ("history", "alerts", "curated", "dq")],
+    )
+    assert busy.count() == 4 * 3
+    for row in busy.collect():
         assert row.input_rows_per_second > 0 and row.batch_duration_ms > 0
-        assert row.processed_rows_per_second == 1000 * n_messages / row.batch_duration_ms
+        assert row.processed_rows_per_second == 1000 * row.input_rows / row.batch_duration_ms
+        assert 0 < row.max_wait_ms < 600_000
         assert row.min_latency_ms < row.max_latency_ms
         assert (row.state_rows > 0) == (row.state_bytes > 0) == (row.branch == "curated")
 

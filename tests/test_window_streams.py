@@ -5,7 +5,7 @@ import pytest
 
 from fabpulse.operators.anomalies import window_baselines
 from fabpulse.streaming.appends import CuratedKpis, DeviceSessions
-from fabpulse.streaming.branch import Branch, run
+from fabpulse.streaming.branch import Branch, batch_by_batch, run
 from fabpulse.streaming.live_windows import BaselineDeviations, KpiSnapshot
 from fabpulse.streaming.run_log import RunLog
 from tests.builders import Sender, at, data_files, kpi, kpis, sent
@@ -52,9 +52,10 @@ def test_windows_are_written_once_when_the_watermark_passes_them(spark, tmp_path
 def test_a_late_event_has_one_batch_of_grace(spark, tmp_path):
     sender, table, branch = attach(spark, tmp_path, CuratedKpis)
     log = RunLog(spark, str(tmp_path / "log"))
-    for batch in ([sent("a", 5), sent("z", 120)], [sent("a", 6)], [sent("a", 7)]):
-        sender.send(*batch)
-        run(branch, close_windows=False, monitor=log)
+    with batch_by_batch([branch], monitor=log) as consume:
+        for batch in ([sent("a", 5), sent("z", 120)], [sent("a", 6)], [sent("a", 7)]):
+            sender.send(*batch)
+            consume(is_last=False)
     assert rows_of(table.read(), "device_id", "n_events") == [("a", 2)]
     assert rows_of(log.progress(), "batch_id", "rows_dropped_late") == [(0, 0), (1, 0), (2, 1)]
 
