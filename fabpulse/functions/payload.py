@@ -27,11 +27,18 @@ _WRITE_OPTIONS = {
 }
 
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
-_STRING_MARK = "s"
+_STRING_MARK, _NUMBER_MARK = "s", "n"
+# All up to the next bare number, from where the match before ended and so never inside a string.
+# There is no match beyond a bare word that JSON does not know, such as +INF.
+_NEXT_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"+\-\dNI]++)*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|NaN|-?Infinity)(?=\s*+[,}\]])"
+)
 
-# A token that is a measure: a number, a bare NaN or infinity (which Spark hands back in quotes),
-# or one of the three strings that name those.
-_MEASURE_TOKEN = rf'^(?:[-\d"]|{_STRING_MARK}(?:NaN|Infinity|-Infinity)\z)'
+# A token that is a measure: a number, or one of the three strings that name NaN and the infinities.
+_MEASURE_TOKEN = rf"^(?:{_NUMBER_MARK}|{_STRING_MARK}(?:NaN|Infinity|-Infinity)\z)"
+# How Spark may respell a number that it reads as text: 1e3 as 1000.0, -0 as 0, and NaN in quotes.
+_RESPELLED_NUMBER = r'^(?:"|0\z|-?\d++\.)'
 
 # JSON that is valid at a glance: the inside of a string without escapes, and a short decimal.
 _TEXT = r'[^"\\\x00-\x1f]*+'
@@ -60,13 +67,18 @@ def read_payload(text: Column) -> Column:
 
 
 def is_doubtful(payload: Column, raw: Column) -> Column:
-    """``read_payload`` may have accepted too much of the bytes ``raw``.
+    """``read_payload`` may have misread the bytes ``raw``.
 
     It ignores whatever follows the object, takes strings like "+INF" for a number, and keeps an
-    earlier value when a field is repeated with the wrong type.
+    earlier value when a field is repeated with the wrong type. It also respells numbers in text
+    fields, and gives up on very long ones.
     """
     infinite = F.array_contains(F.array(*(F.abs(payload[name]) for name in MEASURES)), float("inf"))
-    return _without_last_byte(raw).contains("}") | infinite | payload["faulty"].isNotNull()
+    doubtful = _without_last_byte(raw).contains("}") | infinite | payload["faulty"].isNotNull()
+    for name in PAYLOAD.names:
+        if name not in (*MEASURES, *TIME_FIELDS):
+            doubtful |= (payload[name] < ":") & payload[name].rlike(_RESPELLED_NUMBER)
+    return doubtful
 
 
 def _without_last_byte(raw: Column) -> Column:
@@ -109,18 +121,37 @@ def outline(text: Column) -> Column:
 def read_fields(text: Column) -> Column:
     """The objects in ``text``, each a map of *tokens*, from which a field's JSON type can be told.
 
-    Spark returns the string "17" and the number 17 as the same text, so every string gets a mark
-    in front before parsing. The text is read as the start of a list that ends with an unmarked
-    entry, so anything after the first object is an error or pushes that entry from second place.
+    Spark returns the string "17" and the number 17 as the same text, so before parsing every string
+    gets a mark in front, and every number becomes a string with another mark. The text is read as
+    the start of a list that ends with an entry of its own, so anything after the first object is an
+    error or pushes that entry from second place.
     """
     marked = F.regexp_replace(text, _STRING_LITERAL, f'"{_STRING_MARK}$1')
     listed = F.concat(F.lit("["), marked, F.lit(',{"end":0}]'))
-    return F.from_json(listed, ArrayType(MapType(STRING, STRING)), _READ_OPTIONS)
+    quoted = F.regexp_replace(listed, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+    return F.from_json(quoted, ArrayType(MapType(STRING, STRING)), _READ_OPTIONS)
 
 
 def only_object(objects: Column) -> Column:
     """The fields from ``read_fields``, or null unless the text was exactly one complete object."""
-    return F.when(F.get(objects, 1)["end"].isNotNull(), F.get(objects, 0))
+    return F.when(F.get(objects, 1)["end"] == f"{_NUMBER_MARK}0", F.get(objects, 0))
+
+
+def strict_payload(tokens: Column, lenient: Column) -> Column:
+    """A payload from the struct of its fields' tokens. Nested values are taken from ``lenient``."""
+
+    def value(name: str) -> Column:
+        token = tokens[name]
+        if name in MEASURES:
+            return F.when(is_measure(token), _unmarked(token).try_cast("double"))
+        return F.when(token.rlike(r"^[\[{]"), lenient[name]).otherwise(_unmarked(token))
+
+    values = (value(name).alias(name) for name in PAYLOAD.names)
+    return F.struct(*values, F.lit(None).cast(STRING).alias("faulty"))
+
+
+def _unmarked(token: Column) -> Column:
+    return F.regexp_replace(token, f"^[{_STRING_MARK}{_NUMBER_MARK}]", "")
 
 
 def field(fields: Column, name: str) -> Column:
@@ -164,5 +195,5 @@ def is_measure(token: Column) -> Column:
 
 def number_value(token: Column) -> Column:
     """The number that a token holds, bare or in quotes; null for any other."""
-    text = F.coalesce(string_value(token), token)
+    text = _unmarked(token)
     return F.when(text.rlike(r"^-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?\z"), text.try_cast("double"))

@@ -11,7 +11,7 @@ from fabpulse.config import DEFAULT_LIMITS, Limits
 from fabpulse.functions import payload, rules
 from fabpulse.functions.numbers import round_nearest
 from fabpulse.functions.text import utf8_text
-from fabpulse.schemas import EVENT, MEASURES, MESSAGE_ID
+from fabpulse.schemas import EVENT, MESSAGE_ID, PAYLOAD
 
 KEY_CHOICES = ("device_id", "none")
 
@@ -25,32 +25,34 @@ def parse_messages(messages: DataFrame, *keep: Column | str) -> DataFrame:
 
     ``keep`` may name any column of the message, and ``payload`` for the fields as they were sent.
     """
-    readings, verdict, event = _parsing_steps()
-    read = messages.select("*", *readings).select("*", *verdict)
+    readings, tokens, verdict, event = _parsing_steps()
+    read = messages.select("*", *readings).select("*", tokens).select("*", verdict)
     # Spark pushes a filter through a projection by copying its expressions, and would parse the
     # JSON again for every field tested. It does not push through a generator.
     return read.select(*keep, F.inline(F.array(event)))
 
 
 @cache
-def _parsing_steps() -> tuple[list[Column], list[Column], Column]:
-    """Three successive projections. Built once, as every column operator calls into the JVM."""
+def _parsing_steps() -> tuple[list[Column], Column, Column, Column]:
+    """Four successive projections. Built once, as every column operator calls into the JVM."""
     text = F.col("msg_value").cast("string")
     lenient = payload.read_payload(text)
     doubtful = payload.is_doubtful(lenient, F.col("msg_value"))
     strict = F.when(doubtful, F.coalesce(payload.read_fields(text), F.array()))
     readings = [lenient.alias("_lenient"), strict.alias("_strict")]
 
-    trusted, tokens = F.col("_strict").isNull(), payload.only_object(F.col("_strict"))
-    complete = F.when(trusted | tokens.isNotNull(), F.col("_lenient"))
-    verdict = [complete.alias("payload"), tokens.alias("_tokens")]
+    sent = payload.only_object(F.col("_strict"))
+    by_name = F.struct(*(payload.field(sent, name).alias(name) for name in PAYLOAD.names))
+    tokens = F.when(sent.isNotNull(), by_name).alias("_tokens")
+
+    reread = payload.strict_payload(F.col("_tokens"), F.col("_lenient"))
+    verdict = F.when(F.col("_strict").isNull(), F.col("_lenient"))
+    verdict = verdict.when(F.col("_tokens").isNotNull(), reread).alias("payload")
 
     fields = {name: F.col(f"payload.{name}") for name in EVENT.names}
     fields["event_ts"] = payload.event_time(F.col("payload"))
-    for name in MEASURES:
-        confirmed = payload.is_measure(payload.field(F.col("_tokens"), name))
-        fields[name] = F.when(trusted | confirmed, fields[name])
-    return readings, verdict, F.struct(*(column.alias(name) for name, column in fields.items()))
+    event = F.struct(*(column.alias(name) for name, column in fields.items()))
+    return readings, tokens, verdict, event
 
 
 def clean(events: DataFrame, *required: str, limits: Limits = DEFAULT_LIMITS) -> DataFrame:

@@ -78,6 +78,24 @@ def test_a_measure_is_a_number_or_null_and_spoils_nothing_else(spark):
     assert_parsed(spark, cases, "temperature_c", "vibration_g", "site")
 
 
+def test_a_number_in_a_text_field_keeps_its_spelling(spark):
+    spellings = ["1e3", "12345678901234567890.5", "1.50", "-0", "1e999", "NaN", "-Infinity"]
+    cases = {f'{{"device_id":{text},"line": {text} }}': (text, text) for text in spellings}
+    assert_parsed(spark, cases | {'{"device_id":"1.0"}': ("1.0", None)}, "device_id", "line")
+
+
+def test_other_bare_names_of_infinity_are_no_json(spark):
+    values = [CANONICAL.replace("0.12", name) for name in ("+INF", "+Infinity", "-INF")]
+    assert_parsed(spark, dict.fromkeys(values, NOTHING))
+    assert rows_of(violations(messages(spark, values)), "problem") == [("malformed",)] * 3
+
+
+def test_a_very_long_number_in_an_unknown_field_spoils_nothing(spark):
+    value = f'{{"serial":{"7" * 1200},{CANONICAL[1:]}'
+    assert_parsed(spark, {value: ("MTR-00123", 78.6)}, "device_id", "temperature_c")
+    assert violations(messages(spark, [value])).isEmpty()
+
+
 def test_a_very_long_value_is_read_whole(spark):
     status = 'say "hi" \\ ' * 20_000
     value = json.dumps({"status": status, "probe": {}, "temperature_c": 1})
