@@ -2,8 +2,8 @@
 
 Devices *meet* when they report from one line in one window. Joining them on that would shuffle a
 row for every pair and window. Instead, each line's devices are cut into *tiles* of bounded size,
-and a task compares two tiles that meet as two small matrices. Only results leave the task: the
-correlations that were asked for, or one row per device about its links.
+and a task compares two tiles over one *period* as two small matrices. What leaves the task adds up
+over the periods, so all work is linear in the length of the history.
 """
 
 from __future__ import annotations
@@ -12,9 +12,10 @@ from datetime import timedelta
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fabpulse.functions.numbers import floor_div
 from fabpulse.functions.times import KPI_WINDOW, slot
 from fabpulse.operators import tile_math
 from fabpulse.operators.components import connected_components
@@ -26,10 +27,15 @@ from fabpulse.storage.workspace import materialize
 # Executors need not have this package installed.
 cloudpickle.register_pickle_by_value(tile_math)
 
-# A tile has about this many devices at most, and fewer if its matrix would have more cells.
+# A tile has about this many devices at most. A period is so long that its matrix has these cells.
 DEVICES_PER_TILE = 512
 CELLS_PER_TILE = 2**23
+# A series that spans less than this is flat, and correlates with nothing.
+MIN_SPAN = 0.001
 
+_SIDE = schema(mean=DOUBLE, squares=DOUBLE, min=DOUBLE, max=DOUBLE)
+_MOMENTS = schema(a=STRING, b=STRING, n=LONG, products=DOUBLE, of_a=_SIDE, of_b=_SIDE)
+_COUNTS = "tile_a long, tile_b long, a array<string>, b array<string>, counts array<int>"
 _LINE = ["site", "line"]
 _MEETING = [*_LINE, "window"]
 _TILES = ["tile_a", "tile_b"]
@@ -40,19 +46,41 @@ def temperature_correlations(
 ) -> DataFrame:
     """Pearson's coefficient of two devices' window means, over the windows they share on a line."""
 
-    def correlate(key: tuple[pa.Scalar, ...], meetings: pa.Table) -> pa.Table:
-        pairs = tile_math.correlations(meetings, min_windows)
+    def measure(key: tuple[pa.Scalar, ...], meetings: pa.Table) -> pa.Table:
+        pairs = tile_math.moments(meetings)
         for name, value in zip(_LINE, key):
             pairs = pairs.append_column(name, pa.repeat(value, len(pairs)))
         return pairs
 
-    found = schema(a=STRING, b=STRING, n_windows=LONG, correlation=DOUBLE, site=STRING, line=STRING)
-    pair = (F.least("a", "b").alias("device_a"), F.greatest("a", "b").alias("device_b"))
+    n, pair = F.col("n"), [*_LINE, "a", "b"]
+    all_periods = Window.partitionBy(*pair)
+
+    def shift(side: str) -> Column:
+        """How far a period's mean lies from the mean over all periods."""
+        mean = F.col(f"of_{side}.mean")
+        return mean - F.sum(n * mean).over(all_periods) / F.sum(n).over(all_periods)
+
+    def length(side: str) -> Column:
+        squares = F.sum(F.col(f"of_{side}.squares") + n * F.col(f"shift_{side}") ** 2)
+        return F.when(F.max(f"of_{side}.max") - F.min(f"of_{side}.min") >= MIN_SPAN, F.sqrt(squares))
+
+    products = F.sum(F.col("products") + n * F.col("shift_a") * F.col("shift_b"))
+    ratio = F.col("ratio")
     return (
         _tile_meetings(_window_means(events, window), [*_LINE, "device_id"], min_windows)
-        .groupBy(*_LINE, *_TILES)
-        .applyInArrow(correlate, found)
-        .select(*_LINE, *pair, "n_windows", "correlation")
+        .groupBy(*_LINE, *_TILES, "period")
+        .applyInArrow(measure, schema(_MOMENTS, site=STRING, line=STRING))
+        .withColumns({"shift_a": shift("a"), "shift_b": shift("b")})
+        .groupBy(*pair)
+        .agg(F.sum(n).alias("n_windows"), (products / length("a") / length("b")).alias("ratio"))
+        .where(F.col("n_windows") >= min_windows)
+        .select(
+            *_LINE,
+            F.least("a", "b").alias("device_a"),
+            F.greatest("a", "b").alias("device_b"),
+            "n_windows",
+            F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio).alias("correlation"),
+        )
     )
 
 
@@ -66,7 +94,7 @@ def correlations_with_line(
     own, others = F.col("value"), (F.col("total") - F.col("value")) / (F.col("n_devices") - 1)
     means = _window_means(events, window)
     lines = means.groupBy(*_MEETING).agg(F.sum(own).alias("total"), F.count("*").alias("n_devices"))
-    varies = F.least(F.max(own) - F.min(own), F.max(others) - F.min(others)) >= tile_math.MIN_SPAN
+    varies = F.least(F.max(own) - F.min(own), F.max(others) - F.min(others)) >= MIN_SPAN
     coefficient = F.try_divide(F.covar_pop(own, others), F.stddev_pop(own) * F.stddev_pop(others))
     return (
         means.join(lines.where(F.col("n_devices") > 1), _MEETING)
@@ -88,13 +116,15 @@ def alert_groups(
     Two devices are linked if they alerted on the same line in ``min_windows`` different windows.
     """
 
-    def summarise(meetings: pa.Table) -> pa.Table:
-        return tile_math.link_summary(meetings, min_windows)
+    def summarise(periods: pa.Table) -> pa.Table:
+        return tile_math.link_summary(periods, min_windows)
 
     present = alerts.select(*_LINE, slot("event_ts", window).alias("window"), "device_id")
     links = materialize(
         _tile_meetings(present.distinct().withColumn("value", F.lit(1)), ["device_id"], min_windows)
         .drop(*_LINE)
+        .groupBy(*_TILES, "period")
+        .applyInArrow(tile_math.meeting_counts, _COUNTS)
         .groupBy(*_TILES)
         .applyInArrow(summarise, schema(device_id=STRING, root=STRING, n_links=LONG))
     )
@@ -128,6 +158,7 @@ def _tile_meetings(present: DataFrame, member: list[str], min_windows: int) -> D
     return (
         packed.toDF(*_MEETING, "tile_a", "a")
         .join(packed.toDF(*_MEETING, "tile_b", "b"), _MEETING)
+        .withColumn("period", floor_div(F.col("window"), CELLS_PER_TILE // DEVICES_PER_TILE))
         .withColumn("same_tile", F.col("tile_a") == F.col("tile_b"))
         .where((F.col("tile_a") < F.col("tile_b")) | (F.col("same_tile") & (F.size("a") > 1)))
     )
@@ -136,8 +167,7 @@ def _tile_meetings(present: DataFrame, member: list[str], min_windows: int) -> D
 def _tiles(present: DataFrame, member: list[str], min_windows: int) -> DataFrame:
     """A ``tile`` of its usual line for each member that has enough windows to share as many."""
     home = F.xxhash64(*_LINE)
-    n_devices, n_windows = F.count_distinct("device_id"), F.count_distinct("window")
-    n_tiles = F.greatest(n_devices / DEVICES_PER_TILE, n_devices * n_windows / CELLS_PER_TILE)
+    n_tiles = F.count_distinct("device_id") / DEVICES_PER_TILE
     lines = present.groupBy(home.alias("home")).agg(F.ceil(n_tiles).alias("n_tiles"))
     tile = F.xxhash64("home", F.pmod(F.xxhash64("device_id"), F.col("n_tiles")))
     return (

@@ -8,40 +8,54 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-# A series that spans less than this is flat, and correlates with nothing.
-MIN_SPAN = 0.001
 
+def moments(meetings: pa.Table) -> pa.Table:
+    """For each two devices that meet: statistics of their shared meetings that can be merged.
 
-def correlations(meetings: pa.Table, min_windows: int) -> pa.Table:
-    """Pearson's coefficient for the devices that share at least ``min_windows`` meetings."""
+    These are their number ``n``, the sum of ``products`` of the deviations from the two means, and
+    for each side its ``mean``, the ``squares`` of its deviations, its ``min`` and its ``max``.
+    """
     names_a, a, names_b, b = _matrices(meetings)
     shared = _attendance(a) @ _attendance(b).T
-    qualifies = _each_pair_once(shared >= min_windows, meetings)
-    coefficients = np.full(shared.shape, np.nan)
-    for device in np.flatnonzero(qualifies.any(axis=1)):
-        partners, attended = qualifies[device], ~np.isnan(a[device])
+    pairs = _each_pair_once(shared > 0, meetings)
+    parts = []
+    for device in np.flatnonzero(pairs.any(axis=1)):
+        partners, attended = np.flatnonzero(pairs[device]), ~np.isnan(a[device])
         theirs = b[np.ix_(partners, attended)]
         own, both = np.broadcast_to(a[device, attended], theirs.shape), ~np.isnan(theirs)
-        coefficients[device, partners] = (_unit(own, both) * _unit(theirs, both)).sum(axis=1)
-    rows, columns = np.nonzero(qualifies)
-    return pa.table(
-        {
-            "a": names_a.take(rows),
-            "b": names_b.take(columns),
-            "n_windows": shared[qualifies].astype(np.int64),
-            "correlation": pa.array(coefficients[qualifies].clip(-1, 1), from_pandas=True),
+        (own_deviations, own_side), (deviations, side) = _centred(own, both), _centred(theirs, both)
+        found = {
+            "a": pa.repeat(names_a[device], len(partners)),
+            "b": names_b.take(partners),
+            "n": both.sum(axis=1),
+            "products": (own_deviations * deviations).sum(axis=1),
+            "of_a": own_side,
+            "of_b": side,
         }
-    )
+        parts.append(pa.table(found))
+    return pa.concat_tables(parts).combine_chunks()
 
 
-def link_summary(meetings: pa.Table, min_windows: int) -> pa.Table:
-    """Each linked device's ``n_links`` here, and the smallest device that they lead to."""
+def meeting_counts(meetings: pa.Table) -> pa.Table:
+    """One row with both sides' devices, and the matrix of the windows in which they met."""
     names_a, a, names_b, b = _matrices(meetings)
     shared = _shared_windows(_attendance(a), _attendance(b), meetings["window"].to_numpy())
-    names = pa.concat_arrays([names_a, names_b]).unique()
-    linked = np.zeros((len(names), len(names)), bool)
-    linked[: len(a), -len(b) :] = _each_pair_once(shared >= min_windows, meetings)
+    counts = _each_pair_once(shared.astype(np.int32), meetings).ravel()
+    lists = {"a": names_a, "b": names_b, "counts": counts}
+    row = {name: pa.ListArray.from_arrays([0, len(items)], items) for name, items in lists.items()}
+    return pa.table({"tile_a": meetings["tile_a"][:1], "tile_b": meetings["tile_b"][:1], **row})
+
+
+def link_summary(periods: pa.Table, min_windows: int) -> pa.Table:
+    """From ``meeting_counts``: each device's ``n_links`` here, and the smallest they lead to."""
+    names = pa.chunked_array([pc.list_flatten(periods[side]).unique() for side in "ab"]).unique()
+    shared = np.zeros((len(names), len(names)), np.int64)
+    for a, b, counts in zip(periods["a"], periods["b"], periods["counts"]):
+        rows, columns = (pc.index_in(side.values, names).to_numpy() for side in (a, b))
+        shared[np.ix_(rows, columns)] += counts.values.to_numpy().reshape(len(rows), -1)
+    linked = shared >= min_windows
     order = np.argsort(names.to_numpy(zero_copy_only=False))
     names, linked = names.take(order), (linked | linked.T)[np.ix_(order, order)]
 
@@ -62,13 +76,14 @@ def _matrices(meetings: pa.Table) -> tuple[pa.Array, np.ndarray, pa.Array, np.nd
 
 
 def _matrix(side: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
-    """A side's devices, and their values by device and meeting: NaN where one was absent."""
+    """A side's sorted devices, and their values by device and meeting: NaN for an absent one."""
     lists = side.combine_chunks()
     entries = lists.flatten()
-    devices = entries.field("device_id").dictionary_encode()
-    values = np.full((len(devices.dictionary), len(lists)), np.nan)
-    values[devices.indices, lists.value_parent_indices()] = entries.field("value")
-    return devices.dictionary, values
+    devices = entries.field("device_id").unique().sort()
+    values = np.full((len(devices), len(lists)), np.nan)
+    rows = pc.index_in(entries.field("device_id"), devices)
+    values[rows, lists.value_parent_indices()] = entries.field("value")
+    return devices, values
 
 
 def _attendance(values: np.ndarray) -> np.ndarray:
@@ -89,10 +104,14 @@ def _shared_windows(a: np.ndarray, b: np.ndarray, windows: np.ndarray) -> np.nda
     return shared
 
 
-def _unit(series: np.ndarray, used: np.ndarray) -> np.ndarray:
-    """Each row's ``used`` values, centred and scaled to length 1; all NaN if they are flat."""
-    among_used = {"axis": 1, "where": used, "keepdims": True}
-    span = series.max(initial=-np.inf, **among_used) - series.min(initial=np.inf, **among_used)
-    centred = np.where(used, series - series.mean(**among_used), 0)
-    length = np.linalg.norm(centred, axis=1, keepdims=True)
-    return centred / np.where(span >= MIN_SPAN, length, np.nan)
+def _centred(series: np.ndarray, used: np.ndarray) -> tuple[np.ndarray, pa.StructArray]:
+    """How each row's ``used`` values deviate from their mean, and that row's statistics."""
+    mean = series.mean(axis=1, where=used)
+    deviations = np.where(used, series - mean[:, None], 0)
+    statistics = {
+        "mean": mean,
+        "squares": np.square(deviations).sum(axis=1),
+        "min": series.min(axis=1, where=used, initial=np.inf),
+        "max": series.max(axis=1, where=used, initial=-np.inf),
+    }
+    return deviations, pa.record_batch(statistics).to_struct_array()

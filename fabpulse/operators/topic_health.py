@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,8 +18,8 @@ from fabpulse.operators.lookup import Lookup
 from fabpulse.operators.ordered import with_neighbours
 from fabpulse.operators.positions import committed_positions, partition_extents
 from fabpulse.schemas import ORIGIN
+from fabpulse.storage.workspace import materialize
 
-OFFSETS_PER_STRETCH = 2**7
 OFFSETS_PER_BLOCK = 2**18
 
 
@@ -61,23 +64,21 @@ def heavy_keys(messages: DataFrame, one_in: int = 100) -> DataFrame:
 def missing_offsets(messages: DataFrame) -> DataFrame:
     """The holes between neighbouring messages of a partition, with the arrivals around them.
 
-    Holes are rare. Counting shows which stretches of offsets have none, and each of those shrinks
-    to one row before anything is shuffled or sorted.
+    Holes are rare. As the messages are read, each unbroken run of offsets in a batch of rows shrinks
+    to one row, so only the runs are shuffled and sorted.
     """
-    offset, keys = F.col("msg_offset"), ["partition_id", "stretch"]
-    placed = messages.select(*ORIGIN.names, floor_div(offset, OFFSETS_PER_STRETCH).alias("stretch"))
-    has_hole = F.count("*") <= F.max(offset) - F.min(offset)
-    broken = Lookup.of(placed.groupBy(*keys).agg(has_hole.alias("has_hole")).where("has_hole"))
-    unbroken_runs = (
-        broken.join(placed, keys, "left")
-        .groupBy(*keys, F.when(F.col("has_hole"), offset).alias("single"))
-        .agg(
-            F.min(offset).alias("first"),
-            F.max(offset).alias("last"),
-            F.min_by("broker_ts", offset).alias("first_ts"),
-            F.max_by("broker_ts", offset).alias("last_ts"),
-        )
-    )
+
+    def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            batch = batch.sort_by([("partition_id", "ascending"), ("msg_offset", "ascending")])
+            breaks = (np.diff(batch["partition_id"]) != 0) | (np.diff(batch["msg_offset"]) != 1)
+            first, last = batch.filter(np.r_[True, breaks]), batch.filter(np.r_[breaks, True])
+            ends = [end[name] for name in ("msg_offset", "broker_ts") for end in (first, last)]
+            names = ["partition_id", "first", "last", "first_ts", "last_ts"]
+            yield pa.record_batch([first["partition_id"], *ends], names)
+
+    columns = "partition_id long, first long, last long, first_ts timestamp, last_ts timestamp"
+    unbroken_runs = materialize(messages.select(*ORIGIN.names).mapInArrow(find_runs, columns))
     block = floor_div(F.col("first"), OFFSETS_PER_BLOCK)
     runs = with_neighbours(unbroken_runs, ["partition_id"], "first", block, ["first", "first_ts"])
     lower, higher = F.col("last"), F.col("next.first")

@@ -7,6 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from fabpulse.functions.times import KPI_WINDOW
 from fabpulse.operators import peers
 from fabpulse.operators.components import connected_components
 from fabpulse.schemas import LONG, schema
@@ -48,6 +49,7 @@ def test_a_link_takes_three_different_windows_on_a_shared_line(spark):
 @TILE_SIZES
 def test_alert_groups_of_wandering_devices_against_all_pairs(spark, monkeypatch, tile_size):
     monkeypatch.setattr(peers, "DEVICES_PER_TILE", tile_size)
+    monkeypatch.setattr(peers, "CELLS_PER_TILE", tile_size * (tile_size + 4))
     random = Random(2)
     lines = {f"d{n}": [f"L{n % 3}"] * 4 + ["L0"] for n in range(70)}
     meetings = {
@@ -79,9 +81,23 @@ def test_a_line_wide_incident_links_thousands_of_devices_without_listing_the_lin
     assert rows_of(outcomes) == [("d0000", 5000, 4999, 5000)]
 
 
+def test_four_times_the_windows_shuffle_four_times_the_values(spark, monkeypatch):
+    monkeypatch.setattr(peers, "DEVICES_PER_TILE", 5)
+    monkeypatch.setattr(peers, "CELLS_PER_TILE", 50)
+
+    def shuffled_values(n_windows):
+        rows = [event(f"d{n}", 30 * window) for n in range(20) for window in range(n_windows)]
+        means = peers._window_means(events(spark, rows), KPI_WINDOW)
+        meetings = peers._tile_meetings(means, ["device_id"], min_windows=1)
+        return meetings.agg(F.sum(F.size("a") + F.size("b"))).first()[0]
+
+    assert shuffled_values(80) == 4 * shuffled_values(20)
+
+
 @TILE_SIZES
 def test_correlations_against_all_pairs(spark, monkeypatch, tile_size):
     monkeypatch.setattr(peers, "DEVICES_PER_TILE", tile_size)
+    monkeypatch.setattr(peers, "CELLS_PER_TILE", tile_size * (tile_size + 4))
     random = Random(1)
     series = {
         f"d{n:02}": {w: random.gauss(70, 2 if n else 1e-5) for w in random.sample(range(24), 16)}

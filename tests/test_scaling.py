@@ -4,11 +4,13 @@ import re
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from fabpulse.operators import lookup, ordered
 from fabpulse.operators.events import clean
 from fabpulse.operators.kpis import latest_windows
 from fabpulse.operators.lookup import Lookup
+from fabpulse.operators.positions import with_capped_batches
 from fabpulse.plans.catalog import jobs
 from fabpulse.session import session_settings
 from fabpulse.sources import tables
@@ -50,6 +52,42 @@ def test_a_report_opens_only_its_hour(spark, tmp_path):
     assert "TakeOrderedAndProject" in plan_of(report)
 
 
+def test_the_report_job_opens_only_the_last_hour_of_a_partitioned_table(spark, tmp_path):
+    stored = kpis(spark, [kpi("a", 0), kpi("b", 3600)]).toDF(*tables.STORED_KPI.names)
+    stored.write.partitionBy("kpi_date", "kpi_hour").parquet(f"{tmp_path}/curated_kpis.parquet")
+    for path in tmp_path.glob("*/*/kpi_hour=12/*.parquet"):
+        # Deliberately corrupted for the test: reading this hour would fail.
+        path.write_bytes(b"not parquet")
+    assert rows_of(jobs()["latest_kpi_report"].run(spark, str(tmp_path)), "device_id") == [("b",)]
+
+
+@pytest.mark.parametrize(
+    ("name", "n_starts"),
+    [
+        ("late_event_kpi_stream", 2),
+        ("dq_batch_retry", 2),
+        ("kpi_upsert_stream", 1),
+        ("device_latest_state_stream", 1),
+        ("throttled_catch_up", 1),
+    ],
+)
+def test_many_batches_take_at_most_two_query_starts(spark, odd_dir, monkeypatch, name, n_starts):
+    starts, start = [], DataStreamWriter.start
+    monkeypatch.setattr(DataStreamWriter, "start", lambda self: starts.append(self) or start(self))
+    jobs()[name].run(spark, odd_dir)
+    assert len(starts) == n_starts
+
+
+def test_capped_batches_read_the_payloads_once_and_do_not_shuffle_them(spark, sample_dir):
+    plan = plan_of(with_capped_batches(tables.messages(spark, sample_dir), 5000), "formatted")
+    assert len(re.findall("ReadSchema: .*msg_value", plan)) == 1 and "hashpartitioning" not in plan
+
+
+def test_holes_are_found_among_runs_rather_than_messages(spark, sample_dir):
+    gaps, messages = jobs()["offset_gaps"].run(spark, sample_dir), tables.messages(spark, sample_dir)
+    assert spark.read.parquet(*gaps.inputFiles()).count() < gaps.count() + messages.count() / 100
+
+
 def test_filters_and_column_choice_reach_the_scan(spark, sample_dir):
     plan = plan_of(jobs()["windowed_kpis"].run(spark, sample_dir), "formatted")
     assert re.search(r"PushedFilters: .*IsNotNull\(event_ts\).*LessThan\(temperature_c,150", plan)
