@@ -75,7 +75,7 @@ def debounce_sweep(
     """What is left if a device must alert at so many successive instants to be reported.
 
     Each unbroken streak of at least that length is one report. ``covered_share`` is the part of
-    all alerting instants that lies in such streaks.
+    all alerting instants that lies in such streaks; it is null if nothing alerts.
     """
     instants = events.groupBy("device_id", "event_ts").agg(
         F.bool_or(is_alert(limits)).alias("alerts")
@@ -84,10 +84,12 @@ def debounce_sweep(
         instants, ["device_id"], "event_ts", slot("event_ts", READING_BLOCK), "alerts"
     )
     length = F.col("length")
+    no_streak = events.sparkSession.range(1).select(F.lit(None).cast("string"), "id", "id")
     per_device = (
         runs.where("alerts")
         .groupBy("device_id", length)
         .count()
+        .union(no_streak)
         .withColumn("min_streak", F.explode(F.lit(list(streaks))))
         .withColumn("n_reports", F.when(length >= F.col("min_streak"), F.col("count")).otherwise(0))
         .groupBy("min_streak", "device_id")
@@ -100,7 +102,7 @@ def debounce_sweep(
     return per_device.groupBy("min_streak").agg(
         F.sum("n_reports").alias("n_reports"),
         F.count_if(F.col("n_reports") > 0).alias("n_devices"),
-        (F.sum("n_covered") / F.sum("n_instants")).alias("covered_share"),
+        F.try_divide(F.sum("n_covered"), F.sum("n_instants")).alias("covered_share"),
     )
 
 

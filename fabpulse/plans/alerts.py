@@ -256,7 +256,7 @@ WITH {sql.READINGS}, instants AS (
 SELECT min_streak, {sql.counted("length >= min_streak")} AS n_reports,
     count(DISTINCT device_id) FILTER (WHERE length >= min_streak) AS n_devices,
     sum(if(length >= min_streak, length, 0)) / sum(length) AS covered_share
-FROM (SELECT *, unnest([1, 2, 3, 5, 10]) AS min_streak FROM streaks) GROUP BY min_streak
+FROM unnest([1, 2, 3, 5, 10]) AS rules(min_streak) LEFT JOIN streaks ON true GROUP BY min_streak
 """
 
 
