@@ -39,8 +39,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn languages from three quarters of the documents, and predict them for all."""
     docs, held_out = read_table(spark, data_dir, "documents"), _is_held_out(4)
     found = fit_language_tagger(docs.where(~held_out)).identify("text").alias("found")
-    identified = docs.select("doc_id", found)
-    return identified.select("doc_id", held_out, F.col("found.lang").alias("lang_pred"), "found.score")
+    predicted = F.col("found.lang").alias("lang_pred")
+    return docs.select("doc_id", found).select("doc_id", held_out, predicted, "found.score")
 
 
 def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The accuracies of noisy labellers, estimated from their agreement alone.
 
-After Dawid and Skene, "Maximum Likelihood Estimation of Observer Error-Rates Using the EM Algorithm"
-(1979). Given a document's true class, labellers err independently, each at its own rate per class.
+After Dawid and Skene, "Maximum Likelihood Estimation of Observer Error-Rates Using the EM
+Algorithm" (1979). Given a document's true class, labellers err independently, each at its own rate.
 """
 
 from __future__ import annotations

@@ -125,7 +125,7 @@ def _sample_passages(
 def _train(
     field: ChainField, words: Words, features: WordFeatures, labels: np.ndarray, epochs: int
 ) -> None:
-    """Cut the passages into runs, shuffle those into chains, and learn from them; anew each epoch."""
+    """In each epoch, cut the passages into runs, shuffle those into chains, and learn from them."""
     trainer, random = ChainTrainer(field), np.random.RandomState(0)
     epoch = steps = 0
     while epoch < epochs or steps < _MIN_STEPS:

@@ -100,11 +100,10 @@ class LatticeModel:
         shards = Shards.of(docs.select(F.col("doc_id").cast("long"), "text"))
         buckets, trie, log_probs = shards.bucket_count(), self.trie, self.log_probs
         bucket = F.shiftrightunsigned(F.xxhash64("word"), 32) % buckets
-        ratings = (
-            shards.map(partial(_send_words, buckets=buckets), PARCELS)
-            .groupBy("recipient")
-            .cogroup(self.word_counts.withColumn("bucket", bucket).groupBy("bucket"))
-            .applyInArrow(lambda key, asked, known: _rate(key, asked, known, trie, log_probs), PARCELS)
+        words = shards.map(partial(_send_words, buckets=buckets), PARCELS).groupBy("recipient")
+        counts = self.word_counts.withColumn("bucket", bucket).groupBy("bucket")
+        ratings = words.cogroup(counts).applyInArrow(
+            lambda key, asked, known: _rate(key[0].as_py(), asked, known, trie, log_probs), PARCELS
         )
         totals = shards.receive(
             ratings,
@@ -184,7 +183,7 @@ def _send_words(docs: pa.Table, buckets: int) -> pa.Table:
 
 
 def _rate(
-    key: tuple[pa.Scalar], parcels: pa.Table, known: pa.Table, trie: PieceTrie, log_probs: np.ndarray
+    bucket: int, parcels: pa.Table, known: pa.Table, trie: PieceTrie, log_probs: np.ndarray
 ) -> pa.Table:
     asked, senders = unpack(parcels, _WORDS)
     words = contiguous(asked["word"]).dictionary_encode()
@@ -193,7 +192,7 @@ def _rate(
     for part, lattice in _lattices(words.dictionary, trie):
         marginals[part] = lattice.log_marginals(log_probs)
     ratings = [counts.take(words.indices), marginals[numbers(words.indices)]]
-    return pack(ratings, _RATINGS, senders, key[0].as_py())
+    return pack(ratings, _RATINGS, senders, bucket)
 
 
 def _sum_up(docs: pa.Table, answers: pa.Table, buckets: int) -> pa.Table:

@@ -18,7 +18,7 @@ WORD_START = b" "
 
 @dataclass(frozen=True)
 class PieceTrie:
-    """Pieces by their bytes. ``steps[i]`` is ``256 * parent + byte``, and leads to node ``i + 1``."""
+    """Pieces by bytes. Step ``i``, which is ``256 * parent + byte``, leads to node ``i + 1``."""
 
     steps: pa.Array
     pieces: np.ndarray

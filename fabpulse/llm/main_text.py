@@ -121,6 +121,7 @@ def _with_continuations(core: Node, density: dict[Node, float], threshold: float
             is_section = is_twin and (node.tag == "section" or bool(node.classes))
             is_dense = density[sibling] >= threshold
             is_part = sibling.tag in _TEXT_PARTS and (is_dense or title < min(i, place))
-            if (title <= i < place or is_part or is_section and is_dense) and not _is_linked(sibling):
+            belongs = title <= i < place or is_part or (is_section and is_dense)
+            if belongs and not _is_linked(sibling):
                 roots.add(sibling)
     return roots

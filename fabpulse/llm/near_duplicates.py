@@ -29,7 +29,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fabpulse.llm.arrays import bounded_tables, from_lists, numbers, offsets_of, ranges, sums, to_lists
+from fabpulse.llm.arrays import (
+    bounded_tables,
+    from_lists,
+    numbers,
+    offsets_of,
+    ranges,
+    sums,
+    to_lists,
+)
 from fabpulse.llm.shards import Shards, shard_of, stored_names
 from fabpulse.llm.shingles import half_keys, shingle_sets
 from fabpulse.llm.tiles import TILE, in_tiles, sides, smallest_reachable

@@ -152,7 +152,8 @@ class _TreeBuilder(HTMLParser):
     def _add_block(self, tag: str, attributes: dict[str, str]) -> Node:
         parent = self._open[-1].block
         role = attributes.get("role")
-        node = Node(tag, parent, attributes.get("class", ""), _is_furniture(tag, attributes, parent))
+        node = Node(tag, parent, attributes.get("class", ""))
+        node.is_furniture = _is_furniture(tag, attributes, parent)
         node.article = node if "article" in (tag, role) else parent.article
         node.has_title, node.has_main = tag == "h1", "main" in (tag, role)
         node.in_main = parent.in_main or node.has_main

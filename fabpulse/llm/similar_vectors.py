@@ -1,9 +1,9 @@
 """Near-duplicate embeddings by a pivot-permutation index.
 
-After Amato and Savino, "Approximate Similarity Search in Metric Spaces Using Inverted Files" (2008):
-close vectors see the same reference points nearest, in nearly the same order. A vector is described
-by its nearest pivots in order, and enters the inverted lists of the first few. Members of a list are
-candidates if their descriptions share enough pivots, and candidates are verified by their cosine.
+After Amato and Savino, "Approximate Similarity Search in Metric Spaces Using Inverted Files"
+(2008): close vectors see the same reference points nearest, in nearly the same order. A vector is
+described by its nearest pivots in order, and enters the inverted lists of the first few. Members of
+a list are candidates if their descriptions share enough pivots, and their cosine then decides.
 
 Equal vectors are indexed once. A long list is compared in tiles, which give counts and spanning
 links rather than pairs, and a pair counts only in the first list that holds it.
@@ -70,7 +70,7 @@ class PivotIndex:
         found = materialize(self._search(classes))
         counts = found.groupBy("node").agg(F.sum("links").alias("links"))
         firsts = smallest_reachable(found.select("node", "root"), classes.select("node", "first"))
-        outcomes = classes.drop("embedding").join(counts, "node", "left").join(firsts, "node", "left")
+        outcomes = classes.join(counts, "node", "left").join(firsts, "node", "left")
         return rows.join(outcomes, "digest", "left").select(
             "vec_id",
             (F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("links")).alias("n_links"),
@@ -140,7 +140,8 @@ def _describe(
     for batch in batches:
         step = max(1, _MAX_DISTANCE_CELLS // max(pivots.shape))
         for part in (batch[start : start + step] for start in range(0, len(batch), step)):
-            distances = -_unit_rows(part["embedding"], pivots.shape[1]).astype(np.float32) @ pivots.T
+            units = _unit_rows(part["embedding"], pivots.shape[1])
+            distances = -units.astype(np.float32) @ pivots.T
             nearest = np.argpartition(distances, length - 1)[:, :length]
             order = np.argsort(np.take_along_axis(distances, nearest, 1))
             nearest = np.take_along_axis(nearest, order, 1).astype(np.int32)

@@ -7,8 +7,9 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from fabpulse.llm.arrays import offsets_of, owners, ranges, sums
+from fabpulse.llm.arrays import numbers, offsets_of, owners, ranges, sums
 from fabpulse.llm.words import MULTIPLIER, hash_spans, map_characters
 
 _BOUNDARY = ord(" ")
@@ -31,7 +32,7 @@ class WordFeatures:
 
     @classmethod
     def of(cls, vocabulary: pa.Array, lexicon: np.ndarray, bits: int) -> WordFeatures:
-        """``lexicon`` holds the sorted ``identities`` of the words that have an entry."""
+        """``lexicon`` holds the ``identities`` of the words that have an entry."""
         points, offsets = map_characters(vocabulary, lambda c: ord(c.lower()[0]) * c.isalpha())
         letters = offsets_of(sums(points > 0, offsets))
         points = np.insert(points[points > 0], np.repeat(letters, 2)[1:-1], _BOUNDARY)
@@ -51,7 +52,7 @@ class WordFeatures:
         affix_slots = slots[3, affixes]
         slots[3] = 0
         slots[3, affixes] = affix_slots
-        listed = np.append(lexicon, np.uint64(0))[np.searchsorted(lexicon, identities)] == identities
+        listed = numbers(pc.is_in(identities, pa.array(lexicon)))
         slots[3, end - 1] = (identities >> (64 - bits)) * listed
         without_letters = first[end - first == 2]
         slots[:, without_letters] = slots[:, without_letters + 1] = 0
@@ -70,7 +71,7 @@ class WordFeatures:
 
 
 class ChainField:
-    """The ``weights`` of each feature slot for each label, and the ``transitions`` between labels."""
+    """The ``weights`` of each feature slot for each label, and of label ``transitions``."""
 
     def __init__(self, labels: int, bits: int) -> None:
         self.weights = np.zeros((2**bits, labels), np.float32)
@@ -82,7 +83,9 @@ class ChainField:
         scores = sums(by_column, features.offsets)
         return np.exp(np.maximum(scores - scores.max(axis=1, keepdims=True), -30))
 
-    def marginals(self, potentials: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def marginals(
+        self, potentials: np.ndarray, offsets: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Forward-backward: the label probabilities of each word, and the expected transitions.
 
         The chains are laid out step by step, longest first, so that one step advances them all.
@@ -115,7 +118,7 @@ class ChainField:
 
 
 class ChainTrainer:
-    """Raises a field's conditional likelihood by AdaGrad, one batch of labelled chains at a time."""
+    """Raises a field's conditional likelihood by AdaGrad, one batch of chains at a time."""
 
     def __init__(self, field: ChainField) -> None:
         self._field = field

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Hashable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from random import Random
 
 from pyspark import TaskContext
@@ -50,11 +50,6 @@ def prose(random: Random, count: int, language: str = "aa") -> str:
     return " ".join(" ".join(plain[at : at + 9]).capitalize() + "." for at in range(0, count, 9))
 
 
-def split(text: str | None) -> list[bytes]:
-    """The words of a text; bytes split at ASCII white space only."""
-    return (text or "").encode().split()
-
-
 def documents(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -> DataFrame:
     """Rows of id and text in several partitions, with extra columns of awkward names."""
     docs = frame(spark, rows, DOCUMENT).repartition(partitions)
@@ -76,13 +71,3 @@ def losing_tasks(rows: DataFrame) -> DataFrame:
             raise RuntimeError("executor lost")
 
     return rows.mapInArrow(fail_at_first, rows.schema)
-
-
-def components(nodes: Iterable[Hashable], links: Iterable[tuple]) -> dict[Hashable, set]:
-    """The nodes that each one reaches."""
-    groups = {node: {node} for node in nodes}
-    for a, b in links:
-        if b not in groups[a]:
-            joined = groups[a] | groups[b]
-            groups.update(dict.fromkeys(joined, joined))
-    return groups

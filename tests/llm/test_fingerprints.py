@@ -16,7 +16,7 @@ from tests.llm.builders import ODD_TEXTS, words
 def likenesses(spark, pairs, maker=Fingerprinter()):
     rows = [(n, *pair) for n, pair in enumerate(pairs)]
     table = frame(spark, rows, schema(n=LONG, a=STRING, b=STRING))
-    found = table.select("n", maker.likeness(maker.fingerprint("a"), maker.fingerprint("b")).alias("x"))
+    found = table.select("n", maker.likeness(*map(maker.fingerprint, "ab")).alias("x"))
     return np.array([likeness for _, likeness in rows_of(found)])
 
 

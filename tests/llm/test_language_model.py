@@ -13,7 +13,8 @@ from fabpulse.llm.language_model import LatticeModel, read_vocabulary
 from fabpulse.llm.lattice import Lattice, PieceTrie
 from fabpulse.llm.pretokens import tokenizer_file
 from tests.comparing import assert_rows, rows_of
-from tests.llm.builders import documents, losing_tasks, prose, split, with_odd_rows
+from tests.llm.brute_force import split
+from tests.llm.builders import documents, losing_tasks, prose, with_odd_rows
 
 PIECES = {b" ": 0.2, b"a": 0.2, b"b": 0.15, b" a": 0.15, b"ab": 0.1, b"bab": 0.1, b" abb": 0.1}
 

@@ -25,11 +25,12 @@ LAYOUTS = {
         <aside><p>{LONG_NOISE}</p></aside><footer>{NOISE}</footer>""",
     "named by classes": f"""<div class="site-header">{NOISE}</div><div id="cookieBar">{NOISE}</div>
         <div class="page has-sidebar"><div class="post">{H1}{BODY}</div>
-        <div class="sidebar"><p>{LONG_NOISE}</p></div></div><div class="comments">{COMMENT}</div>""",
+        <div class="sidebar"><p>{LONG_NOISE}</p></div></div>
+        <div class="comments">{COMMENT}</div>""",
     "nameless": f"""<div>{LINKS}</div><div>{NOISE}</div><div><div>{H1}{BODY}</div>
         <div><h3>More</h3>{LINKS}</div></div><div><p>{NOISE}</p></div>""",
     "table": f"<table><tr><td>{LINKS}<td>{H1}{BODY}<td>{NOISE}<tr><td>{NOISE}</table>",
-    "title apart": f"<div>{LINKS}</div><div><div>{H1}</div><div>{BODY}</div><div>{NOISE}</div></div>",
+    "title apart": f"{LINKS}<div><div>{H1}</div><div>{BODY}</div><div>{NOISE}</div></div>",
     "cut by an advert": f"""{LINKS}<div>{H1}<div class="x"><p>{FIRST}</p><p>{SHORT}</p></div>
         <div class="ad">{NOISE}</div><div class="x"><p>{LAST}</p></div></div><div>{NOISE}</div>""",
     "furniture inside": f"""<article>{H1}<p>{FIRST}<script>var s = "</p>";</script></p>
@@ -40,7 +41,7 @@ LAYOUTS = {
     "teasers": f"<article>{H1}{BODY}</article>" + f"<article><h2>Next</h2>{NOISE}</article>" * 4,
     "bare body": f"{LINKS}{H1}{BODY}{LINKS}",
     "line breaks": f"<div>{LINKS}</div><div>{H1}{FIRST}<br><br>{SHORT}<br/>{LAST}</div>",
-    "unclosed and cut off": f"<nav>{LINKS}</nav><article>{H1}<P><b>{FIRST}<br><p>{SHORT}<p>{LAST}<a hr",
+    "cut off": f"<nav>{LINKS}</nav><article>{H1}<P><b>{FIRST}<br><p>{SHORT}<p>{LAST}<a hr",
 }
 
 
@@ -50,8 +51,8 @@ def test_layouts(layout):
 
 
 def test_all_parts_of_an_article_stay_in_order():
-    page = f"""<article><h1> Fish &amp;\n chips </h1><p>In<b>line</b> <a href="/">link</a>&nbsp;&#233;
-        &lt;b&gt; {FIRST}</p><h2 id="related-work">Two</h2><ul><li>one<li>two</ul>
+    page = f"""<article><h1> Fish &amp;\n chips </h1><p>In<b>line</b> <a href="/">link</a>
+        &nbsp;&#233; &lt;b&gt; {FIRST}</p><h2 id="related-work">Two</h2><ul><li>one<li>two</ul>
         <blockquote><p>{LAST}</p></blockquote><p><a href="/">Only a link</a></p>
         <pre><span class="comment"># code</span></pre>the end &copy"""
     assert extract(page).split("\n") == [
@@ -73,10 +74,11 @@ def test_a_tiny_article_beats_longer_furniture():
 
 
 MARKUP = "<p> </p> <div> </div> <li> <td> <h1> </h1> <b> </b> <br> <nav> <article> <svg> <script>"
+FRAGMENTS = ["<a href>", "</a>", "<![x", "<!--", "<", "&", "&#", "x", " "]
 
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=500)
-@given(st.lists(st.sampled_from([*MARKUP.split(), *"<a href> </a> <![x <!-- < & &# x".split(), " "])))
+@given(st.lists(st.sampled_from(MARKUP.split() + FRAGMENTS)))
 def test_any_markup_gives_trimmed_lines(parts):
     text = extract("".join(parts))
     assert not text or all(line and line == line.strip() for line in text.split("\n"))

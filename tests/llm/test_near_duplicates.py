@@ -12,26 +12,8 @@ from fabpulse.llm.near_duplicates import NearDuplicates
 from fabpulse.llm.shingles import half_keys, shingle_sets
 from fabpulse.llm.similar_vectors import PivotIndex
 from tests.comparing import assert_rows, rows_of
-from tests.llm.builders import components, documents, losing_tasks, split, with_odd_rows, words
-
-
-def smallest(ids):
-    return min((each for each in ids if each is not None), default=None)
-
-
-def by_all_pairs(rows, width):
-    sets = []
-    for _, text in rows:
-        own = [word.lower() for word in split(text)]
-        starts = range(max(len(own) - width + 1, bool(own)))
-        sets.append({tuple(own[start : start + width]) for start in starts})
-    pairs = combinations(enumerate(sets), 2)
-    links = [(i, j) for (i, a), (j, b) in pairs if a and 100 * len(a & b) >= 80 * len(a | b)]
-    groups = components(range(len(rows)), links)
-    return [
-        (doc_id, len(sets[i]), smallest(rows[j][0] for j in groups[i]))
-        for i, (doc_id, _) in enumerate(rows)
-    ]
+from tests.llm.brute_force import components, shingle_groups, smallest
+from tests.llm.builders import documents, losing_tasks, with_odd_rows, words
 
 
 def edited(random, original, edits):
@@ -59,7 +41,7 @@ def corpus():
 @pytest.mark.parametrize("limits", [{}, {"crowd": 4, "block_shingles": 300}])
 def test_groups_against_all_pairs(spark, small_shards, corpus, limits):
     found = NearDuplicates(4, **limits).groups(losing_tasks(documents(spark, corpus)))
-    assert_rows(found.drop("is_first"), by_all_pairs(corpus, 4))
+    assert_rows(found.drop("is_first"), shingle_groups(corpus, 4))
 
 
 def test_one_whole_row_of_each_group_stays(spark):

@@ -24,7 +24,8 @@ def test_accuracies_are_recovered_from_votes_alone():
     random = np.random.RandomState(0)
     accuracy = np.array([[0.9, 0.7, 0.5, 0.8, 0.3], [0.95, 0.9, 0.99, 0.7, 0.97]])
     truth = (random.rand(60_000) < 0.7).astype(int)
-    votes = np.where(random.rand(len(truth), 5) < accuracy[truth], truth[:, None], 1 - truth[:, None])
+    is_right = random.rand(len(truth), 5) < accuracy[truth]
+    votes = np.where(is_right, truth[:, None], 1 - truth[:, None])
     votes[random.rand(*votes.shape) < 0.2] = ABSTAIN
     model = LabelModel.fit(*np.unique(votes, axis=0, return_counts=True))
     assert model.accuracy == pytest.approx(accuracy, abs=0.02)

@@ -6,20 +6,8 @@ import pytest
 
 from fabpulse.llm.substrings import remove_repeats
 from tests.comparing import assert_rows, plan_of, rows_of
-from tests.llm.builders import CLASHING, documents, losing_tasks, split, with_odd_rows, words
-
-
-def by_plain_loop(rows, window):
-    seen, outcomes = set(), []
-    for doc_id, text in sorted(rows, key=lambda row: (row[0] is None, row[0])):
-        own, removed = split(text), set()
-        for start in range(len(own) - window + 1):
-            if (passage := tuple(own[start : start + window])) in seen:
-                removed.update(range(start, start + window))
-            seen.add(passage)
-        kept = [word for place, word in enumerate(own) if place not in removed]
-        outcomes.append((doc_id, len(own), len(removed), b" ".join(kept)))
-    return outcomes
+from tests.llm.brute_force import split, without_repeats
+from tests.llm.builders import CLASHING, documents, losing_tasks, with_odd_rows, words
 
 
 def outcomes(cleaned):
@@ -38,7 +26,7 @@ def test_passages_of_every_length_and_alignment(spark, small_shards, window):
     texts += ["la " * 45, "tick tock " * 30, " ".join(random.choices("01", k=3000))]
     rows = with_odd_rows(texts)
     cleaned = remove_repeats(losing_tasks(documents(spark, rows)), window)
-    assert_rows(outcomes(cleaned), by_plain_loop(rows, window))
+    assert_rows(outcomes(cleaned), without_repeats(rows, window))
 
 
 def test_spans_are_maximal_and_other_white_space_stays(spark):

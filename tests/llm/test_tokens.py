@@ -3,19 +3,17 @@
 from collections import defaultdict
 from random import Random
 
-import numpy as np
 import pyarrow as pa
 import pytest
 import regex
-import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
 
 from fabpulse.llm import byte_bpe
 from fabpulse.llm.packing import best_fit, pack_documents
 from fabpulse.llm.pretokens import SPLIT_PATTERN, pretokens, tokenizer_file
 from tests.comparing import assert_rows, rows_of
+from tests.llm.brute_force import pieces_of, tiktoken_of
 from tests.llm.builders import SYLLABLES, documents, losing_tasks, prose, with_odd_rows
 
 
@@ -41,7 +39,7 @@ def test_chunks_split_like_whole_texts(texts):
 
 
 def test_encoding_equals_tiktoken_and_decodes_to_the_text(spark, small_shards, ranks, rows):
-    library = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    library = tiktoken_of(ranks)
     encoded = byte_bpe.encode(losing_tasks(documents(spark, rows)), ranks)
     assert_rows(
         encoded.withColumn("bytes", byte_bpe.decode("ids", ranks)),
@@ -69,17 +67,9 @@ def test_the_tree_finds_the_tightest_window(capacity):
 @pytest.mark.parametrize("group_pieces", [100_000, 300])
 def test_every_id_is_packed_once_without_gaps(spark, small_shards, rows, group_pieces):
     path, capacity = tokenizer_file("byte_bpe_50k.json"), 128
-    library = Tokenizer.from_file(str(path))
-    library.encode_special_tokens = True
-    expected = []
-    for doc_id, text in rows:
-        ids = np.array([*library.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
-        parts = {start: ids[start : start + capacity] for start in range(0, len(ids), capacity)}
-        expected += [(doc_id, at, len(part), len(ids), part.tobytes()) for at, part in parts.items()]
-
     docs = losing_tasks(documents(spark, rows))
     pieces = rows_of(pack_documents(docs, path, capacity, group_pieces=group_pieces))
-    assert_rows([piece[:5] for piece in pieces], expected)
+    assert_rows([piece[:5] for piece in pieces], pieces_of(rows, path, capacity))
     filled = defaultdict(int)
     for _, _, length, _, _, sequence, offset, _ in sorted(pieces, key=lambda piece: piece[5:]):
         assert offset == filled[sequence]
