@@ -9,6 +9,8 @@ is written as Parquet and read again, so a lost executor costs only tasks of the
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,9 @@ from fabpulse.llm.pretokens import tokenizer_file
 from fabpulse.llm.quality import fit_quality_scorer
 from fabpulse.llm.shards import stored_names
 from fabpulse.llm.substrings import remove_repeats
-from fabpulse.storage.workspace import materialize, new_folder
+from fabpulse.session import build_session
+from fabpulse.storage.files import Files
+from fabpulse.storage.workspace import new_folder
 
 MIN_LANGUAGE_SHARE = 0.5
 
@@ -69,9 +73,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a data folder, and return the packed pieces."""
-    docs, folder = read_table(spark, sf_dir, "documents"), new_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` of a data folder, and return the packed pieces.
+
+    Each stage writes a folder of its name below ``output``, by default a new one in the shared
+    folder. A stage whose folder is complete is not run again, so a broken run can be resumed.
+    """
+    docs, files = read_table(spark, sf_dir, "documents"), Files(spark)
+    output = output or new_folder(spark, "corpus")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        folder = f"{output}/{name}"
+        if not files.exists(f"{folder}/_SUCCESS"):
+            files.set_aside(output, name)
+            stage(spark, docs, sf_dir).write.parquet(folder, compression="zstd")
+        docs = spark.read.parquet(folder)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="the folder below which every stage writes its result")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.data_dir, arguments.output)
