@@ -62,7 +62,8 @@ def temperature_correlations(
 
     def length(side: str) -> Column:
         squares = F.sum(F.col(f"of_{side}.squares") + n * F.col(f"shift_{side}") ** 2)
-        return F.when(F.max(f"of_{side}.max") - F.min(f"of_{side}.min") >= MIN_SPAN, F.sqrt(squares))
+        span = F.max(f"of_{side}.max") - F.min(f"of_{side}.min")
+        return F.when(span >= MIN_SPAN, F.sqrt(squares))
 
     products = F.sum(F.col("products") + n * F.col("shift_a") * F.col("shift_b"))
     ratio = F.col("ratio")

@@ -64,8 +64,8 @@ def heavy_keys(messages: DataFrame, one_in: int = 100) -> DataFrame:
 def missing_offsets(messages: DataFrame) -> DataFrame:
     """The holes between neighbouring messages of a partition, with the arrivals around them.
 
-    Holes are rare. As the messages are read, each unbroken run of offsets in a batch of rows shrinks
-    to one row, so only the runs are shuffled and sorted.
+    Holes are rare. As the messages are read, each unbroken run of offsets in a batch of rows
+    shrinks to one row, so only the runs are shuffled and sorted.
     """
 
     def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -49,9 +49,9 @@ class CuratedTable:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = PartitionedTable(spark, path, CURATED)
         self._is_streamed = self._table.is_streamed()
-        changed = f"{path.rstrip('/')}_corrections" if self._is_streamed else path
-        self._changed = PartitionedTable(spark, changed, CURATED) if changed != path else self._table
-        self._audited = PartitionedTable(spark, changed, schema(CURATED, _AUDIT))
+        corrections = PartitionedTable(spark, f"{path.rstrip('/')}_corrections", CURATED)
+        self._changed = corrections if self._is_streamed else self._table
+        self._audited = PartitionedTable(spark, self._changed.path, schema(CURATED, _AUDIT))
 
     def read(self) -> DataFrame:
         """All rows, with ``date`` and ``hour`` as they are spelt in the folder names."""

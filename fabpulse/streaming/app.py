@@ -84,7 +84,8 @@ class TelemetryApp:
                 raise ValueError("a folder can be read under a cap only to its end, not followed")
             folder = self._settings.checkpoint("throttle")
             throttle = Throttle(self._spark, self.source, folder, cap, start)
-            with batch_by_batch(*self._stages(throttle.topic, EARLIEST), monitor=self.log) as consume:
+            stages = self._stages(throttle.topic, EARLIEST)
+            with batch_by_batch(*stages, monitor=self.log) as consume:
                 throttle.catch_up(consume)
         elif once:
             for stage in self._stages(self.source, start):

@@ -97,7 +97,8 @@ class BaselineDeviations(Consumer):
             self._table.finish_interrupted()
             stored = self._table.read_partitions_of(scored)
             flagged = stored.select(*_WINDOW, F.lit(True).alias("was_unusual"))
-            changed = scored.join(flagged, _WINDOW, "left").where(_is_unusual() | F.col("was_unusual"))
+            matters = _is_unusual() | F.col("was_unusual")
+            changed = scored.join(flagged, _WINDOW, "left").where(matters)
             if not changed.isEmpty():
                 self._table.merge(str(batch), changed.drop("was_unusual"), _newest_scores)
 

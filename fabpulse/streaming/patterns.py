@@ -76,7 +76,8 @@ class AlertPattern(PatternWatch):
             devices = new.select("device_id").distinct()
             revised = self.revise(new, stored.join(devices, "device_id", "semi"), hours)
             rows = revised.unionByName(stored.join(devices, "device_id", "anti"))
-            table.replace_partitions(table.balanced(with_hour_folders(rows, "event_ts")), str(batch))
+            rows = table.balanced(with_hour_folders(rows, "event_ts"))
+            table.replace_partitions(rows, str(batch))
 
 
 class AlertCooldown(AlertPattern):

@@ -116,7 +116,8 @@ def test_alert_kpi_reconciliation(job):
 
 def test_alert_punctuality(job):
     alerts = topic((sent("a"), 10), (sent("a"), 500), (sent("b"), 10.001), (sent("c", 5), 0))
-    assert_rows(job("alert_punctuality", sensor_alerts=alerts), [(TODAY, None, 3, 2, 2 / 3, 10_001)])
+    found = job("alert_punctuality", sensor_alerts=alerts)
+    assert_rows(found, [(TODAY, None, 3, 2, 2 / 3, 10_001)])
 
 
 def test_sliding_line_kpi_stream(job):
@@ -129,7 +130,8 @@ def test_sliding_line_kpi_stream(job):
 
 
 def test_site_line_rollup(job):
-    rows = [event("a", 0, HOT), event("a", 0, 70.0, line=None), event(None, 0, None, NAN, site=None)]
+    rows = [event("a", 0, HOT), event("a", 0, 70.0, line=None)]
+    rows += [event(None, 0, None, NAN, site=None)]
     assert_rows(
         job("site_line_rollup", sensor_readings=rows).drop("day"),
         [
@@ -169,7 +171,11 @@ def test_curated_table_audit(job):
     rows += [kpi("a", 2 * HOUR + 1), (*kpi("b", 0)[:-1], "14"), kpi("a", 3 * HOUR)]
     assert_rows(
         job("curated_table_audit", curated_kpis=rows).drop("kpi_date"),
-        [("12", 3, 2, 0, 0, "compact"), ("13", 2, 0, 1, 0, "backfill"), ("14", 2, 0, 0, 2, "backfill")],
+        [
+            ("12", 3, 2, 0, 0, "compact"),
+            ("13", 2, 0, 1, 0, "backfill"),
+            ("14", 2, 0, 0, 2, "backfill"),
+        ],
     )
 
 
@@ -307,8 +313,9 @@ def test_line_mean_correlation(job):
     series = {"up": lambda n: 70.0 + n, "down": lambda n: 70.0 - 3 * n, "flat": lambda n: 70.0}
     rows = [event(device, 30 * n, value(n)) for device, value in series.items() for n in range(10)]
     rows += [event(device, 30 * n, line="L02") for device in "xy" for n in range(9)]
+    rows += [event("up", 900)]
     assert_rows(
-        job("line_mean_correlation", sensor_readings=[*rows, event("up", 900)]).drop("site", "line"),
+        job("line_mean_correlation", sensor_readings=rows).drop("site", "line"),
         [("up", 10, 11.25, -1.0), ("down", 10, -15.75, -1.0), ("flat", 10, 4.5, None)],
     )
 

@@ -84,7 +84,8 @@ def test_capped_batches_read_the_payloads_once_and_do_not_shuffle_them(spark, sa
 
 
 def test_holes_are_found_among_runs_rather_than_messages(spark, sample_dir):
-    gaps, messages = jobs()["offset_gaps"].run(spark, sample_dir), tables.messages(spark, sample_dir)
+    gaps = jobs()["offset_gaps"].run(spark, sample_dir)
+    messages = tables.messages(spark, sample_dir)
     assert spark.read.parquet(*gaps.inputFiles()).count() < gaps.count() + messages.count() / 100
 
 
