@@ -26,7 +26,7 @@ from fabpulse.session import build_session
 from fabpulse.storage.files import Files
 from fabpulse.storage.workspace import new_folder
 
-MIN_LANGUAGE_SHARE = 0.5
+MIN_LANGUAGE_SHARE = 0.65
 
 
 def keep_good_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def keep_good_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_clear_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts in which no language has half of the letters, and those without any.
+    """Drop texts in which no language has 65 % of the letters, and those without any.
 
     Rows without a ``lang`` are judged like the others. If no row has one, nothing can be learned,
     and every text with a letter stays.
