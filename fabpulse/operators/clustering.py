@@ -1,14 +1,11 @@
-"""Grouping devices into operating profiles with k-means.
-
-Lloyd's steps run on Spark over all devices. Because they only find the nearest optimum, the start
-is chosen from many tries on a coarse grid of the devices, whose size does not depend on the data.
-"""
+"""Grouping devices into operating profiles with k-means."""
 
 from __future__ import annotations
 
 import math
 
-import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,15 +15,10 @@ from fabpulse.storage.workspace import materialize
 
 FEATURES = ("mean_temperature_c", "mean_vibration_g")
 
-# Grid cells widen away from the mean. A standard score cannot exceed the square root of the
-# number of devices, so even a billion devices span fewer than 360 cells on each axis.
-_CELLS_PER_UNIT = 16
-_TRIES = 40
-_MAX_STEPS = 50
-# The steps end when no centre moves by more than this many standard deviations.
-_SETTLED = 1e-3
-# A squared distance that is only rounding.
-_SAME_POINT = 1e-24
+# K-means finds only the optimum nearest to its start, so the best of a few starts is taken.
+_SEEDS = range(3)
+# A far outlier uses up a whole step of drawing starting centres.
+_DRAWING_STEPS = 5
 
 
 def device_profiles(events: DataFrame, clusters: int = 4, min_readings: int = 10) -> DataFrame:
@@ -42,9 +34,14 @@ def device_profiles(events: DataFrame, clusters: int = 4, min_readings: int = 10
         .where(F.col("n_readings") >= min_readings)
         .drop("n_readings")
     )
-    points = devices.withColumns(dict(zip("xy", _standard_scores(devices))))
-    centres = _refine(points, _starting_centres(points, clusters), clusters)
-    return points.select(*devices.columns, _nearest(centres)["cluster"].alias("cluster"))
+    scores = F.array(*_standard_scores(devices))
+    if len(devices.select(scores).distinct().take(2)) < 2:
+        return devices.withColumn("cluster", F.lit(0))
+    points = devices.withColumn("features", array_to_vector(scores))
+    means = KMeans(k=clusters, initSteps=_DRAWING_STEPS, maxIter=50, predictionCol="cluster")
+    tries = (means.setSeed(seed).fit(points) for seed in _SEEDS)
+    best = min(tries, key=lambda model: model.summary.trainingCost)
+    return best.transform(points).drop("features")
 
 
 def _standard_scores(devices: DataFrame) -> list[Column]:
@@ -54,76 +51,3 @@ def _standard_scores(devices: DataFrame) -> list[Column]:
         (F.col(name) - mean) / deviation if deviation and math.isfinite(deviation) else F.lit(0.0)
         for name, (mean, deviation) in zip(FEATURES, moments)
     ]
-
-
-def _nearest(centres: np.ndarray) -> Column:
-    """A point's squared ``distance`` to the closest centre, and that centre's ``cluster``."""
-    options = [
-        F.struct(
-            (F.pow(F.col("x") - x, 2) + F.pow(F.col("y") - y, 2)).alias("distance"),
-            F.lit(cluster).alias("cluster"),
-        )
-        for cluster, (x, y) in enumerate(centres.tolist())
-    ]
-    return F.array_min(F.array(*options))
-
-
-def _refine(points: DataFrame, centres: np.ndarray, clusters: int) -> np.ndarray:
-    """Move centres to their points' means until they rest, adding one where some are lacking."""
-    for _ in range(_MAX_STEPS):
-        found = (
-            points.withColumn("nearest", _nearest(centres))
-            .groupBy("nearest.cluster")
-            .agg(
-                F.array(F.avg("x"), F.avg("y")).alias("mean"),
-                F.max(F.array("nearest.distance", "x", "y")).alias("farthest"),
-            )
-            .collect()
-        )
-        if not found:
-            break
-        means = np.array([row.mean for row in sorted(found)])
-        distance, *farthest = max(row.farthest for row in found)
-        if len(means) < clusters and distance > _SAME_POINT:
-            means = np.vstack([means, farthest])
-        elif means.shape == centres.shape and np.abs(means - centres).max() <= _SETTLED:
-            break
-        centres = means
-    return centres
-
-
-def _starting_centres(points: DataFrame, clusters: int) -> np.ndarray:
-    """The best of several k-means++ runs over the grid's cells, weighted by their devices."""
-    cell = [F.floor(F.asinh(axis) * _CELLS_PER_UNIT).alias(f"cell_{axis}") for axis in "xy"]
-    grid = sorted(points.groupBy(*cell).agg(F.avg("x"), F.avg("y"), F.count("*")).collect())
-    if not grid:
-        return np.zeros((1, 2))
-    cells, weights = np.array([row[2:4] for row in grid]), np.array([row[4] for row in grid])
-    if len(cells) <= clusters:
-        return cells
-    random = np.random.default_rng(0)
-    tries = [_grid_means(cells, weights, clusters, random) for _ in range(_TRIES)]
-    best = min(tries, key=lambda centres: weights @ _distances(cells, centres).min(axis=1))
-    return best[np.argsort(best[:, 0])]
-
-
-def _grid_means(
-    cells: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
-) -> np.ndarray:
-    centres = np.empty((0, 2))
-    odds = weights
-    while len(centres) < clusters:
-        centres = np.vstack([centres, random.choice(cells, p=odds / odds.sum())])
-        odds = weights * _distances(cells, centres).min(axis=1)
-    for _ in range(_MAX_STEPS):
-        nearest, before = _distances(cells, centres).argmin(axis=1), centres.copy()
-        for cluster in np.unique(nearest):
-            own = nearest == cluster
-            centres[cluster] = np.average(cells[own], axis=0, weights=weights[own])
-        if np.array_equal(centres, before):
-            break
-    return centres
-
-
-def _distances(cells: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((cells[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)

@@ -72,7 +72,7 @@ class TelemetryApp:
             trigger=settings.trigger,
             writers_per_hour=settings.writers_per_hour,
         )
-        self.quality = QualityGate(spark, settings.output("dq"), settings.limits)
+        self.quality = QualityGate(spark, settings.output("dq"), settings.limits, settings.trigger)
         self.log = RunLog(spark, settings.run_log)
 
     def run(self, once: bool = False) -> None:

@@ -32,7 +32,14 @@ class QualityGate(Consumer):
 
     name = "dq"
 
-    def __init__(self, spark: SparkSession, root: str, limits: Limits = DEFAULT_LIMITS) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        limits: Limits = DEFAULT_LIMITS,
+        trigger: str = "10 seconds",
+    ) -> None:
+        self.interval = trigger
         self._files = Files(spark)
         self._root = root
         self._limits = limits
