@@ -83,7 +83,8 @@ def composite_density(node: Node, body: Node) -> float:
 def _is_furniture(node: Node, body: Node) -> bool:
     """A form or a misnamed wrapper around the whole article is a frame, not furniture."""
     if node.is_furniture:
-        return not (node.has_main or (node.has_title and _holds_most_prose(node, body)))
+        is_whole = node.tag == "article" or _holds_most_prose(node, body)
+        return not (node.has_main or (node.has_title and is_whole))
     if node.has_title or not node.children or node.children[0].tag not in HEADINGS:
         return False
     return any(_COMMENTS.fullmatch(run.text) for run in node.children[0].children)

@@ -192,7 +192,13 @@ def _is_furniture(tag: str, attributes: dict[str, str], parent: Node) -> bool:
         return True
     if tag in HEADINGS or not (attributes or tag == "header"):
         return False
-    names = _DESCRIPTIVE.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
-    words = {tag, *map(str.lower, _NAME_WORD.findall(names))}
-    heads_page = not (parent.article or parent.in_main or words & _ARTICLE_WORDS)
-    return bool(words & _FURNITURE_WORDS) or ("header" in words and heads_page)
+    words = {tag, *_name_words(f"{attributes.get('class', '')} {attributes.get('id', '')}")}
+    if words & _FURNITURE_WORDS:
+        return True
+    if "header" not in words or parent.article or parent.in_main:
+        return False
+    return _ARTICLE_WORDS.isdisjoint([*words, *_name_words(parent.classes)])
+
+
+def _name_words(names: str) -> list[str]:
+    return [word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE.sub("", names))]

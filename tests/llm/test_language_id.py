@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from fabpulse.llm.language_id import fit_language_tagger
 from fabpulse.llm.word_chain import ChainField
-from tests.comparing import rows_of
 from tests.llm.builders import ODD_TEXTS, SYLLABLES, documents, prose, words
 
 LANGUAGES = sorted(SYLLABLES)

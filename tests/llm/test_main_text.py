@@ -39,6 +39,8 @@ LAYOUTS = {
     "wrapped in a form": f"<form><div>{LINKS}</div><div>{H1}{BODY}</div></form>",
     "comments by heading": f"<div>{H1}{BODY}</div><div><h3>3 Comments</h3>{COMMENT * 3}</div>",
     "teasers": f"<article>{H1}{BODY}</article>" + f"<article><h2>Next</h2>{NOISE}</article>" * 4,
+    "own header": f'<header>{NOISE}</header><div class="post"><header>{H1}</header>{BODY}</div>',
+    "misnamed": f'<article class="comments-open">{H1}{BODY}</article><aside>{COMMENT}</aside>',
     "bare body": f"{LINKS}{H1}{BODY}{LINKS}",
     "line breaks": f"<div>{LINKS}</div><div>{H1}{FIRST}<br><br>{SHORT}<br/>{LAST}</div>",
     "cut off": f"<nav>{LINKS}</nav><article>{H1}<P><b>{FIRST}<br><p>{SHORT}<p>{LAST}<a hr",
