@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     BinaryType,
-    BooleanType,
     DataType,
     DoubleType,
     LongType,
@@ -15,7 +14,6 @@ from pyspark.sql.types import (
 )
 
 BINARY = BinaryType()
-BOOLEAN = BooleanType()
 DOUBLE = DoubleType()
 LONG = LongType()
 STRING = StringType()
