@@ -10,9 +10,10 @@ Every candidate is settled on its full set, without pairing up the members of a
 * Equal sets are represented by one row.
 * A bucket's *leader* is its most typical member, and the buckets of one leader form its *circle*.
 * In a crowded circle, members are first compared with a leader. That unites a group of near copies
-  at one comparison each. Those who share too few shingles with any other group then leave, which
-  empties the circles that mere boilerplate has brought together.
-* Whoever is left is compared in tiles, except inside the circle's largest united group.
+  at one comparison each.
+* The crowd is then regrouped by an exact prefix filter: similar sets share one of their rarest
+  shingles. That disperses the documents which mere boilerplate has brought together.
+* Circles are compared in tiles, except inside the largest united group of each.
 """
 
 from __future__ import annotations
@@ -158,9 +159,8 @@ class NearDuplicates:
         tiles = in_tiles(calm.select("leader", "node", "label"), F.lit(0), F.lit(1))
         if crowded.isEmpty():
             return materialize(self._compare(tiles, sets))
-        crowds = materialize(circles.join(crowded, "leader"))
-        united = self._unite_with_leaders(crowds, sets)
-        tiles = tiles.unionByName(self._crowd_tiles(self._within_reach(crowds, united)))
+        united = self._unite_with_leaders(circles.join(crowded, "leader"), sets)
+        tiles = tiles.unionByName(self._crowd_tiles(self._regrouped(united)))
         followers = united.select("node", "label").where("node != label")
         return materialize(self._compare(tiles, sets).union(followers))
 
@@ -171,24 +171,43 @@ class NearDuplicates:
 
     def _unite_with_leaders(self, crowds: DataFrame, sets: DataFrame) -> DataFrame:
         """A node's ``label`` is the leader it meets most often if they are similar, else itself."""
-        chosen = crowds.groupBy("node").agg(F.max_by("leader", "tables").alias("leader"))
+        chosen = crowds.groupBy("node").agg(
+            F.max_by("leader", "tables").alias("leader"), F.min("least").alias("least")
+        )
         paired = chosen.join(sets, "node").join(sets.toDF("leader", "theirs"), "leader")
         common = F.size(F.array_intersect("shingles", "theirs")).cast("long")
         total = F.size("shingles").cast("long") + F.size("theirs")
-        label = F.when(_similar(common, total, self.percent), F.col("leader"))
-        labelled = paired.select("node", F.coalesce(label, "node").alias("label"), "shingles")
-        return materialize(labelled)
-
-    def _within_reach(self, crowds: DataFrame, united: DataFrame) -> DataFrame:
-        """The members with enough shingles that also occur under another label to link with it."""
-        held = united.select("node", "label", F.explode("shingles").alias("shingle"))
-        labels = held.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("several"))
-        crossing = materialize(labels.where("several").select("shingle"))
-        reach = held.join(crossing, "shingle", "left_semi").groupBy("node", "label").count()
-        # At best, the partner holds just these shingles and is as small as the circle allows.
-        total = F.col("size") + F.greatest("count", "least")
-        possible = crowds.join(reach, "node").where(_similar(F.col("count"), total, self.percent))
-        return materialize(possible.select("leader", "node", "label", "size"))
+        label = F.coalesce(F.when(_similar(common, total, self.percent), F.col("leader")), "node")
+        return materialize(paired.select("node", label.alias("label"), "least", "shingles"))
+
+    def _regrouped(self, united: DataFrame) -> DataFrame:
+        """New circles, in which any two similar members of a crowd with different labels meet.
+
+        If two sets have ``needed`` shingles in common, the rarest of these is not among the
+        ``needed - 1`` commonest of either. A shingle's circle is led by its first holder.
+        """
+        size, percent = F.col("size"), self.percent
+        held = united.withColumn("size", F.size("shingles").cast("long")).select(
+            "node", "label", "size", "least", F.explode("shingles").alias("shingle")
+        )
+        crossing = materialize(
+            held.groupBy("shingle")
+            .agg(
+                (F.min("label") < F.max("label")).alias("has_several_labels"),
+                F.count("*").alias("holders"),
+                F.min("node").alias("leader"),
+            )
+            .where("has_several_labels")
+        )
+        by_rarity = F.sort_array(F.collect_list(F.struct("holders", "shingle", "leader")))
+        per_node = held.join(crossing, "shingle").groupBy("node", "label", "size", "least")
+        ranked = per_node.agg(by_rarity["leader"].alias("leaders"))
+        # A partner is no smaller than the least member of the node's crowds.
+        with_least = (size + F.col("least")) * percent / (100 + percent)
+        needed = F.ceil(F.greatest(size * percent / 100, with_least))
+        rarest = F.greatest(F.size("leaders") - needed + 1, F.lit(0)).cast("int")
+        leaders = F.array_distinct(F.slice("leaders", 1, rarest))
+        return materialize(ranked.select(F.explode(leaders).alias("leader"), "node", "label", size))
 
     def _crowd_tiles(self, members: DataFrame) -> DataFrame:
         """Blocks of a circle's largest label come last, and meet only the blocks of the others."""
@@ -256,5 +275,6 @@ def _link_tile(tile: pa.Table, percent: int) -> pa.Table:
         linked = others[_similar(common, len(own) + sizes[others], percent)]
         merged = labels[np.append(linked, member)]
         labels[np.isin(labels, merged)] = merged.min()
-    changed = labels != before
+    _, once = np.unique(before, return_index=True)
+    changed = once[labels[once] != before[once]]
     return pa.table({"node": before[changed], "to": labels[changed]})

@@ -1,7 +1,6 @@
 """Groups of similar documents and vectors equal those that comparing all pairs gives."""
 
 import math
-from itertools import combinations
 from random import Random
 
 import numpy as np
@@ -70,6 +69,17 @@ def test_floods_of_near_copies_and_of_boilerplate_need_no_pairs(spark, monkeypat
     assert compared[0] < 200
 
 
+def test_a_crowd_just_around_the_threshold_loses_no_link(spark):
+    random = Random(3)
+    original = words(random, 100)
+    texts = [edited(random, original, 3)[random.randrange(4) :] for _ in range(600)]
+    rows = list(enumerate(map(" ".join, texts)))
+    expected = shingle_groups(rows, 4)
+    assert 50 < len({component for *_, component in expected}) < 550
+    found = NearDuplicates(4, crowd=2).groups(documents(spark, rows))
+    assert_rows(found.drop("is_first"), expected)
+
+
 def test_pairs_at_the_threshold_share_half_keys_as_theory_says():
     texts = [
         " ".join(f"{pair}-{n}" for n in range(start, start + 45))
