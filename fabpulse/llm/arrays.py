@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 BATCH_BYTES = 8 * 2**20
 # What a row counts for besides its text, so that batches of empty texts are bounded too.
 ROW_BYTES = 128
+_CODES_AT_A_TIME = 2**17
 
 ArrowColumn = pa.Array | pa.ChunkedArray
 
@@ -82,6 +83,25 @@ def to_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def concatenated(
+    lists: ArrowColumn, codes: np.ndarray, offsets: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Replace each code by the numbers of ``lists[code]``; a few at a time, to save memory."""
+    lists = contiguous(lists)
+    ends = offsets_of(sums(numbers(lists.value_lengths())[codes], offsets))
+    values, filled = np.empty(ends[-1], lists.type.value_type.to_pandas_dtype()), 0
+    for start in range(0, len(codes), _CODES_AT_A_TIME):
+        part = numbers(lists.take(codes[start : start + _CODES_AT_A_TIME]).flatten())
+        values[filled : filled + len(part)] = part
+        filled += len(part)
+    return values, ends
+
+
+def release_memory() -> None:
+    """Hand back what Arrow's pool has freed; it would otherwise keep it from NumPy and the JVM."""
+    pa.default_memory_pool().release_unused()
+
+
 def from_strings(column: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
     """The bytes and offsets of a string or binary column; a null is empty."""
     if not len(column):

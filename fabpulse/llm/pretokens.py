@@ -12,10 +12,11 @@ import regex
 
 from fabpulse.llm.arrays import (
     ArrowColumn,
-    from_lists,
+    concatenated,
     from_strings,
     numbers,
     offsets_of,
+    release_memory,
     to_binary,
     to_lists,
 )
@@ -46,26 +47,29 @@ def tokenize_by_chunks(texts: ArrowColumn, tokenize: Tokenize) -> tuple[np.ndarr
     splits there, and what it does on one side does not depend on the other. So chunks can be
     taken apart, and the distinct ones strung together, without changing any token.
     """
-    data, bounds = from_strings(texts)
-    is_cut = _chunk_starts(data, bounds)
-    is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    chunks = to_binary(data, cuts).dictionary_encode()
-
+    chunks, chunk_offsets = _chunks(texts)
+    release_memory()
     distinct, ends = from_strings(chunks.dictionary)
     apart = ~_chunk_starts(distinct, ends)[ends]
     apart[::_CHUNKS_PER_STRING] = True
     tokens, lengths = tokenize(to_binary(distinct, ends[apart]).cast(pa.string()).to_pylist())
 
     by_chunk = to_lists(tokens, np.searchsorted(offsets_of(lengths), ends))
-    values, offsets = from_lists(by_chunk.take(chunks.indices))
-    return values, offsets[np.searchsorted(cuts, bounds)]
+    return concatenated(by_chunk, numbers(chunks.indices), chunk_offsets)
+
+
+def _chunks(texts: ArrowColumn) -> tuple[pa.DictionaryArray, np.ndarray]:
+    data, bounds = from_strings(texts)
+    is_cut = _chunk_starts(data, bounds)
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    return to_binary(data, cuts).dictionary_encode(), np.searchsorted(cuts, bounds.astype(np.int32))
 
 
 def _chunk_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     starts = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero(data[:-1] == ord(" "))
-    starts[spaces] = ~_MAY_BEGIN_SPACE[data[spaces + 1]]
+    starts[spaces] = ~_MAY_BEGIN_SPACE[data[1:][spaces]]
     starts[bounds - 1] = False
     return starts
 
