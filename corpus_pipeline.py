@@ -77,13 +77,14 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply all stages to the ``documents`` of a data folder, and return the packed pieces.
 
     Each stage writes a folder of its name below ``output``, by default a new one in the shared
-    folder. A stage whose folder is complete is not run again, so a broken run can be resumed.
+    folder. A run begins at the first stage whose folder is not complete, so it can be resumed.
     """
     docs, files = read_table(spark, sf_dir, "documents"), Files(spark)
-    output = output or new_folder(spark, "corpus")
+    output, is_done = output or new_folder(spark, "corpus"), True
     for name, stage in STAGES:
         folder = f"{output}/{name}"
-        if not files.exists(f"{folder}/_SUCCESS"):
+        is_done = is_done and files.exists(f"{folder}/_SUCCESS")
+        if not is_done:
             files.set_aside(output, name)
             stage(spark, docs, sf_dir).write.parquet(folder, compression="zstd")
         docs = spark.read.parquet(folder)
