@@ -7,11 +7,9 @@ size, which are packed side by side. Only their lengths travel; the ids stay in
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -19,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
 from fabpulse.llm.arrays import BATCH_BYTES, bounded_tables, numbers, ranges, to_binary
 from fabpulse.llm.columns import whole_text
+from fabpulse.llm.json_tokenizer import JsonTokenizer
 from fabpulse.llm.pretokens import tokenize_by_chunks
 from fabpulse.llm.shards import Shards, shard_of
 
@@ -49,7 +47,8 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
-    cut = partial(_cut, tokenizer=_read_tokenizer(tokenizer_path), capacity=capacity, end_id=end_id)
+    tokenizer = JsonTokenizer.read(tokenizer_path)
+    cut = partial(_cut, tokenizer=tokenizer, capacity=capacity, end_id=end_id)
     texts = docs.select(F.col("doc_id").cast("long"), whole_text()).toDF("doc_id", "text")
     pieces = Shards.derived(texts, cut, StructType.fromDDL(_PIECES), "ids")
 
@@ -110,31 +109,10 @@ def best_fit(lengths: Iterable[int], capacity: int) -> Iterator[tuple[int, int]]
         yield window, capacity - room
 
 
-def _read_tokenizer(path: str | Path) -> str:
-    """The file's content, if its tokens spell out the text's bytes and follow the usual split."""
-    description = json.loads(Path(path).read_bytes())
-    split = description.get("pre_tokenizer") or {}
-    usual = split.get("type") == "ByteLevel" and split.get("use_regex", True)
-    added_words = any(not token["special"] for token in description.get("added_tokens", []))
-    if not usual or split.get("add_prefix_space") or description.get("normalizer") or added_words:
-        raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
-    return json.dumps(description | {"truncation": None, "padding": None})
-
-
 def _cut(
-    batches: Iterable[pa.RecordBatch], tokenizer: str, capacity: int, end_id: int
+    batches: Iterable[pa.RecordBatch], tokenizer: JsonTokenizer, capacity: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
-    encoder = Tokenizer.from_str(tokenizer)
-    encoder.encode_special_tokens = True
-    spellings = map(encoder.id_to_token, range(encoder.get_vocab_size()))
-    token_bytes = np.array([len(spelling or "") for spelling in spellings])
-
-    def tokenize(strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        # One string per call keeps the library from starting threads beside Spark's.
-        encoded = (encoder.encode_batch_fast([s], add_special_tokens=False)[0] for s in strings)
-        ids = np.fromiter(chain.from_iterable(each.ids for each in encoded), np.int32)
-        return ids, token_bytes[ids]
-
+    tokenize = tokenizer.load()
     for docs in bounded_tables(batches, limit=2 * BATCH_BYTES):
         ids, offsets = tokenize_by_chunks(docs["text"], tokenize)
         ids = np.insert(ids, offsets[1:], end_id).astype("<i4", copy=False)

@@ -1,6 +1,8 @@
 """Byte-level BPE and packing give the ids that the tokenizer libraries give for whole texts."""
 
+import json
 from collections import defaultdict
+from dataclasses import replace
 from random import Random
 
 import pyarrow as pa
@@ -10,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fabpulse.llm import byte_bpe
+from fabpulse.llm.json_tokenizer import JsonTokenizer
 from fabpulse.llm.packing import best_fit, pack_documents
 from fabpulse.llm.pretokens import SPLIT_PATTERN, pretokens, tokenizer_file
 from tests.comparing import assert_rows, rows_of
@@ -54,6 +57,20 @@ def test_ids_that_are_not_in_the_table_decode_to_null(spark):
     assert [value for _, value in rows_of(decoded)] == [b"a\xff", b"", None, None, None, b"\xff"]
 
 
+def test_ranks_give_the_ids_of_the_merge_rules_or_are_not_used(tmp_path):
+    tokenizer, random = JsonTokenizer.read(tokenizer_file("byte_bpe_50k.json")), Random(0)
+    alphabet = [*map(chr, range(0x260)), *" \n'stelr10" * 60]
+    strings = ["".join(random.choices(alphabet, k=12)) for _ in range(20_000)]
+    assert len(tokenizer.ranks) == 50_256
+    with_ranks, without = (each.load() for each in (tokenizer, replace(tokenizer, ranks=None)))
+    assert with_ranks(strings)[0].tolist() == without(strings)[0].tolist()
+
+    reordered = json.loads(tokenizer.description)
+    reordered["model"]["merges"].reverse()
+    (tmp_path / "reordered.json").write_text(json.dumps(reordered))
+    assert JsonTokenizer.read(tmp_path / "reordered.json").ranks is None
+
+
 @pytest.mark.parametrize("capacity", [1, 8, 37])
 def test_the_tree_finds_the_tightest_window(capacity):
     lengths, rooms = Random(capacity).choices(range(1, capacity + 1), k=500), []
