@@ -12,6 +12,7 @@ import base64
 from functools import partial
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
@@ -20,11 +21,12 @@ from pyspark.sql import functions as F
 
 from fabpulse.llm.arrays import (
     bounded_slices,
+    concatenated,
     contiguous,
-    from_lists,
     from_strings,
     numbers,
     offsets_of,
+    release_memory,
     to_binary,
     to_lists,
 )
@@ -36,6 +38,7 @@ from fabpulse.llm.words import hash_words
 _WORDS = pa.schema({"word": pa.binary()})
 _IDS = pa.schema({"ids": pa.list_(pa.int32())})
 _WHOLE_WORD = r"[\s\S]+"
+_IDS_AT_A_TIME = 2**17
 
 Ranks = dict[bytes, int]
 
@@ -65,11 +68,14 @@ def decode(ids: Column | str, ranks: Ranks) -> Column:
 
     The token-byte table is only as large as the vocabulary, so each task joins to its own copy.
     """
-    table = pa.table({"id": list(ranks.values()), "bytes": pa.array(list(ranks), pa.binary())})
+    by_id = {rank: token for token, rank in ranks.items()}
+    # Row i has the bytes of id i. The last row is null, and stands for all unknown ids.
+    table = pa.array([by_id.get(i) for i in range(max(by_id) + 2)], pa.binary())
 
     def join_bytes(lists: pa.Array) -> pa.Array:
         lengths = numbers(pc.list_value_length(lists).fill_null(0))
-        parts = bounded_slices(4 * lengths.astype(int))
+        parts = bounded_slices(lengths, _IDS_AT_A_TIME)
+        release_memory()
         return pa.concat_arrays([_join_bytes(lists[part], table) for part in parts])
 
     return F.arrow_udf(join_bytes, "binary")(ids)
@@ -92,13 +98,15 @@ def _encode_words(parcels: pa.Table, ranks: Ranks) -> pa.Table:
 def _reassemble(docs: pa.Table, answers: pa.Table, buckets: int) -> pa.Table:
     words = pretokens(docs["text"])
     encoded = unpack_answers(answers, _IDS, bucket_of(hash_words(words.vocabulary), buckets))
-    ids, offsets = from_lists(encoded["ids"].take(words.codes))
-    return pa.table({"doc_id": docs["doc_id"], "ids": to_lists(ids, offsets[words.offsets])})
+    ids = to_lists(*concatenated(encoded["ids"], words.codes, words.offsets))
+    release_memory()
+    return pa.table({"doc_id": docs["doc_id"], "ids": ids})
 
 
-def _join_bytes(lists: pa.Array, table: pa.Table) -> pa.Array:
+def _join_bytes(lists: pa.Array, table: pa.Array) -> pa.Array:
     offsets = offsets_of(numbers(pc.list_value_length(lists).fill_null(0)))
-    tokens = table["bytes"].take(pc.index_in(lists.flatten().cast(pa.int64()), table["id"]))
+    ids = numbers(lists.flatten().fill_null(-1))
+    tokens = table.take(np.clip(ids, -1, len(table) - 1) % len(table))
     data, ends = from_strings(tokens)
     unknown = offsets_of(numbers(tokens.is_null()))[offsets]
     readable = numbers(lists.is_valid()) & (unknown[:-1] == unknown[1:])
