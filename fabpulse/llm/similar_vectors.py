@@ -150,6 +150,8 @@ def _describe(
 
 
 def _link_tile(tile: pa.Table, posted: int, min_shared: int, threshold: float) -> pa.Table:
+    # With its smallest node as root, a group's links are a star that needs no further merging.
+    tile = tile.sort_by("node")
     left, right = sides(tile)
     nearest = from_lists(tile["nearest"])[0].reshape(len(tile), -1)
     is_candidate = _shared_pivots(nearest[left], nearest[right]) >= min_shared
