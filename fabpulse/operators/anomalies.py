@@ -11,7 +11,7 @@ from fabpulse.functions.numbers import is_finite
 from fabpulse.functions.times import MINUTE, micros
 from fabpulse.operators.events import having
 from fabpulse.operators.lookup import Lookup
-from fabpulse.operators.ordered import repeat_rows, with_lookback
+from fabpulse.operators.ordered import repeat_rows, spread_for_sorting, with_lookback
 from fabpulse.storage.workspace import materialize
 
 # A value is unusual beyond this many standard deviations.
@@ -39,9 +39,13 @@ def rolling_outliers(
     Time is cut into blocks as long as the past. A reading's past is then the tail of the previous
     block plus the head of its own: two running sums, where a sliding frame would add up the whole
     past again for every reading.
+
+    The call counts ``events`` at once, to choose how many tasks sort the blocks.
     """
     values = events.groupBy("device_id", "event_ts", "temperature_c").count()
-    block = Window.partitionBy("device_id", "block")
+    # The number comes first because sorting is slow on texts that begin alike, as device ids do.
+    keys = ["block", "device_id"]
+    block = Window.partitionBy(*keys)
     head = block.orderBy("phase").rangeBetween(Window.unboundedPreceding, -1)
     tail = block.orderBy(F.desc("phase")).rangeBetween(Window.unboundedPreceding, 0)
 
@@ -53,8 +57,9 @@ def rolling_outliers(
     excess = F.col("temperature_c") - F.col("centre")
     n_past, total = F.col("n_past"), F.col("total")
     deviation = _sample_deviation(n_past, total, F.col("squares"))
+    in_two_blocks = with_lookback(values, "event_ts", block=past, reach=past)
     outliers = (
-        with_lookback(values, "event_ts", block=past, reach=past)
+        spread_for_sorting(in_two_blocks, keys, 2 * events.count())
         .withColumn("phase", F.pmod(F.unix_micros("event_ts"), F.lit(micros(past))))
         .withColumn("centre", F.avg("temperature_c").over(block))
         .withColumns(

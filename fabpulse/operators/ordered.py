@@ -8,6 +8,7 @@ that never decreases along the order, usually a slot of time.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -18,6 +19,8 @@ from fabpulse.functions.times import shifted, slot
 
 # A block of raw readings. Even a week of one device falls into two thousand of these.
 READING_BLOCK = timedelta(minutes=5)
+# A sort of this many narrow rows takes about 100 MB.
+SORTED_ROWS_PER_TASK = 500_000
 
 _COPIES_PER_TASK = 100_000
 
@@ -151,6 +154,16 @@ def with_lookback(rows: DataFrame, time: str, block: timedelta, reach: timedelta
     )
 
 
+def spread_for_sorting(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """Partition up to ``n_rows`` rows by ``keys``, so that more rows make more tasks, not larger.
+
+    Left alone, Spark sizes tasks by compressed bytes and stops at ``spark.sql.shuffle.partitions``,
+    while each sort in a task holds all of its rows uncompressed.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, math.ceil(n_rows / SORTED_ROWS_PER_TASK)), *keys)
+
+
 def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
     """Undo a group-by: each row ``count`` times, a huge count being shared among tasks."""
     firsts = F.sequence(F.lit(0).cast("long"), F.col(count) - 1, F.lit(_COPIES_PER_TASK))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from fabpulse.operators import lookup, ordered
+from fabpulse.operators import anomalies, lookup, ordered
 from fabpulse.operators.events import clean
 from fabpulse.operators.kpis import latest_windows
 from fabpulse.operators.lookup import Lookup
@@ -41,6 +41,16 @@ def flood(spark):
     return spark.range(60_000, numPartitions=32).withColumn("device", device)
 
 
+def many_readings(spark, count):
+    """Readings made up for the test: a thousand devices take turns, a millisecond apart."""
+    number = F.col("id")
+    return spark.range(count).select(
+        (number % 1000).cast("string").alias("device_id"),
+        F.timestamp_millis(number).alias("event_ts"),
+        (70.0 + number % 7).alias("temperature_c"),
+    )
+
+
 def test_a_report_opens_only_its_hour(spark, tmp_path):
     table = CuratedTable(spark, str(tmp_path)).append(kpis(spark, [kpi("a", 0), kpi("b", 3600)]))
     for path in tmp_path.glob("*/hour=12/*.parquet"):
@@ -131,6 +141,14 @@ def test_a_flooding_device_is_summed_up_by_many_tasks(spark, flood):
         assert largest_task_share(summed) < 0.1
 
 
+@pytest.mark.parametrize("count", [5_000_000, 50_000_000])
+def test_more_readings_make_more_rolling_tasks_rather_than_larger_ones(spark, count):
+    plan = plan_of(anomalies.rolling_outliers(many_readings(spark, count)))
+    [(tasks, origin)] = re.findall(r"Exchange hashpartitioning\(.*block#.*, (\d+)\), (\w+)", plan)
+    assert count / int(tasks) <= 250_000
+    assert origin == "REPARTITION_BY_NUM", "adaptive execution may merge the tasks again"
+
+
 def test_a_flooding_device_meets_a_large_lookup_in_many_tasks(spark, flood, monkeypatch):
     models = Lookup.of(spark.range(1000).toDF("device"))
     monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", 999)

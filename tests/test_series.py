@@ -123,6 +123,26 @@ def test_equally_good_change_points_go_to_the_earliest(spark):
     )
 
 
+def test_rolling_outliers_across_blocks_and_tasks_with_copies_and_ties(spark, monkeypatch):
+    random = Random(3)
+    readings = [
+        (device, seconds, random.gauss(70, random.choices([1, 15], [9, 1])[0]))
+        for device in ("a", "b", "")
+        for seconds in random.choices(range(0, 1800, 5), k=200)
+    ]
+    readings += random.choices(readings, k=200)
+    expected = []
+    for device, now, value in readings:
+        past = [v for d, seconds, v in readings if d == device and now - 300 <= seconds < now]
+        if len(past) >= 10:
+            mean = statistics.mean(past)
+            if abs(z_score := (value - mean) / statistics.stdev(past)) > 3:
+                expected.append((device, at(now), value, len(past), mean, z_score))
+    assert len(expected) > len(set(expected)) > 10
+    monkeypatch.setattr(ordered, "SORTED_ROWS_PER_TASK", 50)
+    assert_rows(anomalies.rolling_outliers(events(spark, [event(*r) for r in readings])), expected)
+
+
 def test_clipping_stops_after_five_passes_and_keeps_values_on_the_limit(spark):
     values = {
         "endless": [0.0] * 30 + [140 / 10**n for n in range(7)],
