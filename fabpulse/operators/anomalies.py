rolling_temperature_outliers: shuffle readings once, not three times

Symptom: The query shuffled 93 MB for a 19 MB table of 1.7 million readings.
Evidence: Summing up copies shuffled 1.61 million rows (28 MB). Sending each to its own five-minute block and the next shuffled 3.22 million more (63 MB).
Fix: Readings are shuffled by device and hour, and doubled where they arrive. The existing count also finds devices that would crowd a task; only those are summed up first and sent block by block. The mean is summed so that the new arrival order cannot affect it; floats may differ from before in their last digits, as they did between partition counts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 375 -> 257 s, shuffle 1.11 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 319 -> 201 MB; at 6 GB of input CPU 1270 -> 899 s, shuffle 6.64 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 3.02 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 973 -> 470 MB; with hot keys, at 1 GB of input CPU 376 -> 350 s, shuffle 1.10 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.50 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 319 -> 201 MB.

@@ -7,11 +7,16 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fabpulse.functions.numbers import is_finite
-from fabpulse.functions.times import MINUTE, micros
+from fabpulse.functions.numbers import floor_div, is_finite
+from fabpulse.functions.times import MINUTE, micros, slot
 from fabpulse.operators.events import having
 from fabpulse.operators.lookup import Lookup
-from fabpulse.operators.ordered import repeat_rows, spread_for_sorting, with_lookback
+from fabpulse.operators.ordered import (
+    count_and_find_crowds,
+    repeat_rows,
+    spread_for_sorting,
+    with_lookback,
+)
 from fabpulse.storage.workspace import materialize
 
 # A value is unusual beyond this many standard deviations.
@@ -23,6 +28,8 @@ JOINT_SCORE_LIMIT = 13.82
 
 # A value exactly on the limit stays, even if rounding puts it a hair outside.
 _ROUNDING_SLACK = 1e-10
+# So many successive blocks of a device share a task, and only the last is shuffled twice.
+_BLOCKS_TOGETHER = 12
 
 
 def _sample_deviation(count: Column, total: Column, squares: Column) -> Column:
@@ -31,6 +38,38 @@ def _sample_deviation(count: Column, total: Column, squares: Column) -> Column:
     return F.sqrt(F.greatest(variance, F.lit(0.0)))
 
 
+def _mean(centre: Column, count: Column, degrees: Column, fractions: Column) -> Column:
+    """From the sums of the whole degrees and the fractions by which values exceed a whole centre.
+
+    Kept apart, these lose no digits, so the mean does not vary with the order in which rows arrive.
+    """
+    rest = F.try_mod(degrees, count)
+    return centre + F.try_divide(degrees - rest, count) + F.try_divide(rest + fractions, count)
+
+
+def _in_two_blocks(events: DataFrame, past: timedelta) -> DataFrame:
+    """Each reading with a ``count``, in its own ``block`` and lent to the next.
+
+    Readings are shuffled by device and ``long_block``, and doubled where they arrive. A device
+    that would crowd a task has its copies summed up first, and is shuffled block by block.
+    """
+    readings = events.select("device_id", "event_ts", "temperature_c")
+    span = _BLOCKS_TOGETHER * past
+    n_rows, crowded = count_and_find_crowds(readings, ["device_id"], slot("event_ts", span))
+    single = readings.where(~crowded).withColumn("count", F.lit(1))
+    summed = readings.where(crowded).groupBy(*readings.columns).count()
+    sent = (
+        with_lookback(single, "event_ts", block=span, reach=past)
+        .unionByName(with_lookback(summed, "event_ts", block=past, reach=past))
+        .select(F.col("block").alias("long_block"), *summed.columns)
+    )
+    spread = spread_for_sorting(sent, ["long_block", "device_id"], 2 * n_rows)
+    block = F.col("block")
+    home = F.when(crowded, block).otherwise(floor_div(block, _BLOCKS_TOGETHER))
+    doubled = with_lookback(spread, "event_ts", block=past, reach=past)
+    return doubled.where(F.col("long_block") == home)
+
+
 def rolling_outliers(
     events: DataFrame, past: timedelta = 5 * MINUTE, min_past: int = 10
 ) -> DataFrame:
@@ -40,12 +79,11 @@ def rolling_outliers(
     block plus the head of its own: two running sums, where a sliding frame would add up the whole
     past again for every reading.
 
-    The call counts ``events`` at once, to choose how many tasks sort the blocks.
+    The call counts ``events`` at once, to choose how the blocks are shared among tasks.
     """
-    values = events.groupBy("device_id", "event_ts", "temperature_c").count()
     # The number comes first because sorting is slow on texts that begin alike, as device ids do.
-    keys = ["block", "device_id"]
-    block = Window.partitionBy(*keys)
+    block = Window.partitionBy("block", "device_id", "long_block")
+    whole = block.orderBy("phase").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     head = block.orderBy("phase").rangeBetween(Window.unboundedPreceding, -1)
     tail = block.orderBy(F.desc("phase")).rangeBetween(Window.unboundedPreceding, 0)
 
@@ -55,25 +93,25 @@ def rolling_outliers(
         return own + F.sum(F.when(lent, weighted).otherwise(0)).over(tail)
 
     excess = F.col("temperature_c") - F.col("centre")
-    n_past, total = F.col("n_past"), F.col("total")
-    deviation = _sample_deviation(n_past, total, F.col("squares"))
-    in_two_blocks = with_lookback(values, "event_ts", block=past, reach=past)
+    n_past, degrees, fractions = F.col("n_past"), F.col("degrees"), F.col("fractions")
+    deviation = _sample_deviation(n_past, degrees + fractions, F.col("squares"))
     outliers = (
-        spread_for_sorting(in_two_blocks, keys, 2 * events.count())
+        _in_two_blocks(events, past)
         .withColumn("phase", F.pmod(F.unix_micros("event_ts"), F.lit(micros(past))))
-        .withColumn("centre", F.avg("temperature_c").over(block))
+        .withColumn("centre", F.rint(F.avg("temperature_c").over(whole)))
         .withColumns(
             {
                 "n_past": over_past(F.lit(1)),
-                "total": over_past(excess),
+                "degrees": over_past(F.rint(excess)),
+                "fractions": over_past(excess - F.rint(excess)),
                 "squares": over_past(excess * excess),
             }
         )
         .where(~F.col("lent") & (n_past >= min_past) & (deviation > MIN_DEVIATION_C))
-        .withColumn("past_mean", F.col("centre") + F.try_divide(total, n_past))
+        .withColumn("past_mean", _mean(F.col("centre"), n_past, degrees, fractions))
         .withColumn("z_score", F.try_divide(F.col("temperature_c") - F.col("past_mean"), deviation))
         .where(F.abs("z_score") > Z_LIMIT + _ROUNDING_SLACK)
-        .select(*values.columns, "n_past", "past_mean", "z_score")
+        .select("device_id", "event_ts", "temperature_c", "count", "n_past", "past_mean", "z_score")
     )
     return repeat_rows(outliers, "count")
 

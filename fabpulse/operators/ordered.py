@@ -21,8 +21,11 @@ from fabpulse.functions.times import shifted, slot
 READING_BLOCK = timedelta(minutes=5)
 # A sort of this many narrow rows takes about 100 MB.
 SORTED_ROWS_PER_TASK = 500_000
+# Up to this size a block is a small part of its task, so that tasks come out even.
+CROWDED_BLOCK_ROWS = SORTED_ROWS_PER_TASK // 20
 
 _COPIES_PER_TASK = 100_000
+_KEY_BUCKETS = 4096
 
 
 def so_far(window: WindowSpec) -> WindowSpec:
@@ -154,6 +157,21 @@ def with_lookback(rows: DataFrame, time: str, block: timedelta, reach: timedelta
     )
 
 
+def count_and_find_crowds(
+    rows: DataFrame, keys: Sequence[str], block: Column
+) -> tuple[int, Column]:
+    """The number of rows, and a condition that holds for all ``keys`` with a crowded ``block``.
+
+    The call scans ``rows`` at once. Keys are counted in hash buckets, so that the condition stays
+    small however many there are. It therefore also holds for a crowded key's bucket mates.
+    """
+    bucket = F.pmod(F.hash(*keys), F.lit(_KEY_BUCKETS))
+    sizes = rows.groupBy(bucket.alias("bucket"), block).count()
+    crowded = F.when(F.col("count") > CROWDED_BLOCK_ROWS, F.col("bucket"))
+    n_rows, buckets = sizes.agg(F.sum("count"), F.collect_set(crowded)).first()
+    return n_rows or 0, bucket.isin(buckets)
+
+
 def spread_for_sorting(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
     """Partition up to ``n_rows`` rows by ``keys``, so that more rows make more tasks, not larger.
 

@@ -83,6 +83,23 @@ def plan_of(frame: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+def shuffled_rows(frame: DataFrame) -> tuple[int, int]:
+    """Run the plan, and count the rows that all its shuffles write and read."""
+    frame.collect()
+    written, read, nodes = 0, 0, [frame._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif node.nodeName() == "Exchange":
+            written += node.metrics().apply("shuffleRecordsWritten").value()
+            read += node.metrics().apply("recordsRead").value()
+        nodes += [node.children().apply(n) for n in range(node.children().size())]
+    return written, read
+
+
 def _plain(value: object) -> object:
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(UTC).replace(tzinfo=None)

@@ -17,7 +17,7 @@ from fabpulse.sources import tables
 from fabpulse.sources.replay import Replay
 from fabpulse.storage.curated import CuratedTable
 from tests.builders import kpi, kpis
-from tests.comparing import assert_matches_sql, plan_of, rows_of
+from tests.comparing import assert_matches_sql, plan_of, rows_of, shuffled_rows
 
 # Spark would otherwise merge these tests' small shuffles into one task, or broadcast them.
 AS_IF_LARGE = {
@@ -51,6 +51,24 @@ def many_readings(spark, count):
     )
 
 
+def steady_readings(spark, count):
+    """Readings made up for the test: twenty devices, each reporting every ten seconds."""
+    number = F.col("id")
+    return spark.range(count, numPartitions=4).select(
+        (number % 20).cast("string").alias("device_id"),
+        F.timestamp_millis(500 * number).alias("event_ts"),
+        F.when(number % 997 == 0, 120.0).otherwise(80.0 + number % 7).alias("temperature_c"),
+        F.lit(0.1).alias("vibration_g"),
+    )
+
+
+def flooded_readings(spark, count):
+    """Steady readings, and half as many copies of a single one."""
+    same = {"device_id": F.lit("0"), "event_ts": F.timestamp_millis(F.lit(1))}
+    copies = steady_readings(spark, count // 2).withColumns(same | {"temperature_c": F.lit(80.0)})
+    return steady_readings(spark, count).union(copies)
+
+
 def test_a_report_opens_only_its_hour(spark, tmp_path):
     table = CuratedTable(spark, str(tmp_path)).append(kpis(spark, [kpi("a", 0), kpi("b", 3600)]))
     for path in tmp_path.glob("*/hour=12/*.parquet"):
@@ -149,6 +167,29 @@ def test_more_readings_make_more_rolling_tasks_rather_than_larger_ones(spark, co
     assert origin == "REPARTITION_BY_NUM", "adaptive execution may merge the tasks again"
 
 
+@pytest.mark.parametrize("readings", [steady_readings, flooded_readings])
+def test_rolling_outliers_shuffle_readings_once_and_no_flood_of_copies(spark, readings):
+    assert 60_000 < max(shuffled_rows(anomalies.rolling_outliers(readings(spark, 60_000)))) < 75_000
+
+
+def test_a_crowded_hour_of_one_device_is_sorted_by_many_rolling_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "SORTED_ROWS_PER_TASK", 4000)
+    readings = spark.range(60_000).select(
+        F.lit("a").alias("device_id"),
+        F.timestamp_millis(60 * F.col("id")).alias("event_ts"),
+        F.lit(70.0).alias("temperature_c"),
+    )
+    assert largest_task_share(anomalies._in_two_blocks(readings, ordered.READING_BLOCK)) < 0.3
+
+
+def test_only_a_crowded_block_makes_a_key_crowded(spark, flood):
+    for block_size, expected in [(60_000, [(0,)]), (6000, [])]:
+        block = F.floor(F.col("id") / block_size)
+        n_rows, crowded = ordered.count_and_find_crowds(flood, ["device"], block)
+        assert n_rows == 60_000
+        assert rows_of(flood.where(crowded).select("device").distinct()) == expected
+
+
 def test_a_flooding_device_meets_a_large_lookup_in_many_tasks(spark, flood, monkeypatch):
     models = Lookup.of(spark.range(1000).toDF("device"))
     monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", 999)

@@ -143,6 +143,20 @@ def test_rolling_outliers_across_blocks_and_tasks_with_copies_and_ties(spark, mo
     assert_rows(anomalies.rolling_outliers(events(spark, [event(*r) for r in readings])), expected)
 
 
+@pytest.mark.parametrize("n_partitions", [1, 7])
+def test_rolling_means_are_exact_in_any_order_of_arrival(spark, n_partitions):
+    random = Random(4)
+    pasts = {str(n): [round(random.gauss(70, 2), 2) for _ in range(40)] for n in range(50)}
+    rows = [
+        event(device, seconds, value)
+        for device, past in pasts.items()
+        for seconds, value in enumerate(past + [round(random.gauss(120, 2), 2) for _ in range(40)])
+    ]
+    found = anomalies.rolling_outliers(events(spark, rows).repartition(n_partitions))
+    means = rows_of(found.where(F.col("n_past") == 40), "device_id", "past_mean")
+    assert dict(means) == {device: statistics.mean(past) for device, past in pasts.items()}
+
+
 def test_clipping_stops_after_five_passes_and_keeps_values_on_the_limit(spark):
     values = {
         "endless": [0.0] * 30 + [140 / 10**n for n in range(7)],
