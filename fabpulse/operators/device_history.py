time_in_status: shuffle readings once, then only block totals

Symptom: The query wrote 61 MB of shuffle and read 95 MB for a 19 MB table of 1.7 million readings.
Evidence: 1.63 million rows were shuffled by instant (21 MB) and again by five-minute block (34 MB). The second shuffle was read and sorted twice, for the edges of the blocks and for the rest.
Fix: Readings are shuffled once by device and block, where one sort merges copies and gives totals per status. Only those totals meet neighbouring blocks. A counting scan sizes the tasks and finds flooding devices, whose copies are still merged beforehand.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 329 -> 238 s, shuffle 0.67 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.34 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 271 -> 106 MB; at 6 GB of input CPU 1286 -> 659 s, shuffle 4.23 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 2.01 GB, longest task 24 -> 7 s, peak JVM execution memory of a task 638 -> 436 MB; with hot keys, at 1 GB of input CPU 316 -> 265 s, shuffle 0.67 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.34 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 271 -> 105 MB.

@@ -7,15 +7,47 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fabpulse.config import DEFAULT_LIMITS, Limits
 from fabpulse.functions.numbers import floor_div, is_finite
 from fabpulse.functions.rules import derived_status, is_hot, is_vibrating, status_name
-from fabpulse.functions.times import MINUTE, micros, micros_between, slot, utc_day
+from fabpulse.functions.times import DAY, MINUTE, micros, micros_between, slot, utc_day
 from fabpulse.operators.events import having
-from fabpulse.operators.ordered import READING_BLOCK, value_runs, with_neighbours
+from fabpulse.operators.ordered import (
+    READING_BLOCK,
+    count_and_find_crowds,
+    spread_for_sorting,
+    value_runs,
+    with_neighbours,
+)
+
+
+def _highest_per_instant(events: DataFrame, **measures: Column) -> DataFrame:
+    """One row per device and instant, with its ``block`` and the highest of each measure.
+
+    Copies meet in the sort that windows over a device's block need anyway, which saves a shuffle.
+    A device that would crowd a task has its copies merged beforehand.
+    """
+    instant, block = ["device_id", "event_ts"], slot("event_ts", READING_BLOCK)
+    readings = events.withColumns(measures).select(*instant, *measures)
+    n_rows, crowded = count_and_find_crowds(readings, ["device_id"], block)
+    highest = [F.max(name).alias(name) for name in measures]
+    merged = readings.where(crowded).groupBy(*instant).agg(*highest)
+    sent = readings.where(~crowded).unionByName(merged)
+
+    in_block = Window.partitionBy("device_id", "block").orderBy("event_ts")
+    same_instant = in_block.rangeBetween(Window.currentRow, Window.currentRow)
+    # A task may hold a row three times: in this sort, and in both steps of a grouping after it.
+    return (
+        spread_for_sorting(sent, ["device_id", block], 3 * n_rows)
+        .withColumn("block", block)
+        .withColumns({name: F.max(name).over(same_instant) for name in measures})
+        .withColumn("is_first", F.row_number().over(in_block) == F.rank().over(in_block))
+        .where("is_first")
+        .drop("is_first")
+    )
 
 
 def _runs(instants: DataFrame, value: str, min_length: int = 1) -> DataFrame:
@@ -57,17 +89,40 @@ def status_durations(
 ) -> DataFrame:
     """Seconds spent in each status per device and UTC day, and how often it was entered.
 
-    A status holds until the device's next reading, but for ``max_hold`` at most.
+    A status holds until the device's next reading, but for ``max_hold`` at most. Each block of
+    readings is summed up by itself, and the steps from one block to the next are added afterwards.
+
+    The call counts ``events`` at once, to choose how the blocks are shared among tasks.
     """
-    status = status_name(F.bool_or(is_hot(limits)), F.bool_or(is_vibrating(limits)))
-    instants = events.groupBy("device_id", "event_ts").agg(status.alias("status"))
+
+    def held(since: str, until: str) -> Column:
+        return F.least(F.coalesce(micros_between(since, until), F.lit(0)), F.lit(micros(max_hold)))
+
+    status = F.col("status")
+    in_block = Window.partitionBy("device_id", "block").orderBy("event_ts")
+    totals = (
+        _highest_per_instant(events, hot=is_hot(limits), vibrating=is_vibrating(limits))
+        .withColumn("status", status_name(F.col("hot"), F.col("vibrating")))
+        .withColumn("before", F.lag(status).over(in_block))
+        .withColumn("until", F.lead("event_ts").over(in_block))
+        .groupBy("device_id", "block", status)
+        .agg(
+            F.min("event_ts").alias("first_ts"),
+            F.sum(held("event_ts", "until")).alias("held"),
+            F.count_if(status != F.col("before")).alias("n_changes"),
+            F.bool_or(F.isnull("before")).alias("opens_block"),
+            F.max(F.when(F.isnull("until"), F.col("event_ts"))).alias("closes_block_at"),
+        )
+        .withColumn("at_edge", F.col("opens_block") | F.isnotnull("closes_block_at"))
+    )
+    # Among the statuses at an edge, the one that closes a block precedes the next block's first.
     ordered = with_neighbours(
-        instants, ["device_id"], "event_ts", slot("event_ts", READING_BLOCK), ["event_ts", "status"]
+        totals, ["device_id", "at_edge"], "first_ts", slot("first_ts", DAY), ["first_ts", "status"]
     )
-    until_next = F.coalesce(micros_between("event_ts", "next.event_ts"), F.lit(0))
-    return ordered.groupBy("device_id", utc_day("event_ts").alias("day"), "status").agg(
-        (F.sum(F.least(until_next, F.lit(micros(max_hold)))) / 1e6).alias("seconds"),
-        F.count_if(~F.col("status").eqNullSafe(F.col("previous.status"))).alias("n_entries"),
+    enters = F.col("opens_block") & ~status.eqNullSafe(F.col("previous.status"))
+    return ordered.groupBy("device_id", utc_day("first_ts").alias("day"), status).agg(
+        (F.sum(F.col("held") + held("closes_block_at", "next.first_ts")) / 1e6).alias("seconds"),
+        (F.sum("n_changes") + F.count_if(enters)).alias("n_entries"),
     )
 
 

@@ -172,7 +172,7 @@ def count_and_find_crowds(
     return n_rows or 0, bucket.isin(buckets)
 
 
-def spread_for_sorting(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+def spread_for_sorting(rows: DataFrame, keys: Sequence[Column | str], n_rows: int) -> DataFrame:
     """Partition up to ``n_rows`` rows by ``keys``, so that more rows make more tasks, not larger.
 
     Left alone, Spark sizes tasks by compressed bytes and stops at ``spark.sql.shuffle.partitions``,

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from fabpulse.operators import anomalies, lookup, ordered
+from fabpulse.operators import anomalies, device_history, lookup, ordered
 from fabpulse.operators.events import clean
 from fabpulse.operators.kpis import latest_windows
 from fabpulse.operators.lookup import Lookup
@@ -25,6 +25,7 @@ AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "32",
 }
+HISTORIES = [device_history.status_durations]
 
 
 def largest_task_share(rows):
@@ -172,6 +173,19 @@ def test_rolling_outliers_shuffle_readings_once_and_no_flood_of_copies(spark, re
     assert 60_000 < max(shuffled_rows(anomalies.rolling_outliers(readings(spark, 60_000)))) < 75_000
 
 
+@pytest.mark.parametrize("readings", [steady_readings, flooded_readings])
+@pytest.mark.parametrize("history", HISTORIES)
+def test_histories_shuffle_readings_once_and_no_flood_of_copies(spark, history, readings):
+    assert 60_000 < max(shuffled_rows(history(readings(spark, 60_000)))) < 75_000
+
+
+@pytest.mark.parametrize("history", HISTORIES)
+def test_more_readings_make_more_history_tasks_rather_than_larger_ones(spark, history):
+    plan = plan_of(history(steady_readings(spark, 10_000_000)))
+    [tasks] = set(re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", plan))
+    assert 10_000_000 / int(tasks) <= 200_000
+
+
 def test_a_crowded_hour_of_one_device_is_sorted_by_many_rolling_tasks(spark, monkeypatch):
     monkeypatch.setattr(ordered, "SORTED_ROWS_PER_TASK", 4000)
     readings = spark.range(60_000).select(

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fabpulse.functions.numbers import floor_div
-from fabpulse.operators import anomalies, lookup, ordered, sequences, series
+from fabpulse.operators import anomalies, device_history, lookup, ordered, sequences, series
 from fabpulse.operators.lookup import Lookup
 from fabpulse.schemas import DOUBLE, LONG, STRING, TIMESTAMP, schema
 from fabpulse.session import session_settings
@@ -157,6 +157,19 @@ def test_rolling_means_are_exact_in_any_order_of_arrival(spark, n_partitions):
     assert dict(means) == {device: statistics.mean(past) for device, past in pasts.items()}
 
 
+def test_status_durations_across_blocks_with_copies_and_missing_keys(spark):
+    # The hot spell begins last in its block, but the normal status both opens and closes it.
+    readings = [(0, 70.0), (10, 90.0), (10, 90.0), (10, None), (290, 70.0), (310, 70.0)]
+    rows = [event(device, *reading) for device in ("a", None) for reading in readings]
+    rows += [event("timeless", None)] * 2
+    spent = [(at(0).date(), "OK", 30.0, 2), (at(0).date(), "HOT", 60.0, 1)]
+    expected = [(device, *row) for device in ("a", None) for row in spent]
+    assert_rows(
+        device_history.status_durations(events(spark, rows)),
+        [*expected, ("timeless", None, "OK", 0.0, 1)],
+    )
+
+
 def test_clipping_stops_after_five_passes_and_keeps_values_on_the_limit(spark):
     values = {
         "endless": [0.0] * 30 + [140 / 10**n for n in range(7)],
