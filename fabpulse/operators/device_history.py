stuck_sensor_runs: shuffle readings once, not twice

Symptom: The query shuffled 61 MB for a 19 MB table of 1.7 million readings.
Evidence: 1.63 million rows were shuffled by instant to merge copies (28 MB), and again by five-minute block to find runs (29 MB).
Fix: Readings are shuffled once by device and block, and the sort that finds runs also merges copies. A counting scan sizes the tasks and finds flooding devices, whose copies are still merged beforehand.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 332 -> 293 s, shuffle 0.65 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.29 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 604 -> 117 MB; at 6 GB of input CPU 1060 -> 817 s, shuffle 4.05 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 1.73 GB, longest task 22 -> 8 s, peak JVM execution memory of a task 1342 -> 403 MB; with hot keys, at 1 GB of input CPU 334 -> 292 s, shuffle 0.65 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.29 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 604 -> 117 MB.

@@ -50,8 +50,7 @@ def _highest_per_instant(events: DataFrame, **measures: Column) -> DataFrame:
     )
 
 
-def _runs(instants: DataFrame, value: str, min_length: int = 1) -> DataFrame:
-    block = slot("event_ts", READING_BLOCK)
+def _runs(instants: DataFrame, block: Column, value: str, min_length: int = 1) -> DataFrame:
     return value_runs(instants, ["device_id"], "event_ts", block, value, min_length)
 
 
@@ -62,7 +61,7 @@ def placements(events: DataFrame) -> DataFrame:
         .groupBy("device_id", "event_ts")
         .agg(F.min(F.struct("site", "line")).alias("place"))
     )
-    return _runs(instants, "place").select(
+    return _runs(instants, slot("event_ts", READING_BLOCK), "place").select(
         "device_id",
         F.col("run_start").alias("valid_from"),
         F.col("next_start").alias("valid_to"),
@@ -72,14 +71,13 @@ def placements(events: DataFrame) -> DataFrame:
 
 
 def stuck_temperatures(events: DataFrame, min_instants: int = 10) -> DataFrame:
-    """The runs in which a device reported the very same temperature again and again."""
-    instants = (
-        having(events, "device_id", "event_ts")
-        .where(is_finite("temperature_c"))
-        .groupBy("device_id", "event_ts")
-        .agg(F.max("temperature_c").alias("temperature_c"))
-    )
-    return _runs(instants, "temperature_c", min_instants).select(
+    """The runs in which a device reported the very same temperature again and again.
+
+    The call counts ``events`` at once, to choose how the blocks are shared among tasks.
+    """
+    measured = having(events, "device_id", "event_ts").where(is_finite("temperature_c"))
+    instants = _highest_per_instant(measured, temperature_c=F.col("temperature_c"))
+    return _runs(instants, F.col("block"), "temperature_c", min_instants).select(
         "device_id", "run_start", "run_end", "temperature_c", F.col("length").alias("n_instants")
     )
 

@@ -33,7 +33,9 @@ def untidy_dir(tmp_path_factory):
 
 
 @pytest.mark.parametrize("crowd", [0, 70, 700, ordered.CROWDED_BLOCK_ROWS])
-@pytest.mark.parametrize("name", ["rolling_temperature_outliers", "time_in_status"])
+@pytest.mark.parametrize(
+    "name", ["rolling_temperature_outliers", "time_in_status", "stuck_sensor_runs"]
+)
 def test_with_all_some_or_no_devices_crowded(spark, untidy_dir, monkeypatch, name, crowd):
     monkeypatch.setattr(ordered, "CROWDED_BLOCK_ROWS", crowd)
     assert_matches_sql(jobs()[name].run(spark, untidy_dir), jobs()[name].sql, untidy_dir)

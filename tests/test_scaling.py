@@ -25,7 +25,7 @@ AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "32",
 }
-HISTORIES = [device_history.status_durations]
+HISTORIES = [device_history.status_durations, device_history.stuck_temperatures]
 
 
 def largest_task_share(rows):
@@ -53,12 +53,13 @@ def many_readings(spark, count):
 
 
 def steady_readings(spark, count):
-    """Readings made up for the test: twenty devices, each reporting every ten seconds."""
+    """Readings made up for the test: twenty devices report every ten seconds, and one is stuck."""
     number = F.col("id")
+    faulty = F.when(number % 997 == 0, 120.0).when(number % 20 == 1, 80.0)
     return spark.range(count, numPartitions=4).select(
         (number % 20).cast("string").alias("device_id"),
         F.timestamp_millis(500 * number).alias("event_ts"),
-        F.when(number % 997 == 0, 120.0).otherwise(80.0 + number % 7).alias("temperature_c"),
+        faulty.otherwise(80.0 + number % 7).alias("temperature_c"),
         F.lit(0.1).alias("vibration_g"),
     )
 

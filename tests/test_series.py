@@ -13,7 +13,7 @@ from fabpulse.operators import anomalies, device_history, lookup, ordered, seque
 from fabpulse.operators.lookup import Lookup
 from fabpulse.schemas import DOUBLE, LONG, STRING, TIMESTAMP, schema
 from fabpulse.session import session_settings
-from tests.builders import at, event, events, frame
+from tests.builders import INF, NAN, at, event, events, frame
 from tests.comparing import assert_rows, rows_of
 
 POINT = schema(device_id=STRING, window_start=TIMESTAMP, temperature_c=DOUBLE)
@@ -170,6 +170,18 @@ def test_status_durations_across_blocks_with_copies_and_missing_keys(spark):
     )
 
 
+def test_a_stuck_run_counts_each_instant_once_with_its_highest_finite_value(spark):
+    values = (69.0, 70.0, 70.0, None, NAN, INF)
+    rows = [event(d, 100 * n, value) for d in ("a", None) for n in range(10) for value in values]
+    rows += [event("a", None), event("a", 150, NAN), event("a", 1000), event("a", 1000, 71.0)]
+    rows += [event("nine", n) for n in range(9)] * 2
+    rows += [event("zero", n, (0.0, -0.0)[n % 2]) for n in range(10)]
+    assert_rows(
+        device_history.stuck_temperatures(events(spark, rows)),
+        [("a", at(0), at(900), 70.0, 10), ("zero", at(0), at(9), 0.0, 10)],
+    )
+
+
 def test_clipping_stops_after_five_passes_and_keeps_values_on_the_limit(spark):
     values = {
         "endless": [0.0] * 30 + [140 / 10**n for n in range(7)],
