time_in_status: send block totals straight to their device

Symptom: Block totals were shuffled twice, which cancels the saving for devices that report about once in five minutes.
Evidence: 112,014 totals (5 MB) were shuffled by device and day and read twice. Each day's first and last were then shuffled again by device.
Fix: with_neighbours can do without blocks when a series is short anyway. The totals, a row or two per block, now meet their device in one shuffle.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 329 -> 238 s, shuffle 0.67 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.34 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 271 -> 106 MB; at 6 GB of input CPU 1286 -> 659 s, shuffle 4.23 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 2.01 GB, longest task 24 -> 7 s, peak JVM execution memory of a task 638 -> 436 MB; with hot keys, at 1 GB of input CPU 316 -> 265 s, shuffle 0.67 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.34 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 271 -> 105 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fabpulse.config import DEFAULT_LIMITS, Limits
 from fabpulse.functions.numbers import floor_div, is_finite
 from fabpulse.functions.rules import derived_status, is_hot, is_vibrating, status_name
-from fabpulse.functions.times import DAY, MINUTE, micros, micros_between, slot, utc_day
+from fabpulse.functions.times import MINUTE, micros, micros_between, slot, utc_day
 from fabpulse.operators.events import having
 from fabpulse.operators.ordered import (
     READING_BLOCK,
@@ -96,28 +96,26 @@ def status_durations(
     def held(since: str, until: str) -> Column:
         return F.least(F.coalesce(micros_between(since, until), F.lit(0)), F.lit(micros(max_hold)))
 
-    status = F.col("status")
-    in_block = Window.partitionBy("device_id", "block").orderBy("event_ts")
+    status, before = F.col("status"), F.col("previous.status")
+    flags = _highest_per_instant(events, hot=is_hot(limits), vibrating=is_vibrating(limits))
+    instants = flags.withColumn("status", status_name(F.col("hot"), F.col("vibrating")))
     totals = (
-        _highest_per_instant(events, hot=is_hot(limits), vibrating=is_vibrating(limits))
-        .withColumn("status", status_name(F.col("hot"), F.col("vibrating")))
-        .withColumn("before", F.lag(status).over(in_block))
-        .withColumn("until", F.lead("event_ts").over(in_block))
+        with_neighbours(instants, ["device_id", "block"], "event_ts", None, ["event_ts", "status"])
         .groupBy("device_id", "block", status)
         .agg(
             F.min("event_ts").alias("first_ts"),
-            F.sum(held("event_ts", "until")).alias("held"),
-            F.count_if(status != F.col("before")).alias("n_changes"),
-            F.bool_or(F.isnull("before")).alias("opens_block"),
-            F.max(F.when(F.isnull("until"), F.col("event_ts"))).alias("closes_block_at"),
+            F.sum(held("event_ts", "next.event_ts")).alias("held"),
+            F.count_if(status != before).alias("n_changes"),
+            F.bool_or(F.isnull("previous")).alias("opens_block"),
+            F.max(F.when(F.isnull("next"), F.col("event_ts"))).alias("closes_block_at"),
         )
         .withColumn("at_edge", F.col("opens_block") | F.isnotnull("closes_block_at"))
     )
     # Among the statuses at an edge, the one that closes a block precedes the next block's first.
     ordered = with_neighbours(
-        totals, ["device_id", "at_edge"], "first_ts", slot("first_ts", DAY), ["first_ts", "status"]
+        totals, ["device_id", "at_edge"], "first_ts", None, ["first_ts", "status"]
     )
-    enters = F.col("opens_block") & ~status.eqNullSafe(F.col("previous.status"))
+    enters = F.col("opens_block") & ~status.eqNullSafe(before)
     return ordered.groupBy("device_id", utc_day("first_ts").alias("day"), status).agg(
         (F.sum(F.col("held") + held("closes_block_at", "next.first_ts")) / 1e6).alias("seconds"),
         (F.sum("n_changes") + F.count_if(enters)).alias("n_entries"),

@@ -43,19 +43,24 @@ def as_join_key(block: Column) -> Column:
 
 
 def with_neighbours(
-    rows: DataFrame, keys: Sequence[str], order: str, block: Column, columns: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], order: str, block: Column | None, columns: Sequence[str]
 ) -> DataFrame:
     """Add ``previous`` and ``next``: the ``columns`` of the adjacent rows, null at the ends.
 
-    ``order`` must be unique within ``keys``.
+    ``order`` must be unique within ``keys``. Series that are short anyway, such as one block or the
+    totals of blocks, need no ``block`` and are spared a shuffle.
     """
     shown = F.struct(*columns)
+    across = Window.partitionBy(*keys).orderBy(order)
+    if block is None:
+        return rows.withColumns(
+            {"previous": F.lag(shown).over(across), "next": F.lead(shown).over(across)}
+        )
     in_block = Window.partitionBy(*keys, "_block").orderBy(order)
     local = rows.withColumn("_block", block).withColumns(
         {"previous": F.lag(shown).over(in_block), "next": F.lead(shown).over(in_block)}
     )
     at_edge = F.col("previous").isNull() | F.col("next").isNull()
-    across = Window.partitionBy(*keys).orderBy(order)
     edges = local.where(at_edge).withColumns(
         {
             "previous": F.coalesce("previous", F.lag(shown).over(across)),

@@ -180,6 +180,11 @@ def test_histories_shuffle_readings_once_and_no_flood_of_copies(spark, history,
     assert 60_000 < max(shuffled_rows(history(readings(spark, 60_000)))) < 75_000
 
 
+def test_status_totals_are_shuffled_once_even_with_one_reading_per_block(spark):
+    readings = steady_readings(spark, 600_000).where(F.unix_seconds("event_ts") % 300 < 10)
+    assert 40_000 < max(shuffled_rows(device_history.status_durations(readings))) < 45_000
+
+
 @pytest.mark.parametrize("history", HISTORIES)
 def test_more_readings_make_more_history_tasks_rather_than_larger_ones(spark, history):
     plan = plan_of(history(steady_readings(spark, 10_000_000)))

@@ -48,6 +48,11 @@ def test_neighbours(spark, steps, block_size):
     assert_rows(found.select("key", "previous.position", "position", "next.position"), expected)
 
 
+def test_neighbours_are_the_same_without_blocks(spark, steps):
+    *whole, block = blocked(spark, steps, 7)
+    assert_rows(*(ordered.with_neighbours(*whole, cut, ["position"]) for cut in (None, block)))
+
+
 @BLOCK_SIZES
 def test_running_totals(spark, steps, block_size):
     found = ordered.with_running_totals(*blocked(spark, steps, block_size), ["value"])
