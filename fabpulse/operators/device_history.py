time_in_status: leave room in a task for one total per reading

Symptom: Tasks needed more memory when devices report rarely, because every reading then makes a block total of its own.
Evidence: One task sorted about 167,000 readings and then held their totals in two aggregation tables, whose rows are wider.
Fix: A task takes about 125,000 readings, and the number of tasks still follows the input. stuck_sensor_runs shares this step.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 329 -> 238 s, shuffle 0.67 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.34 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 271 -> 106 MB; at 6 GB of input CPU 1286 -> 659 s, shuffle 4.23 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 2.01 GB, longest task 24 -> 7 s, peak JVM execution memory of a task 638 -> 436 MB; with hot keys, at 1 GB of input CPU 316 -> 265 s, shuffle 0.67 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.34 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 271 -> 105 MB.

@@ -39,9 +39,9 @@ def _highest_per_instant(events: DataFrame, **measures: Column) -> DataFrame:
 
     in_block = Window.partitionBy("device_id", "block").orderBy("event_ts")
     same_instant = in_block.rangeBetween(Window.currentRow, Window.currentRow)
-    # A task may hold a row three times: in this sort, and in both steps of a grouping after it.
+    # Besides this sort, a task may hold each row twice more, and wider, in a grouping after it.
     return (
-        spread_for_sorting(sent, ["device_id", block], 3 * n_rows)
+        spread_for_sorting(sent, ["device_id", block], 4 * n_rows)
         .withColumn("block", block)
         .withColumns({name: F.max(name).over(same_instant) for name in measures})
         .withColumn("is_first", F.row_number().over(in_block) == F.rank().over(in_block))

@@ -189,7 +189,7 @@ def test_status_totals_are_shuffled_once_even_with_one_reading_per_block(spark):
 def test_more_readings_make_more_history_tasks_rather_than_larger_ones(spark, history):
     plan = plan_of(history(steady_readings(spark, 10_000_000)))
     [tasks] = set(re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", plan))
-    assert 10_000_000 / int(tasks) <= 200_000
+    assert 10_000_000 / int(tasks) <= 125_000
 
 
 def test_a_crowded_hour_of_one_device_is_sorted_by_many_rolling_tasks(spark, monkeypatch):
